@@ -1,0 +1,108 @@
+"""Tracing money from the raw rows to the daily totals."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from daytally.functions.amounts import is_finite, is_valid_amount, to_cents
+from daytally.functions.times import seconds_between
+from daytally.operators.cleaning import (
+    spending_transactions,
+    valid_transactions,
+    with_transaction_date,
+)
+from daytally.operators.dedup import keep_latest, parse_times
+from daytally.operators.ordering import OrderedGroups
+from daytally.schemas import TOTAL_KEY
+
+
+def control_totals(raw: DataFrame) -> DataFrame:
+    """Per date, the rows and finite money that came in, split into duplicate, invalid and valid.
+
+    Duplicates are what was read less what was kept, which spares a second shuffle of the rows. The
+    subtraction is done per power of two, so that one absurd amount cannot swallow the cents.
+    """
+    parsed = parse_times(raw.drop("merchant"))
+    amount, kind = F.col("amount"), F.col("kind")
+    finite = F.when(is_finite(amount), amount)
+    verdict = F.when(is_valid_amount(amount), "valid").otherwise("invalid")
+    counted, kinds = ["raw", "invalid", "valid"], ["raw", "duplicate", "invalid", "valid"]
+
+    def not_kept(unit: str) -> Column:
+        return F.col(f"raw_{unit}") - F.col(f"invalid_{unit}") - F.col(f"valid_{unit}")
+
+    return (
+        parsed.withColumn("kind", F.lit("raw"))
+        .unionByName(keep_latest(parsed).withColumn("kind", verdict))
+        .transform(with_transaction_date)
+        .groupBy("transaction_date", F.floor(F.log2(F.abs(finite))))
+        .agg(
+            *[F.count_if(kind == k).alias(f"{k}_rows") for k in counted],
+            *[F.zeroifnull(F.sum(F.when(kind == k, finite))).alias(f"{k}_amount") for k in counted],
+        )
+        .withColumns({f"duplicate_{unit}": not_kept(unit) for unit in ("rows", "amount")})
+        .groupBy("transaction_date")
+        .agg(
+            *[F.sum(f"{k}_rows").alias(f"{k}_rows") for k in kinds],
+            *[to_cents(F.sum(f"{k}_amount")).alias(f"{k}_amount") for k in kinds],
+        )
+    )
+
+
+def double_charges(raw: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Transactions that repeat the previous one of equal customer, merchant and amount too soon.
+
+    Each is compared with its immediate predecessor only, so a chain of n gives n - 1 rows.
+    """
+    same = ["customer_id", "merchant", "amount"]
+    charges = spending_transactions(raw).dropna(subset=[*same, "timestamp", "transaction_id"])
+    order = [F.col("timestamp"), F.col("transaction_id")]
+    return (
+        OrderedGroups.plan(parse_times(raw), same, order)
+        .with_previous(charges, "previous")
+        .select(
+            "transaction_id",
+            F.col("previous.transaction_id").alias("previous_transaction_id"),
+            *same,
+            "timestamp",
+            seconds_between(F.col("previous.timestamp"), F.col("timestamp")).alias("gap_seconds"),
+        )
+        .where(F.col("gap_seconds") <= within_seconds)
+    )
+
+
+def total_breakdown(raw: DataFrame) -> DataFrame:
+    """The transactions behind every daily total, in time order with a running sum."""
+    raw = raw.drop("merchant")
+    order = [F.col("timestamp"), F.isnull("transaction_id"), F.col("transaction_id")]
+    groups = OrderedGroups.plan(with_transaction_date(parse_times(raw)), TOTAL_KEY, order)
+    summed = groups.with_running_sums(
+        spending_transactions(raw).dropna(subset=TOTAL_KEY),
+        running={"position": F.lit(1), "running_total": F.col("amount")},
+        overall={"daily_total": F.col("amount")},
+    )
+    return summed.select(
+        *TOTAL_KEY,
+        F.col("position").cast("int"),
+        "transaction_id",
+        "timestamp",
+        "amount",
+        *[to_cents(F.col(name)).alias(name) for name in ("running_total", "daily_total")],
+    )
+
+
+def daily_sample(raw: DataFrame, per_day: int = 25) -> DataFrame:
+    """A repeatable sample of each day's valid transactions: those whose id has the least digest.
+
+    Spark applies the limit in every task before the shuffle, so no task sorts a whole day.
+    """
+    candidates = valid_transactions(raw.drop("merchant")).where(
+        F.isnotnull("transaction_id") & F.isnotnull("transaction_date")
+    )
+    sizes = candidates.groupBy("transaction_date").agg(F.count("*").alias("day_transactions"))
+    by_digest = Window.partitionBy("transaction_date").orderBy(F.sha2("transaction_id", 256))
+    return (
+        candidates.withColumn("sample_rank", F.row_number().over(by_digest))
+        .where(F.col("sample_rank") <= per_day)
+        .select("transaction_date", "sample_rank", "transaction_id", "customer_id", "amount")
+        .join(sizes, "transaction_date")
+    )

@@ -1,0 +1,185 @@
+"""Habits of customers and merchants, used to fill in missing merchants and to spot odd spending.
+
+Both models are counts and moments, so learning them is a few aggregations. Every join back to the
+transactions spreads the customers and merchants that hold a large share of the rows.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from daytally.functions.times import utc_hour
+from daytally.operators.cleaning import spending_transactions
+from daytally.operators.skew import HotKeys
+from daytally.sources.scratch import materialize
+
+HOURS = 24
+UNKNOWN_HOUR = HOURS
+
+# Amounts are told apart in steps of this size on the log scale, from about 0.14 to 160,000.
+AMOUNT_STEP = 0.5
+AMOUNT_BANDS = range(-4, 25)
+
+# How many transactions' worth of weight the general pattern has against someone's own history.
+PRIOR_WEIGHT = 3.0
+
+# The variance of log amounts that is assumed until the data says otherwise.
+PRIOR_VARIANCE = 0.5
+
+
+def _observed(raw: DataFrame) -> DataFrame:
+    return materialize(spending_transactions(raw).drop("transaction_date")).withColumns(
+        {
+            "log_amount": F.log("amount"),
+            "hour": F.coalesce(utc_hour(F.col("timestamp")), F.lit(UNKNOWN_HOUR)),
+        }
+    )
+
+
+def _hour_counts() -> Column:
+    """An aggregate: the array of the numbers of transactions in each hour of the day."""
+    return F.expr(f"array({', '.join(f'count_if(hour = {hour})' for hour in range(HOURS))})")
+
+
+def _around(hour_counts: str) -> Column:
+    """The count of the row's hour, smoothed with both neighbours and an even prior."""
+    before, at, after = (F.get(hour_counts, (F.col("hour") + n) % HOURS) for n in (HOURS - 1, 0, 1))
+    return (before + 2 * at + after) / 4 + PRIOR_WEIGHT / HOURS
+
+
+def _merchant_profiles(observed: DataFrame) -> DataFrame:
+    """Per merchant: its ``sales``, the ``mean`` and ``variance`` of its log amounts, its hours."""
+    sales = F.count("*")
+    spread = sales * F.var_pop("log_amount") + PRIOR_WEIGHT * PRIOR_VARIANCE
+    return observed.groupBy("merchant").agg(
+        sales.alias("sales"),
+        F.avg("log_amount").alias("mean"),
+        (spread / (sales - 1 + PRIOR_WEIGHT)).alias("variance"),
+        _hour_counts().alias("sale_hours"),
+    )
+
+
+def predict_merchants(raw: DataFrame, held_out: Column | None = None) -> DataFrame:
+    """The most likely merchant of each transaction that has none, or that is ``held_out``.
+
+    The model is naive Bayes: how often the customer goes to the merchant, times how well amount
+    and hour fit the merchant. Held-out rows are not learned from; their ``known_merchant`` shows
+    how good the model is.
+
+    The best merchant is found exactly without trying all of them on every row. Among the merchants
+    new to a customer, the best depends on amount band and hour alone, so it is found once per cell
+    of that fixed grid and competes with the customer's own merchants.
+    """
+    band = F.least(
+        F.greatest(F.round(F.col("log_amount") / AMOUNT_STEP), F.lit(AMOUNT_BANDS[0])),
+        F.lit(AMOUNT_BANDS[-1]),
+    )
+    observed = _observed(raw.where(F.isnotnull("transaction_id"))).withColumns(
+        {"merchant": F.nullif("merchant", F.lit("")), "band": band.cast("int")}
+    )
+    is_asked = F.isnull("merchant") if held_out is None else F.isnull("merchant") | held_out
+    training = observed.where(~is_asked)
+    asked = observed.where(is_asked).withColumnRenamed("merchant", "known_merchant")
+    hot_customers = HotKeys.find(observed, "customer_id")
+
+    profiles = materialize(_merchant_profiles(training))
+    prior_visits = PRIOR_WEIGHT * F.col("sales") / (profiles.agg(F.sum("sales")).first()[0] or 1)
+    best_anywhere = (
+        profiles.withColumn("band", F.explode(F.lit(list(AMOUNT_BANDS))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(UNKNOWN_HOUR))))
+        .groupBy("band", "hour")
+        .agg(F.min(_misfit(prior_visits)).alias("best_anywhere"))
+    )
+    visits = training.groupBy("customer_id", "merchant").agg(F.count("*").alias("visits"))
+    own_merchants = HotKeys.find(observed, "merchant").join(visits, profiles, "customer_id")
+    cells = asked.select("customer_id", "band", "hour").distinct()
+    best_own = (
+        hot_customers.join(own_merchants, cells, spread_by="merchant")
+        .groupBy("customer_id", F.col("band").alias("own_band"), F.col("hour").alias("own_hour"))
+        .agg(F.min(_misfit(F.col("visits") + prior_visits)).alias("best_own"))
+    )
+    same_cell = (F.col("band") == F.col("own_band")) & (F.col("hour") == F.col("own_hour"))
+    return (
+        hot_customers.join(asked, best_own, "transaction_id", how="left", condition=same_cell)
+        .join(F.broadcast(best_anywhere), ["band", "hour"], "left")
+        .select(
+            "transaction_id",
+            "known_merchant",
+            F.least("best_own", "best_anywhere")["merchant"].alias("predicted_merchant"),
+        )
+    )
+
+
+def _misfit(visits: Column) -> Column:
+    """A struct of a merchant's negative log likelihood in a cell, and its name to break ties."""
+    distance = F.col("band") * AMOUNT_STEP - F.col("mean")
+    amount = (F.log("variance") + distance * distance / F.col("variance")) / 2
+    hour_share = _around("sale_hours") / (F.col("sales") + PRIOR_WEIGHT)
+    hour = F.when(F.col("hour") == UNKNOWN_HOUR, 0.0).otherwise(-F.log(hour_share))
+    return F.struct((amount + hour - F.log(visits)).alias("misfit"), "merchant")
+
+
+def unusual_transactions(raw: DataFrame) -> DataFrame:
+    """Every positive, finite transaction with a ``score`` of how unusual it is for its customer.
+
+    The score adds three surprises, each the log of how much less likely the transaction is than
+    the customer's most typical one, and ``reason`` names the largest:
+
+    * amount: against what the customer otherwise pays this merchant, or else what others do;
+    * hour: against the hours at which the customer otherwise spends;
+    * merchant: against the customer's favourite.
+
+    A transaction is left out of the habits it is judged by. What it lacks (customer, time or
+    merchant) is no surprise.
+    """
+    observed = _observed(raw)
+    known = observed.withColumnsRenamed({"customer_id": "payer", "merchant": "payee"}).withColumns(
+        {"customer_id": F.struct("payer"), "merchant": F.struct("payee")}
+    )
+    visits = known.groupBy("customer_id", "merchant").agg(
+        F.count("*").alias("visits"), F.sum("log_amount").alias("paid")
+    )
+    customers = (
+        visits.groupBy("customer_id")
+        .agg(F.max("visits").alias("favourite_visits"))
+        .join(known.groupBy("customer_id").agg(_hour_counts().alias("own_hours")), "customer_id")
+    )
+    merchants = materialize(_merchant_profiles(known).drop("sale_hours"))
+    hot_customers = HotKeys.find(known, "customer_id")
+    habits = hot_customers.join(
+        HotKeys.find(known, "merchant").join(visits, merchants, spread_by="customer_id"),
+        customers,
+        spread_by="merchant",
+    ).withColumnRenamed("merchant", "habitual")
+    judged = hot_customers.join(
+        known, habits, "transaction_id", condition=F.col("merchant") == F.col("habitual")
+    ).withColumns(_surprises())
+    parts = {reason: F.col(f"{reason}_surprise") for reason in ("amount", "hour", "merchant")}
+    largest = F.greatest(*parts.values())
+    return judged.select(
+        "transaction_id",
+        F.col("payer").alias("customer_id"),
+        "amount",
+        "timestamp",
+        F.col("payee").alias("merchant"),
+        *parts.values(),
+        sum(parts.values()).alias("score"),
+        F.coalesce(*[F.when(part == largest, name) for name, part in parts.items()]).alias("reason"),
+    )
+
+
+def _surprises() -> dict[str, Column]:
+    own, has_payer = F.col("log_amount"), F.isnotnull("payer")
+    other_sales = F.col("sales") - 1
+    others_pay = F.coalesce(F.try_divide(F.col("mean") * F.col("sales") - own, other_sales), own)
+    payer_pays = (F.col("paid") - own + PRIOR_WEIGHT * others_pay) / (
+        F.col("visits") - 1 + PRIOR_WEIGHT
+    )
+    distance = own - F.when(has_payer, payer_pays).otherwise(others_pay)
+    busiest_hour = F.array_max("own_hours") - 1 + PRIOR_WEIGHT / HOURS
+    hour = F.when(has_payer & F.isnotnull("timestamp"), busiest_hour / (_around("own_hours") - 0.5))
+    merchant = F.when(has_payer & (F.col("payee") != ""), F.col("favourite_visits") / F.col("visits"))
+    return {
+        "amount_surprise": distance * distance / F.col("variance") / 2,
+        "hour_surprise": F.log(F.greatest(hour, F.lit(1.0))),
+        "merchant_surprise": F.log(F.greatest(merchant, F.lit(1.0))),
+    }
