@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField
 
 from daytally.functions.amounts import is_finite
 from daytally.functions.times import parse_utc
-from daytally.operators.dedup import parse_times
+from daytally.operators.dedup import flag_single_rows, parse_times
 
 HOT_SHARE = 0.0075
 
@@ -94,7 +94,9 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     greatest_latest = F.max(F.struct(micros, fields))["fields"]
     least_latest = F.min(F.struct(micros.isNull(), -micros, fields))["fields"]
     return (
-        parse_times(raw.where(F.isnotnull("transaction_id")))
+        flag_single_rows(raw.where(F.isnotnull("transaction_id")))
+        .where("NOT is_single")
+        .transform(parse_times)
         .groupBy("transaction_id", "customer_id", "amount", "timestamp", "merchant")
         .count()
         .groupBy("transaction_id")

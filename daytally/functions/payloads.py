@@ -1,4 +1,4 @@
-"""Strict reading of JSON text, inside the JVM.
+"""Strict checks of JSON text, inside the JVM.
 
 ``from_json`` accepts trailing text and repeated names and turns numbers into strings, so it cannot
 say whether a record obeys a schema. Variants keep each value's JSON type and are strict.
@@ -25,14 +25,10 @@ def is_one_object(text: Column, sealed: Column) -> Column:
     return seal.eqNullSafe(F.xxhash64(text)) & text.rlike(_STARTS_AN_OBJECT)
 
 
-def field_value(sealed: Column, name: str, data_type: str) -> Column:
-    """The object's field of exactly this name, as ``data_type``."""
-    return F.try_variant_get(sealed, f"$[0].{name}", data_type)
-
-
 def field_type(sealed: Column, name: str) -> Column:
-    """The SQL type of the object's field; null if the field is absent or JSON null."""
-    return F.nullif(F.schema_of_variant(field_value(sealed, name, "variant")), F.lit("VOID"))
+    """The SQL type of the object's field of exactly this name; null if it is absent or JSON null."""
+    value = F.try_variant_get(sealed, f"$[0].{name}", "variant")
+    return F.nullif(F.schema_of_variant(value), F.lit("VOID"))
 
 
 def is_number(sql_type: Column) -> Column:

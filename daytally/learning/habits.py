@@ -73,49 +73,57 @@ def predict_merchants(raw: DataFrame, held_out: Column | None = None) -> DataFra
         F.greatest(F.round(F.col("log_amount") / AMOUNT_STEP), F.lit(AMOUNT_BANDS[0])),
         F.lit(AMOUNT_BANDS[-1]),
     )
-    observed = _observed(raw.where(F.isnotnull("transaction_id"))).withColumns(
-        {"merchant": F.nullif("merchant", F.lit("")), "band": band.cast("int")}
+    observed = (
+        _observed(raw.where(F.isnotnull("transaction_id")))
+        .withColumns({"name": F.nullif("merchant", F.lit("")), "band": band.cast("int")})
+        .withColumn("merchant", F.xxhash64("name"))
     )
-    is_asked = F.isnull("merchant") if held_out is None else F.isnull("merchant") | held_out
+    is_asked = F.isnull("name") if held_out is None else F.isnull("name") | held_out
     training = observed.where(~is_asked)
-    asked = observed.where(is_asked).withColumnRenamed("merchant", "known_merchant")
+    asked = observed.where(is_asked).withColumnRenamed("name", "known_merchant").drop("merchant")
     hot_customers = HotKeys.find(observed, "customer_id")
+    hot_merchants = HotKeys.find(observed, "merchant")
 
     profiles = materialize(_merchant_profiles(training))
     prior_visits = PRIOR_WEIGHT * F.col("sales") / (profiles.agg(F.sum("sales")).first()[0] or 1)
-    best_anywhere = (
-        profiles.withColumn("band", F.explode(F.lit(list(AMOUNT_BANDS))))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(UNKNOWN_HOUR))))
-        .groupBy("band", "hour")
-        .agg(F.min(_misfit(prior_visits)).alias("best_anywhere"))
+    grid = profiles.withColumn("band", F.explode(F.lit(list(AMOUNT_BANDS)))).withColumn(
+        "hour", F.explode(F.sequence(F.lit(0), F.lit(UNKNOWN_HOUR)))
     )
+    best_anywhere = _best_fit(grid, prior_visits, "best_anywhere")
+
     visits = training.groupBy("customer_id", "merchant").agg(F.count("*").alias("visits"))
-    own_merchants = HotKeys.find(observed, "merchant").join(visits, profiles, "customer_id")
+    own_merchants = hot_merchants.join(visits, profiles, spread_by="customer_id")
     cells = asked.select("customer_id", "band", "hour").distinct()
-    best_own = (
-        hot_customers.join(own_merchants, cells, spread_by="merchant")
-        .groupBy("customer_id", F.col("band").alias("own_band"), F.col("hour").alias("own_hour"))
-        .agg(F.min(_misfit(F.col("visits") + prior_visits)).alias("best_own"))
-    )
-    same_cell = (F.col("band") == F.col("own_band")) & (F.col("hour") == F.col("own_hour"))
-    return (
-        hot_customers.join(asked, best_own, "transaction_id", how="left", condition=same_cell)
+    own_grid = hot_customers.join(own_merchants, cells, spread_by="merchant")
+    best_own = _best_fit(own_grid, F.col("visits") + prior_visits, "best_own", "customer_id")
+
+    chosen = (
+        hot_customers.join(asked, best_own, "transaction_id", how="left", also_on=["band", "hour"])
         .join(F.broadcast(best_anywhere), ["band", "hour"], "left")
-        .select(
-            "transaction_id",
-            "known_merchant",
-            F.least("best_own", "best_anywhere")["merchant"].alias("predicted_merchant"),
-        )
+        .withColumn("merchant", F.least("best_own", "best_anywhere")["merchant"])
+    )
+    names = training.select("merchant", F.col("name").alias("predicted_merchant")).distinct()
+    return hot_merchants.join(chosen, names, spread_by="transaction_id", how="left").select(
+        "transaction_id", "known_merchant", "predicted_merchant"
     )
 
 
-def _misfit(visits: Column) -> Column:
-    """A struct of a merchant's negative log likelihood in a cell, and its name to break ties."""
+def _best_fit(grid: DataFrame, visits: Column, name: str, *keys: str) -> DataFrame:
+    """Per cell and ``keys``, a struct of the least negative log likelihood and its merchant.
+
+    Merchants are numbers here, which keeps the aggregation free of sorting.
+    """
     distance = F.col("band") * AMOUNT_STEP - F.col("mean")
     amount = (F.log("variance") + distance * distance / F.col("variance")) / 2
     hour_share = _around("sale_hours") / (F.col("sales") + PRIOR_WEIGHT)
     hour = F.when(F.col("hour") == UNKNOWN_HOUR, 0.0).otherwise(-F.log(hour_share))
-    return F.struct((amount + hour - F.log(visits)).alias("misfit"), "merchant")
+    tie_breaker = F.col("merchant") * 1e-26
+    best = F.struct(F.min("misfit").alias("misfit"), F.min_by("merchant", "misfit").alias("merchant"))
+    return (
+        grid.withColumn("misfit", amount + hour - F.log(visits) + tie_breaker)
+        .groupBy(*keys, "band", "hour")
+        .agg(best.alias(name))
+    )
 
 
 def unusual_transactions(raw: DataFrame) -> DataFrame:
@@ -149,13 +157,11 @@ def unusual_transactions(raw: DataFrame) -> DataFrame:
         HotKeys.find(known, "merchant").join(visits, merchants, spread_by="customer_id"),
         customers,
         spread_by="merchant",
-    ).withColumnRenamed("merchant", "habitual")
-    judged = hot_customers.join(
-        known, habits, "transaction_id", condition=F.col("merchant") == F.col("habitual")
-    ).withColumns(_surprises())
+    )
+    judged = hot_customers.join(known, habits, spread_by="transaction_id", also_on=["merchant"])
     parts = {reason: F.col(f"{reason}_surprise") for reason in ("amount", "hour", "merchant")}
     largest = F.greatest(*parts.values())
-    return judged.select(
+    return judged.withColumns(_surprises()).select(
         "transaction_id",
         F.col("payer").alias("customer_id"),
         "amount",

@@ -11,6 +11,7 @@ from daytally.functions.amounts import is_spend, is_valid_amount
 from daytally.functions.times import utc_date
 from daytally.operators.dedup import (
     TIE_BREAKERS,
+    flag_single_rows,
     latest_transactions,
     parse_times,
     precedence,
@@ -40,9 +41,16 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     A row is an 'exact_copy' of the kept row or 'superseded' by it; the kept row itself can fail
     with 'null_amount' or 'non_positive_amount'. Rejected and valid rows add up to the input.
+    """
+    is_plainly_valid = F.col("is_single") & is_valid_amount(F.col("amount"))
+    return repeat_rows(_verdicts(flag_single_rows(raw).where(~is_plainly_valid)), "times")
+
+
+def _verdicts(raw: DataFrame) -> DataFrame:
+    """How many ``times`` each distinct row is rejected for each ``reason``.
 
     Rows meet their id's winner by grouping on the whole row, not by a join on the id, so neither
-    a flood of copies nor a flood of versions of one id lands in one task.
+    a flood of copies nor a flood of versions of one id has to land in one task.
     """
     texts = [*TIE_BREAKERS, "time_text"]
     values = values_of("winner", texts)
@@ -68,5 +76,4 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         F.when(amount.isNull(), "null_amount").otherwise("non_positive_amount").alias("reason"),
         (is_kept & ~is_valid_amount(amount)).cast("long").alias("times"),
     )
-    verdicts = variants.select(*TRANSACTIONS.names, F.inline(F.array(surplus, invalid)))
-    return repeat_rows(verdicts, "times")
+    return variants.select(*TRANSACTIONS.names, F.inline(F.array(surplus, invalid)))

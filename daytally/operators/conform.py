@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from daytally.functions import payloads
-from daytally.schemas import NEW_TRANSACTIONS
+from daytally.schemas import NEW_TRANSACTIONS, TRANSACTIONS
 
 CONFORMS = "ok"
 
@@ -22,25 +22,24 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     payload, sealed = F.col("payload"), F.col("sealed")
     types = [payloads.field_type(sealed, name).alias(name) for name in NEW_TRANSACTIONS.names]
-    missing, mistyped, values = [], [], {}
+    missing, mistyped = [], []
     for field in NEW_TRANSACTIONS:
         found = F.col(f"types.{field.name}")
         fits = payloads.is_text if field.dataType == StringType() else payloads.is_number
         mistyped.append(~fits(found))
         if not field.nullable:
             missing.append(found.isNull())
-        value = payloads.field_value(sealed, field.name, field.dataType.simpleString())
-        values[field.name] = F.when(F.col("status") == CONFORMS, value)
     status = (
         F.when(~payloads.is_one_object(payload, sealed), "malformed")
         .when(reduce(or_, missing), "missing_field")
         .when(reduce(or_, mistyped), "wrong_type")
         .otherwise(CONFORMS)
     )
+    record = F.when(F.col("status") == CONFORMS, F.from_json(payload, TRANSACTIONS))
     return (
         lines.withColumn("sealed", payloads.parse_sealed(payload))
         .withColumn("types", F.struct(*types))
         .withColumn("status", status)
-        .withColumns(values)
-        .drop("sealed", "types")
+        .withColumn("record", record)
+        .select(*lines.columns, "status", "record.*")
     )

@@ -10,10 +10,11 @@ state, so an id that holds a third of the rows costs one row per input task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.times import parse_utc
+from daytally.operators.skew import HotKeys
 
 # The text columns that break ties, in order.
 TIE_BREAKERS = ("customer_id", "merchant")
@@ -74,6 +75,19 @@ def latest_transactions(raw: DataFrame) -> DataFrame:
     return keep_latest(parse_times(raw))
 
 
+def flag_single_rows(raw: DataFrame) -> DataFrame:
+    """Add ``is_single``, true only for a row that shares its id with no other.
+
+    Most rows are single, so jobs that study duplicates can set them aside after one shuffle.
+    """
+    is_alone = F.count("*").over(Window.partitionBy("transaction_id")) == 1
+    return HotKeys.find(raw, "transaction_id").per_key(
+        raw,
+        ordinary=lambda rows: rows.withColumn("is_single", is_alone),
+        hot=lambda rows: rows.withColumn("is_single", F.lit(False)),
+    )
+
+
 def newer_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows that a merge by id writes, with the ``action`` 'inserted' or 'updated'.
 

@@ -127,7 +127,8 @@ class TableHistory:
     def versions(self) -> DataFrame:
         """The commits, newest first, with the rows each wrote and its ``position`` from 1."""
         position = F.row_number().over(Window.orderBy(F.desc("commit_version")))
-        return self._with_rows_written(self.commits).withColumn("position", position)
+        numbered = self._with_rows_written(self.commits).withColumn("position", position)
+        return numbered.orderBy("position")
 
     def _with_rows_written(self, commits: DataFrame) -> DataFrame:
         written = self.rows.groupBy("commit_version").agg(F.count("*").alias("rows_written"))

@@ -5,7 +5,7 @@ Samples decide only how work is divided here. Every row is processed and results
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,8 @@ MAX_LOCAL_BYTES = 8 * 2**20
 
 _REPEATS_PER_CHUNK = 10_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def share_count(rows: DataFrame) -> int:
     """Into how many shares the work on ``rows`` is divided: a few per shuffle partition."""
@@ -79,14 +81,15 @@ class HotKeys:
         right: DataFrame,
         spread_by: str,
         how: str = "inner",
+        also_on: Sequence[str] = (),
         condition: Column | None = None,
     ) -> DataFrame:
-        """Join on equal keys and any further ``condition``; ``how`` is 'inner' or a left join.
+        """An inner or left join on the keys, the columns ``also_on`` and any ``condition``.
 
         The left rows of a hot key are salted over its lanes by their ``spread_by`` column, and its
         right rows are repeated in each lane. Other keys are joined as usual.
         """
-        equal = list(self.keys)
+        equal = [*self.keys, *also_on]
         if self.lanes is not None:
             lanes = F.coalesce("lanes", F.lit(1))
             left = self._with_lane(left, F.pmod(F.xxhash64(spread_by), lanes))
@@ -99,10 +102,23 @@ class HotKeys:
         joined = left.join(right.withColumnsRenamed(renamed), matches, how)
         return joined.drop("lane", *renamed.values())
 
+    def per_key(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Apply one step to the rows of ordinary keys and another to those of hot keys.
+
+        Each ordinary key is brought into one task first, so all windows and groupings of its step
+        share that shuffle. The rows of hot keys stay where they are.
+        """
+        if self.lanes is None:
+            return ordinary(rows.repartition(*self.keys))
+        rest, listed = (self._joined_to_lanes(rows, how) for how in ("left_anti", "left_semi"))
+        return ordinary(rest.repartition(*self.keys)).unionByName(hot(listed))
+
     def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        return self._joined_to_lanes(rows, "left").select(*rows.columns, lane.alias("lane"))
+
+    def _joined_to_lanes(self, rows: DataFrame, how: str) -> DataFrame:
         is_listed = F.xxhash64(*self.keys) == F.col("fingerprint")
-        listed = rows.join(F.broadcast(self.lanes), is_listed, "left")
-        return listed.select(*rows.columns, lane.alias("lane"))
+        return rows.join(F.broadcast(self.lanes), is_listed, how)
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

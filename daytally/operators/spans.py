@@ -8,7 +8,7 @@ below is bounded by the length of the commit log, not by the data.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import to_cents, valid_amount
@@ -90,44 +90,32 @@ def tally_spans(history: TableHistory) -> DataFrame:
     """
     texts = ["customer_id"]
     counted = valid_amount(F.col("amount"))
-    parts = (
+    part = F.struct("from_step", "until_step", "amount", "transactions", "kept_rows")
+    edge, next_edge = F.col("edge"), F.get("edges", F.col("edge_no") + 1)
+    return (
         _winning_spans(history, texts)
         .withColumns(values_of("winner", texts))
         .transform(with_transaction_date)
         .groupBy(*TOTAL_KEY, "end_step", "from_step", "until_step")
         .agg(
-            F.coalesce(F.sum(counted), F.lit(0.0)).alias("amount"),
+            F.sum(counted).alias("amount"),
             F.count(counted).alias("transactions"),
             F.count("*").alias("kept_rows"),
         )
         .groupBy(*TOTAL_KEY, "end_step")
+        .agg(F.collect_list(part).alias("parts"))
+        .withColumn("edges", F.sort_array(F.array_union("parts.from_step", "parts.until_step")))
+        .select("*", F.posexplode("edges").alias("edge_no", "edge"))
+        .select(*TOTAL_KEY, "end_step", edge, next_edge.alias("next_edge"), F.inline("parts"))
+        .where((F.col("from_step") <= edge) & (edge < F.col("until_step")))
+        .groupBy(*TOTAL_KEY, "end_step", "edge", "next_edge")
         .agg(
-            F.collect_list(
-                F.struct("from_step", "until_step", "amount", "transactions", "kept_rows")
-            ).alias("parts")
-        )
-    )
-    start = F.col("from_step")
-
-    def covers(part: Column) -> Column:
-        return (part["from_step"] <= start) & (start < part["until_step"])
-
-    def added_up(field: str, data_type: str) -> Column:
-        return F.aggregate(f"covering.{field}", F.lit(0).cast(data_type), lambda a, b: a + b)
-
-    return (
-        parts.withColumn("edges", F.sort_array(F.array_union("parts.from_step", "parts.until_step")))
-        .select("*", F.posexplode("edges").alias("edge_no", "from_step"))
-        .where(F.col("edge_no") + 1 < F.size("edges"))
-        .withColumn("covering", F.filter("parts", covers))
-        .select(
-            *TOTAL_KEY,
-            "from_step",
-            F.get("edges", F.col("edge_no") + 1).alias("until_step"),
-            to_cents(added_up("amount", "double")).alias("daily_total"),
-            added_up("transactions", "long").alias("transactions"),
-            added_up("kept_rows", "long").alias("kept_rows"),
+            to_cents(F.sum("amount")).alias("daily_total"),
+            F.sum("transactions").alias("transactions"),
+            F.sum("kept_rows").alias("kept_rows"),
         )
+        .withColumnsRenamed({"edge": "from_step", "next_edge": "until_step"})
+        .drop("end_step")
     )
 
 

@@ -43,6 +43,6 @@ def replay_runs(
     verdicts = computed_if_small(version_verdicts(history, tallies, minimum))
     table = serving_table(spark, serving_path, TOTALS_WITH_VERSION)
     table.upsert(last_loaded_totals(tallies, verdicts))
-    outcome_columns = verdicts.schema.toNullable()
-    KeyedTable.create(spark, outcomes_path, outcome_columns, ["commit_version"]).upsert(verdicts)
+    outcomes = verdicts.withColumnRenamed("commit_version", "version")
+    KeyedTable.create(spark, outcomes_path, outcomes.schema.toNullable(), ["version"]).upsert(outcomes)
     return table

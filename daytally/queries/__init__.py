@@ -7,3 +7,32 @@ these functions the way to rehearse a job on real data.
 Beside each function whose result can be stated exactly stands that statement in DuckDB SQL. It is
 written for plainness, not for speed, and the tests hold the function to it.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daytally.errors import DaytallyError
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("runs", "transactions", "serving", "versions", "audits", "reports", "streams", "learning")
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of this package's query modules, by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in _MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def find_query(name: str) -> Query:
+    known = all_queries()
+    if name not in known:
+        raise DaytallyError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
+    return known[name]

@@ -1,4 +1,4 @@
-"""The pieces of DuckDB SQL that many of the statements share. Each is a bracketed subquery."""
+"""The pieces of DuckDB SQL that many of the statements share; tables are bracketed subqueries."""
 
 READABLE_TIME = r"""CASE
     WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\dZ')
@@ -28,6 +28,11 @@ SNAPSHOT_COMMITS = """(
 SNAPSHOTS = f"(SELECT * FROM {SNAPSHOT_COMMITS} JOIN commit_rows USING (commit_version))"
 
 
+def narrowed(number: str) -> str:
+    """A double as the nearest 32-bit float. Left to itself, DuckDB refuses to round to infinity."""
+    return f"coalesce(try_cast({number} AS FLOAT), ({number} * 'infinity'::DOUBLE)::FLOAT)"
+
+
 def snapshot(version: str) -> str:
     """The raw rows of one version."""
     return f"(SELECT * FROM {SNAPSHOTS} WHERE version = {version})"
@@ -36,7 +41,8 @@ def snapshot(version: str) -> str:
 def parsed(raw: str) -> str:
     """Raw rows with the time parsed and the amount in 32 bits."""
     return f"""(
-        SELECT * REPLACE ({READABLE_TIME} AS "timestamp", amount::FLOAT AS amount) FROM {raw})"""
+        SELECT * REPLACE ({READABLE_TIME} AS "timestamp", {narrowed("amount")} AS amount)
+        FROM {raw})"""
 
 
 def latest(raw: str, *per: str) -> str:
@@ -75,7 +81,7 @@ def upserted(sent: str, *more: str) -> str:
     """The serving table after an upsert of totals, with ``more`` of the sent columns."""
     return f"""(
         SELECT customer_id, transaction_date,
-            coalesce(sent.daily_total::FLOAT, held.daily_total) AS daily_total,
+            coalesce({narrowed("sent.daily_total")}, held.daily_total) AS daily_total,
             {", ".join(["updated_at", *more])}
         FROM serving_totals held FULL JOIN {sent} sent USING (customer_id, transaction_date))"""
 

@@ -15,7 +15,7 @@ from daytally.plans.daily_run import BEFORE_PUBLISH, DailyRun, outcome_table
 from daytally.plans.incremental import refresh_totals
 from daytally.plans.ingest import ingest_records, ingest_report
 from daytally.queries import fragments as sql
-from daytally.queries.serving import copy_of_serving_table
+from daytally.queries.copies import copy_of_serving_table
 from daytally.queries.versions import RUN_VERDICTS_SQL
 from daytally.sources.inputs import read_history, read_table
 from daytally.sources.scratch import scratch_path

@@ -4,26 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daytally.operators import gates, loads, lookups
 from daytally.plans.batches import apply_batches
 from daytally.queries import fragments as sql
-from daytally.schemas import SERVING_TOTALS, TOTAL_KEY
+from daytally.queries.copies import copy_of_serving_table
+from daytally.schemas import TOTAL_KEY
 from daytally.sources.export import read_export, write_export
 from daytally.sources.inputs import read_table
-from daytally.sources.keyed import KeyedTable
 from daytally.sources.scratch import scratch_path
-from daytally.sources.serving import TOTALS_WITH_BATCH, set_up_serving_table
-
-
-def copy_of_serving_table(
-    spark: SparkSession, data_dir: str, schema: StructType = SERVING_TOTALS
-) -> KeyedTable:
-    """A stored serving table in a scratch folder, filled with the data folder's totals."""
-    totals = read_table(spark, data_dir, "serving_totals")
-    return set_up_serving_table(totals, scratch_path(spark, "serving"), schema)
-
+from daytally.sources.serving import TOTALS_WITH_BATCH
 
 NEWEST_FIRST_SQL = """
 SELECT *,
@@ -74,7 +64,8 @@ BATCH_EFFECTS_SQL = f"""
 WITH writes AS (
     SELECT NULL AS batch_no, customer_id, transaction_date, daily_total FROM serving_totals
     UNION ALL
-    SELECT batch_no, customer_id, transaction_date, daily_total::FLOAT FROM {_ACCEPTED_ROWS}
+    SELECT batch_no, customer_id, transaction_date, {sql.narrowed("daily_total")}
+    FROM {_ACCEPTED_ROWS}
 ), effects AS (
     SELECT batch_no, CASE
         WHEN row_number() OVER of_key = 1 THEN 'inserted'
@@ -110,7 +101,8 @@ targets AS (
     SELECT 'before' AS state, * FROM serving_totals
     UNION ALL SELECT 'after', * FROM {sql.upserted("wanted")}
 ), found AS (
-    SELECT state, targets.daily_total IS DISTINCT FROM wanted.daily_total::FLOAT AS differs
+    SELECT state,
+        targets.daily_total IS DISTINCT FROM {sql.narrowed("wanted.daily_total")} AS differs
     FROM targets JOIN wanted USING (customer_id, transaction_date)
 ), counts AS (
     SELECT state,

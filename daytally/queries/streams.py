@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.queries import fragments as sql
-from daytally.queries.serving import copy_of_serving_table
+from daytally.queries.copies import copy_of_serving_table
 from daytally.queries.transactions import DECODED_LINES_SQL
 from daytally.sources.inputs import read_history, read_table
 from daytally.sources.scratch import scratch_path

@@ -8,23 +8,15 @@ from pyspark.sql import functions as F
 
 from daytally.audits import commits
 from daytally.operators import diffs, gates, spans
-from daytally.operators.history import TableHistory
 from daytally.plans.recovery import restore_last_good
 from daytally.queries import fragments as sql
+from daytally.queries.copies import copy_of_versioned_table
 from daytally.schemas import TRANSACTIONS
 from daytally.sources.inputs import read_history
-from daytally.sources.scratch import scratch_path
-from daytally.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def _stored_copy(spark: SparkSession, history: TableHistory) -> VersionedTable:
-    table = VersionedTable.create(spark, scratch_path(spark, "transactions"), TRANSACTIONS)
-    table.copy_history(history)
-    return table
-
-
 def _labelled(rows: DataFrame, name: str, version: int | None) -> DataFrame:
     return rows.select(F.lit(version).cast("long").alias(name), *TRANSACTIONS.names)
 
@@ -208,7 +200,7 @@ FROM {sql.snapshot(f"(SELECT max(commit_version) FROM ({RUN_VERDICTS_SQL}) WHERE
 
 def restore_last_good_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the table after its last good snapshot is restored; no rows if none is good."""
-    table = _stored_copy(spark, read_history(spark, data_dir))
+    table = copy_of_versioned_table(spark, data_dir)
     restored = restore_last_good(table)
     rows = _labelled(table.read(), "restored_version", restored)
     return rows.where(F.isnotnull("restored_version"))
@@ -228,9 +220,8 @@ FROM judged"""
 
 def expire_old_versions(spark: SparkSession, data_dir: str, retained_versions: int = 5) -> DataFrame:
     """Expire all but the newest versions of a copy of the table, and list what that frees."""
-    history = read_history(spark, data_dir)
-    _stored_copy(spark, history).expire(retained_versions)
-    return commits.retention_report(history, retained_versions)
+    copy_of_versioned_table(spark, data_dir).expire(retained_versions)
+    return commits.retention_report(read_history(spark, data_dir), retained_versions)
 
 
 LATE_ARRIVALS_SQL = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.operators.components import connected_components
+from daytally.operators.dedup import flag_single_rows
 from daytally.operators.skew import HotKeys
 from daytally.sources.scratch import materialize
 
@@ -27,14 +28,14 @@ def linked_customers(raw: DataFrame) -> DataFrame:
 
 def _shared_bookings(raw: DataFrame) -> DataFrame:
     """One row per customer of each id with several, with their number and the least of them."""
-    booked = raw.select("transaction_id", "customer_id")
-    bookings = booked.where(F.isnotnull("transaction_id") & F.isnotnull("customer_id")).distinct()
+    booked = raw.select("transaction_id", "customer_id").dropna()
+    bookings = materialize(flag_single_rows(booked).where("NOT is_single").drop("is_single").distinct())
     shared = (
         bookings.groupBy("transaction_id")
         .agg(F.count("*").alias("customers"), F.min("customer_id").alias("least_customer"))
         .where(F.col("customers") > 1)
     )
-    return HotKeys.find(booked, "transaction_id").join(bookings, shared, spread_by="customer_id")
+    return HotKeys.find(bookings, "transaction_id").join(bookings, shared, spread_by="customer_id")
 
 
 def _direct_links(members: DataFrame) -> DataFrame:

@@ -29,14 +29,19 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def read_stored(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """A version, by default the newest, of any table that this library has stored."""
+    table = VersionedTable.open(spark, path)
+    return (KeyedTable(table) if "key" in table.properties else table).read(version)
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of plain Parquet files, or of a stored table's newest version.
 
     A missing or mistyped column is an error. Left to itself, Spark would read it as all null.
     """
     if VersionedTable.exists(spark, path):
-        table = VersionedTable.open(spark, path)
-        rows = KeyedTable(table).read() if "key" in table.properties else table.read()
+        rows = read_stored(spark, path)
     else:
         rows = spark.read.parquet(_existing(spark, path))
     schemas.require_columns(rows.schema, schema, path)

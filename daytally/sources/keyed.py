@@ -26,6 +26,13 @@ DELETED = "deleted"
 MIN_PENDING_UPSERTS = 4
 MAX_PENDING_UPSERTS = 200
 
+# A read broadcasts 8 bytes for each pending change if the commit log counts at most this many.
+MAX_BROADCAST_CHANGES = 2_000_000
+
+
+def _is_live() -> Column:
+    return ~F.col(DELETED).eqNullSafe(True)
+
 
 class KeyedTable:
     """One row per key on top of a versioned table; a null in the key is a value like any other."""
@@ -68,12 +75,12 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         commits = [commit for commit in self.versions.live_commits(version) if commit.rows_written]
-        rows = self.versions.read_commits(commits)
         if len(commits) > 1:
-            last = [self._last_written(name, commits) for name in [*self._values, DELETED]]
-            rows = rows.groupBy(*self.key).agg(*last)
+            rows = self._merged(commits)
+        else:
+            rows = self.versions.read_commits(commits)
         if any(DELETED in commit.columns for commit in commits):
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+            rows = rows.where(_is_live())
         return rows.select(self.schema.names)
 
     def upsert(
@@ -89,6 +96,9 @@ class KeyedTable:
         absent = [c for c in [*self.key, self._sequence] if c and c not in changes.columns]
         if absent:
             raise SchemaError(f"changes to {self.path} lack {', '.join(absent)}")
+        if DELETED in changes.columns:
+            written = [name for name in self._values if name in changes.columns]
+            changes = changes.withColumns({name: F.when(_is_live(), F.col(name)) for name in written})
         if self._is_due_for_compaction():
             self.compact()
         if self._clustered:
@@ -110,6 +120,20 @@ class KeyedTable:
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.key[0], *map(F.desc, self.key[1:]))
 
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        """The last write per key. If the changes are few, only the keys they touch are shuffled."""
+        *pending, base = commits
+        last = [self._last_written(name, commits) for name in [*self._values, DELETED]]
+        changed = sum(commit.rows_written for commit in pending)
+        if changed > min(MAX_BROADCAST_CHANGES, base.rows_written // 4):
+            return self.versions.read_commits(commits).groupBy(*self.key).agg(*last)
+        stored, changes = self.versions.read_commits([base]), self.versions.read_commits(pending)
+        touched = F.broadcast(changes.select(F.xxhash64(*self.key).alias("touched")))
+        is_touched = F.xxhash64(*self.key) == F.col("touched")
+        rivals = stored.join(touched, is_touched, "left_semi").unionByName(changes)
+        settled = stored.join(touched, is_touched, "left_anti").drop("commit_version")
+        return settled.unionByName(rivals.groupBy(*self.key).agg(*last))
+
     def _last_written(self, name: str, commits: Sequence[Commit]) -> Column:
         version = F.col("commit_version")
         order = F.struct(self._sequence, version) if self._sequence else version

@@ -28,6 +28,7 @@ from daytally.schemas import TABLE_COMMITS, columns
 from daytally.sources.files import Location, OwnFolder, Record, RecordLog
 
 _DEFINITION = "_table.json"
+_FOLDER_COLUMNS = {"write", "commit_version"}
 
 
 class Mark(NamedTuple):
@@ -98,6 +99,8 @@ class VersionedTable:
         properties: Record | None = None,
     ) -> VersionedTable:
         """Create the table if it is absent; otherwise open it and check that it is as declared."""
+        if clashes := _FOLDER_COLUMNS.intersection(schema.names):
+            raise SchemaError(f"a stored table cannot have a column named {', '.join(clashes)}")
         location = Location(spark, path)
         definition = {
             "schema": schema.jsonValue(),
