@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import is_finite, is_valid_amount, to_cents
-from daytally.functions.times import seconds_between
+from daytally.functions.amounts import is_finite, is_spend, is_valid_amount, to_cents
+from daytally.functions.times import SECONDS_PER_DAY, closing_time, seconds_between
 from daytally.operators.cleaning import (
     spending_transactions,
     valid_transactions,
     with_transaction_date,
 )
-from daytally.operators.dedup import keep_latest, parse_times
+from daytally.operators.dedup import keep_latest, latest_as_written, parse_times
+from daytally.operators.gates import broken_rule
 from daytally.operators.ordering import OrderedGroups
+from daytally.operators.skew import HotKeys
 from daytally.schemas import TOTAL_KEY
 
 
@@ -48,6 +50,56 @@ def control_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+def gate_offenders(rows: DataFrame) -> DataFrame:
+    """The transactions behind the totals that fail the quality gate: what has to be corrected.
+
+    ``rows`` are a snapshot's. Each transaction comes with the first ``rule`` that its total breaks,
+    its time as written and the first ``commit_version`` that wrote this row.
+    """
+    valid = with_transaction_date(
+        latest_as_written(rows, "commit_version").where(is_valid_amount(F.col("amount")))
+    )
+    rounded_away = (
+        valid.groupBy(*TOTAL_KEY)
+        .agg(to_cents(F.sum("amount")).alias("daily_total"))
+        .where(F.col("daily_total") <= 0)
+    )
+    suspects = valid.where(F.isnull("customer_id") | F.isnull("timestamp") | (F.col("amount") < 0.01))
+    hot = HotKeys.find(with_transaction_date(parse_times(rows)), *TOTAL_KEY)
+    return (
+        hot.join(suspects, rounded_away, spread_by="transaction_id", how="left")
+        .withColumn("rule", broken_rule())
+        .where(F.isnotnull("rule"))
+        .select("transaction_id", "rule", "commit_version", *TOTAL_KEY, "amount", "time_text")
+    )
+
+
+def arrival_curve(records: DataFrame) -> DataFrame:
+    """How much of the final totals had arrived how many daily runs after their day's close.
+
+    A valid transaction counts when its latest row first arrived. The cumulative shares tell how
+    many days a backfill or a stream's horizon must cover to reach a wanted completeness.
+    """
+    latest = keep_latest(parse_times(records.drop("merchant")), "received_at")
+    overdue = seconds_between(closing_time(F.col("transaction_date")), F.col("received_at"))
+    runs_missed = F.greatest(F.floor(overdue / SECONDS_PER_DAY) + 1, F.lit(0))
+    so_far = Window.orderBy("runs_missed")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        with_transaction_date(latest)
+        .where(is_spend(F.col("amount")) & F.isnotnull("transaction_date"))
+        .groupBy(runs_missed.alias("runs_missed"))
+        .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
+        .withColumns(
+            {
+                f"share_of_{name}": F.sum(name).over(so_far) / F.sum(name).over(in_all)
+                for name in ("transactions", "amount")
+            }
+        )
+        .withColumn("amount", to_cents(F.col("amount")))
+    )
+
+
 def double_charges(raw: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Transactions that repeat the previous one of equal customer, merchant and amount too soon.
 

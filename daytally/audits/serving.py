@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import is_spend
+from daytally.functions.amounts import is_spend, to_cents
 from daytally.operators.totals import spending_days
 
 _DAYS_PER_WEEK = 7
@@ -37,6 +37,33 @@ def date_coverage(serving: DataFrame) -> DataFrame:
     return calendar.join(medians, "transaction_date", "left").withColumn("status", status)
 
 
+def split_customers(serving: DataFrame) -> DataFrame:
+    """Customers whose spend is served under several spellings of their id, one row per spelling.
+
+    Ids are keys as written, so a lookup misses the totals of a lower-case or padded spelling.
+    ``spend_elsewhere`` is what a lookup under this spelling does not see.
+    """
+    spellings = (
+        spending_days(serving)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("active_days"), F.sum("daily_total").alias("spend"))
+        .withColumn("canonical_id", F.upper(F.trim("customer_id")))
+    )
+    split = (
+        spellings.groupBy("canonical_id")
+        .agg(F.count("active_days").alias("spellings"), F.sum("spend").alias("all_spend"))
+        .where(F.col("spellings") > 1)
+    )
+    return spellings.join(split, "canonical_id").select(
+        "customer_id",
+        "canonical_id",
+        "spellings",
+        "active_days",
+        to_cents(F.col("spend")).alias("spend"),
+        to_cents(F.col("all_spend") - F.col("spend")).alias("spend_elsewhere"),
+    )
+
+
 def spikes(
     serving: DataFrame, days: int = 28, min_history: int = 7, factor: float = 5
 ) -> DataFrame:

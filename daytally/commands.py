@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally import schemas
 from daytally.errors import DaytallyError, UnknownVersionError
-from daytally.operators import diffs, gates, loads, lookups, totals
+from daytally.operators import cleaning, diffs, gates, loads, lookups, totals
 from daytally.operators.history import OVERWRITE
 from daytally.plans import batches, etl, incremental, recovery, transactions
 from daytally.plans.daily_run import FAILED, DailyRun, outcome_table
@@ -133,15 +133,25 @@ def setup(
 
 
 @command
-def load(spark: SparkSession, source: str, serving: str, quarantine: str | None = None) -> None:
+def load(
+    spark: SparkSession,
+    source: str,
+    serving: str,
+    quarantine: str | None = None,
+    repair_times: bool = False,
+) -> None:
     """The main job: total the raw transactions and upsert them into the serving table.
 
     One bad total fails the job and nothing is loaded, unless there is a quarantine to put it in.
+    On request, times in another unambiguous form are read as well.
     """
+    raw = _transactions(spark, source)
+    if repair_times:
+        raw = cleaning.repair_times(raw)
     if quarantine:
-        etl.load_with_quarantine(_transactions(spark, source), serving, quarantine)
+        etl.load_with_quarantine(raw, serving, quarantine)
     else:
-        etl.load_daily_totals(_transactions(spark, source), serving)
+        etl.load_daily_totals(raw, serving)
 
 
 @command

@@ -7,9 +7,16 @@ from pyspark.sql.types import TimestampType
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
+# The hour, UTC, at which the daily run starts.
+CLOSING_HOUR = 2
+
 # The one accepted form of a time, as in 2025-01-09T14:03:27Z. The calendar has no year 0.
 _UTC_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
+# Other forms that leave no doubt about the day: ISO 8601 in general, and seconds since 1970.
+_ISO_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
+_EPOCH_TEXT = r"\A\d{10}\z"
+
 
 def parse_utc(text: Column) -> Column:
     """The instant that ``text`` names, or null for any other form and for impossible dates.
@@ -20,6 +27,22 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(_UTC_TEXT), text.try_cast(TimestampType()))
 
 
+def parse_leniently(text: Column) -> Column:
+    """The instant, to the second, of a time in any unambiguous form; else null.
+
+    A time without a zone is UTC, and a bare date is its midnight. Forms such as 02/01/2025 are not
+    guessed at.
+    """
+    tidy = F.upper(F.trim(text))
+    missing = F.when(F.length(tidy) == 10, "T00:00:00Z").when(tidy.rlike(r":\d\d:[\d.]+$"), "Z")
+    completed = F.concat_ws("", tidy, missing).try_cast(TimestampType())
+    return F.timestamp_seconds(
+        F.when(tidy.rlike(_ISO_TEXT), F.unix_seconds(completed)).when(
+            tidy.rlike(_EPOCH_TEXT), tidy.try_cast("long")
+        )
+    )
+
+
 def format_utc(instant: Column) -> Column:
     """The text form that :func:`parse_utc` reads."""
     second = F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_HOUR))
@@ -43,10 +66,10 @@ def utc_hour(instant: Column) -> Column:
     return (second / SECONDS_PER_HOUR).cast("int")
 
 
-def hours_after_midnight(date: Column, hours: int) -> Column:
-    """The instant ``hours`` after the UTC midnight with which ``date`` begins."""
-    midnight = F.unix_date(date).cast("long") * SECONDS_PER_DAY
-    return F.timestamp_seconds(midnight + hours * SECONDS_PER_HOUR)
+def closing_time(date: Column) -> Column:
+    """The instant at which the daily run closes ``date``, early on the following day."""
+    next_midnight = (F.unix_date(date).cast("long") + 1) * SECONDS_PER_DAY
+    return F.timestamp_seconds(next_midnight + CLOSING_HOUR * SECONDS_PER_HOUR)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

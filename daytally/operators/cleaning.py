@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import is_spend, is_valid_amount
-from daytally.functions.times import utc_date
-from daytally.operators.dedup import (
-    TIE_BREAKERS,
-    flag_single_rows,
-    latest_transactions,
-    parse_times,
-    precedence,
-    values_of,
-)
+from daytally.functions.times import format_utc, parse_leniently, parse_utc, utc_date
+from daytally.operators.dedup import flag_single_rows, latest_as_written, latest_transactions
 from daytally.operators.skew import repeat_rows
 from daytally.schemas import TRANSACTIONS
 
 
+def repair_times(raw: DataFrame) -> DataFrame:
+    """Rewrite times of another unambiguous form in the accepted one; leave the rest as they are."""
+    text, time = F.col("timestamp"), F.col("repaired")
+    return (
+        raw.withColumn("repaired", F.when(parse_utc(text).isNull(), parse_leniently(text)))
+        .withColumn("timestamp", F.when(time.isNull(), text).otherwise(format_utc(time)))
+        .drop("repaired")
+    )
+
+
 def with_transaction_date(parsed: DataFrame) -> DataFrame:
     """Add the UTC date of each row's time."""
     return parsed.withColumn("transaction_date", utc_date(F.col("timestamp")))
@@ -52,13 +55,9 @@ def _verdicts(raw: DataFrame) -> DataFrame:
     Rows meet their id's winner by grouping on the whole row, not by a join on the id, so neither
     a flood of copies nor a flood of versions of one id has to land in one task.
     """
-    texts = [*TIE_BREAKERS, "time_text"]
-    values = values_of("winner", texts)
     kept = (
-        parse_times(raw.withColumn("time_text", F.col("timestamp")))
-        .groupBy("transaction_id")
-        .agg(F.min(precedence(texts)).alias("winner"))
-        .withColumns({**values, "timestamp": values["time_text"]})
+        latest_as_written(raw)
+        .withColumn("timestamp", F.col("time_text"))
         .select(*TRANSACTIONS.names, F.lit(True).alias("is_kept"))
     )
     is_kept, amount, copies = F.col("is_kept"), F.col("amount"), F.col("copies")

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from daytally.functions.times import parse_utc
 from daytally.operators.skew import HotKeys
 
-# The text columns that break ties, in order.
+# The columns whose least value wins after time and amount, and those of them that totals depend on.
 TIE_BREAKERS = ("customer_id", "merchant")
+FOR_TOTALS = ("customer_id",)
 
 _AFTER_ALL_TIMES = 2**63 - 1
 
@@ -29,7 +30,7 @@ def parse_times(raw: DataFrame) -> DataFrame:
     )
 
 
-def precedence(texts: Sequence[str] = TIE_BREAKERS) -> Column:
+def precedence(tie_breakers: Sequence[str] = TIE_BREAKERS) -> Column:
     """A struct that sorts the winning row first and from which its values can be read back."""
     amount = F.col("amount")
     fields = [
@@ -37,33 +38,34 @@ def precedence(texts: Sequence[str] = TIE_BREAKERS) -> Column:
         F.when(amount.isNull(), 2).when(F.isnan(amount), 0).otherwise(1).alias("amount_kind"),
         (-amount).alias("negated_amount"),
     ]
-    for name in texts:
+    for name in tie_breakers:
         fields += [F.isnull(name).alias(f"lacks_{name}"), F.col(name)]
     return F.struct(*fields)
 
 
-def values_of(winner: str, texts: Sequence[str] = TIE_BREAKERS) -> dict[str, Column]:
+def values_of(winner: str, tie_breakers: Sequence[str] = TIE_BREAKERS) -> dict[str, Column]:
     """The row's values, by name, out of the :func:`precedence` column called ``winner``."""
     age = F.col(f"{winner}.age")
     return {
         "timestamp": F.when(age != _AFTER_ALL_TIMES, F.timestamp_micros(-age)),
         "amount": -F.col(f"{winner}.negated_amount"),
-        **{name: F.col(f"{winner}.{name}") for name in texts},
+        **{name: F.col(f"{winner}.{name}") for name in tie_breakers},
     }
 
 
-def keep_latest(parsed: DataFrame, **aggregates: Column) -> DataFrame:
+def keep_latest(parsed: DataFrame, *carried: str, **aggregates: Column) -> DataFrame:
     """One row per ``transaction_id`` of a table or stream whose times are parsed.
 
-    ``aggregates`` are computed over all rows of the id and added under their names. Callers that
-    do not need the merchant drop it first: as the last tie-breaker it decides no other value.
+    The ``carried`` columns stay with the winning row and break any tie that is left. The
+    ``aggregates`` are computed over all rows of the id. Callers that do not need the merchant drop
+    it first: as the last tie-breaker it decides no other field.
     """
-    texts = [name for name in TIE_BREAKERS if name in parsed.columns]
-    values = values_of("winner", texts)
+    tie_breakers = [name for name in (*TIE_BREAKERS, *carried) if name in parsed.columns]
+    values = values_of("winner", tie_breakers)
     kept = [values[name].alias(name) for name in parsed.columns if name in values]
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return (
-        parsed.withColumn("winner", precedence(texts))
+        parsed.withColumn("winner", precedence(tie_breakers))
         .groupBy("transaction_id")
         .agg(F.min("winner").alias("winner"), *extras)
         .select("transaction_id", *kept, *aggregates)
@@ -75,6 +77,12 @@ def latest_transactions(raw: DataFrame) -> DataFrame:
     return keep_latest(parse_times(raw))
 
 
+def latest_as_written(raw: DataFrame, *carried: str) -> DataFrame:
+    """Like :func:`latest_transactions`, with the time also as it was written, in ``time_text``."""
+    written = raw.withColumn("time_text", F.col("timestamp"))
+    return keep_latest(parse_times(written), "time_text", *carried)
+
+
 def flag_single_rows(raw: DataFrame) -> DataFrame:
     """Add ``is_single``, true only for a row that shares its id with no other.
 

@@ -1,7 +1,7 @@
-"""What differs between two versions of the transaction table.
+"""What differs between two versions of the transaction table, or between two readings of one.
 
-Both snapshots are deduplicated side by side in one aggregation, so commits that they share are
-read once and no join is needed. A version of None is the empty table before the first commit.
+Both sides are deduplicated next to each other in one aggregation, so rows that they share are read
+once and no join is needed. A version of None is the empty table before the first commit.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import is_valid_amount, to_cents
+from daytally.functions.times import parse_leniently
 from daytally.operators.cleaning import with_transaction_date
-from daytally.operators.dedup import TIE_BREAKERS, parse_times, precedence, values_of
+from daytally.operators.dedup import FOR_TOTALS, TIE_BREAKERS, parse_times, precedence, values_of
 from daytally.operators.history import TableHistory
 from daytally.schemas import TOTAL_KEY
 
@@ -19,12 +20,12 @@ _SIDES = ("old", "new")
 
 
 def _winners_side_by_side(
-    history: TableHistory, old_version: int | None, new_version: int | None, texts: Sequence[str]
+    history: TableHistory, old: int | None, new: int | None, tie_breakers: Sequence[str]
 ) -> DataFrame:
-    in_old, in_new = (history.range_of(v).holds_row() for v in (old_version, new_version))
+    in_old, in_new = (history.range_of(version).holds_row() for version in (old, new))
     return (
         parse_times(history.listed_rows().where(in_old | in_new))
-        .withColumn("row", precedence(texts))
+        .withColumn("row", precedence(tie_breakers))
         .groupBy("transaction_id")
         .agg(
             F.min(F.when(in_old, F.col("row"))).alias("old"),
@@ -58,16 +59,35 @@ def changed_totals(
     history: TableHistory, old_version: int | None, new_version: int | None
 ) -> DataFrame:
     """The daily totals that were 'added', 'removed' or 'changed', with both sides' values."""
-    texts = ["customer_id"]
+    return _differing_totals(_winners_side_by_side(history, old_version, new_version, FOR_TOTALS))
+
+
+def totals_changed_by_repair(raw: DataFrame) -> DataFrame:
+    """The daily totals that repairing unreadable times would add, remove or change.
+
+    A repaired row moves from the null date to its day, and may now beat a row that beat it before.
+    """
+    winners = (
+        raw.withColumn("repaired", parse_leniently(F.col("timestamp")))
+        .transform(parse_times)
+        .withColumn("old", precedence(FOR_TOTALS))
+        .withColumn("timestamp", F.coalesce("timestamp", "repaired"))
+        .withColumn("new", precedence(FOR_TOTALS))
+        .groupBy("transaction_id")
+        .agg(*[F.min(side).alias(side) for side in _SIDES])
+    )
+    return _differing_totals(winners)
+
+
+def _differing_totals(winners: DataFrame) -> DataFrame:
     sums = [
         to_cents(F.sum(F.when(F.col("side") == side, F.col("amount")))).alias(f"{side}_total")
         for side in _SIDES
     ]
     change = F.when(F.isnull("old_total"), "added").when(F.isnull("new_total"), "removed")
     return (
-        _winners_side_by_side(history, old_version, new_version, texts)
-        .unpivot([], list(_SIDES), "side", "winner")
-        .withColumns(values_of("winner", texts))
+        winners.unpivot([], list(_SIDES), "side", "winner")
+        .withColumns(values_of("winner", FOR_TOTALS))
         .where(is_valid_amount(F.col("amount")))
         .transform(with_transaction_date)
         .groupBy(*TOTAL_KEY)

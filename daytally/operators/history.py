@@ -95,7 +95,7 @@ class TableHistory:
         return self.rows_in(self.current_range())
 
     def part(self, versions: VersionRange) -> "TableHistory":
-        """The history of one snapshot's commits alone."""
+        """The history of a range of commits that begins with the base of a snapshot."""
         inside = versions.holds_row()
         return TableHistory(self.commits.where(inside), self.rows.where(inside))
 

@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 
 from daytally.functions.amounts import to_cents, valid_amount
 from daytally.operators.cleaning import with_transaction_date
-from daytally.operators.dedup import TIE_BREAKERS, parse_times, precedence, values_of
+from daytally.operators.dedup import FOR_TOTALS, TIE_BREAKERS, parse_times, precedence, values_of
 from daytally.operators.gates import LOAD_RULES, MIN_INPUT_ROWS, failed_rules, violation_counts
 from daytally.operators.history import TableHistory
 from daytally.operators.totals import as_served, has_total, stage_counts
 from daytally.schemas import TOTAL_KEY
 
 
-def _winning_spans(history: TableHistory, texts: Sequence[str]) -> DataFrame:
+def _winning_spans(history: TableHistory, tie_breakers: Sequence[str]) -> DataFrame:
     """Each id's latest row as ``winner``, until a better row or an overwrite replaces it."""
     while_live = Window.partitionBy("transaction_id", "end_step").orderBy("step")
     standing = F.min("winner").over(while_live.rowsBetween(Window.unboundedPreceding, -1))
     return (
         parse_times(history.rows)
-        .withColumn("winner", precedence(texts))
+        .withColumn("winner", precedence(tie_breakers))
         .groupBy("transaction_id", "commit_version")
         .agg(F.min("winner").alias("winner"))
         .join(history.timeline().select("commit_version", "step", "end_step"), "commit_version")
@@ -88,13 +88,12 @@ def tally_spans(history: TableHistory) -> DataFrame:
     the sum of the parts that cover it; nothing is subtracted, so a NaN or a huge amount leaves no
     trace once it has been corrected.
     """
-    texts = ["customer_id"]
     counted = valid_amount(F.col("amount"))
     part = F.struct("from_step", "until_step", "amount", "transactions", "kept_rows")
     edge, next_edge = F.col("edge"), F.get("edges", F.col("edge_no") + 1)
     return (
-        _winning_spans(history, texts)
-        .withColumns(values_of("winner", texts))
+        _winning_spans(history, FOR_TOTALS)
+        .withColumns(values_of("winner", FOR_TOTALS))
         .transform(with_transaction_date)
         .groupBy(*TOTAL_KEY, "end_step", "from_step", "until_step")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from daytally.functions.amounts import is_valid_amount, to_cents
 from daytally.operators.cleaning import with_transaction_date
-from daytally.operators.dedup import keep_latest, parse_times, precedence, values_of
+from daytally.operators.dedup import FOR_TOTALS, keep_latest, parse_times, precedence, values_of
 from daytally.operators.history import APPEND, OVERWRITE, TableHistory
 from daytally.operators.skew import rows_matching
 from daytally.operators.totals import has_total
@@ -25,7 +25,6 @@ POSTINGS = columns(
 
 MAX_LEDGER_COMMITS = 200
 
-_TEXTS = ["customer_id"]
 _REFRESH = "refresh"
 
 
@@ -76,7 +75,7 @@ class Ledger:
 
 def _postings(earlier: DataFrame, raw: DataFrame) -> DataFrame:
     """The postings that ``raw`` causes. Leads only improve, so an id's best posting is its lead."""
-    row = precedence(_TEXTS).alias("row")
+    row = precedence(FOR_TOTALS).alias("row")
     known = rows_matching(earlier, raw.select("transaction_id")).select("transaction_id", row)
     entries = F.create_map(F.lit(1), "after", F.lit(-1), "before")
     return (
@@ -88,7 +87,7 @@ def _postings(earlier: DataFrame, raw: DataFrame) -> DataFrame:
         .where(~F.equal_null("before", "after"))
         .select("transaction_id", F.explode(entries).alias("sign", "row"))
         .where(F.isnotnull("row"))
-        .withColumns(values_of("row", _TEXTS))
+        .withColumns(values_of("row", FOR_TOTALS))
         .transform(with_transaction_date)
     )
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import functions as F
 
 from daytally.operators.gates import MIN_INPUT_ROWS
-from daytally.operators.history import TableHistory
+from daytally.operators.history import TableHistory, VersionRange
 from daytally.operators.spans import version_verdicts
 from daytally.sources.versioned import VersionedTable
 
@@ -15,16 +15,19 @@ log = logging.getLogger(__name__)
 def last_good_version(history: TableHistory, minimum: int = MIN_INPUT_ROWS) -> int | None:
     """The highest version whose snapshot passes the input gate and the quality gate.
 
-    The search goes back one overwrite at a time, judging it together with its appends, so the
-    history before the answer is never read.
+    The search judges the commits since the last overwrite first and then reaches twice as many
+    overwrites further back each time, so it reads little more than the history since the answer.
     """
-    versions = history.current_range()
-    while versions.last is not None:
-        verdicts = version_verdicts(history.part(versions), minimum=minimum)
+    bases = history.timeline().where(F.col("step") == F.col("base_step")).select("commit_version")
+    starts = sorted((version for (version,) in bases.collect()), reverse=True)
+    last, reach = history.highest_version(), 1
+    while starts:
+        first, starts = starts[:reach][-1], starts[reach:]
+        verdicts = version_verdicts(history.part(VersionRange(first, last)), minimum=minimum)
         good = verdicts.where("passed").agg(F.max("commit_version")).first()[0]
         if good is not None:
             return good
-        versions = history.range_of(history.version_before(versions.first))
+        last, reach = first - 1, 2 * reach
     return None
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.audits import money, raw, serving
+from daytally.operators.diffs import totals_changed_by_repair
 from daytally.queries import fragments as sql
-from daytally.sources.inputs import read_table
+from daytally.sources.inputs import read_history, read_table
 
 _RAW = "customer_transactions"
 
@@ -42,6 +43,75 @@ def timestamp_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.timestamp_shapes(read_table(spark, data_dir, _RAW))
 
 
+_REPAIRED_ROWS = r"""(
+    WITH pieces AS (
+        SELECT *, upper(trim("timestamp", ' ')) AS tidy, unnest(regexp_extract(
+            tidy,
+            '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|([+-]\d\d:\d\d))?)?$',
+            ['day', 'clock', 'shift']))
+        FROM customer_transactions
+    ), repairs AS (
+        SELECT *, CASE
+            WHEN regexp_full_match(tidy, '\d{10}') THEN make_timestamp(tidy::BIGINT * 1000000)
+            WHEN day > '0001' AND clock < '24'
+            THEN try_cast(trim(day || ' ' || clock) AS TIMESTAMP)
+                - coalesce(try_cast(ltrim(shift, '+') || ':00' AS INTERVAL), INTERVAL 0 DAY)
+            END AS repaired
+        FROM pieces
+    )
+    SELECT transaction_id, customer_id, amount, merchant,
+        coalesce(strftime(repaired, '%Y-%m-%dT%H:%M:%SZ'), "timestamp") AS "timestamp"
+    FROM repairs)"""
+
+TOTALS_CHANGED_BY_REPAIR_SQL = f"SELECT * FROM {sql.differing_totals(_RAW, _REPAIRED_ROWS)}"
+
+
+def timestamp_repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals that would differ if times in other unambiguous forms were read as well."""
+    return totals_changed_by_repair(read_table(spark, data_dir, _RAW))
+
+
+GATE_OFFENDERS_SQL = f"""
+WITH live AS (SELECT *, "timestamp" AS time_text FROM {sql.snapshot(sql.NEWEST_VERSION)}),
+kept AS (
+    SELECT *, "timestamp"::DATE AS transaction_date FROM {sql.parsed("live")}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY transaction_id ORDER BY {sql.LATEST_FIRST}, time_text, commit_version)
+), totalled AS (
+    SELECT *, round(sum(amount) OVER (PARTITION BY customer_id, transaction_date), 2) AS daily_total
+    FROM kept WHERE amount > 0
+)
+SELECT transaction_id, {sql.BROKEN_RULE} AS rule, commit_version,
+    customer_id, transaction_date, amount, time_text
+FROM totalled WHERE rule IS NOT NULL"""
+
+
+def gate_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that make the current snapshot fail the quality gate, and their commits."""
+    return money.gate_offenders(read_history(spark, data_dir).current_snapshot())
+
+
+ARRIVAL_CURVE_SQL = f"""
+WITH arrivals AS (
+    SELECT *, date_diff(
+        'day', "timestamp"::DATE, (received_at AT TIME ZONE 'UTC' - INTERVAL 2 HOUR)::DATE) AS days
+    FROM {sql.parsed("incoming_records")}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY "timestamp" DESC NULLS LAST, amount DESC, customer_id, received_at)
+)
+SELECT greatest(days, 0) AS runs_missed, count(*) AS transactions, round(sum(amount), 2) AS amount,
+    sum(count(*)) OVER so_far / sum(count(*)) OVER () AS share_of_transactions,
+    sum(sum(amount)) OVER so_far / sum(sum(amount)) OVER () AS share_of_amount
+FROM arrivals WHERE days IS NOT NULL AND amount > 0 AND isfinite(amount)
+GROUP BY runs_missed WINDOW so_far AS (ORDER BY runs_missed)"""
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a day is at its close and after each further daily run."""
+    return money.arrival_curve(read_table(spark, data_dir, "incoming_records"))
+
+
 REPEATED_IDS_SQL = f"""
 WITH variants AS (
     SELECT {sql.FIELDS}, count(*) AS copies,
@@ -166,6 +236,19 @@ def serving_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.date_coverage(read_table(spark, data_dir, "serving_totals"))
 
 
+SPLIT_CUSTOMERS_SQL = f"""
+SELECT customer_id, upper(trim(customer_id, ' ')) AS canonical_id,
+    count(*) OVER alike AS spellings, count(*) AS active_days, round(sum(daily_total), 2) AS spend,
+    round(sum(sum(daily_total)) OVER alike - sum(daily_total), 2) AS spend_elsewhere
+FROM {sql.SPENDING_DAYS} GROUP BY customer_id
+WINDOW alike AS (PARTITION BY canonical_id) QUALIFY spellings > 1"""
+
+
+def customer_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose served totals are split over several spellings of their id."""
+    return serving.split_customers(read_table(spark, data_dir, "serving_totals"))
+
+
 SPIKES_SQL = f"""
 SELECT d.customer_id, d.transaction_date, d.daily_total, count(*) AS history_days,
     avg(h.daily_total::DOUBLE) AS history_mean, d.daily_total / history_mean AS ratio

@@ -10,7 +10,12 @@ LATEST_FIRST = """"timestamp" DESC NULLS LAST, amount DESC NULLS LAST,
 
 FIELDS = 'transaction_id, customer_id, amount, "timestamp", merchant'
 
-BREAKS_A_RULE = "(customer_id IS NULL OR transaction_date IS NULL OR daily_total <= 0)"
+BROKEN_RULE = """CASE
+    WHEN customer_id IS NULL THEN 'null_customer_id'
+    WHEN transaction_date IS NULL THEN 'null_transaction_date'
+    WHEN daily_total <= 0 THEN 'non_positive_total' END"""
+
+BREAKS_A_RULE = f"({BROKEN_RULE} IS NOT NULL)"
 
 SPENDING_DAYS = "(SELECT * FROM serving_totals WHERE daily_total > 0 AND isfinite(daily_total))"
 
@@ -72,6 +77,20 @@ def totals(raw: str, *per: str) -> str:
         FROM {valid(raw, *per)} GROUP BY ALL)"""
 
 
+def differing_totals(old_raw: str, new_raw: str) -> str:
+    """The daily totals that two sets of raw rows disagree on."""
+    return f"""(
+        SELECT coalesce(o.customer_id, n.customer_id) AS customer_id,
+            coalesce(o.transaction_date, n.transaction_date) AS transaction_date,
+            CASE WHEN o.daily_total IS NULL THEN 'added' WHEN n.daily_total IS NULL THEN 'removed'
+                ELSE 'changed' END AS change,
+            o.daily_total AS old_total, n.daily_total AS new_total
+        FROM {totals(old_raw)} o FULL JOIN {totals(new_raw)} n
+            ON o.customer_id IS NOT DISTINCT FROM n.customer_id
+            AND o.transaction_date IS NOT DISTINCT FROM n.transaction_date
+        WHERE o.daily_total IS DISTINCT FROM n.daily_total)"""
+
+
 def gated(computed: str) -> str:
     """All of the totals, or none if any breaks a load rule."""
     return f"(SELECT * FROM {computed} QUALIFY NOT bool_or({BREAKS_A_RULE}) OVER ())"

@@ -123,12 +123,7 @@ def incremental_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOTAL_OUTCOMES_SQL = f"""
-SELECT *, CASE
-    WHEN customer_id IS NULL THEN 'null_customer_id'
-    WHEN transaction_date IS NULL THEN 'null_transaction_date'
-    WHEN daily_total <= 0 THEN 'non_positive_total'
-    ELSE 'loaded' END AS outcome
-FROM ({CURRENT_TOTALS_SQL})"""
+SELECT *, coalesce({sql.BROKEN_RULE}, 'loaded') AS outcome FROM ({CURRENT_TOTALS_SQL})"""
 
 
 def etl_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

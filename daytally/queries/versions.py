@@ -133,16 +133,8 @@ _SECOND_NEWEST_VERSION = (
 )
 
 CHANGED_TOTALS_SQL = f"""
-SELECT coalesce(o.customer_id, n.customer_id) AS customer_id,
-    coalesce(o.transaction_date, n.transaction_date) AS transaction_date,
-    CASE WHEN o.daily_total IS NULL THEN 'added' WHEN n.daily_total IS NULL THEN 'removed'
-        ELSE 'changed' END AS change,
-    o.daily_total AS old_total, n.daily_total AS new_total
-FROM {sql.totals(sql.snapshot(_SECOND_NEWEST_VERSION))} o
-    FULL JOIN {sql.totals(sql.snapshot(sql.NEWEST_VERSION))} n
-    ON o.customer_id IS NOT DISTINCT FROM n.customer_id
-    AND o.transaction_date IS NOT DISTINCT FROM n.transaction_date
-WHERE o.daily_total IS DISTINCT FROM n.daily_total"""
+SELECT *
+FROM {sql.differing_totals(sql.snapshot(_SECOND_NEWEST_VERSION), sql.snapshot(sql.NEWEST_VERSION))}"""
 
 
 def totals_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import is_valid_amount, to_cents
-from daytally.functions.times import SECONDS_PER_HOUR, hours_after_midnight, parse_utc
+from daytally.functions.times import SECONDS_PER_HOUR, closing_time, parse_utc, seconds_between
 from daytally.operators.cleaning import with_transaction_date
-from daytally.operators.dedup import parse_times, precedence, values_of
+from daytally.operators.dedup import FOR_TOTALS, parse_times, precedence, values_of
 from daytally.schemas import INCOMING_RECORDS, TOTAL_KEY
 from daytally.sources.keyed import KeyedTable
 from daytally.streaming.feed import Feed
 
 LATE_AFTER_SECONDS = SECONDS_PER_HOUR
 
-# The daily run starts at this hour, UTC, and closes the day before.
-CLOSING_HOUR = 2
-
 _MICROS_PER_SECOND = 1_000_000
-_TEXTS = ["customer_id"]
 
 
 def hourly_quality(records: DataFrame) -> DataFrame:
     """Per hour of arrival, the records of a table or stream and their defects and delays."""
     delay_micros = F.unix_micros("received_at") - F.unix_micros("time")
-    delay_seconds = F.unix_seconds("received_at") - F.unix_seconds("time")
+    delay_seconds = seconds_between(F.col("time"), F.col("received_at"))
     return (
         records.withColumn("time", parse_utc(F.col("timestamp")))
         .groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"))
@@ -46,17 +42,13 @@ def monitor_quality(feed: Feed, path: str) -> KeyedTable:
     return table
 
 
-def _closing_time() -> Column:
-    return hours_after_midnight(F.col("transaction_date"), 24 + CLOSING_HOUR)
-
-
 def day_claims(records: DataFrame) -> DataFrame:
     """Per id and date of a table or stream: its best row, and its best row at the day's close."""
-    is_in_time = F.col("received_at") < _closing_time()
+    is_in_time = F.col("received_at") < closing_time(F.col("transaction_date"))
     return (
         with_transaction_date(parse_times(records))
         .where(F.isnotnull("transaction_date"))
-        .withColumn("row", precedence(_TEXTS))
+        .withColumn("row", precedence(FOR_TOTALS))
         .groupBy("transaction_id", "transaction_date")
         .agg(
             F.min(F.when(is_in_time, F.col("row"))).alias("best_at_close"),
@@ -78,7 +70,7 @@ def closed_and_final_totals(claims: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     moved_at = F.col("moved_at")
-    stood_at_close = moved_at.isNull() | (moved_at >= _closing_time())
+    stood_at_close = moved_at.isNull() | (moved_at >= closing_time(F.col("transaction_date")))
     moments = ["closed_total", "final_total"]
     sums = [
         to_cents(F.sum(F.when(F.col("moment") == moment, F.col("amount")))).alias(moment)
@@ -89,7 +81,7 @@ def closed_and_final_totals(claims: DataFrame) -> DataFrame:
         .withColumn("closed_total", F.when(stood_at_close, F.col("best_at_close")))
         .withColumn("final_total", F.when(moved_at.isNull(), F.col("best")))
         .unpivot("transaction_date", moments, "moment", "row")
-        .withColumns(values_of("row", _TEXTS))
+        .withColumns(values_of("row", FOR_TOTALS))
         .where(is_valid_amount(F.col("amount")))
         .groupBy(*TOTAL_KEY)
         .agg(*sums)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daytally.audits.money import control_totals
 from daytally.functions.times import format_utc, parse_utc
 from daytally.operators import totals
-from daytally.operators.cleaning import rejected_rows, valid_transactions
+from daytally.operators.cleaning import rejected_rows, repair_times, valid_transactions
 from daytally.operators.dedup import latest_transactions
 from daytally.plans.transactions import deduplicate
 from tests.tables import (
@@ -40,6 +40,18 @@ def test_only_the_one_form_of_time_is_read_and_it_is_written_back_unchanged(spar
     assert rows_of(found) == bag(*zip(READABLE_TIMES, READABLE_TIMES))
 
 
+def test_unambiguous_forms_are_repaired_and_others_left_alone(spark):
+    repairs = {
+        "2025-01-05T00:30:00+01:00": at(4, "23:30:00"),
+        "2025-01-05 10:00:00.999": at(5, "10:00:00"),
+        " 2025-01-05t10:00:00z": at(5, "10:00:00"),
+        "2025-01-05": at(5, "00:00:00"),
+        "1736071200": at(5, "10:00:00"),
+    } | {text: text for text in (at(1), "02/01/2025 06:46", "2025-02-30", "", None)}
+    raw = frame(spark, [(text, "C", 1.0, text) for text in repairs])
+    assert rows_of(repair_times(raw), "transaction_id", "timestamp") == bag(*repairs.items())
+
+
 def test_days_end_at_midnight_utc(spark):
     rows = [
         ("a", "C", 1.0, at(1, "23:59:59")),

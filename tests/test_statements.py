@@ -64,6 +64,10 @@ STATEMENTS = {
     audits.audit_sample: audits.DAILY_SAMPLE_SQL,
     audits.serving_gap_check: audits.DATE_COVERAGE_SQL,
     audits.daily_total_spikes: audits.SPIKES_SQL,
+    audits.timestamp_repair_effect: audits.TOTALS_CHANGED_BY_REPAIR_SQL,
+    audits.gate_failure_causes: audits.GATE_OFFENDERS_SQL,
+    audits.arrival_completeness: audits.ARRIVAL_CURVE_SQL,
+    audits.customer_id_spellings: audits.SPLIT_CUSTOMERS_SQL,
     reports.merchant_daily_totals: reports.MERCHANT_TOTALS_SQL,
     reports.monthly_totals_rollup: reports.MONTHLY_ROLLUP_SQL,
     reports.top_customers_per_day: reports.TOP_CUSTOMERS_SQL,
