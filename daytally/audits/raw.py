@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from daytally.functions.amounts import is_finite
 from daytally.functions.times import parse_utc
-from daytally.operators.dedup import flag_single_rows, parse_times
 
+# With the error below, this reports every value in 1% of the rows and none in under 0.5%.
 HOT_SHARE = 0.0075
 
 # Each of the sketches sees a part of the rows and misses at most about 0.2% of them per value.
@@ -79,40 +79,6 @@ def timestamp_shapes(raw: DataFrame) -> DataFrame:
     )
 
 
-def repeated_ids(raw: DataFrame) -> DataFrame:
-    """Per id with several rows: whether they are mere copies, and in which fields they conflict.
-
-    ``latest_is_tied`` marks ids whose latest row is decided by the tie-breakers and not by time.
-    """
-
-    def differs(name: str) -> Column:
-        is_partly_null = F.count(name).between(1, F.count("*") - 1)
-        return is_partly_null | ~F.equal_null(F.min(name), F.max(name))
-
-    fields = F.struct("customer_id", "amount", "merchant").alias("fields")
-    micros = F.unix_micros("timestamp")
-    greatest_latest = F.max(F.struct(micros, fields))["fields"]
-    least_latest = F.min(F.struct(micros.isNull(), -micros, fields))["fields"]
-    return (
-        flag_single_rows(raw.where(F.isnotnull("transaction_id")))
-        .where("NOT is_single")
-        .transform(parse_times)
-        .groupBy("transaction_id", "customer_id", "amount", "timestamp", "merchant")
-        .count()
-        .groupBy("transaction_id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("variants"),
-            differs("customer_id").alias("customer_differs"),
-            differs("amount").alias("amount_differs"),
-            differs("timestamp").alias("time_differs"),
-            differs("merchant").alias("merchant_differs"),
-            (greatest_latest != least_latest).alias("latest_is_tied"),
-        )
-        .where(F.col("row_count") > 1)
-    )
-
-
 def frequent_values(table: DataFrame, *names: str, share: float = HOT_SHARE) -> DataFrame:
     """The values of text columns, null included, that are estimated to fill ``share`` of the rows.
 

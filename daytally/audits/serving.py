@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import is_spend, to_cents
+from daytally.operators.broadcasts import computed_if_small
 from daytally.operators.totals import spending_days
 
 _DAYS_PER_WEEK = 7
@@ -15,23 +16,24 @@ def date_coverage(serving: DataFrame) -> DataFrame:
     Too few is under half of ``usual_rows``, the median of the seven dates before it.
     """
     day, stored, usual = F.col("transaction_date"), F.col("stored_rows"), F.col("usual_rows")
-    counted = serving.groupBy(day).agg(
-        F.count("*").alias("stored_rows"),
-        (F.count("*") - F.count_if(is_spend(F.col("daily_total")))).alias("bad_rows"),
+    counted = computed_if_small(
+        serving.groupBy(day).agg(
+            F.count("*").alias("stored_rows"),
+            (F.count("*") - F.count_if(is_spend(F.col("daily_total")))).alias("bad_rows"),
+        )
     )
-    span = serving.agg(F.sequence(F.unix_date(F.min(day)), F.unix_date(F.max(day))).alias("days"))
+    span = counted.agg(F.sequence(F.unix_date(F.min(day)), F.unix_date(F.max(day))).alias("days"))
     calendar = (
         span.select(F.explode("days").alias("day_no"))
         .select(F.date_from_unix_date("day_no").alias("transaction_date"))
         .join(counted, "transaction_date", "left")
         .fillna(0)
     )
+    median = F.when(F.count("*") == _DAYS_PER_WEEK, F.median(stored)).cast("long")
     medians = (
         calendar.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(_DAYS_PER_WEEK))))
         .groupBy(F.date_add(day, "ahead").alias("transaction_date"))
-        .agg(
-            F.when(F.count("*") == _DAYS_PER_WEEK, F.median(stored)).cast("long").alias("usual_rows")
-        )
+        .agg(median.alias("usual_rows"))
     )
     status = F.when(stored == 0, "missing").when(stored * 2 < usual, "low").otherwise("ok")
     return calendar.join(medians, "transaction_date", "left").withColumn("status", status)

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import is_finite, is_spend, is_valid_amount, to_cents
-from daytally.functions.times import SECONDS_PER_DAY, closing_time, seconds_between
+from daytally.functions.amounts import CENT, is_finite, is_spend, is_valid_amount, to_cents
 from daytally.operators.cleaning import (
     spending_transactions,
     valid_transactions,
@@ -14,6 +13,7 @@ from daytally.operators.dedup import keep_latest, latest_as_written, parse_times
 from daytally.operators.gates import broken_rule
 from daytally.operators.ordering import OrderedGroups
 from daytally.operators.skew import HotKeys
+from daytally.operators.totals import sum_by_day
 from daytally.schemas import TOTAL_KEY
 
 
@@ -59,12 +59,9 @@ def gate_offenders(rows: DataFrame) -> DataFrame:
     valid = with_transaction_date(
         latest_as_written(rows, "commit_version").where(is_valid_amount(F.col("amount")))
     )
-    rounded_away = (
-        valid.groupBy(*TOTAL_KEY)
-        .agg(to_cents(F.sum("amount")).alias("daily_total"))
-        .where(F.col("daily_total") <= 0)
-    )
-    suspects = valid.where(F.isnull("customer_id") | F.isnull("timestamp") | (F.col("amount") < 0.01))
+    rounded_away = sum_by_day(valid).where(F.col("daily_total") <= 0)
+    lacks_key = F.isnull("customer_id") | F.isnull("timestamp")
+    suspects = valid.where(lacks_key | (F.col("amount") < CENT))
     hot = HotKeys.find(with_transaction_date(parse_times(rows)), *TOTAL_KEY)
     return (
         hot.join(suspects, rounded_away, spread_by="transaction_id", how="left")
@@ -74,54 +71,6 @@ def gate_offenders(rows: DataFrame) -> DataFrame:
     )
 
 
-def arrival_curve(records: DataFrame) -> DataFrame:
-    """How much of the final totals had arrived how many daily runs after their day's close.
-
-    A valid transaction counts when its latest row first arrived. The cumulative shares tell how
-    many days a backfill or a stream's horizon must cover to reach a wanted completeness.
-    """
-    latest = keep_latest(parse_times(records.drop("merchant")), "received_at")
-    overdue = seconds_between(closing_time(F.col("transaction_date")), F.col("received_at"))
-    runs_missed = F.greatest(F.floor(overdue / SECONDS_PER_DAY) + 1, F.lit(0))
-    so_far = Window.orderBy("runs_missed")
-    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        with_transaction_date(latest)
-        .where(is_spend(F.col("amount")) & F.isnotnull("transaction_date"))
-        .groupBy(runs_missed.alias("runs_missed"))
-        .agg(F.count("*").alias("transactions"), F.sum("amount").alias("amount"))
-        .withColumns(
-            {
-                f"share_of_{name}": F.sum(name).over(so_far) / F.sum(name).over(in_all)
-                for name in ("transactions", "amount")
-            }
-        )
-        .withColumn("amount", to_cents(F.col("amount")))
-    )
-
-
-def double_charges(raw: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Transactions that repeat the previous one of equal customer, merchant and amount too soon.
-
-    Each is compared with its immediate predecessor only, so a chain of n gives n - 1 rows.
-    """
-    same = ["customer_id", "merchant", "amount"]
-    charges = spending_transactions(raw).dropna(subset=[*same, "timestamp", "transaction_id"])
-    order = [F.col("timestamp"), F.col("transaction_id")]
-    return (
-        OrderedGroups.plan(parse_times(raw), same, order)
-        .with_previous(charges, "previous")
-        .select(
-            "transaction_id",
-            F.col("previous.transaction_id").alias("previous_transaction_id"),
-            *same,
-            "timestamp",
-            seconds_between(F.col("previous.timestamp"), F.col("timestamp")).alias("gap_seconds"),
-        )
-        .where(F.col("gap_seconds") <= within_seconds)
-    )
-
-
 def total_breakdown(raw: DataFrame) -> DataFrame:
     """The transactions behind every daily total, in time order with a running sum."""
     raw = raw.drop("merchant")
@@ -158,3 +107,24 @@ def daily_sample(raw: DataFrame, per_day: int = 25) -> DataFrame:
         .select("transaction_date", "sample_rank", "transaction_id", "customer_id", "amount")
         .join(sizes, "transaction_date")
     )
+
+
+def narrowing_errors(totals: DataFrame) -> DataFrame:
+    """What storing totals in 32 bits costs, per power of ten of the total.
+
+    A 32-bit float keeps about seven digits, so from 131,072 on a served total can show other cents
+    than the computed one. ``net_error`` is by how much the served totals then miss a control sum.
+    """
+    total = F.col("daily_total")
+    error = to_cents(to_cents(total.cast("float").cast("double")) - total)
+    return (
+        totals.where(is_spend(total))
+        .select(F.pow(10, F.floor(F.log10(total))).alias("totals_from"), error.alias("error"))
+        .groupBy("totals_from")
+        .agg(
+            F.count("*").alias("totals"),
+            F.count_if(F.col("error") != 0).alias("altered_totals"),
+            F.max(F.abs("error")).alias("largest_error"),
+            to_cents(F.sum("error")).alias("net_error"),
+        )
+    )

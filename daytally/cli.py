@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from types import UnionType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,57 @@ from daytally.streaming.feed import Feed
 
 log = logging.getLogger(__name__)
 
+# An option means the same in every command that has it.
+OPTION_HELP = {
+    "as_of": "ISO 8601 time, UTC unless it names a zone",
+    "checkpoint": "folder in which the stream keeps its progress and state",
+    "commit_log": "table that lists each commit before its rows land",
+    "customer": "customer id, exactly as stored",
+    "customers": "number of different customers",
+    "data_dir": "folder that holds the tables as <name>.parquet",
+    "days": "length of the period in days",
+    "deadline": "ISO 8601 time after which the run stops at its next safe point",
+    "extra_records": "size of the batch that is appended",
+    "fill_from": "totals to add where the table lacks their key",
+    "first": "first date, as yyyy-mm-dd",
+    "folder": "folder of the files",
+    "interval_seconds": "keep running and look for new files this often",
+    "last": "last date, as yyyy-mm-dd",
+    "latest": "table of the latest row of every transaction",
+    "ledger": "table in which the job remembers which row stands for each transaction",
+    "lines": "landed lines of JSON",
+    "main_records": "size of the batch that overwrites",
+    "max_bytes_per_batch": "read about this much at a time",
+    "minimum_rows": "fewest live rows that the input gate accepts",
+    "name": "name of the query or mirror",
+    "new_version": "version to compare to",
+    "of_totals": "compare daily totals instead of transactions",
+    "old_version": "version to compare from",
+    "outcomes": "table in which each run's verdict is recorded",
+    "quarantine": "table for the rows that are set aside",
+    "records": "incoming records",
+    "refused": "table for the records that cannot be placed within the period",
+    "rejected": "table of the raw rows that cleaning removes",
+    "repair_times": "also read times in other unambiguous forms",
+    "retained_versions": "how many of the newest versions stay readable",
+    "retry_delay_seconds": "pause before a failed step is tried again",
+    "run_id": "names the run, so that starting it again repeats no commit",
+    "seed": "the same seed gives the same records",
+    "serving": "the serving table",
+    "since": "first date, as yyyy-mm-dd",
+    "sink_format": "Spark data source to write through",
+    "sink_options": "its options, as a JSON object",
+    "source": "the rows to read",
+    "source_format": "Spark data source to read through, if the source is not Parquet",
+    "state_partitions": "partitions of the stream's state, fixed at its first start",
+    "table": "the stored table",
+    "take_over": "claim the serving table from a run that is known to be dead",
+    "target": "table of the totals",
+    "until": "end of the period as an ISO 8601 time, by default now",
+    "valid": "table of the valid transactions",
+    "version": "a version that the history command lists",
+}
+
 
 def _instant(text: str) -> datetime:
     """An ISO 8601 time; UTC unless it names another zone."""
@@ -24,7 +77,7 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-_CONVERTERS = {date: date.fromisoformat, datetime: _instant}
+_CONVERTERS = {date: date.fromisoformat, datetime: _instant, dict[str, str]: json.loads}
 
 
 def _options_of(function: Callable) -> list[inspect.Parameter]:
@@ -38,17 +91,20 @@ def _takes_feed(function: Callable) -> bool:
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = f"--{option.name.replace('_', '-')}"
-    kind = next(iter(get_args(option.annotation)), option.annotation)
+    is_optional = isinstance(option.annotation, UnionType)
+    kind = get_args(option.annotation)[0] if is_optional else option.annotation
+    convert, text = _CONVERTERS.get(kind, kind), OPTION_HELP[option.name]
     if kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=text)
     elif option.default is option.empty:
-        parser.add_argument(flag, type=_CONVERTERS.get(kind, kind), required=True)
+        parser.add_argument(flag, type=convert, required=True, help=text)
     else:
-        hint = None if option.default is None else "default: %(default)s"
-        parser.add_argument(flag, type=_CONVERTERS.get(kind, kind), default=option.default, help=hint)
+        hint = "" if option.default is None else " (default: %(default)s)"
+        parser.add_argument(flag, type=convert, default=option.default, help=text + hint)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each command."""
     parser = argparse.ArgumentParser("daytally", description="Daily totals from raw transactions.")
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
@@ -58,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, option)
         if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--output", help="write the result to this new Parquet folder")
-            command.add_argument("--show", type=int, default=20, help="or else print this many rows")
+            command.add_argument("--show", type=int, default=20, help="or print this many rows")
     return parser
 
 
@@ -87,6 +143,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command line in a session of its own and return the exit code."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("daytally").setLevel(logging.INFO)

@@ -5,6 +5,7 @@ Inputs can be folders of Parquet files or tables stored by this library.
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,13 @@ from daytally.operators.history import OVERWRITE
 from daytally.plans import batches, etl, incremental, recovery, transactions
 from daytally.plans.daily_run import FAILED, DailyRun, outcome_table
 from daytally.plans.ingest import LineIntake, ingest_records, ingest_report
+from daytally.plans.mirror import mirror_totals
 from daytally.queries import find_query
+from daytally.sources.connectors import Connector
 from daytally.sources.export import write_export
-from daytally.sources.inputs import read_declared, read_stored
+from daytally.sources.inputs import open_stored, read_declared, read_stored
 from daytally.sources.keyed import KeyedTable
-from daytally.sources.serving import TOTALS_WITH_BATCH, serving_table, set_up_serving_table
+from daytally.sources.serving import ServingTable, serving_table, set_up_serving_table
 from daytally.sources.synthetic import synthetic_records
 from daytally.sources.versioned import VersionedTable
 from daytally.streaming.feed import Feed
@@ -36,11 +39,14 @@ COMMANDS: dict[str, Callable] = {}
 
 
 def command(function: Callable) -> Callable:
+    """Offer a function as the command of its name; its parameters become the options."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
 
-def _transactions(spark: SparkSession, path: str) -> DataFrame:
+def _transactions(spark: SparkSession, path: str, source_format: str | None = None) -> DataFrame:
+    if source_format:
+        return Connector(source_format, {"path": path}).read(spark, schemas.TRANSACTIONS)
     return read_declared(spark, path, schemas.TRANSACTIONS)
 
 
@@ -119,17 +125,11 @@ def check_input(spark: SparkSession, table: str, minimum_rows: int = gates.MIN_I
 
 
 @command
-def setup(
-    spark: SparkSession, serving: str, fill_from: str | None = None, for_batches: bool = False
-) -> None:
-    """Create the serving table if it is absent, check its columns and add absent keys.
-
-    A table for batches also keeps the number of the batch that last wrote each key.
-    """
-    schema = TOTALS_WITH_BATCH if for_batches else schemas.SERVING_TOTALS
+def setup(spark: SparkSession, serving: str, fill_from: str | None = None) -> None:
+    """Create the serving table if it is absent, check its columns and add absent keys."""
     if fill_from:
-        set_up_serving_table(_served(spark, fill_from), serving, schema)
-    print(serving_table(spark, serving, schema).schema.treeString())
+        set_up_serving_table(_served(spark, fill_from), serving)
+    serving_table(spark, serving).totals().printSchema()
 
 
 @command
@@ -139,13 +139,14 @@ def load(
     serving: str,
     quarantine: str | None = None,
     repair_times: bool = False,
+    source_format: str | None = None,
 ) -> None:
     """The main job: total the raw transactions and upsert them into the serving table.
 
     One bad total fails the job and nothing is loaded, unless there is a quarantine to put it in.
     On request, times in another unambiguous form are read as well.
     """
-    raw = _transactions(spark, source)
+    raw = _transactions(spark, source, source_format)
     if repair_times:
         raw = cleaning.repair_times(raw)
     if quarantine:
@@ -224,7 +225,9 @@ def merge(spark: SparkSession, records: str, latest: str) -> None:
 
 
 @command
-def lookup(spark: SparkSession, serving: str, customer: str, since: date | None = None) -> DataFrame:
+def lookup(
+    spark: SparkSession, serving: str, customer: str, since: date | None = None
+) -> DataFrame:
     """Show one customer's totals, newest first."""
     return lookups.customer_totals(_served(spark, serving), customer, since)
 
@@ -235,6 +238,22 @@ def export(spark: SparkSession, serving: str, folder: str) -> None:
     write_export(_served(spark, serving), folder)
 
 
+@command
+def mirror(
+    spark: SparkSession, serving: str, name: str, sink_format: str, sink_options: dict[str, str]
+) -> None:
+    """Send the totals that have changed to a keyed store, through its Spark connector."""
+    mirror_totals(ServingTable.open(spark, serving), Connector(sink_format, sink_options), name)
+
+
+@command
+def changes(
+    spark: SparkSession, serving: str, old_version: int, new_version: int | None = None
+) -> DataFrame:
+    """List the served totals that were inserted, updated or deleted since a version."""
+    return ServingTable.open(spark, serving).changes(old_version, new_version)
+
+
 @command
 def history(spark: SparkSession, table: str) -> DataFrame:
     """List a stored table's commits, newest first."""
@@ -259,6 +278,8 @@ def diff(
 ) -> DataFrame:
     """List the transactions, or the totals, that differ between two versions."""
     stored = VersionedTable.open(spark, table)
+    if stored.has_expired(oldest := min(old_version, new_version)):
+        raise UnknownVersionError(f"version {oldest} of {table} has expired")
     compare = diffs.changed_totals if of_totals else diffs.changed_transactions
     return compare(stored.history(), old_version, new_version)
 
@@ -270,10 +291,16 @@ def restore(spark: SparkSession, table: str, minimum_rows: int = gates.MIN_INPUT
         raise DaytallyError("there is no good version to restore")
 
 
+@command
+def rollback(spark: SparkSession, table: str, version: int) -> None:
+    """Make an earlier version of any stored table its content again, to undo a bad load."""
+    recovery.roll_back(VersionedTable.open(spark, table), version)
+
+
 @command
 def compact(spark: SparkSession, table: str) -> None:
-    """Fold a keyed table's pending upserts into one version, so that reads are plain scans."""
-    KeyedTable.open(spark, table).compact()
+    """Fold a stored table's upserts or appends into one version, so that reads are plain scans."""
+    open_stored(spark, table).compact()
 
 
 @command
@@ -304,7 +331,8 @@ def stream_latest(feed: Feed, table: str) -> None:
 @command
 def stream_replica(feed: Feed, commit_log: str, table: str) -> None:
     """Keep a deduplicated replica of a versioned table as the rows of its commits land."""
-    follow_commits(feed, lambda: read_declared(feed.spark, commit_log, schemas.TABLE_COMMITS), table)
+    read_log = partial(read_declared, feed.spark, commit_log, schemas.TABLE_COMMITS)
+    follow_commits(feed, read_log, table)
 
 
 @command

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENT = 0.01
+
 _INFINITY = float("inf")
 
 

@@ -26,7 +26,7 @@ def is_one_object(text: Column, sealed: Column) -> Column:
 
 
 def field_type(sealed: Column, name: str) -> Column:
-    """The SQL type of the object's field of exactly this name; null if it is absent or JSON null."""
+    """The SQL type of the field of exactly this name; null if it is absent or JSON null."""
     value = F.try_variant_get(sealed, f"$[0].{name}", "variant")
     return F.nullif(F.schema_of_variant(value), F.lit("VOID"))
 

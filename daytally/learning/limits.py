@@ -10,6 +10,7 @@ from daytally.operators.cleaning import spending_transactions
 from daytally.operators.skew import HotKeys
 from daytally.sources.scratch import materialize
 
+# Keeps rounding noise from removing amounts of a merchant whose amounts are all equal.
 _TOLERANCE = 1e-9
 
 
@@ -22,10 +23,10 @@ def amount_limits(raw: DataFrame, deviations: float = 3) -> DataFrame:
     """
     amounts = materialize(
         spending_transactions(raw)
-        .groupBy(F.struct("merchant").alias("name"), "amount")
+        .groupBy("merchant", "amount")
         .agg(F.count("*").alias("rows"))
     ).withColumn("log", F.log("amount"))
-    hot = HotKeys.find(amounts, "name")
+    hot = HotKeys.find(amounts, "merchant")
     reach = deviations * F.col("deviation") + _TOLERANCE
 
     def is_near(log: str) -> Column:
@@ -33,7 +34,7 @@ def amount_limits(raw: DataFrame, deviations: float = 3) -> DataFrame:
 
     is_settled = is_near("lowest") & is_near("highest")
     remains = is_near("log") & F.col("log").between(F.col("lowest"), F.col("highest"))
-    state = amounts.groupBy("name").agg(F.sum("rows").alias("all_rows"), *_moments(F.lit(0.0)))
+    state = amounts.groupBy("merchant").agg(F.sum("rows").alias("all_rows"), *_moments(F.lit(0.0)))
     settled = []
     for clippings in count():
         state = materialize(state)
@@ -42,14 +43,14 @@ def amount_limits(raw: DataFrame, deviations: float = 3) -> DataFrame:
         if changing.isEmpty():
             break
         state = (
-            hot.join(amounts, changing, spread_by="amount", condition=remains)
-            .groupBy("name", "all_rows", F.col("mean").alias("centre"))
+            hot.join(amounts, changing, spread_by="amount", condition=remains, nulls_match=True)
+            .groupBy("merchant", "all_rows", F.col("mean").alias("centre"))
             .agg(*_moments(F.col("mean")))
             .drop("centre")
         )
     margin = deviations * F.col("deviation")
     return reduce(DataFrame.unionByName, settled).select(
-        "name.merchant",
+        "merchant",
         "kept_rows",
         (F.col("all_rows") - F.col("kept_rows")).alias("removed_rows"),
         "rounds",

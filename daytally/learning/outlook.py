@@ -55,7 +55,9 @@ def inactivity_risk(serving: DataFrame) -> DataFrame:
     if examples >= MIN_EXAMPLES and 0 < lapsed < examples:
         learner = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)
         risk = 1 / (1 + F.exp(-_linear_score(learner, training, label=inactive.cast("int"))))
-    return current.select("customer_id", "idle_days", inactive.alias("inactive"), risk.alias("risk"))
+    return current.select(
+        "customer_id", "idle_days", inactive.alias("inactive"), risk.alias("risk")
+    )
 
 
 def _linear_score(

@@ -45,34 +45,35 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     A row is an 'exact_copy' of the kept row or 'superseded' by it; the kept row itself can fail
     with 'null_amount' or 'non_positive_amount'. Rejected and valid rows add up to the input.
     """
-    is_plainly_valid = F.col("is_single") & is_valid_amount(F.col("amount"))
-    return repeat_rows(_verdicts(flag_single_rows(raw).where(~is_plainly_valid)), "times")
-
-
-def _verdicts(raw: DataFrame) -> DataFrame:
-    """How many ``times`` each distinct row is rejected for each ``reason``.
-
-    Rows meet their id's winner by grouping on the whole row, not by a join on the id, so neither
-    a flood of copies nor a flood of versions of one id has to land in one task.
-    """
-    kept = (
-        latest_as_written(raw)
-        .withColumn("timestamp", F.col("time_text"))
-        .select(*TRANSACTIONS.names, F.lit(True).alias("is_kept"))
-    )
-    is_kept, amount, copies = F.col("is_kept"), F.col("amount"), F.col("copies")
+    amount = F.col("amount")
     variants = (
-        raw.select(*TRANSACTIONS.names, F.lit(False).alias("is_kept"))
-        .unionByName(kept)
+        flag_single_rows(raw)
+        .where(~(F.col("is_single") & is_valid_amount(amount)))
         .groupBy(TRANSACTIONS.names)
-        .agg(F.count_if(~is_kept).alias("copies"), F.bool_or(is_kept).alias("is_kept"))
+        .agg(F.count("*").alias("copies"))
     )
+    is_kept = F.col("is_kept")
     surplus = F.struct(
         F.when(is_kept, "exact_copy").otherwise("superseded").alias("reason"),
-        (copies - is_kept.cast("long")).alias("times"),
+        (F.col("copies") - is_kept.cast("long")).alias("times"),
     )
     invalid = F.struct(
         F.when(amount.isNull(), "null_amount").otherwise("non_positive_amount").alias("reason"),
         (is_kept & ~is_valid_amount(amount)).cast("long").alias("times"),
     )
-    return variants.select(*TRANSACTIONS.names, F.inline(F.array(surplus, invalid)))
+    verdicts = _flag_kept(variants).select(*TRANSACTIONS.names, F.inline(F.array(surplus, invalid)))
+    return repeat_rows(verdicts, "times")
+
+
+def _flag_kept(variants: DataFrame) -> DataFrame:
+    """Add ``is_kept`` to distinct raw rows that carry their number of ``copies``.
+
+    Rows meet their id's winner by grouping on the whole row, not by a join on the id, so a flood
+    of versions of one id does not land in one task.
+    """
+    kept = latest_as_written(variants, "copies").withColumn("timestamp", F.col("time_text"))
+    return (
+        variants.unionByName(kept.drop("time_text"))
+        .groupBy(variants.columns)
+        .agg((F.count("*") > 1).alias("is_kept"))
+    )

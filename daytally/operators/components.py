@@ -20,8 +20,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
         .distinct()
     )
-    while not _are_stars(edges):
-        hubs = HotKeys.find(edges.select(F.explode(F.array("node", "parent")).alias("at")), "at")
+    while True:
+        ends = edges.unpivot([], ["node", "parent"], "role", "at")
+        end_count, unsettled_nodes = _progress(ends)
+        if not unsettled_nodes:
+            break
+        hubs = HotKeys.find(ends, "at", row_count=end_count)
         edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     roots = edges.select("parent").distinct()
     return edges.union(roots.select("parent", "parent")).toDF("node", "root")
@@ -46,8 +50,13 @@ def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return joined.select(node.alias("node"), F.col("least").alias("parent")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.unpivot([], ["node", "parent"], "role", "at").groupBy("at")
-    degrees = ends.agg(F.count("*").alias("degree"), F.bool_or(F.col("role") == "node").alias("leaf"))
-    return degrees.where(F.col("leaf") & (F.col("degree") > 1)).isEmpty()
+def _progress(ends: DataFrame) -> tuple[int, int]:
+    """The number of edge ends, and of nodes that have a parent and also another edge.
+
+    Once there is no such node, every component is a star around its least node.
+    """
+    nodes = ends.groupBy("at").agg(
+        F.count("*").alias("degree"), F.bool_or(F.col("role") == "node").alias("has_parent")
+    )
+    is_unsettled = F.col("has_parent") & (F.col("degree") > 1)
+    return tuple(nodes.agg(F.zeroifnull(F.sum("degree")), F.count_if(is_unsettled)).first())

@@ -36,10 +36,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .otherwise(CONFORMS)
     )
     record = F.when(F.col("status") == CONFORMS, F.from_json(payload, TRANSACTIONS))
+    # Spark would copy the parsing into every filter on the status, but not past an explode.
     return (
         lines.withColumn("sealed", payloads.parse_sealed(payload))
         .withColumn("types", F.struct(*types))
-        .withColumn("status", status)
+        .withColumn("status", F.explode(F.array(status)))
         .withColumn("record", record)
         .select(*lines.columns, "status", "record.*")
     )

@@ -86,13 +86,13 @@ def latest_as_written(raw: DataFrame, *carried: str) -> DataFrame:
 def flag_single_rows(raw: DataFrame) -> DataFrame:
     """Add ``is_single``, true only for a row that shares its id with no other.
 
-    Most rows are single, so jobs that study duplicates can set them aside after one shuffle.
+    Most rows are single, so jobs that study duplicates can set them aside after one shuffle. The
+    rows of a hot id are plainly not single and take no part in it.
     """
+    ordinary, hot = HotKeys.find(raw, "transaction_id").split(raw)
     is_alone = F.count("*").over(Window.partitionBy("transaction_id")) == 1
-    return HotKeys.find(raw, "transaction_id").per_key(
-        raw,
-        ordinary=lambda rows: rows.withColumn("is_single", is_alone),
-        hot=lambda rows: rows.withColumn("is_single", F.lit(False)),
+    return ordinary.withColumn("is_single", is_alone).unionByName(
+        hot.withColumn("is_single", F.lit(False))
     )
 
 

@@ -22,14 +22,14 @@ _SIDES = ("old", "new")
 def _winners_side_by_side(
     history: TableHistory, old: int | None, new: int | None, tie_breakers: Sequence[str]
 ) -> DataFrame:
-    in_old, in_new = (history.range_of(version).holds_row() for version in (old, new))
+    old_range, new_range = history.range_of(old), history.range_of(new)
     return (
-        parse_times(history.listed_rows().where(in_old | in_new))
+        parse_times(history.rows_in(old_range, new_range))
         .withColumn("row", precedence(tie_breakers))
         .groupBy("transaction_id")
         .agg(
-            F.min(F.when(in_old, F.col("row"))).alias("old"),
-            F.min(F.when(in_new, F.col("row"))).alias("new"),
+            F.min(F.when(old_range.holds_row(), F.col("row"))).alias("old"),
+            F.min(F.when(new_range.holds_row(), F.col("row"))).alias("new"),
         )
     )
 

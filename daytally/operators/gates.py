@@ -87,9 +87,8 @@ def quality_report(batches: DataFrame) -> DataFrame:
 
 def input_report(history: TableHistory, minimum: int = MIN_INPUT_ROWS) -> DataFrame:
     """For every version, whether it has enough live rows. Overwritten rows do not count."""
-    return history.row_counts().select(
-        "commit_version", "live_rows", "stored_rows", (F.col("live_rows") >= minimum).alias("passed")
-    )
+    counts = history.row_counts().select("commit_version", "live_rows", "stored_rows")
+    return counts.withColumn("passed", F.col("live_rows") >= minimum)
 
 
 def require_input(live_rows: DataFrame, minimum: int = MIN_INPUT_ROWS) -> int:

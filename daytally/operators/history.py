@@ -7,11 +7,14 @@ run over it here do not grow with the data.
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.errors import UnknownVersionError
+from daytally.operators.broadcasts import broadcast_if_small
 
 OVERWRITE = "Overwrite"
 APPEND = "Append"
@@ -19,10 +22,14 @@ APPEND = "Append"
 
 @dataclass(frozen=True)
 class VersionRange:
-    """The first and last commit of a snapshot; both are None for the state before any commit."""
+    """The first and last commit of a snapshot; both are None for the state before any commit.
+
+    ``may_have_gaps`` is false if the log is known to list every number in between.
+    """
 
     first: int | None = None
     last: int | None = None
+    may_have_gaps: bool = True
 
     def holds_row(self) -> Column:
         """A filter on ``commit_version`` that reaches the scan."""
@@ -59,12 +66,13 @@ class TableHistory:
         return self.highest_version(F.col("commit_version") < F.lit(version))
 
     def last_overwrite(self) -> int | None:
+        """The version at which the live rows begin; None if the table was only appended to."""
         return self.highest_version(_is_overwrite())
 
     def range_of(self, version: int | None) -> VersionRange:
         """The commits of a version's snapshot. None is the empty table before the first commit."""
         if version is None:
-            return VersionRange()
+            return VersionRange(may_have_gaps=False)
         found = self._range_of_newest(self.commits.where(F.col("commit_version") <= version))
         if found.last != version:
             raise UnknownVersionError(f"the commit log has no version {version}")
@@ -81,10 +89,14 @@ class TableHistory:
 
     def listed_rows(self) -> DataFrame:
         """The rows whose commit is in the log; any others belong to writes that never finished."""
-        return self.rows.join(self.commits, "commit_version", "left_semi")
+        listed = broadcast_if_small(self.commits.select("commit_version"))
+        return self.rows.join(listed, "commit_version", "left_semi")
 
-    def rows_in(self, versions: VersionRange) -> DataFrame:
-        return self.listed_rows().where(versions.holds_row())
+    def rows_in(self, *ranges: VersionRange) -> DataFrame:
+        """The rows of the listed commits in any of the ranges; a plain scan if there is no gap."""
+        has_gaps = any(versions.may_have_gaps for versions in ranges)
+        rows = self.listed_rows() if has_gaps else self.rows
+        return rows.where(reduce(or_, [versions.holds_row() for versions in ranges]))
 
     def snapshot(self, version: int | None) -> DataFrame:
         """The table as of ``version``, each row with the commit that wrote it."""
@@ -115,7 +127,7 @@ class TableHistory:
         )
 
     def row_counts(self) -> DataFrame:
-        """The timeline with ``rows_written``, ``live_rows`` and ``stored_rows`` of every version."""
+        """The timeline with each version's ``rows_written``, ``live_rows`` and ``stored_rows``."""
         written = F.sum("rows_written")
         return self._with_rows_written(self.timeline()).withColumns(
             {
@@ -138,4 +150,5 @@ class TableHistory:
     def _range_of_newest(commits: DataFrame) -> VersionRange:
         version = F.col("commit_version")
         first = F.coalesce(F.max(F.when(_is_overwrite(), version)), F.min(version))
-        return VersionRange(*commits.agg(first, F.max(version)).first())
+        is_unbroken = F.try_subtract(F.max(version), F.min(version)).eqNullSafe(F.count("*") - 1)
+        return VersionRange(*commits.agg(first, F.max(version), ~is_unbroken).first())

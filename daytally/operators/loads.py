@@ -5,19 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.operators.broadcasts import broadcast_if_small, computed_if_small
 from daytally.operators.gates import batch_verdicts
-from daytally.operators.skew import computed_if_small
 from daytally.operators.totals import as_served, pair_totals
 from daytally.schemas import TOTAL_KEY
 
 
 def accepted_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of the batches that passed the quality gate."""
-    return batches.join(verdicts.where("passed"), "batch_no", "left_semi")
+    passed = broadcast_if_small(verdicts.where("passed").select("batch_no"))
+    return batches.join(passed, "batch_no", "left_semi")
 
 
 def newest_per_key(batches: DataFrame) -> DataFrame:
-    """Each key's total from its highest batch, with ``last_batch_no``: the net effect of them all."""
+    """The net effect of batches: each key's total from its highest one, ``last_batch_no``."""
     newest = batches.groupBy(*TOTAL_KEY).agg(
         F.max_by("daily_total", "batch_no").alias("daily_total"),
         F.max("batch_no").alias("last_batch_no"),
@@ -25,6 +26,17 @@ def newest_per_key(batches: DataFrame) -> DataFrame:
     return as_served(newest, "last_batch_no")
 
 
+def not_yet_loaded(sent: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The ``sent`` totals whose key has not been ``loaded`` from the same or a higher batch."""
+    known = loaded.select(*TOTAL_KEY, "last_batch_no").toDF("customer", "date", "batch_no")
+    is_outdated = [
+        F.col("customer_id") == F.col("customer"),
+        F.col("transaction_date") == F.col("date"),
+        F.col("last_batch_no") <= F.col("batch_no"),
+    ]
+    return sent.join(known, is_outdated, "left_anti")
+
+
 def change_counts(serving: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch, the keys it inserts, changes and leaves equal, and the table's size afterwards.
 
@@ -72,6 +84,22 @@ def dry_run(serving: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def served_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys whose served total differs between two states, with the ``change`` and both."""
+    stored, sent = F.col("stored"), F.col("sent")
+    change = F.when(stored.isNull(), "inserted").when(sent.isNull(), "deleted").otherwise("updated")
+    return (
+        pair_totals(old, new)
+        .where(~F.equal_null(stored, sent))
+        .select(
+            *TOTAL_KEY,
+            change.alias("change"),
+            stored["daily_total"].alias("old_total"),
+            sent["daily_total"].alias("new_total"),
+        )
+    )
+
+
 def stale_keys(serving: DataFrame, totals: DataFrame, first: date, last: date) -> DataFrame:
     """The stored keys dated ``first`` through ``last`` for which ``totals`` has no row."""
     in_range = serving.where(F.col("transaction_date").between(first, last))

@@ -46,10 +46,16 @@ class OrderedGroups:
         """Choose cuts from ``rows``: the table to be walked, or a cheaper one like it."""
         shares = shares or share_count(rows)
         stride = SAMPLE_ROWS_PER_SHARE
-        sample = sample_shares(rows, shares).select(_place(keys, order).alias("place"))
-        places = sample.orderBy("place").limit(shares * stride).toArrow()["place"].combine_chunks()
+        sample = (
+            sample_shares(rows, rows.count(), shares)
+            .select(_place(keys, order).alias("place"))
+            .orderBy("place")
+            .limit(shares * stride)
+        )
+        places = sample.toArrow()["place"].combine_chunks()
         groups = places.field("fingerprint").to_numpy()
-        inside = [at for at in range(stride, len(groups), stride) if groups[at] == groups[at - stride]]
+        share_starts = range(stride, len(groups), stride)
+        inside = [at for at in share_starts if groups[at] == groups[at - stride]]
         return cls(keys, order, places.take(pa.array(inside, pa.int64())))
 
     def with_running_sums(

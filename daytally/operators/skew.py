@@ -5,8 +5,9 @@ Samples decide only how work is divided here. Every row is processed and results
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,65 +17,64 @@ SHARES_PER_PARTITION = 4
 MAX_SHARES = 16_384
 SAMPLE_ROWS_PER_SHARE = 32
 
-MAX_LOCAL_ROWS = 50_000
-MAX_LOCAL_BYTES = 8 * 2**20
+# One task gets through a smaller table sooner than its hot keys could be found.
+MIN_ROWS_TO_SPREAD = 10_000
 
 _REPEATS_PER_CHUNK = 10_000
 
-Step = Callable[[DataFrame], DataFrame]
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def share_count(rows: DataFrame) -> int:
     """Into how many shares the work on ``rows`` is divided: a few per shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * SHARES_PER_PARTITION, MAX_SHARES)
+    return min(shuffle_width(rows) * SHARES_PER_PARTITION, MAX_SHARES)
 
 
-def sample_shares(rows: DataFrame, shares: int) -> DataFrame:
+def sample_shares(rows: DataFrame, row_count: int, shares: int) -> DataFrame:
     """A random sample with about ``SAMPLE_ROWS_PER_SHARE`` rows for each share of ``rows``."""
     wanted = shares * SAMPLE_ROWS_PER_SHARE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
-
-
-def computed_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once into a local table if they prove small, else as they are.
-
-    The optimizer cannot size an aggregate in advance, and adaptive execution finds out only after
-    it has begun to shuffle the other side of a join. A local table's size is known, so Spark
-    broadcasts it from the start.
-    """
-    head = rows.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOCAL_ROWS or head.nbytes > MAX_LOCAL_BYTES:
-        return rows
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    return rows.sample(fraction=wanted / max(row_count, wanted), seed=0)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of the ``keys`` columns that need more than one task, and how many ``lanes`` each.
+    """The values of the ``keys`` columns that need more than one task, and how many ``salts`` each.
 
     Values are held as 64-bit fingerprints, at most ``MAX_SHARES`` of them, which bounds their
     broadcast. A cold value that shares a fingerprint is merely spread as well.
     """
 
     keys: Sequence[str]
-    lanes: DataFrame | None
+    salts: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
+    def find(cls, rows: DataFrame, *keys: str, row_count: int | None = None) -> HotKeys:
         """Look for hot keys in ``rows``: the table to be joined, or a cheaper one like it."""
+        if row_count is None:
+            row_count = rows.count()
+        if row_count < MIN_ROWS_TO_SPREAD:
+            return cls(keys)
         shares = share_count(rows)
         hot = (
-            sample_shares(rows.select(*keys), shares)
+            sample_shares(rows.select(*keys), row_count, shares)
             .groupBy(F.xxhash64(*keys).alias("fingerprint"))
-            .agg(F.ceil(F.count("*") / SAMPLE_ROWS_PER_SHARE).alias("lanes"))
-            .where(F.col("lanes") > 1)
-            .orderBy(F.desc("lanes"))
+            .agg(F.ceil(F.count("*") / SAMPLE_ROWS_PER_SHARE).alias("salts"))
+            .where(F.col("salts") > 1)
+            .orderBy(F.desc("salts"))
             .limit(shares)
             .toArrow()
         )
         return cls(keys, rows.sparkSession.createDataFrame(hot) if hot.num_rows else None)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, over which a window is safe, and the rows of hot keys."""
+        if self.salts is None:
+            return rows, rows.limit(0)
+        return self._joined_to_salts(rows, "left_anti"), self._joined_to_salts(rows, "left_semi")
+
     def join(
         self,
         left: DataFrame,
@@ -83,49 +83,33 @@ class HotKeys:
         how: str = "inner",
         also_on: Sequence[str] = (),
         condition: Column | None = None,
+        nulls_match: bool = False,
     ) -> DataFrame:
         """An inner or left join on the keys, the columns ``also_on`` and any ``condition``.
 
-        The left rows of a hot key are salted over its lanes by their ``spread_by`` column, and its
-        right rows are repeated in each lane. Other keys are joined as usual.
+        The left rows of a hot key are salted by their ``spread_by`` column, and its right rows are
+        repeated for each salt. Other keys are joined as usual.
         """
         equal = [*self.keys, *also_on]
-        if self.lanes is not None:
-            lanes = F.coalesce("lanes", F.lit(1))
-            left = self._with_lane(left, F.pmod(F.xxhash64(spread_by), lanes))
-            right = self._with_lane(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
-            equal.append("lane")
+        if self.salts is not None:
+            salts = F.coalesce("salts", F.lit(1))
+            left = self._with_salt(left, F.pmod(F.xxhash64(spread_by), salts))
+            right = self._with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
+            equal.append("salt")
         renamed = {name: f"right_{name}" for name in equal}
-        matches = [F.col(name) == F.col(other) for name, other in renamed.items()]
+        compare = F.equal_null if nulls_match else eq
+        matches = [compare(F.col(name), F.col(other)) for name, other in renamed.items()]
         if condition is not None:
             matches.append(condition)
         joined = left.join(right.withColumnsRenamed(renamed), matches, how)
-        return joined.drop("lane", *renamed.values())
+        return joined.drop("salt", *renamed.values())
 
-    def per_key(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
-        """Apply one step to the rows of ordinary keys and another to those of hot keys.
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return self._joined_to_salts(rows, "left").select(*rows.columns, salt.alias("salt"))
 
-        Each ordinary key is brought into one task first, so all windows and groupings of its step
-        share that shuffle. The rows of hot keys stay where they are.
-        """
-        if self.lanes is None:
-            return ordinary(rows.repartition(*self.keys))
-        rest, listed = (self._joined_to_lanes(rows, how) for how in ("left_anti", "left_semi"))
-        return ordinary(rest.repartition(*self.keys)).unionByName(hot(listed))
-
-    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
-        return self._joined_to_lanes(rows, "left").select(*rows.columns, lane.alias("lane"))
-
-    def _joined_to_lanes(self, rows: DataFrame, how: str) -> DataFrame:
+    def _joined_to_salts(self, rows: DataFrame, how: str) -> DataFrame:
         is_listed = F.xxhash64(*self.keys) == F.col("fingerprint")
-        return rows.join(F.broadcast(self.lanes), is_listed, how)
-
-
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of ``keys`` occur there; null matches null."""
-    wanted = keys.distinct().toDF(*[f"wanted_{name}" for name in keys.columns])
-    matches = [F.equal_null(name, f"wanted_{name}") for name in keys.columns]
-    return rows.join(wanted, matches, "left_semi")
+        return rows.join(F.broadcast(self.salts), is_listed, how)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -134,12 +118,17 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     Large counts are cut into chunks that are dealt out to all tasks before they are expanded.
     """
     values = [name for name in rows.columns if name != times]
-    start = F.explode(F.sequence(F.lit(1), F.col(times), F.lit(_REPEATS_PER_CHUNK)))
-    end = F.least(F.col("start") + (_REPEATS_PER_CHUNK - 1), F.col(times))
+    count = F.col(times)
+    # Chunks are tiny until they are expanded. A fixed width keeps Spark from merging them again.
+    chunks = (
+        rows.where(count > _REPEATS_PER_CHUNK)
+        .withColumn("left", F.explode(F.sequence(count, F.lit(1), F.lit(-_REPEATS_PER_CHUNK))))
+        .repartition(shuffle_width(rows), "left", *values)
+        .select(*values, F.least("left", F.lit(_REPEATS_PER_CHUNK)).alias(times))
+    )
     return (
-        rows.where(F.col(times) > 0)
-        .withColumn("start", start)
-        .repartition("start", *values)
-        .select(*values, F.explode(F.sequence("start", end)))
+        rows.where(count.between(1, _REPEATS_PER_CHUNK))
+        .unionByName(chunks)
+        .select(*values, F.explode(F.sequence(F.lit(1), count)))
         .select(values)
     )

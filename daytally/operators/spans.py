@@ -2,34 +2,39 @@
 
 A span is a row together with the steps of the commit log during which it holds: ``from_step`` up
 to but not including ``until_step``. Each stored row is read and shuffled once, however many
-snapshots contain it. Rows are first reduced to one per id and commit, so every window and list
-below is bounded by the length of the commit log, not by the data.
+snapshots contain it. Hot ids and all totals are reduced to one row per commit before any window,
+so the largest window is bounded by the length of the commit log, not by the data.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import to_cents, valid_amount
+from daytally.operators.broadcasts import broadcast_if_small
 from daytally.operators.cleaning import with_transaction_date
 from daytally.operators.dedup import FOR_TOTALS, TIE_BREAKERS, parse_times, precedence, values_of
 from daytally.operators.gates import LOAD_RULES, MIN_INPUT_ROWS, failed_rules, violation_counts
 from daytally.operators.history import TableHistory
+from daytally.operators.skew import HotKeys
 from daytally.operators.totals import as_served, has_total, stage_counts
 from daytally.schemas import TOTAL_KEY
 
 
 def _winning_spans(history: TableHistory, tie_breakers: Sequence[str]) -> DataFrame:
     """Each id's latest row as ``winner``, until a better row or an overwrite replaces it."""
-    while_live = Window.partitionBy("transaction_id", "end_step").orderBy("step")
+    rows = parse_times(history.rows).select(
+        "transaction_id", "commit_version", precedence(tie_breakers).alias("winner")
+    )
+    ordinary, hot = HotKeys.find(history.rows, "transaction_id").split(rows)
+    reduced = hot.groupBy("transaction_id", "commit_version").agg(F.min("winner").alias("winner"))
+    steps = broadcast_if_small(history.timeline().select("commit_version", "step", "end_step"))
+    while_live = Window.partitionBy("transaction_id", "end_step").orderBy("step", "winner")
     standing = F.min("winner").over(while_live.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        parse_times(history.rows)
-        .withColumn("winner", precedence(tie_breakers))
-        .groupBy("transaction_id", "commit_version")
-        .agg(F.min("winner").alias("winner"))
-        .join(history.timeline().select("commit_version", "step", "end_step"), "commit_version")
+        ordinary.unionByName(reduced)
+        .join(steps, "commit_version")
         .repartition("transaction_id")
         .withColumn("standing", standing)
         .where(F.isnull("standing") | (F.col("winner") < F.col("standing")))
@@ -70,7 +75,7 @@ def transaction_states(history: TableHistory) -> DataFrame:
             F.min("commit_version").alias("from_version"),
             F.max("until_step").alias("until_step"),
         )
-        .join(endings, "until_step")
+        .join(broadcast_if_small(endings), "until_step")
         .select(
             "transaction_id",
             "from_version",
@@ -84,38 +89,43 @@ def transaction_states(history: TableHistory) -> DataFrame:
 def tally_spans(history: TableHistory) -> DataFrame:
     """Each customer's and date's ``daily_total``, ``transactions`` and ``kept_rows`` as spans.
 
-    Transactions that hold during the same steps are summed into one part first. A total is then
-    the sum of the parts that cover it; nothing is subtracted, so a NaN or a huge amount leaves no
-    trace once it has been corrected.
+    Most transactions last until the next overwrite; they are entered once and carried on by a
+    running sum. One that a correction ends earlier is entered at each step at which it holds.
+    Nothing is subtracted, so a NaN or a huge amount leaves no trace once it has been corrected.
     """
     counted = valid_amount(F.col("amount"))
-    part = F.struct("from_step", "until_step", "amount", "transactions", "kept_rows")
-    edge, next_edge = F.col("edge"), F.get("edges", F.col("edge_no") + 1)
-    return (
+    measures = {
+        "daily_total": counted,
+        "transactions": counted.isNotNull().cast("int"),
+        "kept_rows": F.lit(1),
+    }
+    from_step, until_step = F.col("from_step"), F.col("until_step")
+    is_lasting = until_step == F.col("end_step")
+    is_interim = ~is_lasting & (F.col("step") < until_step)
+    entered_at = F.sequence(from_step, F.when(is_lasting, from_step).otherwise(until_step))
+    entries = (
         _winning_spans(history, FOR_TOTALS)
         .withColumns(values_of("winner", FOR_TOTALS))
         .transform(with_transaction_date)
-        .groupBy(*TOTAL_KEY, "end_step", "from_step", "until_step")
-        .agg(
-            F.sum(counted).alias("amount"),
-            F.count(counted).alias("transactions"),
-            F.count("*").alias("kept_rows"),
-        )
-        .groupBy(*TOTAL_KEY, "end_step")
-        .agg(F.collect_list(part).alias("parts"))
-        .withColumn("edges", F.sort_array(F.array_union("parts.from_step", "parts.until_step")))
-        .select("*", F.posexplode("edges").alias("edge_no", "edge"))
-        .select(*TOTAL_KEY, "end_step", edge, next_edge.alias("next_edge"), F.inline("parts"))
-        .where((F.col("from_step") <= edge) & (edge < F.col("until_step")))
-        .groupBy(*TOTAL_KEY, "end_step", "edge", "next_edge")
+        .withColumn("step", F.explode(entered_at))
+        .groupBy(*TOTAL_KEY, "end_step", "step")
         .agg(
-            to_cents(F.sum("amount")).alias("daily_total"),
-            F.sum("transactions").alias("transactions"),
-            F.sum("kept_rows").alias("kept_rows"),
+            *[F.sum(F.when(is_lasting, v)).alias(f"lasting_{n}") for n, v in measures.items()],
+            *[F.sum(F.when(is_interim, v)).alias(f"interim_{n}") for n, v in measures.items()],
         )
-        .withColumnsRenamed({"edge": "from_step", "next_edge": "until_step"})
-        .drop("end_step")
     )
+    in_order = Window.partitionBy(*TOTAL_KEY, "end_step").orderBy("step")
+
+    def at_step(name: str) -> Column:
+        carried = F.sum(f"lasting_{name}").over(in_order)
+        return (F.zeroifnull(carried) + F.zeroifnull(f"interim_{name}")).alias(name)
+
+    return entries.select(
+        *TOTAL_KEY,
+        F.col("step").alias("from_step"),
+        F.coalesce(F.lead("step").over(in_order), "end_step").alias("until_step"),
+        *map(at_step, measures),
+    ).withColumn("daily_total", to_cents(F.col("daily_total")))
 
 
 def version_verdicts(
@@ -171,7 +181,7 @@ def last_loaded_totals(tallies: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
     loaded = (
         tallies.where(has_total())
-        .join(last_load, "until_step")
+        .join(broadcast_if_small(last_load), "until_step")
         .where(F.col("load.step") >= F.col("from_step"))
         .groupBy(*TOTAL_KEY)
         .agg(

@@ -11,19 +11,24 @@ from daytally.operators.dedup import keep_latest, parse_times
 from daytally.schemas import COMPUTED_TOTALS, TOTAL_KEY
 
 
-def daily_totals(raw: DataFrame) -> DataFrame:
-    """``daily_total`` and the number of ``transactions`` per customer and date.
+def sum_by_day(valid: DataFrame) -> DataFrame:
+    """``daily_total`` and the number of ``transactions`` per customer and date of valid rows.
 
-    Amounts are summed in double precision and rounded to cents. A missing customer or an
-    unreadable time gives a null in the key, for the quality gate to find.
+    Amounts are summed in double precision and rounded to cents.
     """
-    return (
-        valid_transactions(raw.drop("merchant"))
-        .groupBy(*TOTAL_KEY)
-        .agg(to_cents(F.sum("amount")).alias("daily_total"), F.count("*").alias("transactions"))
+    return valid.groupBy(*TOTAL_KEY).agg(
+        to_cents(F.sum("amount")).alias("daily_total"), F.count("*").alias("transactions")
     )
 
 
+def daily_totals(raw: DataFrame) -> DataFrame:
+    """Deduplicate, validate and total raw rows.
+
+    A missing customer or an unreadable time gives a null in the key, for the quality gate to find.
+    """
+    return sum_by_day(valid_transactions(raw.drop("merchant")))
+
+
 def daily_totals_between(raw: DataFrame, first: date, last: date) -> DataFrame:
     """The daily totals dated ``first`` through ``last``.
 

@@ -4,14 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from daytally.operators.broadcasts import computed_if_small
 from daytally.operators.gates import MIN_INPUT_ROWS, batch_verdicts
 from daytally.operators.history import TableHistory
-from daytally.operators.loads import accepted_rows, newest_per_key
-from daytally.operators.skew import computed_if_small
+from daytally.operators.loads import accepted_rows
 from daytally.operators.spans import last_loaded_totals, tally_spans, version_verdicts
 from daytally.sources.keyed import KeyedTable
 from daytally.sources.scratch import materialize
-from daytally.sources.serving import TOTALS_WITH_BATCH, TOTALS_WITH_VERSION, serving_table
+from daytally.sources.serving import ServingTable, serving_table
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +25,15 @@ def apply_batches(batches: DataFrame, serving_path: str) -> DataFrame:
     skipped = verdicts.where("NOT passed").select("batch_no", "failed_rules")
     for batch_no, rules in skipped.toLocalIterator():
         log.warning("batch %d skipped: %s", batch_no, ", ".join(rules))
-    table = serving_table(batches.sparkSession, serving_path, TOTALS_WITH_BATCH)
-    table.upsert(newest_per_key(accepted_rows(batches, verdicts)))
+    table = serving_table(batches.sparkSession, serving_path)
+    commit = table.load_batches(accepted_rows(batches, verdicts))
+    log.info("%d totals loaded", commit.rows_written)
     return skipped
 
 
 def replay_runs(
     history: TableHistory, serving_path: str, outcomes_path: str, minimum: int = MIN_INPUT_ROWS
-) -> KeyedTable:
+) -> ServingTable:
     """Leave the serving table as if the gated daily load had run after every commit.
 
     A refused run loads nothing and does not block later ones. Each run's counts, verdict and
@@ -41,8 +42,9 @@ def replay_runs(
     spark = history.rows.sparkSession
     tallies = materialize(tally_spans(history))
     verdicts = computed_if_small(version_verdicts(history, tallies, minimum))
-    table = serving_table(spark, serving_path, TOTALS_WITH_VERSION)
-    table.upsert(last_loaded_totals(tallies, verdicts))
+    table = serving_table(spark, serving_path)
+    table.load(last_loaded_totals(tallies, verdicts))
     outcomes = verdicts.withColumnRenamed("commit_version", "version")
-    KeyedTable.create(spark, outcomes_path, outcomes.schema.toNullable(), ["version"]).upsert(outcomes)
+    journal = KeyedTable.create(spark, outcomes_path, outcomes.schema.toNullable(), ["version"])
+    journal.upsert(outcomes)
     return table

@@ -64,7 +64,7 @@ def load_daily_totals(
             log.info("first totals:\n%s", preview.to_string(index=False))
         gates.require_no_violations(counts, counts["total_count"])
         table = serving_table(raw.sparkSession, serving_path)
-        commit = table.upsert(totals.as_served(computed), mark, before_publish)
+        commit = table.load(computed, mark, before_publish)
     log.info("%d totals loaded", commit.rows_written)
     return LoadReport(extracted, extracted - kept, kept - valid, commit.rows_written)
 
@@ -81,7 +81,7 @@ def load_with_quarantine(raw: DataFrame, serving_path: str, quarantine_path: str
     is_good = F.col("outcome") == LOADED
     quarantine = VersionedTable.create(spark, quarantine_path, QUARANTINED_TOTALS)
     set_aside = quarantine.overwrite(judged.where(~is_good))
-    loaded = serving_table(spark, serving_path).upsert(totals.as_served(judged.where(is_good)))
+    loaded = serving_table(spark, serving_path).load(judged.where(is_good))
     log.info("%d totals loaded, %d quarantined", loaded.rows_written, set_aside.rows_written)
     return judged
 
@@ -98,5 +98,5 @@ def backfill(raw: DataFrame, serving_path: str, first: date, last: date) -> None
         gates.require_loadable(computed)
         table = serving_table(raw.sparkSession, serving_path)
         stale = stale_keys(table.read(), computed, first, last).withColumn(DELETED, F.lit(True))
-        table.upsert(totals.as_served(computed).unionByName(stale, allowMissingColumns=True))
+        table.load(computed.unionByName(stale, allowMissingColumns=True))
     log.info("%s to %s replaced", first, last)

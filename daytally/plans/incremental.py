@@ -1,20 +1,21 @@
 """Daily totals that are kept current by reworking only what new rows touch."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from daytally.functions.amounts import is_valid_amount, to_cents
+from daytally.operators.broadcasts import ChangedKeys
 from daytally.operators.cleaning import with_transaction_date
 from daytally.operators.dedup import FOR_TOTALS, keep_latest, parse_times, precedence, values_of
 from daytally.operators.history import APPEND, OVERWRITE, TableHistory
-from daytally.operators.skew import rows_matching
-from daytally.operators.totals import has_total
+from daytally.operators.totals import has_total, sum_by_day
 from daytally.schemas import CLEAN_TRANSACTIONS, COMPUTED_TOTALS, TOTAL_KEY, columns
 from daytally.sources.keyed import DELETED, KeyedTable
-from daytally.sources.versioned import Commit, Mark, VersionedTable
+from daytally.sources.versioned import Commit, Mark, VersionedTable, rows_written_by
 
 log = logging.getLogger(__name__)
 
@@ -47,44 +48,58 @@ class Ledger:
         """
         if len(self.table.live_commits()) >= MAX_LEDGER_COMMITS:
             self.consolidate()
-        earlier = self.table.read_commits([] if mode == OVERWRITE else self.table.live_commits())
-        return self._totals_touched_by(self.table.commit(_postings(earlier, raw), mode, mark))
+        earlier = [] if mode == OVERWRITE else self.table.live_commits()
+        rivals = self._read_near(earlier, raw, ["transaction_id"], raw.count() if earlier else 0)
+        return self._totals_touched_by(self.table.commit(_postings(rivals, raw), mode, mark))
 
     def consolidate(self, keep: Column | None = None, mark: Mark | None = None) -> None:
         """Rewrite the ledger as one posting per transaction, forgetting those not to ``keep``."""
-        standing = with_transaction_date(keep_latest(self.table.read())).withColumn("sign", F.lit(1))
-        self.table.overwrite(standing if keep is None else standing.where(keep), mark)
+        leads = with_transaction_date(keep_latest(self.table.read())).withColumn("sign", F.lit(1))
+        self.table.overwrite(leads if keep is None else leads.where(keep), mark)
+
+    def _read_near(
+        self, commits: Sequence[Commit], changes: DataFrame, keys: Sequence[str], changed_rows: int
+    ) -> DataFrame:
+        """The postings that share ``keys`` with ``changes``, and possibly others."""
+        changed = ChangedKeys.of(changes, keys, changed_rows, rows_written_by(commits))
+        return changed.touched(self.table.read_commits(commits))
 
     def _totals_touched_by(self, commit: Commit) -> DataFrame:
-        counts = is_valid_amount(F.col("amount"))
-        posted = self.table.read_commits([commit]).where(counts)
-        earlier = self.table.read_commits(self.table.live_commits(commit.commit_version)[1:])
+        posted = self.table.read_commits([commit])
+        earlier = self.table.live_commits(commit.commit_version)[1:]
+        if not earlier:
+            return sum_by_day(posted.where(is_valid_amount(F.col("amount"))))
+        is_new = F.col("commit_version") == commit.commit_version
         times = F.col("times")
         return (
-            rows_matching(earlier.where(counts), posted.select(*TOTAL_KEY))
+            self._read_near(earlier, posted, TOTAL_KEY, commit.rows_written)
             .unionByName(posted)
+            .where(is_valid_amount(F.col("amount")))
             .groupBy(*TOTAL_KEY, F.col("amount").cast("double").alias("amount"))
-            .agg(F.sum("sign").alias("times"))
+            .agg(F.sum("sign").alias("times"), F.bool_or(is_new).alias("is_touched"))
             .groupBy(*TOTAL_KEY)
             .agg(
                 to_cents(F.sum(F.when(times > 0, times * F.col("amount")))).alias("daily_total"),
                 F.sum(times).alias("transactions"),
+                F.bool_or("is_touched").alias("is_touched"),
             )
+            .where("is_touched")
+            .drop("is_touched")
         )
 
 
 def _postings(earlier: DataFrame, raw: DataFrame) -> DataFrame:
     """The postings that ``raw`` causes. Leads only improve, so an id's best posting is its lead."""
-    row = precedence(FOR_TOTALS).alias("row")
-    known = rows_matching(earlier, raw.select("transaction_id")).select("transaction_id", row)
-    entries = F.create_map(F.lit(1), "after", F.lit(-1), "before")
+    row = precedence(FOR_TOTALS)
+    arriving = parse_times(raw).select("transaction_id", row.alias("challenger"))
+    known = earlier.select("transaction_id", row.alias("lead"))
+    lead, challenger = F.col("lead"), F.col("challenger")
+    entries = F.create_map(F.lit(1), challenger, F.lit(-1), lead)
     return (
-        parse_times(raw)
-        .select("transaction_id", row)
-        .unionByName(known.withColumn("known_row", F.col("row")), allowMissingColumns=True)
+        arriving.unionByName(known, allowMissingColumns=True)
         .groupBy("transaction_id")
-        .agg(F.min("known_row").alias("before"), F.min("row").alias("after"))
-        .where(~F.equal_null("before", "after"))
+        .agg(F.min(lead).alias("lead"), F.min(challenger).alias("challenger"))
+        .where(lead.isNull() | (challenger < lead))
         .select("transaction_id", F.explode(entries).alias("sign", "row"))
         .where(F.isnotnull("row"))
         .withColumns(values_of("row", FOR_TOTALS))

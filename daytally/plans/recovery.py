@@ -1,4 +1,4 @@
-"""Recovering the transaction table from a bad commit."""
+"""Recovering stored tables from a bad commit."""
 
 import logging
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from daytally.operators.gates import MIN_INPUT_ROWS
 from daytally.operators.history import TableHistory, VersionRange
 from daytally.operators.spans import version_verdicts
-from daytally.sources.versioned import VersionedTable
+from daytally.sources.keyed import KeyedTable, has_key
+from daytally.sources.versioned import Commit, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +32,29 @@ def last_good_version(history: TableHistory, minimum: int = MIN_INPUT_ROWS) -> i
     return None
 
 
+def roll_back(table: VersionedTable, version: int) -> Commit:
+    """Make an earlier version's rows the table's content again.
+
+    This is a new commit, so the versions in between stay readable and it can be undone in turn.
+    """
+    if has_key(table):
+        keyed = KeyedTable(table)
+        commit = keyed.replace(keyed.read(version))
+    else:
+        commit = table.overwrite(table.read(version))
+    log.info("version %d restored as version %d", version, commit.commit_version)
+    return commit
+
+
 def restore_last_good(table: VersionedTable, minimum: int = MIN_INPUT_ROWS) -> int | None:
-    """Commit the last good snapshot as a new overwrite and return the version it came from.
+    """Roll the transaction table back to its last good version, and return that version.
 
-    Earlier versions stay readable. Nothing is committed if the newest version is good or none is.
+    Nothing is committed if the newest version is good or none is.
     """
     good = last_good_version(table.history(), minimum) if table.newest_commit() else None
-    if good is None:
-        log.warning("no version of %s passes the gates", table.path)
-    elif good != table.newest_commit().commit_version:
-        commit = table.overwrite(table.read(good))
-        log.info("version %d restored as version %d", good, commit.commit_version)
+    if good is None or table.has_expired(good):
+        log.warning("no readable version of %s passes the gates", table.path)
+        return None
+    if good != table.newest_commit().commit_version:
+        roll_back(table, good)
     return good

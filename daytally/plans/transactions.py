@@ -1,10 +1,11 @@
 """Stored tables of cleaned, rejected and merged transactions, for later jobs to read."""
 
 import logging
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from daytally.operators.cleaning import rejected_rows, valid_transactions
 from daytally.operators.dedup import keep_latest, latest_transactions, newer_records, parse_times
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 
 REJECTED_TRANSACTIONS = columns(TRANSACTIONS, reason=StringType())
 
+# A row that a merge wrote says what the merge did to it and when.
+MERGED_TRANSACTIONS = columns(PARSED_TRANSACTIONS, action=StringType(), merged_at=TimestampType())
+
 
 def deduplicate(raw: DataFrame) -> tuple[DataFrame, int]:
     """The latest row of every transaction and the number of duplicates removed, in one pass."""
@@ -49,9 +53,13 @@ def _latest_with_id(raw: DataFrame) -> DataFrame:
     return latest_transactions(raw.where(F.isnotnull("transaction_id")))
 
 
+def _latest_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable.create(spark, path, MERGED_TRANSACTIONS, ["transaction_id"])
+
+
 def publish_latest_transactions(raw: DataFrame, path: str) -> KeyedTable:
     """Replace the table that holds the latest row of every transaction that has an id."""
-    table = KeyedTable.create(raw.sparkSession, path, PARSED_TRANSACTIONS, ["transaction_id"])
+    table = _latest_table(raw.sparkSession, path)
     table.replace(_latest_with_id(raw))
     return table
 
@@ -63,8 +71,11 @@ def merge_records(records: DataFrame, path: str) -> DataFrame:
     'kept'. An older or equal record never replaces a stored one, so a second merge of the same
     records writes nothing.
     """
-    table = KeyedTable.create(records.sparkSession, path, PARSED_TRANSACTIONS, ["transaction_id"])
-    changes = materialize(newer_records(table.read(), _latest_with_id(records)))
-    log.info("%d transactions inserted or updated", table.upsert(changes).rows_written)
-    actions = changes.select("transaction_id", "action")
-    return table.read().join(actions, "transaction_id", "left").fillna({"action": "kept"})
+    table = _latest_table(records.sparkSession, path)
+    started = F.lit(datetime.now(timezone.utc))
+    stored = table.read_touched(table.keys_of(records, records.count()))
+    changes = newer_records(stored, _latest_with_id(records))
+    commit = table.upsert(changes.withColumn("merged_at", started))
+    log.info("%d transactions inserted or updated", commit.rows_written)
+    action = F.when(F.col("merged_at") == started, F.col("action")).otherwise("kept")
+    return table.read().select(*PARSED_TRANSACTIONS.names, action.alias("action"))

@@ -18,7 +18,16 @@ from daytally.errors import DaytallyError
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("runs", "transactions", "serving", "versions", "audits", "reports", "streams", "learning")
+_MODULES = (
+    "runs",
+    "transactions",
+    "serving",
+    "versions",
+    "audits",
+    "reports",
+    "streams",
+    "learning",
+)
 
 
 def all_queries() -> dict[str, Query]:
@@ -32,6 +41,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def find_query(name: str) -> Query:
+    """The query of this name; the error for an unknown one lists all names."""
     known = all_queries()
     if name not in known:
         raise DaytallyError(f"there is no query {name}; choose from {', '.join(sorted(known))}")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daytally.audits import money, raw, serving
+from daytally.audits import arrivals, duplicates, raw, serving, totals
 from daytally.operators.diffs import totals_changed_by_repair
+from daytally.operators.totals import daily_totals
 from daytally.queries import fragments as sql
 from daytally.sources.inputs import read_history, read_table
 
@@ -88,7 +89,7 @@ FROM totalled WHERE rule IS NOT NULL"""
 
 def gate_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that make the current snapshot fail the quality gate, and their commits."""
-    return money.gate_offenders(read_history(spark, data_dir).current_snapshot())
+    return totals.gate_offenders(read_history(spark, data_dir).current_snapshot())
 
 
 ARRIVAL_CURVE_SQL = f"""
@@ -109,7 +110,7 @@ GROUP BY runs_missed WINDOW so_far AS (ORDER BY runs_missed)"""
 
 def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete a day is at its close and after each further daily run."""
-    return money.arrival_curve(read_table(spark, data_dir, "incoming_records"))
+    return arrivals.arrival_curve(read_table(spark, data_dir, "incoming_records"))
 
 
 REPEATED_IDS_SQL = f"""
@@ -129,7 +130,7 @@ FROM variants GROUP BY transaction_id HAVING row_count > 1"""
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every repeated id, whether its rows are harmless copies or conflicting versions."""
-    return raw.repeated_ids(read_table(spark, data_dir, _RAW))
+    return duplicates.repeated_ids(read_table(spark, data_dir, _RAW))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +161,7 @@ FROM judged GROUP BY transaction_date"""
 
 def amount_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the rows and money that came in against what was dropped and what was counted."""
-    return money.control_totals(read_table(spark, data_dir, _RAW))
+    return totals.control_totals(read_table(spark, data_dir, _RAW))
 
 
 DOUBLE_CHARGES_SQL = f"""
@@ -175,7 +176,7 @@ QUALIFY gap_seconds <= 60"""
 
 def double_charge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same customer, merchant and amount again within a minute under another id."""
-    return money.double_charges(read_table(spark, data_dir, _RAW))
+    return duplicates.double_charges(read_table(spark, data_dir, _RAW))
 
 
 TOTAL_BREAKDOWN_SQL = f"""
@@ -191,7 +192,7 @@ WINDOW whole_day AS (PARTITION BY customer_id, transaction_date),
 
 def daily_total_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions behind every daily total, in time order with a running sum."""
-    return money.total_breakdown(read_table(spark, data_dir, _RAW))
+    return totals.total_breakdown(read_table(spark, data_dir, _RAW))
 
 
 DAILY_SAMPLE_SQL = f"""
@@ -207,7 +208,22 @@ QUALIFY sample_rank <= 25"""
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 25 valid transactions per day, for checking by hand."""
-    return money.daily_sample(read_table(spark, data_dir, _RAW))
+    return totals.daily_sample(read_table(spark, data_dir, _RAW))
+
+
+NARROWING_ERRORS_SQL = f"""
+SELECT pow(10, floor(log10(daily_total))) AS totals_from, count(*) AS totals,
+    count(*) FILTER (error <> 0) AS altered_totals, max(abs(error)) AS largest_error,
+    round(sum(error), 2) AS net_error
+FROM (
+    SELECT *, round(round({sql.narrowed("daily_total")}::DOUBLE, 2) - daily_total, 2) AS error
+    FROM {sql.totals(_RAW)} WHERE daily_total > 0 AND isfinite(daily_total))
+GROUP BY totals_from"""
+
+
+def serving_precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many totals of each size lose cents when the serving table stores them in 32 bits."""
+    return totals.narrowing_errors(daily_totals(read_table(spark, data_dir, _RAW)))
 
 
 DATE_COVERAGE_SQL = """

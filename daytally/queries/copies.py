@@ -1,22 +1,18 @@
 """Stored copies of a data folder's tables, for jobs that change them."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from daytally.schemas import SERVING_TOTALS, TRANSACTIONS
+from daytally.schemas import TRANSACTIONS
 from daytally.sources.inputs import read_history, read_table
-from daytally.sources.keyed import KeyedTable
 from daytally.sources.scratch import scratch_path
-from daytally.sources.serving import set_up_serving_table
+from daytally.sources.serving import ServingTable, set_up_serving_table
 from daytally.sources.versioned import VersionedTable
 
 
-def copy_of_serving_table(
-    spark: SparkSession, data_dir: str, schema: StructType = SERVING_TOTALS
-) -> KeyedTable:
+def copy_of_serving_table(spark: SparkSession, data_dir: str) -> ServingTable:
     """A serving table in a scratch folder, filled with the data folder's totals."""
     totals = read_table(spark, data_dir, "serving_totals")
-    return set_up_serving_table(totals, scratch_path(spark, "serving"), schema)
+    return set_up_serving_table(totals, scratch_path(spark, "serving"))
 
 
 def copy_of_versioned_table(spark: SparkSession, data_dir: str) -> VersionedTable:

@@ -61,7 +61,8 @@ def latest(raw: str, *per: str) -> str:
 def valid(raw: str, *per: str) -> str:
     """The latest rows whose amount is positive or NaN, with their date."""
     return f"""(
-        SELECT *, "timestamp"::DATE AS transaction_date FROM {latest(raw, *per)} WHERE amount > 0)"""
+        SELECT *, "timestamp"::DATE AS transaction_date
+        FROM {latest(raw, *per)} WHERE amount > 0)"""
 
 
 def spending(raw: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.learning import habits, limits, outlook, segments
+from daytally.learning import anomalies, limits, merchants, outlook, segments
 from daytally.queries import fragments as sql
 from daytally.sources.inputs import read_table
 
@@ -48,11 +48,11 @@ def customer_inactivity_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_merchant_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely merchant of transactions that have none; ids ending in 0 are held out as a test."""
+    """The likely merchant of transactions that have none; ids ending in 0 are a held-out test."""
     held_out = F.col("transaction_id").endswith("0")
-    return habits.predict_merchants(read_table(spark, data_dir, _RAW), held_out)
+    return merchants.predict_merchants(read_table(spark, data_dir, _RAW), held_out)
 
 
 def unusual_transaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction scored by how far it departs from its customer's habits."""
-    return habits.unusual_transactions(read_table(spark, data_dir, _RAW))
+    return anomalies.unusual_transactions(read_table(spark, data_dir, _RAW))

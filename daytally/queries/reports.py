@@ -74,7 +74,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary per date and estimate daily, weekly and monthly active customers from them."""
+    """Daily, weekly and monthly active customers, estimated from a stored summary per date."""
     serving = read_table(spark, data_dir, _SERVING)
     summaries = periods.store_day_summaries(serving, scratch_path(spark, "summaries"))
     return periods.active_customers(summaries.read())

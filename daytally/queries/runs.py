@@ -50,7 +50,7 @@ def daily_totals_etl(spark: SparkSession, data_dir: str) -> DataFrame:
         etl.load_daily_totals(read_table(spark, data_dir, _RAW), table.path)
     except GateError as refusal:
         log.error("nothing loaded: %s", refusal)
-    return table.read()
+    return table.totals()
 
 
 STEP_OUTCOMES_SQL = f"""
@@ -59,7 +59,8 @@ steps(step_no, step, row_count, fails) AS (
     SELECT 1, 'ingest', count(*), false FROM incoming_records
     UNION ALL SELECT 2, 'check_input', count(*), count(*) < 100 FROM incoming_records
     UNION ALL
-    SELECT 3, 'transform_and_load', count(*), count(*) FILTER ({sql.BREAKS_A_RULE}) > 0 FROM computed
+    SELECT 3, 'transform_and_load', count(*), count(*) FILTER ({sql.BREAKS_A_RULE}) > 0
+    FROM computed
     UNION ALL SELECT 4, 'verify', count(*), count(*) = 0 FROM {sql.upserted("computed")}
 ), judged AS (
     SELECT *, CASE
@@ -96,7 +97,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     except RunStopped as stop:
         log.info("%s; starting again", stop)
         run.run()
-    return table.read()
+    return table.totals()
 
 
 TOTALS_AFTER_ALL_RUNS_SQL = f"""
@@ -110,7 +111,8 @@ GROUP BY ALL"""
 def scheduled_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new serving table after the gated load has run on every version of the transactions."""
     paths = scratch_path(spark, "serving"), scratch_path(spark, "outcomes")
-    return replay_runs(read_history(spark, data_dir), *paths).read().drop("updated_at")
+    table = replay_runs(read_history(spark, data_dir), *paths)
+    return table.totals("loaded_version").drop("updated_at")
 
 
 CURRENT_TOTALS_SQL = f"SELECT * FROM {sql.totals(sql.snapshot(sql.NEWEST_VERSION))}"
@@ -144,7 +146,8 @@ FROM (
         WHEN sent.customer_id IS NULL THEN 'untouched'
         WHEN held.daily_total = sent.daily_total::FLOAT THEN 'unchanged'
         ELSE 'changed' END AS effect
-    FROM serving_totals held FULL JOIN {sql.totals(_RAW)} sent USING (customer_id, transaction_date))
+    FROM serving_totals held FULL JOIN {sql.totals(_RAW)} sent
+        USING (customer_id, transaction_date))
 WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
 GROUP BY transaction_date"""
 
@@ -178,4 +181,4 @@ def backfill_date_range(
         etl.backfill(read_table(spark, data_dir, _RAW), table.path, first, last)
     except GateError as refusal:
         log.error("nothing replaced: %s", refusal)
-    return table.read()
+    return table.totals()

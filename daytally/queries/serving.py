@@ -13,7 +13,6 @@ from daytally.schemas import TOTAL_KEY
 from daytally.sources.export import read_export, write_export
 from daytally.sources.inputs import read_table
 from daytally.sources.scratch import scratch_path
-from daytally.sources.serving import TOTALS_WITH_BATCH
 
 NEWEST_FIRST_SQL = """
 SELECT *,
@@ -23,7 +22,7 @@ FROM serving_totals"""
 
 def serving_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the serving table; read it back with each customer's newest date first."""
-    return lookups.newest_first(copy_of_serving_table(spark, data_dir).read())
+    return lookups.newest_first(copy_of_serving_table(spark, data_dir).totals())
 
 
 RULE_VIOLATIONS_SQL = """
@@ -55,9 +54,25 @@ TOTALS_AFTER_BATCHES_SQL = (
 
 def upsert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after the waiting batches that pass the gate have been applied to it."""
-    table = copy_of_serving_table(spark, data_dir, TOTALS_WITH_BATCH)
+    table = copy_of_serving_table(spark, data_dir)
+    apply_batches(read_table(spark, data_dir, "load_batches"), table.path)
+    return table.totals("last_batch_no")
+
+
+CHANGES_BY_BATCHES_SQL = f"""
+SELECT customer_id, transaction_date, if(old.customer_id IS NULL, 'inserted', 'updated') AS change,
+    old.daily_total AS old_total, new.daily_total AS new_total
+FROM ({TOTALS_AFTER_BATCHES_SQL}) new
+    LEFT JOIN serving_totals old USING (customer_id, transaction_date)
+WHERE old.customer_id IS NULL OR old.daily_total IS DISTINCT FROM new.daily_total"""
+
+
+def serving_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals that applying the waiting batches changes: what a mirror then has to be sent."""
+    table = copy_of_serving_table(spark, data_dir)
+    before = table.versions.newest_commit().commit_version
     apply_batches(read_table(spark, data_dir, "load_batches"), table.path)
-    return table.read()
+    return table.changes(before)
 
 
 BATCH_EFFECTS_SQL = f"""
@@ -118,14 +133,16 @@ SELECT *, target_rows > 0 AND missing_rows + different_rows = 0 AS passed FROM c
 
 def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the serving table holds the waiting totals, 'before' and 'after' their upsert."""
-    sent = loads.newest_per_key(read_table(spark, data_dir, "load_batches").dropna(subset=TOTAL_KEY))
+    batches = read_table(spark, data_dir, "load_batches")
+    sent = loads.newest_per_key(batches.dropna(subset=TOTAL_KEY))
     table = copy_of_serving_table(spark, data_dir)
 
     def verified(state: str) -> DataFrame:
-        return gates.verification_report(table.read(), sent).select(F.lit(state).alias("state"), "*")
+        report = gates.verification_report(table.totals(), sent)
+        return report.select(F.lit(state).alias("state"), "*")
 
     before = verified("before")
-    table.upsert(sent)
+    table.load(sent)
     return before.unionByName(verified("after"))
 
 
@@ -157,7 +174,8 @@ def customer_date_range(
     spark: SparkSession, data_dir: str, customer_id: str = "C00001", since: date = date(2025, 1, 1)
 ) -> DataFrame:
     """One customer's daily totals from a date on, newest first."""
-    return lookups.customer_totals(read_table(spark, data_dir, "serving_totals"), customer_id, since)
+    serving = read_table(spark, data_dir, "serving_totals")
+    return lookups.customer_totals(serving, customer_id, since)
 
 
 REQUESTED_TOTALS_SQL = """

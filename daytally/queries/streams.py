@@ -7,7 +7,6 @@ from daytally.queries.copies import copy_of_serving_table
 from daytally.queries.transactions import DECODED_LINES_SQL
 from daytally.sources.inputs import read_history, read_table
 from daytally.sources.scratch import scratch_path
-from daytally.sources.serving import TOTALS_WITH_BATCH
 from daytally.streaming import monitors, totals, transactions
 from daytally.streaming.replay import replay
 
@@ -63,7 +62,8 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new serving table once the raw transactions have streamed in, in no order."""
     raw = read_table(spark, data_dir, "customer_transactions")
     paths = scratch_path(spark, "serving"), scratch_path(spark, "quarantine")
-    return replay(raw, lambda feed: totals.maintain_totals(feed, *paths)).read().drop("updated_at")
+    table = replay(raw, lambda feed: totals.maintain_totals(feed, *paths))
+    return table.totals("transactions").drop("updated_at")
 
 
 def stream_bounded_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_bounded_state_totals(spark: SparkSession, data_dir: str) -> DataFrame
     records = read_table(spark, data_dir, _RECORDS)
     paths = [scratch_path(spark, name) for name in ("serving", "quarantine", "refused")]
     table = replay(records, lambda feed: totals.maintain_recent_totals(feed, *paths), "received_at")
-    return table.read().drop("updated_at")
+    return table.totals("transactions").drop("updated_at")
 
 
 _LOADABLE_ROWS = f"(SELECT * FROM load_batches WHERE NOT {sql.BREAKS_A_RULE})"
@@ -84,9 +84,8 @@ TOTALS_AFTER_STREAM_SQL = (
 def stream_upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table once the waiting batches' rows have streamed into it, in no order."""
     batches = read_table(spark, data_dir, "load_batches")
-    table = copy_of_serving_table(spark, data_dir, TOTALS_WITH_BATCH)
-    paths = table.path, scratch_path(spark, "quarantine")
-    return replay(batches, lambda feed: totals.upsert_totals(feed, *paths)).read()
+    paths = copy_of_serving_table(spark, data_dir).path, scratch_path(spark, "quarantine")
+    return replay(batches, lambda feed: totals.upsert_totals(feed, *paths)).totals("last_batch_no")
 
 
 HOURLY_QUALITY_SQL = f"""
@@ -108,8 +107,9 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLOSED_AND_FINAL_TOTALS_SQL = f"""
-WITH dates AS (SELECT DISTINCT transaction_id, "timestamp"::DATE AS day FROM {sql.parsed(_RECORDS)}),
-known_at_close AS (
+WITH dates AS (
+    SELECT DISTINCT transaction_id, "timestamp"::DATE AS day FROM {sql.parsed(_RECORDS)}
+), known_at_close AS (
     SELECT * FROM dates JOIN {_RECORDS} USING (transaction_id)
     WHERE received_at AT TIME ZONE 'UTC' < day + INTERVAL 26 HOUR
 ), closed AS (SELECT * FROM {sql.totals("known_at_close", "day")} WHERE transaction_date = day)

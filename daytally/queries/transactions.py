@@ -38,7 +38,7 @@ FROM (SELECT *, CASE WHEN status = 'ok' THEN document END AS record FROM judged)
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed lines that fit the schema, quarantine the rest, and list what each became."""
+    """Store the landed lines that fit the schema, quarantine the rest and list their statuses."""
     intake = LineIntake(spark, scratch_path(spark, "records"), scratch_path(spark, "quarantine"))
     intake.take(read_table(spark, data_dir, "landed_lines"), OVERWRITE)
     return intake.outcomes()

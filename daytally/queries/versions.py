@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.audits import commits
+from daytally.audits import arrivals, commits
 from daytally.operators import diffs, gates, spans
 from daytally.plans.recovery import restore_last_good
 from daytally.queries import fragments as sql
@@ -41,7 +41,9 @@ SELECT *, live_rows >= 100 AS passed FROM (
     FROM ({COMMITS_SQL}) listed)"""
 
 
-def input_gate(spark: SparkSession, data_dir: str, minimum: int = gates.MIN_INPUT_ROWS) -> DataFrame:
+def input_gate(
+    spark: SparkSession, data_dir: str, minimum: int = gates.MIN_INPUT_ROWS
+) -> DataFrame:
     """For every version, whether it holds the ``minimum`` of live rows that a run needs."""
     return gates.input_report(read_history(spark, data_dir), minimum)
 
@@ -61,7 +63,9 @@ def snapshot_as_of_version(
     return history.snapshot(version).drop("commit_version")
 
 
-CURRENT_SNAPSHOT_SQL = f"SELECT commit_version, {sql.FIELDS} FROM {sql.snapshot(sql.NEWEST_VERSION)}"
+_LIVE_ROWS = sql.snapshot(sql.NEWEST_VERSION)
+
+CURRENT_SNAPSHOT_SQL = f"SELECT commit_version, {sql.FIELDS} FROM {_LIVE_ROWS}"
 
 
 def snapshot_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +137,7 @@ _SECOND_NEWEST_VERSION = (
 )
 
 CHANGED_TOTALS_SQL = f"""
-SELECT *
-FROM {sql.differing_totals(sql.snapshot(_SECOND_NEWEST_VERSION), sql.snapshot(sql.NEWEST_VERSION))}"""
+SELECT * FROM {sql.differing_totals(sql.snapshot(_SECOND_NEWEST_VERSION), _LIVE_ROWS)}"""
 
 
 def totals_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +213,9 @@ SELECT commit_version, retained, data_needed,
 FROM judged"""
 
 
-def expire_old_versions(spark: SparkSession, data_dir: str, retained_versions: int = 5) -> DataFrame:
+def expire_old_versions(
+    spark: SparkSession, data_dir: str, retained_versions: int = 5
+) -> DataFrame:
     """Expire all but the newest versions of a copy of the table, and list what that frees."""
     copy_of_versioned_table(spark, data_dir).expire(retained_versions)
     return commits.retention_report(read_history(spark, data_dir), retained_versions)
@@ -234,7 +239,7 @@ GROUP BY appends.commit_version"""
 
 def late_arrivals_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each append are late, and how far back they reach."""
-    return commits.late_arrivals(read_history(spark, data_dir))
+    return arrivals.late_arrivals(read_history(spark, data_dir))
 
 
 def approx_distinct_ids_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def linked_customers(raw: DataFrame) -> DataFrame:
 
 def _shared_bookings(raw: DataFrame) -> DataFrame:
     """One row per customer of each id with several, with their number and the least of them."""
-    booked = raw.select("transaction_id", "customer_id").dropna()
-    bookings = materialize(flag_single_rows(booked).where("NOT is_single").drop("is_single").distinct())
+    booked = flag_single_rows(raw.select("transaction_id", "customer_id").dropna())
+    bookings = materialize(booked.where("NOT is_single").drop("is_single").distinct())
     shared = (
         bookings.groupBy("transaction_id")
         .agg(F.count("*").alias("customers"), F.min("customer_id").alias("least_customer"))
@@ -39,6 +39,11 @@ def _shared_bookings(raw: DataFrame) -> DataFrame:
 
 
 def _direct_links(members: DataFrame) -> DataFrame:
+    """The exact number of each customer's ``direct_links``.
+
+    An id with few customers makes them partners. An id with many is a crowd, whose customers are
+    never paired with each other.
+    """
     is_crowded = F.col("customers") > MAX_LISTED_CUSTOMERS
     listed = members.where(~is_crowded).select("transaction_id", "customer_id")
     partners = (
@@ -47,59 +52,73 @@ def _direct_links(members: DataFrame) -> DataFrame:
         .select("customer_id", "partner")
         .distinct()
     )
-    crowds = members.where(is_crowded)
-    if crowds.isEmpty():
-        links = partners.select("customer_id", F.lit(1).alias("links"))
-    else:
-        links = _links_with_crowds(partners, crowds, HotKeys.find(members, "customer_id"))
+    links = partners.select("customer_id", F.lit(1).alias("links"))
+    crowded = members.where(is_crowded)
+    if not crowded.isEmpty():
+        crowds = _Crowds(crowded, HotKeys.find(members, "customer_id"))
+        counted_twice = crowds.also_meeting(partners).select("customer_id", F.lit(-1))
+        links = links.union(crowds.links()).union(counted_twice)
     return links.groupBy("customer_id").agg(F.sum("links").alias("direct_links"))
 
 
-def _links_with_crowds(partners: DataFrame, crowds: DataFrame, hot: HotKeys) -> DataFrame:
-    """Exact numbers of ``links`` per customer without pairing the customers of a crowded id.
+class _Crowds:
+    """Who meets whom under the ids that many customers share.
 
-    Customers in the same set of crowds form a circle and meet the same others there. A circle
-    meets everyone in its ``largest`` crowd, which needs no join, and the circles outside that
-    crowd that share a smaller one. A listed partner counts only if neither has counted it.
+    Customers who are in exactly the same crowds form a ``circle``. They all meet the same others,
+    so the question is answered per circle: it meets everyone in its ``largest`` crowd, which needs
+    no join, and the circles outside that crowd with which it shares a smaller one.
     """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "transaction_id")) for seed in (1, 2)]
-    circles = materialize(
-        crowds.groupBy("customer_id").agg(
-            F.concat_ws(":", *fingerprint).alias("circle"),
+
+    def __init__(self, members: DataFrame, hot_customers: HotKeys):
+        self._hot_customers = hot_customers
+        self._circles = materialize(self._circle_of_each(members))
+        presence = materialize(
+            hot_customers.join(members, self._circles, spread_by="transaction_id")
+            .groupBy(F.col("transaction_id").alias("crowd"), "circle", "largest")
+            .agg(F.count("*").alias("size"))
+        )
+        self._met_in_largest = presence.select("crowd", "circle").toDF("largest", "other")
+        smaller = presence.where(F.col("crowd") != F.col("largest")).drop("size")
+        others = presence.select("crowd", F.col("circle").alias("other"), "size")
+        self._met_elsewhere = materialize(
+            HotKeys.find(smaller, "crowd")
+            .join(smaller, others, spread_by="circle")
+            .join(self._met_in_largest, ["largest", "other"], "left_anti")
+            .select("circle", "other", "size")
+            .distinct()
+        )
+
+    def links(self) -> DataFrame:
+        """Per customer, the number of others met in any crowd."""
+        elsewhere = self._met_elsewhere.groupBy("circle").agg(F.sum("size").alias("elsewhere"))
+        met = F.col("largest_size") - 1 + F.zeroifnull("elsewhere")
+        return (
+            HotKeys.find(self._circles, "circle")
+            .join(self._circles, elsewhere, spread_by="customer_id", how="left")
+            .select("customer_id", met.alias("links"))
+        )
+
+    def also_meeting(self, partners: DataFrame) -> DataFrame:
+        """Those of ``partners``, a list of pairs in both directions, who share a crowd as well."""
+        mirrored = self._with_circle(partners).select(
+            F.col("partner").alias("customer_id"),
+            F.col("customer_id").alias("partner"),
+            F.col("circle").alias("other"),
+        )
+        pairs = self._with_circle(mirrored)
+        return pairs.join(self._met_in_largest, ["largest", "other"], "left_semi").unionByName(
+            pairs.join(self._met_elsewhere, ["circle", "other"], "left_semi")
+        )
+
+    def _with_circle(self, pairs: DataFrame) -> DataFrame:
+        return self._hot_customers.join(pairs, self._circles, spread_by="partner")
+
+    @staticmethod
+    def _circle_of_each(members: DataFrame) -> DataFrame:
+        """A circle is named by a 128-bit hash of its set of ids, so the set is never collected."""
+        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "transaction_id")) for seed in (1, 2)]
+        return members.groupBy("customer_id").agg(
+            F.concat_ws(":", *halves).alias("circle"),
             F.max_by("transaction_id", F.struct("customers", "transaction_id")).alias("largest"),
             F.max("customers").alias("largest_size"),
         )
-    )
-    presence = materialize(
-        hot.join(crowds, circles, spread_by="transaction_id")
-        .groupBy("transaction_id", "circle", "largest")
-        .agg(F.count("*").alias("size"))
-    )
-    others = presence.select("transaction_id", F.col("circle").alias("other"), "size")
-    in_crowd = others.select(F.col("transaction_id").alias("largest"), "other")
-    smaller_crowds = presence.where(F.col("transaction_id") != F.col("largest")).drop("size")
-    met_elsewhere = materialize(
-        HotKeys.find(smaller_crowds, "transaction_id")
-        .join(smaller_crowds, others, spread_by="circle")
-        .join(in_crowd, ["largest", "other"], "left_anti")
-        .select("circle", "other", "size")
-        .distinct()
-    )
-    beyond = met_elsewhere.groupBy("circle").agg(F.sum("size").alias("beyond"))
-    through_crowds = (
-        HotKeys.find(circles, "circle")
-        .join(circles, beyond, spread_by="customer_id", how="left")
-        .select("customer_id", (F.col("largest_size") - 1 + F.zeroifnull("beyond")).alias("links"))
-    )
-    mirrored = hot.join(partners, circles, spread_by="partner").select(
-        F.col("partner").alias("customer_id"),
-        F.col("customer_id").alias("partner"),
-        F.col("circle").alias("other"),
-    )
-    in_crowds = hot.join(mirrored, circles, spread_by="partner")
-    counted_twice = in_crowds.join(in_crowd, ["largest", "other"], "left_semi").unionByName(
-        in_crowds.join(met_elsewhere, ["circle", "other"], "left_semi")
-    )
-    return through_crowds.union(partners.select("customer_id", F.lit(1))).union(
-        counted_twice.select("customer_id", F.lit(-1))
-    )

@@ -71,7 +71,7 @@ def top_customers(serving: DataFrame, per_day: int = 10) -> DataFrame:
 
 
 def weekly_cohorts(serving: DataFrame) -> DataFrame:
-    """For the customers who first spent in each week: how many spend in each later one, and what."""
+    """Of the customers who first spent in a week: how many spend in each later one, and what."""
     first_week = F.min("week").over(Window.partitionBy("customer_id"))
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     size = F.max("active_customers").over(Window.partitionBy("cohort_week"))

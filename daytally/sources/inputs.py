@@ -7,7 +7,7 @@ from daytally import schemas
 from daytally.errors import TableNotFoundError
 from daytally.operators.history import TableHistory
 from daytally.sources.files import Location
-from daytally.sources.keyed import KeyedTable
+from daytally.sources.keyed import KeyedTable, has_key
 from daytally.sources.versioned import VersionedTable
 
 # The tables of a data folder; each is stored there as <name>.parquet, a file or a folder of files.
@@ -29,10 +29,15 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def open_stored(spark: SparkSession, path: str) -> KeyedTable | VersionedTable:
+    """Any table that this library has stored, as the kind that it was created as."""
+    table = VersionedTable.open(spark, path)
+    return KeyedTable(table) if has_key(table) else table
+
+
 def read_stored(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """A version, by default the newest, of any table that this library has stored."""
-    table = VersionedTable.open(spark, path)
-    return (KeyedTable(table) if "key" in table.properties else table).read(version)
+    return open_stored(spark, path).read(version)
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -8,15 +8,17 @@ the Parquet scans. Once enough changes have piled up, they are folded into one n
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from daytally.errors import SchemaError
+from daytally.operators.broadcasts import ChangedKeys
 from daytally.operators.history import APPEND
 from daytally.schemas import columns
-from daytally.sources.versioned import Commit, Mark, VersionedTable
+from daytally.sources.versioned import Commit, Mark, VersionedTable, rows_written_by
 
 # In the rows given to an upsert, true in this optional column removes the key.
 DELETED = "deleted"
@@ -26,8 +28,10 @@ DELETED = "deleted"
 MIN_PENDING_UPSERTS = 4
 MAX_PENDING_UPSERTS = 200
 
-# A read broadcasts 8 bytes for each pending change if the commit log counts at most this many.
-MAX_BROADCAST_CHANGES = 2_000_000
+
+def has_key(table: VersionedTable) -> bool:
+    """Whether a stored table was created as a :class:`KeyedTable`."""
+    return "key" in table.properties
 
 
 def _is_live() -> Column:
@@ -38,7 +42,7 @@ class KeyedTable:
     """One row per key on top of a versioned table; a null in the key is a value like any other."""
 
     def __init__(self, versions: VersionedTable):
-        if "key" not in versions.properties:
+        if not has_key(versions):
             raise SchemaError(f"the table at {versions.path} has no key")
         self.versions = versions
         self.path = versions.path
@@ -46,10 +50,10 @@ class KeyedTable:
         self.schema = StructType([field for field in versions.schema if field.name != DELETED])
         self._values = [name for name in self.schema.names if name not in self.key]
         self._clustered: bool = versions.properties["clustered"]
-        self._sequence: str | None = versions.properties["sequence"]
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """Open a table that must exist."""
         return cls(VersionedTable.open(spark, path))
 
     @classmethod
@@ -60,28 +64,37 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         clustered: bool = False,
-        sequence: str | None = None,
-    ) -> KeyedTable:
+    ) -> Self:
         """Create the table if it is absent; otherwise open it and check that it is as declared.
 
         A ``clustered`` table stores the rows that share the first key column together, descending
-        by the rest of the key. If ``sequence`` names a column, its highest value wins a key
-        instead of the last write, so changes may arrive in any order.
+        by the rest of the key.
         """
-        properties = {"key": list(key), "clustered": clustered, "sequence": sequence}
+        properties = {"key": list(key), "clustered": clustered}
         stored = columns(schema, **{DELETED: BooleanType()})
         return cls(VersionedTable.create(spark, path, stored, properties=properties))
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
-        commits = [commit for commit in self.versions.live_commits(version) if commit.rows_written]
-        if len(commits) > 1:
-            rows = self._merged(commits)
-        else:
-            rows = self.versions.read_commits(commits)
-        if any(DELETED in commit.columns for commit in commits):
-            rows = rows.where(_is_live())
-        return rows.select(self.schema.names)
+        """The rows of a version, by default the newest.
+
+        If the pending changes are few, only the keys that they touch are shuffled.
+        """
+        commits = self._filled_commits(version)
+        pending, base = commits[:-1], commits[-1:]
+        stored = self._visible(self.versions.read_commits(base), base)
+        if not pending:
+            return stored
+        keys = self.keys_of(self.versions.read_commits(pending), rows_written_by(pending))
+        return keys.untouched(stored).unionByName(self._touched(keys, commits))
+
+    def keys_of(self, changes: DataFrame, changed_rows: int) -> ChangedKeys:
+        """The keys of this table that ``changes``, with at most ``changed_rows`` rows, touch."""
+        table_rows = rows_written_by(self.versions.live_commits())
+        return ChangedKeys.of(changes, self.key, changed_rows, table_rows)
+
+    def read_touched(self, keys: ChangedKeys, version: int | None = None) -> DataFrame:
+        """The rows of a version that have one of the ``keys``, and possibly others."""
+        return self._touched(keys, self._filled_commits(version))
 
     def upsert(
         self,
@@ -93,12 +106,12 @@ class KeyedTable:
 
         Columns that ``changes`` lacks keep their stored value, and are null for new keys.
         """
-        absent = [c for c in [*self.key, self._sequence] if c and c not in changes.columns]
+        absent = [name for name in self.key if name not in changes.columns]
         if absent:
             raise SchemaError(f"changes to {self.path} lack {', '.join(absent)}")
         if DELETED in changes.columns:
-            written = [name for name in self._values if name in changes.columns]
-            changes = changes.withColumns({name: F.when(_is_live(), F.col(name)) for name in written})
+            given = [name for name in self._values if name in changes.columns]
+            changes = changes.withColumns({name: F.when(_is_live(), F.col(name)) for name in given})
         if self._is_due_for_compaction():
             self.compact()
         if self._clustered:
@@ -117,36 +130,40 @@ class KeyedTable:
         if len(self.versions.live_commits()) > 1:
             self.replace(self.read())
 
+    def _filled_commits(self, version: int | None) -> list[Commit]:
+        return [commit for commit in self.versions.live_commits(version) if commit.rows_written]
+
+    def _touched(self, keys: ChangedKeys, commits: Sequence[Commit]) -> DataFrame:
+        rows = keys.touched(self.versions.read_commits(commits))
+        if len(commits) > 1:
+            rows = self._last_writes(rows, commits)
+        return self._visible(rows, commits)
+
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.key[0], *map(F.desc, self.key[1:]))
 
-    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
-        """The last write per key. If the changes are few, only the keys they touch are shuffled."""
-        *pending, base = commits
-        last = [self._last_written(name, commits) for name in [*self._values, DELETED]]
-        changed = sum(commit.rows_written for commit in pending)
-        if changed > min(MAX_BROADCAST_CHANGES, base.rows_written // 4):
-            return self.versions.read_commits(commits).groupBy(*self.key).agg(*last)
-        stored, changes = self.versions.read_commits([base]), self.versions.read_commits(pending)
-        touched = F.broadcast(changes.select(F.xxhash64(*self.key).alias("touched")))
-        is_touched = F.xxhash64(*self.key) == F.col("touched")
-        rivals = stored.join(touched, is_touched, "left_semi").unionByName(changes)
-        settled = stored.join(touched, is_touched, "left_anti").drop("commit_version")
-        return settled.unionByName(rivals.groupBy(*self.key).agg(*last))
-
-    def _last_written(self, name: str, commits: Sequence[Commit]) -> Column:
+    def _visible(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        if any(DELETED in commit.columns for commit in commits):
+            rows = rows.where(_is_live())
+        return rows.select(self.schema.names)
+
+    def _last_writes(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """One row per key, each column from the last of ``commits`` that wrote it."""
         version = F.col("commit_version")
-        order = F.struct(self._sequence, version) if self._sequence else version
-        silent = [commit.commit_version for commit in commits if name not in commit.columns]
-        if silent and name != DELETED:
+
+        def last_written(name: str) -> Column:
+            writers = [commit.commit_version for commit in commits if name in commit.columns]
             # A removal clears every column, also those that its commit says nothing about.
-            order = F.when(F.col(DELETED) | ~version.isin(silent), order)
-        return F.max_by(name, order).alias(name)
+            is_written = version.isin(writers) | F.col(DELETED)
+            return F.max_by(name, F.when(is_written, version)).alias(name)
+
+        is_deleted = F.max_by(DELETED, version).alias(DELETED)
+        return rows.groupBy(*self.key).agg(*map(last_written, self._values), is_deleted)
 
     def _is_due_for_compaction(self) -> bool:
         commits = self.versions.live_commits()
-        pending = commits[:-1]
-        if len(pending) < MIN_PENDING_UPSERTS:
-            return False
-        changed = sum(commit.rows_written for commit in pending)
-        return changed > commits[-1].rows_written or len(pending) >= MAX_PENDING_UPSERTS
+        pending, base = commits[:-1], commits[-1:]
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            return True
+        outnumber = rows_written_by(pending) > rows_written_by(base)
+        return outnumber and len(pending) >= MIN_PENDING_UPSERTS

@@ -1,35 +1,89 @@
-"""The serving table: one total per customer and day, laid out for reads by customer."""
+"""The serving table: one total per customer and day, laid out for reads by customer.
+
+Daily loads, backfills, waiting batches, replayed runs and streams can all write to the same one.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from daytally.operators.loads import newest_per_key, not_yet_loaded, served_changes
 from daytally.schemas import SERVING_TOTALS, TOTAL_KEY, columns
 from daytally.sources.keyed import KeyedTable
+from daytally.sources.versioned import Commit, Mark, rows_written_by
+
+# Bookkeeping that a load can store beside a total; it is read only on request. The first two say
+# how many transactions the total sums and from which version of the transaction table. The last is
+# the highest batch that has ever held the key.
+_ORIGIN = columns(transactions=LongType(), loaded_version=LongType())
+LINEAGE = columns(_ORIGIN, last_batch_no=LongType())
+
+
+class ServingTable(KeyedTable):
+    """The keyed table of daily totals, with the ways of loading it."""
+
+    def totals(self, *lineage: str) -> DataFrame:
+        """The served columns of every key, and any of the ``LINEAGE`` columns."""
+        return self.read().select(*SERVING_TOTALS.names, *lineage)
+
+    def load(
+        self,
+        totals: DataFrame,
+        mark: Mark | None = None,
+        before_publish: Callable[[], None] | None = None,
+    ) -> Commit:
+        """Replace the stored total of each key, narrowed to 32 bits; ``updated_at`` stays."""
+        unknown = {name: F.lit(None) for name in _ORIGIN.names if name not in totals.columns}
+        return self.upsert(totals.withColumns(unknown), mark, before_publish)
+
+    def load_batches(self, batches: DataFrame, mark: Mark | None = None) -> Commit:
+        """Load each key's total from its highest ``batch_no``, if that is higher than its last.
+
+        A batch that is delayed or sent again therefore never rolls a total back.
+        """
+        sent = newest_per_key(batches)
+        earlier = [c for c in self.versions.live_commits() if "last_batch_no" in c.columns]
+        if earlier:
+            # If batches come in order, Parquet statistics rule out every stored row unread.
+            lowest = batches.agg(F.min("batch_no")).first()[0]
+            rivals = self.versions.read_commits(earlier).where(F.col("last_batch_no") >= lowest)
+            if rival_count := rivals.count():
+                sent = not_yet_loaded(sent, self.read_touched(self.keys_of(rivals, rival_count)))
+        return self.load(sent, mark)
+
+    def changes(self, old_version: int | None, new_version: int | None = None) -> DataFrame:
+        """The totals that were 'inserted', 'updated' or 'deleted' between two versions.
 
-# Serving tables that also say where each total came from. In the first, the highest batch number
-# wins a key, so a batch that is delayed or sent again never rolls a total back.
-TOTALS_WITH_BATCH = columns(SERVING_TOTALS, last_batch_no=LongType())
-TOTALS_WITH_VERSION = columns(SERVING_TOTALS, loaded_version=LongType())
-TOTALS_WITH_COUNT = columns(SERVING_TOTALS, transactions=LongType())
+        Without an old version everything is inserted; the new one is by default the newest. Unless
+        the table was rewritten in between, only the keys that were written are compared.
+        """
+        if old_version is None:
+            rows = self.read(new_version)
+            return served_changes(rows.limit(0), rows)
+        live = self.versions.live_commits(new_version)
+        if old_version not in [commit.commit_version for commit in live]:
+            return served_changes(self.read(old_version), self.read(new_version))
+        since = [commit for commit in live if commit.commit_version > old_version]
+        keys = self.keys_of(self.versions.read_commits(since), rows_written_by(since))
+        old, new = self.read_touched(keys, old_version), self.read_touched(keys, new_version)
+        return served_changes(old, new)
 
 
-def serving_table(
-    spark: SparkSession, path: str, schema: StructType = SERVING_TOTALS
-) -> KeyedTable:
+def serving_table(spark: SparkSession, path: str) -> ServingTable:
     """Create the serving table if it is absent; fail if it exists with other columns or types."""
-    sequence = "last_batch_no" if "last_batch_no" in schema.names else None
-    return KeyedTable.create(spark, path, schema, TOTAL_KEY, clustered=True, sequence=sequence)
+    schema = columns(SERVING_TOTALS, LINEAGE)
+    return ServingTable.create(spark, path, schema, TOTAL_KEY, clustered=True)
 
 
-def set_up_serving_table(
-    totals: DataFrame, path: str, schema: StructType = SERVING_TOTALS
-) -> KeyedTable:
+def set_up_serving_table(totals: DataFrame, path: str) -> ServingTable:
     """Create the serving table if it is absent and fill it with ``totals``.
 
     A table that has been written before only receives the keys it lacks, so running the setup
     again neither repeats a row nor undoes a later load.
     """
-    table = serving_table(totals.sparkSession, path, schema)
+    table = serving_table(totals.sparkSession, path)
     if table.versions.newest_commit() is None:
         table.replace(totals)
     else:

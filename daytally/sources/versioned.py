@@ -15,14 +15,20 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
-from itertools import dropwhile, islice
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from daytally.errors import DaytallyError, SchemaError, TableNotFoundError, UnknownVersionError
+from daytally.errors import (
+    ConcurrentRunError,
+    DaytallyError,
+    SchemaError,
+    TableNotFoundError,
+    UnknownVersionError,
+)
 from daytally.operators.history import APPEND, OVERWRITE, TableHistory
 from daytally.schemas import TABLE_COMMITS, columns
 from daytally.sources.files import Location, OwnFolder, Record, RecordLog
@@ -60,6 +66,11 @@ class Commit:
         return cls(**{**record, "mark": record["mark"] and Mark(*record["mark"])})
 
 
+def rows_written_by(commits: Sequence[Commit]) -> int:
+    """How many rows the commits wrote, according to the log."""
+    return sum(commit.rows_written for commit in commits)
+
+
 def _version_folder(version: int) -> str:
     return f"commit_version={version}"
 
@@ -80,10 +91,12 @@ class VersionedTable:
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a table has been created at ``path``, with or without commits."""
         return (Location(spark, path) / _DEFINITION).exists()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """Open a table that must exist."""
         if not cls.exists(spark, path):
             raise TableNotFoundError(f"there is no table at {path}")
         location = Location(spark, path)
@@ -129,26 +142,40 @@ class VersionedTable:
         return map(Commit.from_record, self._log.newest_first())
 
     def newest_commit(self) -> Commit | None:
+        """The last commit, or None before the first."""
         return next(self.commits(), None)
 
+    def next_version(self) -> int:
+        """The version that the next commit will get."""
+        newest = self.newest_commit()
+        return newest.commit_version + 1 if newest else 0
+
     def last_commit_of(self, writer: str) -> Commit | None:
+        """The last commit that carries a :class:`Mark` of ``writer``."""
         return next((c for c in self.commits() if c.mark and c.mark.writer == writer), None)
 
     def has_applied(self, mark: Mark) -> bool:
+        """Whether this write, or a later one of the same writer, has been committed."""
         last = self.last_commit_of(mark.writer)
         return last is not None and last.mark.number >= mark.number
 
+    def has_expired(self, version: int) -> bool:
+        """Whether :meth:`expire` has made a version unreadable."""
+        return version < self._retained("oldest_readable")
+
     def live_commits(self, version: int | None = None) -> list[Commit]:
         """The commits that make up a version (by default the newest), newest first."""
         live = []
-        for commit in dropwhile(lambda c: version not in (None, c.commit_version), self.commits()):
+        for commit in self.commits():
+            if version is not None and commit.commit_version > version:
+                continue
             live.append(commit)
             if commit.write_mode == OVERWRITE:
                 break
         if version is not None:
-            if not live:
+            if not live or live[0].commit_version != version:
                 raise UnknownVersionError(f"{self.path} has no version {version}")
-            if version < self._retained("oldest_readable"):
+            if self.has_expired(version):
                 raise UnknownVersionError(f"version {version} of {self.path} has expired")
         return live
 
@@ -197,16 +224,17 @@ class VersionedTable:
         other fails the write. If ``mark`` has been applied, its writer's last commit is returned
         instead. ``before_publish`` runs once the files are complete and can refuse by raising.
         """
-        newest = self.newest_commit()
+        version = self.next_version()
         if mark and self.has_applied(mark):
             return self.last_commit_of(mark.writer)
-        version = newest.commit_version + 1 if newest else 0
         rows = self._conform(rows)
         folder = self._new_folder()
         try:
             rows_written = self._write(rows, folder / _version_folder(version))
             if before_publish:
                 before_publish()
+            if self.next_version() != version:
+                raise ConcurrentRunError(f"another run has written to {self.path} in the meantime")
         except BaseException:
             folder.remove()
             raise
@@ -224,6 +252,11 @@ class VersionedTable:
         self._log.append(asdict(commit))
         return commit
 
+    def compact(self) -> None:
+        """Rewrite the live rows of many small appends as one commit with files of a good size."""
+        if len(self.live_commits()) > 1:
+            self.overwrite(self.read().hint("rebalance", *self.partition_by))
+
     def copy_history(self, history: TableHistory) -> None:
         """Fill a new table with another's commits, keeping versions and times, in one write."""
         if self.newest_commit():

@@ -1,7 +1,7 @@
 """A folder in which Parquet files land, read as a stream with stored progress."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,7 +28,8 @@ class Feed:
     """Where a stream's files land, where its progress is kept, and how it is paced.
 
     Without ``interval_seconds`` a job works off the files that have landed and then stops; with it,
-    the job keeps running and looks for new files that often.
+    the job keeps running and looks for new files that often. ``state_partitions``, by default the
+    session's shuffle width, is fixed when a stream with state first starts.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class Feed:
     checkpoint: str
     max_bytes_per_batch: int | None = None
     interval_seconds: int | None = None
+    state_partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
         """The folder's rows as a stream."""
@@ -44,7 +46,12 @@ class Feed:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.folder)
 
-    def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, Mark], None]) -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        apply_batch: Callable[[DataFrame, Mark], None],
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
         """Hand every batch of ``stream`` to ``apply_batch`` until the stream stops.
 
         After a crash Spark repeats the last batch. It comes with the same mark, so commits that
@@ -62,7 +69,7 @@ class Feed:
             .foreachBatch(lambda batch, number: apply_batch(batch, Mark(name, number)))
             .trigger(**pace)
         )
-        with self._state_defaults():
+        with self._changed(settings or {}):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -79,7 +86,13 @@ class Feed:
             else:
                 table.upsert(changed, mark)
 
-        self.run(aggregate, apply_batch)
+        self.run(aggregate, apply_batch, self._state_settings())
+
+    def _state_settings(self) -> dict[str, str]:
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
     def _writer_name(self) -> str:
         """A name that lives as long as the checkpoint, since batch numbers start again with it."""
@@ -89,14 +102,17 @@ class Feed:
         return (folder / _WRITER_FILE).read_json()["name"]
 
     @contextmanager
-    def _state_defaults(self) -> Iterator[None]:
+    def _changed(self, settings: Mapping[str, str]) -> Iterator[None]:
         """A query copies the session's settings as it starts, so they are set for that moment."""
         conf = self.spark.conf
-        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, _STATE_DEFAULTS[key])
+        before = {key: conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)

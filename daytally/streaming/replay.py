@@ -6,6 +6,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.operators.skew import shuffle_width
 from daytally.sources.scratch import scratch_folder
 from daytally.streaming.feed import Feed
 
@@ -21,10 +22,18 @@ def replay(
     scheduler runs it. Parts follow the ``arrival`` time column, or are in no order without one.
     Returns what the job's last run returns.
     """
-    folder = scratch_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
     parts = rows.withColumn("delivery", _delivery(rows, arrival, deliveries))
     parts.write.partitionBy("delivery").parquet(folder.path, mode="append")
-    feed = Feed(rows.sparkSession, folder.make("landing").path, (folder / "checkpoint").path)
+    # Spark cannot merge small state partitions, so there are no more than the input can fill.
+    useful_width = max(folder.count("*/*.parquet"), spark.sparkContext.defaultParallelism)
+    feed = Feed(
+        spark,
+        folder.make("landing").path,
+        (folder / "checkpoint").path,
+        state_partitions=min(shuffle_width(rows), useful_width),
+    )
     for number in range(deliveries):
         if (folder / f"delivery={number}").exists():
             folder.move(f"delivery={number}", "landing")

@@ -8,15 +8,13 @@ from pyspark.sql.types import StringType
 
 from daytally.functions.times import parse_utc, seconds_between, utc_date
 from daytally.operators.gates import broken_rule
-from daytally.operators.loads import newest_per_key
-from daytally.operators.skew import rows_matching
-from daytally.operators.totals import as_served, has_total
+from daytally.operators.totals import has_total
 from daytally.plans.etl import QUARANTINED_TOTALS
 from daytally.plans.incremental import Ledger
 from daytally.schemas import INCOMING_RECORDS, LOAD_BATCHES, TOTAL_KEY, TRANSACTIONS, columns
 from daytally.sources.keyed import DELETED, KeyedTable
 from daytally.sources.scratch import cached
-from daytally.sources.serving import TOTALS_WITH_BATCH, TOTALS_WITH_COUNT, serving_table
+from daytally.sources.serving import ServingTable, serving_table
 from daytally.sources.versioned import Mark, VersionedTable
 from daytally.streaming.feed import Feed
 
@@ -38,7 +36,7 @@ class _LiveTotals:
     def __init__(self, feed: Feed, serving_path: str, quarantine_path: str):
         spark = feed.spark
         self.ledger = Ledger(spark, f"{feed.checkpoint}/ledger")
-        self.serving = serving_table(spark, serving_path, TOTALS_WITH_COUNT)
+        self.serving = serving_table(spark, serving_path)
         self.quarantine = KeyedTable.create(spark, quarantine_path, QUARANTINED_TOTALS, TOTAL_KEY)
 
     def apply(self, raw: DataFrame, mark: Mark) -> None:
@@ -47,15 +45,18 @@ class _LiveTotals:
         is_withheld = F.isnotnull("outcome")
         with cached(self.ledger.post(raw, mark).withColumn("outcome", outcome)) as touched:
             keyed = touched.dropna(subset=TOTAL_KEY).withColumn(DELETED, is_withheld | ~has_total())
-            self.serving.upsert(as_served(keyed, "transactions", DELETED), mark)
-            released = rows_matching(
-                touched.where(~is_withheld), self.quarantine.read().select(*TOTAL_KEY)
-            )
+            self.serving.load(keyed, mark)
+            released = self._in_quarantine(touched.where(~is_withheld))
             moves = touched.where(is_withheld).unionByName(released)
             self.quarantine.upsert(moves.withColumn(DELETED, ~is_withheld), mark)
 
+    def _in_quarantine(self, totals: DataFrame) -> DataFrame:
+        """The totals whose key is being withheld. In a struct, null equals null."""
+        withheld = self.quarantine.read().select(F.struct(*TOTAL_KEY).alias("withheld"))
+        return totals.join(withheld, F.struct(*TOTAL_KEY) == F.col("withheld"), "left_semi")
 
-def maintain_totals(feed: Feed, serving_path: str, quarantine_path: str) -> KeyedTable:
+
+def maintain_totals(feed: Feed, serving_path: str, quarantine_path: str) -> ServingTable:
     """Keep the daily totals right as raw transactions, copies and corrections arrive in any order.
 
     Totals that break a load rule are withheld in the quarantine until a correction heals them.
@@ -71,7 +72,7 @@ def maintain_recent_totals(
     quarantine_path: str,
     refused_path: str,
     horizon: timedelta = DEFAULT_HORIZON,
-) -> KeyedTable:
+) -> ServingTable:
     """Keep daily totals on an endless stream of incoming records with bounded state.
 
     The watermark is the date that lies ``horizon`` before the latest arrival. Earlier dates are
@@ -114,17 +115,17 @@ def _refusal(horizon_seconds: int, watermark_day: int | None) -> Column:
     )
 
 
-def upsert_totals(feed: Feed, serving_path: str, quarantine_path: str) -> KeyedTable:
+def upsert_totals(feed: Feed, serving_path: str, quarantine_path: str) -> ServingTable:
     """Upsert arriving totals; the highest ``batch_no`` wins a key whenever it arrives.
 
-    Rows are judged singly, and those that break a load rule go to the quarantine. The table itself
-    orders writes by batch number, so the stream needs no state and never reads the table.
+    Rows are judged singly, and those that break a load rule go to the quarantine. The table
+    remembers each key's batch number, so the stream needs no state of its own.
     """
-    table = serving_table(feed.spark, serving_path, TOTALS_WITH_BATCH)
+    table = serving_table(feed.spark, serving_path)
     quarantine = VersionedTable.create(feed.spark, quarantine_path, REJECTED_TOTALS)
 
     def apply_batch(totals: DataFrame, mark: Mark) -> None:
-        table.upsert(newest_per_key(totals.where(F.isnull("reason"))), mark)
+        table.load_batches(totals.where(F.isnull("reason")), mark)
         quarantine.append(totals.where(F.isnotnull("reason")), mark)
 
     feed.run(feed.read(LOAD_BATCHES).withColumn("reason", broken_rule()), apply_batch)

@@ -66,7 +66,7 @@ def follow_commits(feed: Feed, read_log: Callable[[], DataFrame], path: str) ->
 
 
 def _catch_up(feed: Feed, commits: DataFrame, table: KeyedTable) -> None:
-    """Each overwrite empties the replica and gets a checkpoint of its own, so no old state stays."""
+    """Each overwrite empties the replica and gets its own checkpoint, so no old state stays."""
     history = TableHistory(commits, feed.read(COMMIT_ROWS))
     live = history.current_range()
     if live.first is None:

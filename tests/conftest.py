@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from daytally.operators import skew
 from daytally.session import build_session
 from tests.tables import odd_tables, write_data_folder
 
@@ -11,11 +12,11 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in an awkward time zone, since no result may depend on it."""
+    """A session that retries tasks, in an awkward time zone: no result may depend on either."""
     session = build_session(
         "daytally tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -26,6 +27,12 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def spread_hot_keys_of_any_size(monkeypatch):
+    """The tests' small tables are to take the same paths as large ones."""
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -101,7 +101,7 @@ READABLE_TIMES = ["1969-12-31T23:59:59Z", "1970-01-01T00:00:00Z", "2024-02-29T12
 
 
 def odd_transactions(rng: random.Random, count: int, loadable: bool = False) -> list[tuple]:
-    """Rows full of ties, copies, nulls and extremes; ``loadable`` ones still pass the quality gate."""
+    """Rows full of ties, copies, nulls and extremes; ``loadable`` ones pass the quality gate."""
     rows = []
     while len(rows) < count:
         row = [
@@ -159,7 +159,8 @@ def odd_records(rng: random.Random, count: int) -> list[tuple]:
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every table of a data folder, as awkward as the tables' keys allow."""
     rng = random.Random(seed)
-    keys = [(c, january(day)) for c in sorted(set(CUSTOMERS)) for day in range(-40, 20) if day != -9]
+    dates = [january(day) for day in range(-40, 20) if day != -9]
+    keys = [(customer, day) for customer in sorted(set(CUSTOMERS)) for day in dates]
     totals = [None, 0.0, -3.5, nan, inf, 9.99, 9.99, 90_000.0] + [n / 4 for n in range(1, 40)]
     batches = [
         (batch_no, *key, rng.choice([nan, inf, 1e300, 9.99, 9.990000001, 0.25, 7.0]))
@@ -174,6 +175,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     ]
     lines += [None, "", "[]", lines[0][:-1], lines[0] + lines[1], f" {lines[2]}\n"]
     commits, commit_rows = odd_history(rng)
+    asked_for, since = [*CUSTOMERS, None, "nobody"], [None, january(1), january(99)]
     return {
         "customer_transactions": odd_transactions(rng, 900),
         "incoming_records": odd_records(rng, 400),
@@ -186,8 +188,5 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             if rng.random() < (0.1 if key[1] == january(5) else 0.7)
         ],
         "load_batches": batches + rng.sample(batches, 30),
-        "lookup_requests": [
-            (n, rng.choice([*CUSTOMERS, None, "nobody"]), rng.choice([None, january(1), january(99)]))
-            for n in range(40)
-        ],
+        "lookup_requests": [(n, rng.choice(asked_for), rng.choice(since)) for n in range(40)],
     }

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from daytally.audits.money import control_totals
+from daytally.audits.totals import control_totals
 from daytally.functions.times import format_utc, parse_utc
 from daytally.operators import totals
 from daytally.operators.cleaning import rejected_rows, repair_times, valid_transactions

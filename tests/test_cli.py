@@ -37,7 +37,11 @@ def test_from_invented_records_to_lookups_and_upkeep(spark, run, path, capsys):
         "verify --serving ~/serving --source ~/table",
         "dry-run --source ~/table --serving ~/serving",
         "backfill --source ~/table --serving ~/serving --first 2025-01-01 --last 2025-01-05",
+        "changes --serving ~/serving --old-version 0",
         "compact --table ~/serving",
+        "rollback --table ~/serving --version 0",
+        """mirror --serving ~/serving --name copy --sink-format json
+            --sink-options '{"path": "~/mirror"}'""",
         "expire --table ~/serving --retained-versions 1",
         "lookup --serving ~/serving --customer C00001 --since 2024-12-01",
         "export --serving ~/serving --folder ~/export",
@@ -54,8 +58,8 @@ def test_from_invented_records_to_lookups_and_upkeep(spark, run, path, capsys):
         assert run(line) == 0, line
     assert "1200 live rows" in capsys.readouterr().out
     assert spark.read.parquet(path("first")).count() == 1100
-    sizes = {read_stored(spark, path(name)).count() for name in ("serving", "refreshed", "replayed")}
-    assert len(sizes) == 1
+    tables = [read_stored(spark, path(name)) for name in ("serving", "refreshed", "replayed")]
+    assert {table.count() for table in tables} == {spark.read.json(path("mirror")).count()}
 
 
 @pytest.mark.parametrize(
@@ -63,11 +67,11 @@ def test_from_invented_records_to_lookups_and_upkeep(spark, run, path, capsys):
     [
         "ingest --records %/incoming_records.parquet --table ~/out",
         "conform --lines %/landed_lines.parquet --table ~/out --quarantine ~/bad",
-        "setup --serving ~/out --fill-from %/serving_totals.parquet --for-batches",
+        "setup --serving ~/out --fill-from %/serving_totals.parquet",
         "load --source %/customer_transactions.parquet --serving ~/out --quarantine ~/bad",
         "apply-batches --source %/load_batches.parquet --serving ~/out",
         "stream-lines --folder %/landed* --checkpoint ~/at --table ~/out --quarantine ~/bad",
-        "stream-quality --folder %/incoming* --checkpoint ~/at --table ~/out",
+        "stream-quality --folder %/incoming* --checkpoint ~/at --table ~/out --state-partitions 2",
         "stream-replica --folder %/commit_rows* --checkpoint ~/at --table ~/out"
         " --commit-log %/table_commits.parquet",
     ],
@@ -78,6 +82,12 @@ def test_commands_that_fill_a_table(spark, run, path, line):
     assert not read_stored(spark, path("out")).isEmpty()
 
 
+def test_a_load_reads_through_another_data_source(spark, run, path):
+    frame(spark, [("t", "C", 1.0, at(1))]).write.orc(path("raw"))
+    assert run("load --source ~/raw --source-format orc --serving ~/serving") == 0
+    assert read_stored(spark, path("serving")).count() == 1
+
+
 def test_a_named_query_is_shown(run, capsys):
     assert run("query --name stage_metrics --data-dir %") == 0
     assert "rows_removed" in capsys.readouterr().out

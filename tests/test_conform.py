@@ -87,7 +87,8 @@ def test_values_are_decoded_but_not_trimmed_or_judged(spark):
 
 def test_the_amount_is_rounded_to_32_bits_in_one_step(spark):
     just_above_halfway = line(amount="1.00000005960464477539062500000000000000000001")
-    assert rows_of(decode_lines(landed(spark, [just_above_halfway])), "amount") == bag((1 + 2**-23,))
+    decoded = decode_lines(landed(spark, [just_above_halfway]))
+    assert rows_of(decoded, "amount") == bag((1 + 2**-23,))
 
 
 def test_refused_lines_are_quarantined_unchanged_and_a_rerun_repeats_none(spark, path):

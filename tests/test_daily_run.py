@@ -16,7 +16,8 @@ FINISHED = [("success", 120), ("success", 120), ("success", 10), ("success", 10)
 
 @pytest.fixture
 def run(spark, path):
-    return DailyRun(good_records(spark), path("table"), path("serving"), "1 Jan", retry_delay_seconds=0)
+    records = good_records(spark)
+    return DailyRun(records, path("table"), path("serving"), "1 Jan", retry_delay_seconds=0)
 
 
 def summary(outcomes):
@@ -43,7 +44,7 @@ def fail_appends(monkeypatch, times):
 
 def test_too_few_records_stop_the_chain_at_the_input_check(spark, run):
     outcomes = replace(run, records=good_records(spark, 99)).run()
-    assert summary(outcomes) == [("success", 99), ("failed", 99), ("skipped", None), ("skipped", None)]
+    assert summary(outcomes) == [("success", 99), ("failed", 99)] + [("skipped", None)] * 2
 
 
 def test_a_bad_total_stops_the_chain_before_the_serving_table_is_written(spark, run):

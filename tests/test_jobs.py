@@ -10,7 +10,7 @@ from daytally.plans.ingest import ingest_records, ingest_report
 from daytally.plans.recovery import restore_last_good
 from daytally.schemas import LOAD_BATCHES
 from daytally.sources.inputs import read_history, read_stored
-from daytally.sources.serving import set_up_serving_table
+from daytally.sources.serving import serving_table, set_up_serving_table
 from tests.tables import NEW_YEAR, at, bag, frame, good_records, january, rows_of, served
 
 
@@ -36,7 +36,7 @@ def test_a_load_replaces_totals_keeps_the_rest_and_accounts_for_every_row(spark,
     raw += [("d", "C", 4.0, at(2))]
     for _ in range(2):
         assert etl.load_daily_totals(frame(spark, raw), table.path) == etl.LoadReport(6, 2, 1, 2)
-        assert rows_of(table.read()) == bag(
+        assert rows_of(table.totals()) == bag(
             ("C", january(1), 3.0, NEW_YEAR),
             ("C", january(2), 4.0, None),
             ("old", january(1), 5.0, None),
@@ -55,7 +55,8 @@ def test_a_load_with_quarantine_repeats_no_row_in_either_table(spark, path):
     raw = frame(spark, [("a", None, 1.0, None), ("b", "C", 0.004, at(1)), ("c", "C", 2.0, at(2))])
     for _ in range(2):
         etl.load_with_quarantine(raw, path("serving"), path("quarantine"))
-    assert rows_of(read_stored(spark, path("serving"))) == bag(("C", january(2), 2.0, None))
+    loaded = serving_table(spark, path("serving")).totals()
+    assert rows_of(loaded) == bag(("C", january(2), 2.0, None))
     outcomes = rows_of(read_stored(spark, path("quarantine")), "outcome")
     assert outcomes == bag(("null_customer_id",), ("non_positive_total",))
 
@@ -69,26 +70,27 @@ def test_a_backfill_removes_stale_keys_in_its_range_only(spark, path):
     )
     for _ in range(2):
         etl.backfill(raw, table.path, january(2), january(3))
-        assert rows_of(table.read()) == expected
+        assert rows_of(table.totals()) == expected
     with pytest.raises(GateError):
         etl.backfill(raw, table.path, january(2), january(4))
-    assert rows_of(table.read()) == expected
+    assert rows_of(table.totals()) == expected
 
 
 def test_skipped_batches_are_reported_and_applying_twice_changes_nothing(spark, path):
     day = january(1)
-    waiting = frame(spark, [(1, "C", day, 1.0), (2, "C", day, 2.0), (2, None, day, 0.0)], LOAD_BATCHES)
+    rows = [(1, "C", day, 1.0), (2, "C", day, 2.0), (2, None, day, 0.0)]
+    waiting, table = frame(spark, rows, LOAD_BATCHES), serving_table(spark, path("serving"))
     for _ in range(2):
         skipped = batches.apply_batches(waiting, path("serving"))
         assert skipped.collect() == [(2, ["null_customer_id", "non_positive_total"])]
-        assert rows_of(read_stored(spark, path("serving"))) == bag(("C", day, 1.0, None, 1))
+        assert rows_of(table.totals("last_batch_no")) == bag(("C", day, 1.0, None, 1))
 
 
 def test_replayed_runs_record_why_they_were_refused(spark, odd_dir, path):
     batches.replay_runs(read_history(spark, odd_dir), path("serving"), path("outcomes"))
     outcomes = read_stored(spark, path("outcomes")).select("version", "failed_rules")
     failed = dict(outcomes.collect())
-    assert [failed[version] for version in (7, 8, 9)] == [["null_customer_id"], [], ["too_few_rows"]]
+    assert [failed[7], failed[8], failed[9]] == [["null_customer_id"], [], ["too_few_rows"]]
 
 
 def test_clean_and_rejected_rows_are_stored_by_date_and_reason_and_replaced(spark, path):
@@ -123,4 +125,11 @@ def test_a_restore_commits_only_when_it_has_something_to_undo(spark, path):
     assert table.newest_commit().commit_version == 1
     assert restore_last_good(table) == 0
     assert restore_last_good(table) == 2
-    assert [table.read(commit.commit_version).count() for commit in table.commits()] == [100, 121, 100]
+    sizes = [table.read(commit.commit_version).count() for commit in table.commits()]
+    assert sizes == [100, 121, 100]
+
+
+def test_a_restore_does_not_reach_for_an_expired_version(spark, path):
+    table = ingest_records(good_records(spark, also=[("x", "C", 1.0, "soon")]), path("table"))
+    table.expire(retained_versions=1)
+    assert restore_last_good(table) is None

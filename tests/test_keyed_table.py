@@ -1,15 +1,12 @@
 import random
-from itertools import groupby
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from daytally.errors import SchemaError
 from daytally.schemas import columns
 from daytally.sources.keyed import DELETED, KeyedTable
-from daytally.sources.serving import TOTALS_WITH_BATCH, serving_table, set_up_serving_table
+from daytally.sources.serving import set_up_serving_table
 from tests.tables import NEW_YEAR, bag, frame, january, rows_of, served
 
 PAIRS = columns(key=StringType(), left=LongType(), right=LongType())
@@ -26,7 +23,8 @@ def test_upserts_of_some_columns_and_deletes_act_as_on_a_dictionary(spark, path)
         written = rng.choice([["left"], ["right"], ["left", "right"]])
         changes = [(k, rng.choice([step, None]), rng.random() < 0.3) for k in rng.sample(keys, 10)]
         for key, value, is_deleted in changes:
-            model.setdefault(key, {"left": None, "right": None}).update(dict.fromkeys(written, value))
+            row = model.setdefault(key, {"left": None, "right": None})
+            row.update(dict.fromkeys(written, value))
             if is_deleted:
                 del model[key]
         rows = frame(spark, [(key, value, value, gone) for key, value, gone in changes], CHANGES)
@@ -44,38 +42,16 @@ def test_compaction_changes_no_row_and_makes_reads_plain_scans(spark, path):
     assert len(table.versions.live_commits()) == 1
 
 
-def test_the_highest_batch_wins_whenever_it_is_written(spark, path):
-    table = serving_table(spark, path("table"), TOTALS_WITH_BATCH)
-    for batch_no in (2, 7, 3):
-        table.upsert(frame(spark, [("a", january(1), batch_no, None, batch_no)], TOTALS_WITH_BATCH))
-        table.compact()
-    assert rows_of(table.read(), "daily_total", "last_batch_no") == bag((7.0, 7))
-    with pytest.raises(SchemaError, match="last_batch_no"):
-        table.upsert(served(spark, [("a", january(1), 1.0)]))
-
-
-def test_the_serving_table_refuses_null_keys_and_another_schema(spark, path):
-    table = serving_table(spark, path("table"))
-    with pytest.raises(SchemaError):
-        table.upsert(served(spark, [(None, january(1), 1.0)]))
-    with pytest.raises(SchemaError):
-        serving_table(spark, table.path, TOTALS_WITH_BATCH)
-
-
-def test_a_second_setup_neither_repeats_rows_nor_undoes_a_load(spark, path):
-    seed = [("a", january(1), 1.0), ("b", january(1), None)]
-    table = set_up_serving_table(served(spark, seed), path("table"))
-    table.upsert(served(spark, [("a", january(1), 2.0)]))
-    set_up_serving_table(served(spark, [*seed, ("c", january(1), 3.0)]), table.path)
-    found = rows_of(table.read(), "customer_id", "daily_total")
-    assert found == bag(("a", 2.0), ("b", None), ("c", 3.0))
+def test_touched_keys_are_read_as_of_any_version_without_the_rest(spark, path):
+    table = KeyedTable.create(spark, path("table"), PAIRS, ["key"])
+    table.replace(frame(spark, [(key, 0, 0) for key in [None, *map(str, range(50))]], PAIRS))
+    table.upsert(frame(spark, [(None, 1, 1, False), ("7", 1, 1, True)], CHANGES).drop("right"))
+    keys = table.keys_of(frame(spark, [(None,), ("7",), ("unknown",)], PAIRS), changed_rows=3)
+    assert rows_of(table.read_touched(keys)) == bag((None, 1, 0))
+    assert rows_of(table.read_touched(keys, version=0)) == bag((None, 0, 0), ("7", 0, 0))
 
 
-def test_a_customers_rows_are_stored_together_newest_first(spark, settings, path):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = [(f"C{n}", january(day), 1.0) for day in (2, 3, 1) for n in range(40)]
-    set_up_serving_table(served(spark, rows), path("table"))
-    files = [pq.ParquetFile(file).read().to_pylist() for file in Path(path("table")).rglob("part*")]
-    runs = [list(run) for file in files for _, run in groupby(file, lambda row: row["customer_id"])]
-    assert len(files) > 1 and len(runs) == 40
-    assert {tuple(row["transaction_date"].day for row in run) for run in runs} == {(3, 2, 1)}
+def test_changes_without_the_key_are_refused(spark, path):
+    table = KeyedTable.create(spark, path("table"), PAIRS, ["key"])
+    with pytest.raises(SchemaError, match="lack key"):
+        table.upsert(frame(spark, [("a", 1, 1)], PAIRS).drop("key"))

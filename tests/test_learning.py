@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daytally.learning import habits, limits, outlook, segments
+from daytally.learning import anomalies, limits, merchants, outlook, segments
 from daytally.queries import fragments as sql
 from daytally.queries import learning
 from daytally.sources.inputs import read_table
@@ -16,7 +16,9 @@ SELECT customer_id,
     round(coalesce(sum(daily_total::DOUBLE) FILTER (age BETWEEN 1 AND 14), 0), 2) AS previous_spend,
     round(coalesce(sum(daily_total::DOUBLE) FILTER (age < 1), 0), 2) AS actual_spend,
     min(age) FILTER (age >= 1)::INT AS idle_days, min(age) >= 1 AS inactive
-FROM (SELECT *, max(transaction_date) OVER () - 13 - transaction_date AS age FROM {sql.SPENDING_DAYS})
+FROM (
+    SELECT *, max(transaction_date) OVER () - 13 - transaction_date AS age
+    FROM {sql.SPENDING_DAYS})
 GROUP BY customer_id HAVING max(age) >= 1"""
 
 FAVOURITE_MERCHANT_GUESSES = f"""
@@ -128,9 +130,9 @@ def test_every_awkward_row_gets_a_merchant_and_a_finite_score(spark, odd_dir):
 
 def test_a_held_out_merchant_is_never_learned(spark):
     raw = frame(spark, [("t0", "C", 5.0, at(1), "SECRET"), ("t1", None, 900.0, None, "KNOWN")])
-    found = habits.predict_merchants(raw, held_out=F.col("transaction_id") == "t0").collect()
+    found = merchants.predict_merchants(raw, held_out=F.col("transaction_id") == "t0").collect()
     assert found == [("t0", "SECRET", "KNOWN")]
-    nothing_learned = habits.predict_merchants(raw, held_out=F.lit(True)).collect()
+    nothing_learned = merchants.predict_merchants(raw, held_out=F.lit(True)).collect()
     assert [row.predicted_merchant for row in nothing_learned] == [None, None]
 
 
@@ -142,7 +144,7 @@ def test_planted_oddities_get_the_highest_scores_with_the_right_reasons(spark):
         ("hour", "C", 11.0, at(1, "03:00:00"), "BAKER"),
         ("merchant", "C", 540.0, at(1, "08:00:00"), "CASINO"),
     ]
-    scored = habits.unusual_transactions(frame(spark, usual + others + planted))
+    scored = anomalies.unusual_transactions(frame(spark, usual + others + planted))
     top = scored.orderBy(F.desc("score")).select("transaction_id", "reason").head(3)
     assert sorted(top) == [(name, name) for name, *_ in planted]
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from daytally.operators.conform import decode_lines
 from daytally.operators.lookups import customer_totals
 from daytally.operators.totals import daily_totals_between
 from daytally.plans.transactions import publish_clean_transactions
@@ -18,7 +19,13 @@ def plan(capsys, settings):
     """A function from a DataFrame to its plan before any adaptation to the tiny test data."""
 
     def explained(rows):
-        settings({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"})
+        settings(
+            {
+                "spark.sql.adaptive.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.maxMetadataStringLength": "999",
+            }
+        )
         rows.select("*").explain()
         return capsys.readouterr().out
 
@@ -64,6 +71,19 @@ def test_a_snapshot_scans_only_its_commits_and_shuffles_nothing(spark, odd_dir,
     assert not shuffles(text)
 
 
+def test_a_snapshot_of_a_log_without_gaps_is_a_plain_scan(spark, sample_dir, plan):
+    assert "Join" not in plan(versions.snapshot_current(spark, sample_dir))
+
+
+def test_all_versions_of_ordinary_ids_take_one_shuffle(spark, sample_dir, plan):
+    assert len(shuffles(plan(versions.transaction_history(spark, sample_dir)))) == 1
+
+
+def test_a_filter_on_the_status_does_not_parse_lines_again(spark, odd_dir, plan):
+    decoded = decode_lines(read_table(spark, odd_dir, "landed_lines"))
+    assert plan(decoded.where("status = 'ok'")).count("parseJson") == 1
+
+
 def test_a_diff_of_two_snapshots_is_one_shuffle(spark, odd_dir, plan):
     assert len(shuffles(plan(versions.snapshot_diff(spark, odd_dir)))) == 1
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators import skew
 from daytally.operators.ordering import OrderedGroups, number_rows
-from daytally.operators.skew import HotKeys, computed_if_small, repeat_rows
+from daytally.operators.skew import HotKeys, repeat_rows
 from tests.tables import bag, rows_of
 
 ROWS = 12_000
@@ -49,8 +49,27 @@ def test_a_salted_join_equals_the_plain_one(skewed, how):
     assert largest_share(salted) < 0.2 < largest_share(plain)
 
 
+def test_a_salted_join_can_match_and_spread_the_null_key(skewed):
+    sizes = skewed.groupBy("key").count()
+    salted = HotKeys.find(skewed, "key").join(skewed, sizes, spread_by="id", nulls_match=True)
+    plain = skewed.withColumn("count", F.count("*").over(Window.partitionBy("key")))
+    assert rows_of(salted) == rows_of(plain)
+    assert largest_share(salted) < 0.2
+
+
+def test_a_split_sets_the_hot_keys_apart_and_loses_no_row(skewed):
+    ordinary, hot = HotKeys.find(skewed, "key").split(skewed)
+    assert set(rows_of(hot, "key")) == {("hot",), (None,)}
+    assert rows_of(ordinary) + rows_of(hot) == rows_of(skewed)
+
+
+def test_a_small_table_is_not_searched_for_hot_keys(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", ROWS + 1)
+    assert HotKeys.find(skewed, "key").salts is None
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
-    assert HotKeys.find(spark.range(ROWS), "id").lanes is None
+    assert HotKeys.find(spark.range(ROWS), "id").salts is None
 
 
 def test_running_sums_equal_a_plain_window(skewed):
@@ -75,16 +94,9 @@ def test_numbered_rows_come_in_order_from_many_partitions(skewed):
     assert largest_share(numbered) < 0.2
 
 
-def test_a_row_with_a_huge_count_is_repeated_by_many_tasks(spark):
+def test_a_row_with_a_huge_count_is_repeated_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     counts = spark.sql("VALUES ('none', 0L), ('two', 2L), ('many', 1000001L) AS (name, times)")
     repeated = repeat_rows(counts, "times")
     assert rows_of(repeated.groupBy("name").count()) == bag(("two", 2), ("many", 1_000_001))
     assert largest_share(repeated) < 0.2
-
-
-def test_only_small_results_become_local_tables(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LOCAL_ROWS", 5)
-    small, large = spark.range(5), spark.range(6)
-    assert computed_if_small(large) is large
-    assert computed_if_small(small) is not small
-    assert rows_of(computed_if_small(small)) == rows_of(small)

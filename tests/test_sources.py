@@ -21,8 +21,8 @@ from tests.tables import NEW_YEAR, january, rows_of, served
 
 
 def test_awkward_ids_and_totals_survive_the_export(spark, path):
-    ids = ["", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "#a", "a\nb", "a\r\nb", "\r", "null"]
-    ids += ["﻿a", "a\0b", "\t", "é" * 50_000]
+    ids = ["", " ", " a ", "a,b", '"', '""', 'a"b', "\\", 'a\\"', "#a", "null"]
+    ids += ["a\nb", "a\r\nb", "\r", "﻿a", "a\0b", "\t", "é" * 50_000]
     totals = [None, nan, inf, -inf, 1e-45, 3.4028235e38, 0.1]
     serving = served(spark, [(c, january(n), t) for c in ids for n, t in enumerate(totals)])
     write_export(serving, path("export"))

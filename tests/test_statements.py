@@ -37,6 +37,7 @@ STATEMENTS = {
     serving.quality_gate_report: serving.RULE_VIOLATIONS_SQL,
     serving.upsert_batches: serving.TOTALS_AFTER_BATCHES_SQL,
     serving.upsert_change_counts: serving.BATCH_EFFECTS_SQL,
+    serving.serving_change_feed: serving.CHANGES_BY_BATCHES_SQL,
     serving.load_verification: serving.VERIFICATION_SQL,
     serving.daily_totals_export: serving.EXPORTED_TOTALS_SQL,
     serving.customer_lookup: serving.CUSTOMER_TOTALS_SQL,
@@ -62,6 +63,7 @@ STATEMENTS = {
     audits.double_charge_candidates: audits.DOUBLE_CHARGES_SQL,
     audits.daily_total_breakdown: audits.TOTAL_BREAKDOWN_SQL,
     audits.audit_sample: audits.DAILY_SAMPLE_SQL,
+    audits.serving_precision_loss: audits.NARROWING_ERRORS_SQL,
     audits.serving_gap_check: audits.DATE_COVERAGE_SQL,
     audits.daily_total_spikes: audits.SPIKES_SQL,
     audits.timestamp_repair_effect: audits.TOTALS_CHANGED_BY_REPAIR_SQL,

@@ -2,6 +2,7 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -108,6 +109,7 @@ def test_of_two_writers_of_one_version_the_second_fails(spark, table, batch):
     with pytest.raises(ConcurrentRunError):
         table.commit(batch("a"), APPEND, before_publish=lambda: rival.append(batch("b")))
     assert ids(table.read()) == "b"
+    assert len(list(Path(table.path).glob("data/*"))) == 1
 
 
 def test_a_location_that_holds_something_else_is_refused(spark, table, batch, path):
@@ -152,3 +154,22 @@ def test_expiry_only_names_the_folders_of_earlier_runs(spark, table, batch):
     assert later_run.expire(retained_versions=5) == [folder]
     with pytest.raises(UnknownVersionError):
         table.read(0)
+
+
+def test_rows_of_a_task_that_is_run_again_are_written_and_counted_once(table, batch):
+    def die_after_the_last_row_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = batch(*"abc").coalesce(1)
+    commit = table.overwrite(rows.mapInArrow(die_after_the_last_row_at_first, rows.schema))
+    assert (commit.rows_written, ids(table.read())) == (3, "abc")
+
+
+def test_compaction_keeps_the_rows_and_the_marks(table, batch):
+    for number, name in enumerate("aab"):
+        table.append(batch(name), Mark("stream", number))
+    table.compact()
+    table.append(batch("x"), Mark("stream", 2))
+    assert (ids(table.read()), len(table.live_commits())) == ("aab", 1)
