@@ -1,14 +1,22 @@
 """What the commits of the transaction table wrote."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.amounts import is_spend
 from daytally.functions.sketches import distinct_estimate, distinct_sketch
 from daytally.operators.history import TableHistory
 
 # About 0.4% standard error, for at most 64 KiB per commit.
 _ID_SKETCH_BITS = 16
 
+# Amounts are compared in bands of this width on the log scale, from under a cent to 9 million.
+BAND_WIDTH = 0.25
+LOWEST_BAND, HIGHEST_BAND = -20, 64
+
+# Two samples of one distribution exceed this many units of noise once in a thousand times.
+_CRITICAL_DISTANCE = 1.95
+
 
 def distinct_ids(history: TableHistory) -> DataFrame:
     """Estimates of the different ids in each commit and in all commits up to it.
@@ -28,6 +36,49 @@ def distinct_ids(history: TableHistory) -> DataFrame:
     )
 
 
+def amount_drift(history: TableHistory, tolerance: float = 0.1) -> DataFrame:
+    """Per commit, how far its positive, finite amounts lie from those of all earlier commits.
+
+    A source that switches to cents or to another currency breaks no load rule, but shows here.
+    ``distance`` is the Kolmogorov-Smirnov statistic over bands of amounts, from 0 (alike) to 1 (no
+    overlap), and null if either side is empty. A commit has ``drifted`` if its distance exceeds
+    both ``tolerance`` and what chance explains. Only one count per commit and band is shuffled.
+    """
+    band = F.floor(F.log("amount") / BAND_WIDTH).cast("int")
+    counted = (
+        history.rows.where(is_spend(F.col("amount")))
+        .withColumn("band", F.least(F.greatest(band, F.lit(LOWEST_BAND)), F.lit(HIGHEST_BAND)))
+        .groupBy("commit_version", "band")
+        .agg(F.count("*").alias("amounts"))
+    )
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    earlier = Window.partitionBy("band").orderBy("commit_version").rowsBetween(start, -1)
+    upwards = Window.partitionBy("commit_version").orderBy("band")
+
+    def share_so_far(name: str) -> Column:
+        whole = F.sum(name).over(upwards.rowsBetween(start, end))
+        return F.try_divide(F.sum(name).over(upwards), whole)
+
+    distance = F.col("distance")
+    noise = F.sqrt(1 / F.col("amounts") + 1 / F.col("earlier_amounts"))
+    is_far = distance > F.greatest(F.lit(tolerance), _CRITICAL_DISTANCE * noise)
+    return (
+        history.commits.select("commit_version")
+        .withColumn("band", F.explode(F.sequence(F.lit(LOWEST_BAND), F.lit(HIGHEST_BAND))))
+        .join(counted, ["commit_version", "band"], "left")
+        .fillna(0)
+        .withColumn("earlier_amounts", F.zeroifnull(F.sum("amounts").over(earlier)))
+        .withColumn("gap", F.abs(share_so_far("amounts") - share_so_far("earlier_amounts")))
+        .groupBy("commit_version")
+        .agg(
+            F.sum("amounts").alias("amounts"),
+            F.sum("earlier_amounts").alias("earlier_amounts"),
+            F.max("gap").alias("distance"),
+        )
+        .withColumn("drifted", F.when(distance.isNull(), False).otherwise(is_far))
+    )
+
+
 def retention_report(history: TableHistory, retained_versions: int) -> DataFrame:
     """Per commit, whether its rows are still needed if only the newest versions stay readable.
 

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.times import seconds_between
+from daytally.functions.amounts import is_spend, is_valid_amount, to_cents
+from daytally.functions.times import seconds_between, utc_date
 from daytally.operators.cleaning import spending_transactions
-from daytally.operators.dedup import flag_single_rows, parse_times
+from daytally.operators.dedup import (
+    FOR_TOTALS,
+    flag_single_rows,
+    parse_times,
+    precedence,
+    values_of,
+)
 from daytally.operators.ordering import OrderedGroups
 
 
@@ -43,6 +50,49 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     )
 
 
+def correction_effects(raw: DataFrame) -> DataFrame:
+    """Per date of first booking, what later rows of the same id did to its transactions.
+
+    The ``effect`` compares an id's latest row with the one that stood at its earliest readable
+    time. It is the first that applies of 'cancelled', 'reinstated', 'other_customer', 'other_day'
+    and 'other_amount'; corrections that change no total are left out. The sums are of positive,
+    finite amounts. ``longest_delay_seconds`` tells how long a day's totals can still move.
+    """
+    row, time = precedence(FOR_TOTALS), F.col("timestamp")
+    old, new = values_of("old", FOR_TOTALS), values_of("new", FOR_TOTALS)
+    was_valid, is_valid = is_valid_amount(old["amount"]), is_valid_amount(new["amount"])
+    effect = (
+        F.when(~is_valid, "cancelled")
+        .when(~was_valid, "reinstated")
+        .when(~old["customer_id"].eqNullSafe(new["customer_id"]), "other_customer")
+        .when(utc_date(old["timestamp"]) != utc_date(new["timestamp"]), "other_day")
+        .when(old["amount"] != new["amount"], "other_amount")
+    )
+
+    def spend(amount: Column) -> Column:
+        return to_cents(F.zeroifnull(F.sum(F.when(is_spend(amount), amount))))
+
+    return (
+        parse_times(raw)
+        .where(F.isnotnull("transaction_id"))
+        .withColumn("row", row)
+        .groupBy("transaction_id")
+        .agg(
+            F.min(F.when(time.isNotNull(), F.struct(time, "row")))["row"].alias("old"),
+            F.min("row").alias("new"),
+        )
+        .where(F.isnotnull("old") & (was_valid | is_valid) & effect.isNotNull())
+        .withColumn("delay", seconds_between(old["timestamp"], new["timestamp"]))
+        .groupBy(utc_date(old["timestamp"]).alias("transaction_date"), effect.alias("effect"))
+        .agg(
+            F.count("*").alias("transactions"),
+            spend(old["amount"]).alias("amount_before"),
+            spend(new["amount"]).alias("amount_after"),
+            F.max("delay").alias("longest_delay_seconds"),
+        )
+    )
+
+
 def double_charges(raw: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Transactions that repeat the previous one of equal customer, merchant and amount too soon.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import is_spend, to_cents
+from daytally.functions.names import canonical_id
 from daytally.operators.broadcasts import computed_if_small
 from daytally.operators.totals import spending_days
 
@@ -49,7 +50,7 @@ def split_customers(serving: DataFrame) -> DataFrame:
         spending_days(serving)
         .groupBy("customer_id")
         .agg(F.count("*").alias("active_days"), F.sum("daily_total").alias("spend"))
-        .withColumn("canonical_id", F.upper(F.trim("customer_id")))
+        .withColumn("canonical_id", canonical_id(F.col("customer_id")))
     )
     split = (
         spellings.groupBy("canonical_id")

@@ -23,7 +23,7 @@ from daytally.sources.export import write_export
 from daytally.sources.inputs import open_stored, read_declared, read_stored
 from daytally.sources.keyed import KeyedTable
 from daytally.sources.serving import ServingTable, serving_table, set_up_serving_table
-from daytally.sources.synthetic import synthetic_records
+from daytally.sources.synthetic import RecordShape, synthetic_records
 from daytally.sources.versioned import VersionedTable
 from daytally.streaming.feed import Feed
 from daytally.streaming.monitors import close_days, monitor_quality
@@ -61,16 +61,23 @@ def _served(spark: SparkSession, path: str) -> DataFrame:
 @command
 def generate(
     spark: SparkSession,
-    main_records: int = 1100,
-    extra_records: int = 100,
-    customers: int = 200,
-    days: int = 60,
+    main_records: int = RecordShape.main_records,
+    extra_records: int = RecordShape.extra_records,
+    customers: int = RecordShape.customers,
+    days: int = RecordShape.days,
     until: datetime | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Invent one run's incoming records, with copies and bad amounts among them."""
     until = until or datetime.now(timezone.utc)
-    return synthetic_records(spark, until, main_records, extra_records, customers, days, seed)
+    shape = RecordShape(until, main_records, extra_records, customers, days)
+    return synthetic_records(spark, shape, seed)
+
+
+@command
+def generate_like(spark: SparkSession, records: str, seed: int = 0) -> DataFrame:
+    """Invent records with the size, skew and dirt of real ones, for a load test."""
+    return synthetic_records(spark, RecordShape.of(_records(spark, records)), seed)
 
 
 @command

@@ -1 +1 @@
-"""Column expressions for times, amounts and JSON records."""
+"""Column expressions for times, amounts, names, JSON records and sketches."""

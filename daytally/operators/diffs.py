@@ -68,10 +68,11 @@ def totals_changed_by_repair(raw: DataFrame) -> DataFrame:
     A repaired row moves from the null date to its day, and may now beat a row that beat it before.
     """
     winners = (
-        raw.withColumn("repaired", parse_leniently(F.col("timestamp")))
+        raw.withColumn("time_text", F.col("timestamp"))
         .transform(parse_times)
         .withColumn("old", precedence(FOR_TOTALS))
-        .withColumn("timestamp", F.coalesce("timestamp", "repaired"))
+        .withColumn("unreadable", F.when(F.isnull("timestamp"), F.col("time_text")))
+        .withColumn("timestamp", F.coalesce("timestamp", parse_leniently(F.col("unreadable"))))
         .withColumn("new", precedence(FOR_TOTALS))
         .groupBy("transaction_id")
         .agg(*[F.min(side).alias(side) for side in _SIDES])

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.names import canonical_id
 from daytally.operators.skew import HotKeys
 
 
@@ -46,6 +47,45 @@ def answer_requests(serving: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def unanswered_requests(serving: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests that match no stored row, each with the ``reason``.
+
+    It is 'no_customer_id', 'no_later_totals' (the customer's rows end at ``latest_date``),
+    'other_spelling' (the id is ``stored_as`` another case or padding) or 'unknown_customer'. Each
+    customer is looked into once, however many requests name the customer.
+    """
+    stored = serving.groupBy("customer_id").agg(F.max("transaction_date").alias("latest_date"))
+    canonical = canonical_id(F.col("customer_id")).alias("canonical_id")
+    spellings = stored.groupBy(canonical).agg(
+        F.max_by("customer_id", F.struct("latest_date", "customer_id")).alias("stored_as")
+    )
+    findings = (
+        requests.select("customer_id")
+        .distinct()
+        .join(stored, "customer_id", "left")
+        .select("*", canonical)
+        .join(spellings, "canonical_id")
+    )
+    latest, is_stored = F.col("latest_date"), F.isnotnull("latest_date")
+    reason = (
+        F.when(F.isnull("customer_id"), "no_customer_id")
+        .when(is_stored, "no_later_totals")
+        .when(F.isnotnull("stored_as"), "other_spelling")
+        .otherwise("unknown_customer")
+    )
+    return (
+        HotKeys.find(requests, "customer_id")
+        .join(requests, findings, spread_by="request_id", how="left")
+        .where(~is_stored | (latest < F.col("from_date")))
+        .select(
+            *requests.columns,
+            reason.alias("reason"),
+            latest,
+            F.when(~is_stored, F.col("stored_as")).alias("stored_as"),
+        )
+    )
+
+
 def newest_totals(serving: DataFrame) -> DataFrame:
     """Every customer's newest total, with the size and date span of that customer's rows."""
     return serving.groupBy("customer_id").agg(

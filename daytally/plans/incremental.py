@@ -53,9 +53,15 @@ class Ledger:
         return self._totals_touched_by(self.table.commit(_postings(rivals, raw), mode, mark))
 
     def consolidate(self, keep: Column | None = None, mark: Mark | None = None) -> None:
-        """Rewrite the ledger as one posting per transaction, forgetting those not to ``keep``."""
+        """Rewrite the ledger as one posting per transaction, forgetting those not to ``keep``.
+
+        Older versions expire, except the last, which a batch that is repeated after a crash reads.
+        """
+        if mark and self.table.has_applied(mark):
+            return
         leads = with_transaction_date(keep_latest(self.table.read())).withColumn("sign", F.lit(1))
         self.table.overwrite(leads if keep is None else leads.where(keep), mark)
+        self.table.expire(retained_versions=2)
 
     def _read_near(
         self, commits: Sequence[Commit], changes: DataFrame, keys: Sequence[str], changed_rows: int

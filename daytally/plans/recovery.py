@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from daytally.operators.gates import MIN_INPUT_ROWS
 from daytally.operators.history import TableHistory, VersionRange
 from daytally.operators.spans import version_verdicts
-from daytally.sources.keyed import KeyedTable, has_key
-from daytally.sources.versioned import Commit, VersionedTable
+from daytally.sources.keyed import DELETED, KeyedTable, has_key
+from daytally.sources.versioned import Commit, VersionedTable, rows_written_by
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +38,34 @@ def roll_back(table: VersionedTable, version: int) -> Commit:
     This is a new commit, so the versions in between stay readable and it can be undone in turn.
     """
     if has_key(table):
-        keyed = KeyedTable(table)
-        commit = keyed.replace(keyed.read(version))
+        commit = _undo_upserts(KeyedTable(table), version)
     else:
         commit = table.overwrite(table.read(version))
     log.info("version %d restored as version %d", version, commit.commit_version)
     return commit
 
 
+def _undo_upserts(table: KeyedTable, version: int) -> Commit:
+    """Give each key written since ``version`` its row back, or delete it if it had none.
+
+    Only if the table has been rewritten since must it be written as a whole.
+    """
+    since = table.versions.appends_since(version)
+    if since is None:
+        return table.replace(table.read(version))
+    written = table.versions.read_commits(since)
+    before = table.read_touched(table.keys_of(written, rows_written_by(since)), version)
+    # In a struct, null equals null.
+    key = F.struct(*table.key).alias("written_key")
+    undone = (
+        written.select(key)
+        .distinct()
+        .join(before.select(key, F.struct(*table.values).alias("old")), "written_key", "left")
+        .select("written_key.*", "old.*", F.isnull("old").alias(DELETED))
+    )
+    return table.upsert(undone)
+
+
 def restore_last_good(table: VersionedTable, minimum: int = MIN_INPUT_ROWS) -> int | None:
     """Roll the transaction table back to its last good version, and return that version.
 

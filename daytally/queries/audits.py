@@ -133,6 +133,32 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.repeated_ids(read_table(spark, data_dir, _RAW))
 
 
+CORRECTION_EFFECTS_SQL = f"""
+WITH booked AS (
+    SELECT * FROM {sql.parsed(_RAW)} WHERE "timestamp" IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY transaction_id ORDER BY "timestamp", {sql.LATEST_FIRST})
+)
+SELECT o."timestamp"::DATE AS transaction_date,
+    CASE WHEN (n.amount > 0) IS NOT TRUE THEN 'cancelled'
+        WHEN (o.amount > 0) IS NOT TRUE THEN 'reinstated'
+        WHEN o.customer_id IS DISTINCT FROM n.customer_id THEN 'other_customer'
+        WHEN o."timestamp"::DATE <> n."timestamp"::DATE THEN 'other_day'
+        WHEN o.amount <> n.amount THEN 'other_amount' END AS effect,
+    count(*) AS transactions,
+    round(sum(if(o.amount > 0 AND isfinite(o.amount), o.amount, 0)::DOUBLE), 2) AS amount_before,
+    round(sum(if(n.amount > 0 AND isfinite(n.amount), n.amount, 0)::DOUBLE), 2) AS amount_after,
+    max(date_diff('second', o."timestamp", n."timestamp")) AS longest_delay_seconds
+FROM booked o JOIN {sql.latest(_RAW)} n USING (transaction_id)
+WHERE (o.amount > 0 OR n.amount > 0) AND effect IS NOT NULL
+GROUP BY ALL"""
+
+
+def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's transactions were later cancelled, moved or changed, and how late."""
+    return duplicates.correction_effects(read_table(spark, data_dir, _RAW))
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, customers and merchants that hold about 1% of the raw rows or more."""
     table = read_table(spark, data_dir, _RAW)

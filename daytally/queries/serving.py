@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators import gates, loads, lookups
 from daytally.plans.batches import apply_batches
+from daytally.plans.recovery import roll_back
 from daytally.queries import fragments as sql
 from daytally.queries.copies import copy_of_serving_table
 from daytally.schemas import TOTAL_KEY
@@ -75,6 +76,28 @@ def serving_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.changes(before)
 
 
+_EARLIER_ROWS = f"(SELECT * FROM {_ACCEPTED_ROWS} QUALIFY batch_no < max(batch_no) OVER ())"
+
+TOTALS_AFTER_ROLLBACK_SQL = (
+    f"SELECT * FROM {sql.upserted(sql.newest_per_key(_EARLIER_ROWS), 'last_batch_no')}"
+)
+
+
+def serving_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: the serving table after the last batch that was loaded has been undone.
+
+    The totals that it replaced are back and the keys that it inserted are gone.
+    """
+    batches = read_table(spark, data_dir, "load_batches")
+    accepted = loads.accepted_rows(batches, gates.batch_verdicts(batches))
+    is_last = F.col("batch_no") == F.lit(accepted.agg(F.max("batch_no")).first()[0])
+    table = copy_of_serving_table(spark, data_dir)
+    good = table.load_batches(accepted.where(~is_last))
+    table.load_batches(accepted.where(is_last))
+    roll_back(table.versions, good.commit_version)
+    return table.totals("last_batch_no")
+
+
 BATCH_EFFECTS_SQL = f"""
 WITH writes AS (
     SELECT NULL AS batch_no, customer_id, transaction_date, daily_total FROM serving_totals
@@ -194,6 +217,30 @@ def batch_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.answer_requests(serving, read_table(spark, data_dir, "lookup_requests"))
 
 
+UNANSWERED_REQUESTS_SQL = f"""
+WITH missed AS (
+    SELECT asked.*,
+        (SELECT max(transaction_date) FROM serving_totals WHERE customer_id = asked.customer_id)
+            AS latest_date,
+        (SELECT last(customer_id ORDER BY transaction_date, customer_id) FROM serving_totals
+            WHERE upper(trim(customer_id, ' ')) = upper(trim(asked.customer_id, ' '))) AS alike
+    FROM lookup_requests asked
+    WHERE request_id IN (SELECT request_id FROM ({REQUESTED_TOTALS_SQL}) WHERE position = 0)
+)
+SELECT request_id, customer_id, from_date,
+    CASE WHEN customer_id IS NULL THEN 'no_customer_id'
+        WHEN latest_date IS NOT NULL THEN 'no_later_totals'
+        WHEN alike IS NOT NULL THEN 'other_spelling' ELSE 'unknown_customer' END AS reason,
+    latest_date, if(latest_date IS NULL, alike, NULL) AS stored_as
+FROM missed"""
+
+
+def lookup_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups that find nothing, and whether the caller or the serving table is at fault."""
+    serving = read_table(spark, data_dir, "serving_totals")
+    return lookups.unanswered_requests(serving, read_table(spark, data_dir, "lookup_requests"))
+
+
 NEWEST_TOTALS_SQL = """
 SELECT customer_id, max(transaction_date) AS latest_date,
     last(daily_total ORDER BY transaction_date) AS latest_total,

@@ -245,3 +245,28 @@ def late_arrivals_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_ids_by_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the different transactions in each commit and of all that were ever seen."""
     return commits.distinct_ids(read_history(spark, data_dir))
+
+
+AMOUNT_DRIFT_SQL = """
+WITH banded AS (
+    SELECT commit_version AS writer, least(greatest(floor(4 * ln(amount::DOUBLE)), -20), 64) AS band
+    FROM commit_rows SEMI JOIN table_commits USING (commit_version)
+    WHERE amount > 0 AND isfinite(amount)
+), counted AS (
+    SELECT commit_version, band, count(*) FILTER (writer = commit_version) AS own,
+        count(*) FILTER (writer < commit_version) AS earlier
+    FROM table_commits LEFT JOIN banded ON writer <= commit_version GROUP BY ALL
+), compared AS (
+    SELECT *, abs(sum(own) OVER so_far / nullif(sum(own) OVER whole, 0)
+        - sum(earlier) OVER so_far / nullif(sum(earlier) OVER whole, 0)) AS gap
+    FROM counted WINDOW whole AS (PARTITION BY commit_version), so_far AS (whole ORDER BY band)
+)
+SELECT commit_version, sum(own)::BIGINT AS amounts, sum(earlier)::BIGINT AS earlier_amounts,
+    max(gap) AS distance,
+    (distance > greatest(0.1, 1.95 * sqrt(1 / amounts + 1 / earlier_amounts))) IS TRUE AS drifted
+FROM compared GROUP BY commit_version"""
+
+
+def commit_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each commit's amounts are distributed like earlier ones, which no gate checks."""
+    return commits.amount_drift(read_history(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.amounts import to_cents
+from daytally.functions.names import merchant_key
 from daytally.operators.cleaning import spending_transactions
 
 
@@ -13,10 +14,9 @@ def merchant_totals(raw: DataFrame) -> DataFrame:
     Spellings that differ in case or surrounding spaces share a ``merchant_key``; a blank name has
     the null key.
     """
-    merchant_key = F.nullif(F.lower(F.trim("merchant")), F.lit(""))
     return (
         spending_transactions(raw)
-        .withColumn("merchant_key", merchant_key)
+        .withColumn("merchant_key", merchant_key(F.col("merchant")))
         .groupBy("merchant_key", "transaction_date")
         .agg(
             F.count("*").alias("transactions"),

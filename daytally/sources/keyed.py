@@ -48,7 +48,7 @@ class KeyedTable:
         self.path = versions.path
         self.key: list[str] = versions.properties["key"]
         self.schema = StructType([field for field in versions.schema if field.name != DELETED])
-        self._values = [name for name in self.schema.names if name not in self.key]
+        self.values = [name for name in self.schema.names if name not in self.key]
         self._clustered: bool = versions.properties["clustered"]
 
     @classmethod
@@ -110,7 +110,7 @@ class KeyedTable:
         if absent:
             raise SchemaError(f"changes to {self.path} lack {', '.join(absent)}")
         if DELETED in changes.columns:
-            given = [name for name in self._values if name in changes.columns]
+            given = [name for name in self.values if name in changes.columns]
             changes = changes.withColumns({name: F.when(_is_live(), F.col(name)) for name in given})
         if self._is_due_for_compaction():
             self.compact()
@@ -120,15 +120,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
         """Make ``rows``, one per key, the table's whole content."""
-        if self._clustered:
-            # Files with disjoint ranges let a lookup rule out all but one from their footers.
-            rows = self._in_stored_order(rows.repartitionByRange(self.key[0]))
-        return self.versions.overwrite(rows, mark)
+        return self.versions.overwrite(self._laid_out(rows), mark)
 
     def compact(self) -> None:
         """Fold the pending changes in, so that reads are plain scans again."""
-        if len(self.versions.live_commits()) > 1:
-            self.replace(self.read())
+        self.versions.rewrite(lambda version: self._laid_out(self.read(version)))
 
     def _filled_commits(self, version: int | None) -> list[Commit]:
         return [commit for commit in self.versions.live_commits(version) if commit.rows_written]
@@ -139,6 +135,12 @@ class KeyedTable:
             rows = self._last_writes(rows, commits)
         return self._visible(rows, commits)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Files with disjoint ranges let a lookup rule out all but one from their footers."""
+        if not self._clustered:
+            return rows
+        return self._in_stored_order(rows.repartitionByRange(self.key[0]))
+
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.key[0], *map(F.desc, self.key[1:]))
 
@@ -158,7 +160,7 @@ class KeyedTable:
             return F.max_by(name, F.when(is_written, version)).alias(name)
 
         is_deleted = F.max_by(DELETED, version).alias(DELETED)
-        return rows.groupBy(*self.key).agg(*map(last_written, self._values), is_deleted)
+        return rows.groupBy(*self.key).agg(*map(last_written, self.values), is_deleted)
 
     def _is_due_for_compaction(self) -> bool:
         commits = self.versions.live_commits()

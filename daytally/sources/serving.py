@@ -62,10 +62,9 @@ class ServingTable(KeyedTable):
         if old_version is None:
             rows = self.read(new_version)
             return served_changes(rows.limit(0), rows)
-        live = self.versions.live_commits(new_version)
-        if old_version not in [commit.commit_version for commit in live]:
+        since = self.versions.appends_since(old_version, new_version)
+        if since is None:
             return served_changes(self.read(old_version), self.read(new_version))
-        since = [commit for commit in live if commit.commit_version > old_version]
         keys = self.keys_of(self.versions.read_commits(since), rows_written_by(since))
         old, new = self.read_touched(keys, old_version), self.read_touched(keys, new_version)
         return served_changes(old, new)

@@ -15,6 +15,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -179,6 +180,13 @@ class VersionedTable:
                 raise UnknownVersionError(f"version {version} of {self.path} has expired")
         return live
 
+    def appends_since(self, version: int, until: int | None = None) -> list[Commit] | None:
+        """The appends that lead from a version to a later one; None if an overwrite intervenes."""
+        live = self.live_commits(until)
+        if version not in [commit.commit_version for commit in live]:
+            return None
+        return [commit for commit in live if commit.commit_version > version]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Only its own folders are listed."""
         return self.read_commits(self.live_commits(version)).drop("commit_version")
@@ -211,6 +219,17 @@ class VersionedTable:
         """Make ``rows`` the only live rows."""
         return self.commit(rows, OVERWRITE, mark)
 
+    def rewrite(self, rows_of: Callable[[int], DataFrame]) -> None:
+        """Store what several live commits hold as one, with the ``rows_of`` the newest version.
+
+        This fails if another run commits in the meantime, whose rows it would otherwise bury.
+        """
+        live = self.live_commits()
+        if len(live) > 1:
+            version = live[0].commit_version
+            is_current = partial(self._require_next_version, version + 1)
+            self.commit(rows_of(version), OVERWRITE, before_publish=is_current)
+
     def commit(
         self,
         rows: DataFrame,
@@ -233,8 +252,7 @@ class VersionedTable:
             rows_written = self._write(rows, folder / _version_folder(version))
             if before_publish:
                 before_publish()
-            if self.next_version() != version:
-                raise ConcurrentRunError(f"another run has written to {self.path} in the meantime")
+            self._require_next_version(version)
         except BaseException:
             folder.remove()
             raise
@@ -254,8 +272,7 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Rewrite the live rows of many small appends as one commit with files of a good size."""
-        if len(self.live_commits()) > 1:
-            self.overwrite(self.read().hint("rebalance", *self.partition_by))
+        self.rewrite(lambda version: self.read(version).hint("rebalance", *self.partition_by))
 
     def copy_history(self, history: TableHistory) -> None:
         """Fill a new table with another's commits, keeping versions and times, in one write."""
@@ -288,6 +305,10 @@ class VersionedTable:
                 self._own_folders[commit.folder].remove(_version_folder(commit.commit_version))
         return [folder.path for folder in map(self._folder_of, freed) if folder.exists()]
 
+    def _require_next_version(self, version: int) -> None:
+        if self.next_version() != version:
+            raise ConcurrentRunError(f"another run has written to {self.path} in the meantime")
+
     def _retained(self, limit: str) -> float:
         self._retention.refresh()
         record = self._retention.newest()

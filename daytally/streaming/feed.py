@@ -76,10 +76,18 @@ class Feed:
         finally:
             query.stop()
 
-    def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> None:
-        """Upsert the groups of a streaming aggregate into ``table`` whenever they change."""
+    def keep_current(
+        self, aggregate: DataFrame, table: KeyedTable, admit: Callable[[], None] | None = None
+    ) -> None:
+        """Upsert the groups of a streaming aggregate into ``table`` whenever they change.
+
+        ``admit`` runs once a batch's files are chosen. If it raises, the stream stops and the next
+        start takes up the same files.
+        """
 
         def apply_batch(changed: DataFrame, mark: Mark) -> None:
+            if admit:
+                admit()
             if table.versions.has_applied(mark):
                 # Spark saves a batch's state only if the batch is computed.
                 changed.write.format("noop").mode("append").save()

@@ -8,10 +8,12 @@ import time
 from collections.abc import Callable
 from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
+from daytally.errors import RunStopped
 from daytally.operators.dedup import keep_latest, parse_times
 from daytally.operators.history import APPEND, TableHistory
 from daytally.plans.ingest import LineIntake
@@ -54,27 +56,48 @@ def track_latest(feed: Feed, path: str) -> KeyedTable:
 def follow_commits(feed: Feed, read_log: Callable[[], DataFrame], path: str) -> KeyedTable:
     """Keep a deduplicated replica of a versioned table whose commits' rows land in ``feed``.
 
-    ``read_log`` returns the commit log, which must list a commit before its rows land. It is asked
-    again before every catch-up. Rows of overwritten commits are ignored whenever they arrive.
+    ``read_log`` returns the commit log, which must list a commit before its rows land. Rows of
+    overwritten commits are ignored whenever they arrive. A stream's filter is fixed when it starts,
+    so the log is read again before every batch, and a new commit starts the stream again.
     """
     table = KeyedTable.create(feed.spark, path, REPLICA, ["transaction_id"])
+    rows = feed.read(COMMIT_ROWS)
+    once = replace(feed, interval_seconds=None)
     while True:
-        _catch_up(replace(feed, interval_seconds=None), read_log(), table)
-        if not feed.interval_seconds:
-            return table
-        time.sleep(feed.interval_seconds)
+        if _catch_up(once, lambda: TableHistory(read_log(), rows), table):
+            if not feed.interval_seconds:
+                return table
+            time.sleep(feed.interval_seconds)
 
 
-def _catch_up(feed: Feed, commits: DataFrame, table: KeyedTable) -> None:
-    """Each overwrite empties the replica and gets its own checkpoint, so no old state stays."""
-    history = TableHistory(commits, feed.read(COMMIT_ROWS))
+def _catch_up(feed: Feed, read_history: Callable[[], TableHistory], table: KeyedTable) -> bool:
+    """Apply the rows that have landed; false if a new commit came in between.
+
+    Each overwrite empties the replica and gets its own checkpoint, so no old state stays.
+    """
+    history = read_history()
     live = history.current_range()
     if live.first is None:
-        return
+        return True
+
+    def is_overtaken() -> bool:
+        return read_history().highest_version() != live.last
+
+    def admit() -> None:
+        if is_overtaken():
+            raise RunStopped(f"the commit log has moved on from version {live.last}")
+
     table.replace(table.read().limit(0), Mark("reset", live.first))
     latest = keep_latest(
         parse_times(history.rows_in(live).where(F.isnotnull("transaction_id"))),
         first_version=F.min("commit_version"),
         last_version=F.max("commit_version"),
     )
-    replace(feed, checkpoint=f"{feed.checkpoint}/from-{live.first}").keep_current(latest, table)
+    since_overwrite = replace(feed, checkpoint=f"{feed.checkpoint}/from-{live.first}")
+    try:
+        since_overwrite.keep_current(latest, table, admit)
+    except StreamingQueryException:
+        if is_overtaken():
+            return False
+        raise
+    return True

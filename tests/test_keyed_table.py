@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql.types import BooleanType, LongType, StringType
 
-from daytally.errors import SchemaError
+from daytally.errors import ConcurrentRunError, SchemaError
+from daytally.plans.recovery import roll_back
 from daytally.schemas import columns
 from daytally.sources.keyed import DELETED, KeyedTable
 from daytally.sources.serving import set_up_serving_table
@@ -42,6 +43,23 @@ def test_compaction_changes_no_row_and_makes_reads_plain_scans(spark, path):
     assert len(table.versions.live_commits()) == 1
 
 
+def test_compaction_never_buries_an_upsert_that_it_did_not_read(spark, path, monkeypatch):
+    table = KeyedTable.create(spark, path("table"), PAIRS, ["key"])
+    for key in "ab":
+        table.upsert(frame(spark, [(key, 0, 0)], PAIRS))
+    read = table.read
+
+    def read_while_another_run_writes(version=None):
+        rows = read(version)
+        KeyedTable.open(spark, table.path).upsert(frame(spark, [("c", 0, 0)], PAIRS))
+        return rows
+
+    monkeypatch.setattr(table, "read", read_while_another_run_writes)
+    with pytest.raises(ConcurrentRunError):
+        table.compact()
+    assert rows_of(read(), "key") == bag(("a",), ("b",), ("c",))
+
+
 def test_touched_keys_are_read_as_of_any_version_without_the_rest(spark, path):
     table = KeyedTable.create(spark, path("table"), PAIRS, ["key"])
     table.replace(frame(spark, [(key, 0, 0) for key in [None, *map(str, range(50))]], PAIRS))
@@ -51,6 +69,19 @@ def test_touched_keys_are_read_as_of_any_version_without_the_rest(spark, path):
     assert rows_of(table.read_touched(keys, version=0)) == bag((None, 0, 0), ("7", 0, 0))
 
 
+@pytest.mark.parametrize("compacting, rows_written", [(False, 4), (True, 51)])
+def test_a_rollback_writes_only_the_changed_keys_if_it_can(spark, path, compacting, rows_written):
+    table = KeyedTable.create(spark, path("table"), PAIRS, ["key"])
+    before = [(None, 0, 0), *[(str(n), n or None, None) for n in range(50)]]
+    table.replace(frame(spark, before, PAIRS))
+    table.upsert(frame(spark, [(None, 1, 1), ("0", 1, 1), ("new", 1, 1)], PAIRS))
+    table.upsert(frame(spark, [("new", 2, 2, False), ("7", 2, 2, True)], CHANGES).drop("left"))
+    if compacting:
+        table.compact()
+    assert roll_back(table.versions, 0).rows_written == rows_written
+    assert rows_of(table.read()) == bag(*before)
+
+
 def test_changes_without_the_key_are_refused(spark, path):
     table = KeyedTable.create(spark, path("table"), PAIRS, ["key"])
     with pytest.raises(SchemaError, match="lack key"):

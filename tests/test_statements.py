@@ -38,11 +38,13 @@ STATEMENTS = {
     serving.upsert_batches: serving.TOTALS_AFTER_BATCHES_SQL,
     serving.upsert_change_counts: serving.BATCH_EFFECTS_SQL,
     serving.serving_change_feed: serving.CHANGES_BY_BATCHES_SQL,
+    serving.serving_rollback: serving.TOTALS_AFTER_ROLLBACK_SQL,
     serving.load_verification: serving.VERIFICATION_SQL,
     serving.daily_totals_export: serving.EXPORTED_TOTALS_SQL,
     serving.customer_lookup: serving.CUSTOMER_TOTALS_SQL,
     serving.customer_date_range: serving.CUSTOMER_TOTALS_SINCE_SQL,
     serving.batch_lookups: serving.REQUESTED_TOTALS_SQL,
+    serving.lookup_miss_reasons: serving.UNANSWERED_REQUESTS_SQL,
     serving.latest_customer_totals: serving.NEWEST_TOTALS_SQL,
     versions.version_history: versions.COMMITS_SQL,
     versions.input_gate: versions.LIVE_ROW_COUNTS_SQL,
@@ -56,9 +58,11 @@ STATEMENTS = {
     versions.restore_last_good_version: versions.LAST_GOOD_SNAPSHOT_SQL,
     versions.expire_old_versions: versions.RETENTION_SQL,
     versions.late_arrivals_by_commit: versions.LATE_ARRIVALS_SQL,
+    versions.commit_amount_drift: versions.AMOUNT_DRIFT_SQL,
     audits.column_profile: audits.COLUMN_PROFILES_SQL,
     audits.timestamp_format_audit: audits.TIMESTAMP_SHAPES_SQL,
     audits.duplicate_audit: audits.REPEATED_IDS_SQL,
+    audits.correction_effects: audits.CORRECTION_EFFECTS_SQL,
     audits.amount_control_totals: audits.CONTROL_TOTALS_SQL,
     audits.double_charge_candidates: audits.DOUBLE_CHARGES_SQL,
     audits.daily_total_breakdown: audits.TOTAL_BREAKDOWN_SQL,

@@ -1,5 +1,6 @@
 """Streams across crashes, restarts and records that arrive in an awkward order."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -23,8 +24,11 @@ def feed(spark, path):
 
 
 def land(feed, schema, rows):
-    folder = Path(feed.folder)
-    pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    """Add a file, a clear second after the last, since Spark reads files in order of their time."""
+    number = len(list(Path(feed.folder).iterdir()))
+    file = Path(feed.folder, f"{number}.parquet")
+    pq.write_table(arrow_table(rows, schema), file)
+    os.utime(file, (NEW_YEAR.timestamp() + number,) * 2)
 
 
 def land_records(feed, received, rows):
@@ -117,6 +121,34 @@ def test_an_overwrite_resets_the_replica_and_overwritten_rows_leave_no_trace(spa
     assert job() == bag(("a", 2.0, 1))
 
 
+def test_a_commit_made_just_after_the_log_was_read_still_reaches_the_replica(spark, feed, path):
+    commits = [(0, NEW_YEAR, "WRITE", "Overwrite", "[]")]
+
+    def read_log_while_a_writer_commits():
+        listed = frame(spark, commits, schemas.TABLE_COMMITS)
+        if len(commits) == 1:
+            commits.append((1, NEW_YEAR, "WRITE", "Append", "[]"))
+            land(feed, schemas.COMMIT_ROWS, [(1, "b", "C", 1.0, at(1))])
+        return listed
+
+    land(feed, schemas.COMMIT_ROWS, [(0, "a", "C", 1.0, at(1))])
+    for _ in range(2):
+        table = transactions.follow_commits(feed, read_log_while_a_writer_commits, path("replica"))
+    assert rows_of(table.read(), "transaction_id", "last_version") == bag(("a", 0), ("b", 1))
+
+
+def test_a_stream_with_bounded_state_frees_the_files_of_what_it_forgets(feed, path):
+    for day in (10, 20, 30, 40, 50):
+        land_records(feed, instant(day), [(f"t{day}", "C", 1.0, at(day))])
+    paths = [path(name) for name in ("serving", "quarantine", "refused")]
+    file_by_file = replace(feed, max_bytes_per_batch=1)
+    table = totals.maintain_recent_totals(file_by_file, *paths, horizon=timedelta(days=3))
+    assert table.read().count() == 5
+    files = Path(feed.checkpoint, "ledger").rglob("*.parquet")
+    stored = {row["transaction_id"] for f in files for row in pq.ParquetFile(f).read().to_pylist()}
+    assert stored == {"t40", "t50"}
+
+
 def test_bounded_state_corrects_within_the_horizon_and_refuses_beyond_it(spark, feed, path):
     def job():
         paths = [path(name) for name in ("serving", "quarantine", "refused")]
