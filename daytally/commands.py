@@ -17,7 +17,7 @@ from daytally.plans import batches, etl, incremental, recovery, transactions
 from daytally.plans.daily_run import FAILED, DailyRun, outcome_table
 from daytally.plans.ingest import LineIntake, ingest_records, ingest_report
 from daytally.plans.mirror import mirror_totals
-from daytally.queries import find_query
+from daytally.queries import all_queries, find_query
 from daytally.sources.connectors import Connector
 from daytally.sources.export import write_export
 from daytally.sources.inputs import open_stored, read_declared, read_stored
@@ -317,6 +317,13 @@ def expire(spark: SparkSession, table: str, retained_versions: int = 5) -> None:
         print(folder)
 
 
+@command
+def queries(spark: SparkSession) -> None:
+    """List the named queries and what each returns."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name:31}{function.__doc__.splitlines()[0]}")
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a named report, or rehearse a job, on a folder of tables."""
@@ -358,7 +365,7 @@ def stream_recent_totals(
 
 @command
 def stream_batches(feed: Feed, serving: str, quarantine: str) -> None:
-    """Upsert landing totals into a serving table for batches; the highest batch wins."""
+    """Upsert landing totals into the serving table; the highest batch wins."""
     upsert_totals(feed, serving, quarantine)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LOCAL_ROWS = 50_000
@@ -15,6 +15,8 @@ MAX_LOCAL_BYTES = 8 * 2**20
 MAX_BROADCAST_CHANGES = 2_000_000
 MAX_BROADCAST_SHARE = 0.25
 
+_DATE = "transaction_date"
+
 
 def computed_if_small(rows: DataFrame) -> DataFrame:
     """``rows`` computed once into a local table if they prove small, else as they are."""
@@ -39,32 +41,54 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChangedKeys:
-    """Tells, without a shuffle, which rows of a large table a few changes can affect.
+    """Tells, without a shuffle, which rows of a large table a smaller set of changes can affect.
 
-    Keys travel as 64-bit fingerprints, so a row may count as touched although it is not. If the
-    changes are too many to broadcast, there are no ``fingerprints`` and every row counts.
+    The changes travel as the ``listed`` values of a 64-bit ``fingerprint``, so a row may count as
+    touched although it is not. If they are too many to list, every row counts.
     """
 
-    keys: Sequence[str]
-    fingerprints: DataFrame | None
+    fingerprint: Column | None = None
+    listed: DataFrame | None = None
 
     @classmethod
     def of(
         cls, changes: DataFrame, keys: Sequence[str], changed_rows: int, table_rows: int
     ) -> ChangedKeys:
-        """The keys of ``changes``, which has at most ``changed_rows`` rows."""
-        if changed_rows > min(MAX_BROADCAST_CHANGES, MAX_BROADCAST_SHARE * table_rows):
-            return cls(keys, None)
-        return cls(keys, changes.select(F.xxhash64(*keys).alias("fingerprint")))
+        """The keys of ``changes``, which has at most ``changed_rows`` rows.
+
+        A large load changes most totals of a few dates, and a few totals of many earlier ones. Its
+        busy dates are then listed as a whole, so that the years before them still need no shuffle.
+        """
+        fingerprint = F.xxhash64(*keys)
+        if changed_rows > MAX_BROADCAST_SHARE * table_rows:
+            return cls()
+        if changed_rows <= MAX_BROADCAST_CHANGES:
+            return cls(fingerprint, changes.select(fingerprint.alias("listed")))
+        if _DATE not in keys:
+            return cls()
+        fingerprint = F.when(_is_busy_date(changes), F.lit(0)).otherwise(fingerprint)
+        return cls(fingerprint, changes.select(fingerprint.alias("listed")).distinct())
 
     def touched(self, rows: DataFrame) -> DataFrame:
         """Every row whose key is among the changes, and possibly others."""
-        return rows if self.fingerprints is None else self._joined(rows, "left_semi")
+        return rows if self.listed is None else self._joined(rows, "left_semi")
 
     def untouched(self, rows: DataFrame) -> DataFrame:
         """The rows that :meth:`touched` leaves out."""
-        return rows.limit(0) if self.fingerprints is None else self._joined(rows, "left_anti")
+        return rows.limit(0) if self.listed is None else self._joined(rows, "left_anti")
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        is_listed = F.xxhash64(*self.keys) == F.col("fingerprint")
-        return rows.join(F.broadcast(self.fingerprints), is_listed, how)
+        return rows.join(F.broadcast(self.listed), self.fingerprint == F.col("listed"), how)
+
+
+def _is_busy_date(changes: DataFrame) -> Column:
+    """True for the fewest dates without which the changes are few enough to broadcast."""
+    date = F.xxhash64(_DATE)
+    quietest_first = Window.orderBy("count", "date")
+    busy = (
+        changes.groupBy(date.alias("date"))
+        .count()
+        .withColumn("changes_so_far", F.sum("count").over(quietest_first))
+        .where(F.col("changes_so_far") > MAX_BROADCAST_CHANGES)
+    )
+    return date.isin([row.date for row in busy.collect()])

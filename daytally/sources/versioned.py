@@ -19,8 +19,10 @@ from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
 from daytally.errors import (
@@ -207,9 +209,12 @@ class VersionedTable:
             raise TableNotFoundError(f"{self.path} has no commit log yet")
         oldest = self._retained("oldest_needed")
         kept = [commit for commit in self.commits() if commit.commit_version >= oldest]
-        log = self.spark.read.schema(TABLE_COMMITS).json(f"{self._log.folder.path}/[0-9]*.json")
-        listed = F.col("commit_version").between(kept[-1].commit_version, kept[0].commit_version)
-        return TableHistory(log.where(listed), self.read_commits(kept))
+        entries = [
+            asdict(commit) | {"committed_at": datetime.fromisoformat(commit.committed_at)}
+            for commit in kept
+        ]
+        log = pa.Table.from_pylist(entries, to_arrow_schema(TABLE_COMMITS))
+        return TableHistory(self.spark.createDataFrame(log), self.read_commits(kept))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
         """Add ``rows`` to the live rows."""

@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from daytally.errors import TableNotFoundError
 from daytally.sources.files import Location
 from daytally.sources.keyed import KeyedTable
 from daytally.sources.versioned import Mark
@@ -44,7 +46,12 @@ class Feed:
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        return reader.parquet(self.folder)
+        try:
+            return reader.parquet(self.folder)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise TableNotFoundError(f"there is no landing folder at {self.folder}") from error
+            raise
 
     def run(
         self,

@@ -18,6 +18,8 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Jobs on tiny tables end before the JVM's optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

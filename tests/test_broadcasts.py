@@ -4,7 +4,8 @@ import pytest
 
 from daytally.operators import broadcasts
 from daytally.operators.broadcasts import ChangedKeys, broadcast_if_small, computed_if_small
-from tests.tables import rows_of
+from daytally.schemas import TOTAL_KEY, TOTAL_KEY_COLUMNS
+from tests.tables import bag, frame, january, rows_of
 
 
 def test_only_small_results_become_local_tables(spark, monkeypatch):
@@ -35,3 +36,18 @@ def test_too_many_changes_touch_every_row(spark, monkeypatch, changed_rows, most
     keys = ChangedKeys.of(spark.range(changed_rows), ["id"], changed_rows, table_rows=100)
     assert rows_of(keys.touched(table)) == rows_of(spark.range(touched))
     assert rows_of(keys.untouched(table)) == rows_of(spark.range(touched, 100))
+
+
+def test_a_large_load_touches_its_busy_dates_and_single_keys_of_the_others(spark, monkeypatch):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_CHANGES", 3)
+    dates = [None, *map(january, range(1, 30))]
+    stored = [(f"C{n}", date) for n in range(10) for date in dates]
+    late = [("C1", january(2)), ("C2", january(2)), ("C3", january(5))]
+    busy_dates = [None, january(28), january(29)]
+    changed = late + [(f"C{n}", date) for n in range(6) for date in busy_dates]
+    table, changes = (frame(spark, rows, TOTAL_KEY_COLUMNS) for rows in (stored, changed))
+    keys = ChangedKeys.of(changes, TOTAL_KEY, len(changed), len(stored))
+    touched = bag(*late, *[key for key in stored if key[1] in busy_dates])
+    assert keys.listed.count() == 4
+    assert rows_of(keys.touched(table)) == touched
+    assert rows_of(keys.untouched(table)) == bag(*stored) - touched

@@ -10,6 +10,7 @@ import pytest
 
 import daytally
 from daytally.cli import build_parser, execute
+from daytally.queries import all_queries
 from daytally.sources.inputs import read_stored
 from tests.tables import at, frame, good_records
 
@@ -31,6 +32,7 @@ def run(spark, tmp_path, odd_dir):
 def test_from_invented_records_to_lookups_and_upkeep(spark, run, path, capsys):
     for line in [
         "generate --until 2025-01-31 --output ~/records",
+        "generate-like --records ~/records --seed 1 --output ~/stand-in",
         "setup --serving ~/serving",
         "daily-run --records ~/records --table ~/table --serving ~/serving --run-id 2025-01-31",
         "check-input --table ~/table",
@@ -93,6 +95,17 @@ def test_a_named_query_is_shown(run, capsys):
     assert "rows_removed" in capsys.readouterr().out
 
 
+def test_every_query_is_listed_with_its_purpose(run, capsys):
+    assert run("queries") == 0
+    lines = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert lines.keys() == all_queries().keys()
+
+
+def test_a_missing_landing_folder_is_named(run, caplog):
+    assert run("stream-latest --folder ~/nowhere --checkpoint ~/at --table ~/out") == 1
+    assert "there is no landing folder" in caplog.text
+
+
 def test_failures_exit_non_zero(spark, run, path):
     good_records(spark, 99).write.parquet(path("few"))
     for line in [
