@@ -23,7 +23,7 @@ def apply_batches(batches: DataFrame, serving_path: str) -> DataFrame:
     """
     verdicts = computed_if_small(batch_verdicts(batches))
     skipped = verdicts.where("NOT passed").select("batch_no", "failed_rules")
-    for batch_no, rules in skipped.toLocalIterator():
+    for batch_no, rules in skipped.collect():
         log.warning("batch %d skipped: %s", batch_no, ", ".join(rules))
     table = serving_table(batches.sparkSession, serving_path)
     commit = table.load_batches(accepted_rows(batches, verdicts))

@@ -5,14 +5,18 @@ from pyspark.sql import SparkSession
 from daytally.schemas import TRANSACTIONS
 from daytally.sources.inputs import read_history, read_table
 from daytally.sources.scratch import scratch_path
-from daytally.sources.serving import ServingTable, set_up_serving_table
+from daytally.sources.serving import ServingTable, serving_table
 from daytally.sources.versioned import VersionedTable
 
 
 def copy_of_serving_table(spark: SparkSession, data_dir: str) -> ServingTable:
-    """A serving table in a scratch folder, filled with the data folder's totals."""
-    totals = read_table(spark, data_dir, "serving_totals")
-    return set_up_serving_table(totals, scratch_path(spark, "serving"))
+    """A serving table in a scratch folder, filled with the data folder's totals.
+
+    The copy serves no lookups, so its rows stay in the order they come in, which spares a shuffle.
+    """
+    table = serving_table(spark, scratch_path(spark, "serving"))
+    table.versions.overwrite(read_table(spark, data_dir, "serving_totals"))
+    return table
 
 
 def copy_of_versioned_table(spark: SparkSession, data_dir: str) -> VersionedTable:

@@ -14,6 +14,7 @@ from daytally.schemas import TOTAL_KEY
 from daytally.sources.export import read_export, write_export
 from daytally.sources.inputs import read_table
 from daytally.sources.scratch import scratch_path
+from daytally.sources.serving import set_up_serving_table
 
 NEWEST_FIRST_SQL = """
 SELECT *,
@@ -23,7 +24,8 @@ FROM serving_totals"""
 
 def serving_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the serving table; read it back with each customer's newest date first."""
-    return lookups.newest_first(copy_of_serving_table(spark, data_dir).totals())
+    totals, path = read_table(spark, data_dir, "serving_totals"), scratch_path(spark, "serving")
+    return lookups.newest_first(set_up_serving_table(totals, path).totals())
 
 
 RULE_VIOLATIONS_SQL = """
