@@ -26,7 +26,7 @@ OPTION_HELP = {
     "commit_log": "table that lists each commit before its rows land",
     "customer": "customer id, exactly as stored",
     "customers": "number of different customers",
-    "data_dir": "folder that holds the tables as <name>.parquet",
+    "data_dir": "folder with each table as <name>.parquet or as a stored table <name>",
     "days": "length of the period in days",
     "deadline": "ISO 8601 time after which the run stops at its next safe point",
     "extra_records": "size of the batch that is appended",
@@ -62,7 +62,9 @@ OPTION_HELP = {
     "source": "the rows to read",
     "source_format": "Spark data source to read through, if the source is not Parquet",
     "state_partitions": "partitions of the stream's state, fixed at its first start",
+    "statement": "the SQL text",
     "table": "the stored table",
+    "tables": "a JSON object from the names in the statement to stored tables",
     "take_over": "claim the serving table from a run that is known to be dead",
     "target": "table of the totals",
     "until": "end of the period as an ISO 8601 time, by default now",

@@ -263,8 +263,8 @@ def changes(
 
 @command
 def history(spark: SparkSession, table: str) -> DataFrame:
-    """List a stored table's commits, newest first."""
-    return VersionedTable.open(spark, table).history().versions()
+    """List a stored table's commits, newest first, with their rows and the run that made them."""
+    return VersionedTable.open(spark, table).log()
 
 
 @command
@@ -279,6 +279,14 @@ def read(
     return read_stored(spark, table, version)
 
 
+@command
+def sql(spark: SparkSession, tables: dict[str, str], statement: str) -> DataFrame:
+    """Run Spark SQL over the newest versions of stored tables."""
+    for name, path in tables.items():
+        read_stored(spark, path).createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 @command
 def diff(
     spark: SparkSession, table: str, old_version: int, new_version: int, of_totals: bool = False

@@ -1,6 +1,6 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a folder of Parquet tables (see :mod:`daytally.sources.inputs`) and is only read.
+``data_dir`` is a folder of tables (see :mod:`daytally.sources.inputs`) and is only read.
 Jobs that write do so on copies in a scratch folder and return what they read back, which makes
 these functions the way to rehearse a job on real data.
 

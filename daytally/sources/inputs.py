@@ -10,7 +10,7 @@ from daytally.sources.files import Location
 from daytally.sources.keyed import KeyedTable, has_key
 from daytally.sources.versioned import VersionedTable
 
-# The tables of a data folder; each is stored there as <name>.parquet, a file or a folder of files.
+# The tables that the named queries look for in a data folder.
 DATA_FOLDER_TABLES = {
     "customer_transactions": schemas.TRANSACTIONS,
     "incoming_records": schemas.INCOMING_RECORDS,
@@ -54,13 +54,22 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    path = _existing(spark, f"{data_dir}/{name}.parquet")
-    return spark.read.schema(DATA_FOLDER_TABLES[name]).parquet(path)
+    """One table of a data folder: the stored table ``<name>``, or else ``<name>.parquet``."""
+    path, schema = f"{data_dir}/{name}", DATA_FOLDER_TABLES[name]
+    if VersionedTable.exists(spark, path):
+        return read_declared(spark, path, schema)
+    return spark.read.schema(schema).parquet(_existing(spark, f"{path}.parquet"))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> TableHistory:
-    """The versioned transaction table that a data folder holds as a commit log and its rows."""
+    """The versions of a data folder's transactions.
+
+    They are those of its stored ``customer_transactions`` table. Without one, the folder gives them
+    as a commit log and its rows.
+    """
+    stored = f"{data_dir}/customer_transactions"
+    if VersionedTable.exists(spark, stored):
+        return VersionedTable.open(spark, stored).history()
     return TableHistory(
         read_table(spark, data_dir, "table_commits"), read_table(spark, data_dir, "commit_rows")
     )

@@ -16,14 +16,13 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import islice
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from daytally.errors import (
     ConcurrentRunError,
@@ -36,6 +35,8 @@ from daytally.operators.history import APPEND, OVERWRITE, TableHistory
 from daytally.schemas import TABLE_COMMITS, columns
 from daytally.sources.files import Location, OwnFolder, Record, RecordLog
 
+COMMIT_LOG = columns(TABLE_COMMITS, rows_written=LongType(), writer=StringType())
+
 _DEFINITION = "_table.json"
 _FOLDER_COLUMNS = {"write", "commit_version"}
 
@@ -68,6 +69,14 @@ class Commit:
     def from_record(cls, record: Record) -> Commit:
         return cls(**{**record, "mark": record["mark"] and Mark(*record["mark"])})
 
+    def as_log_entry(self) -> Record:
+        """The values of the ``COMMIT_LOG`` columns."""
+        values = asdict(self) | {
+            "committed_at": datetime.fromisoformat(self.committed_at).astimezone(timezone.utc),
+            "writer": self.mark and self.mark.writer,
+        }
+        return {name: values[name] for name in COMMIT_LOG.names}
+
 
 def rows_written_by(commits: Sequence[Commit]) -> int:
     """How many rows the commits wrote, according to the log."""
@@ -203,18 +212,16 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", (self.location / "data").path)
         return reader.parquet(*folders).select(schema.names)
 
+    def log(self) -> DataFrame:
+        """The commits whose data is kept, newest first, from the log alone. No row is read."""
+        entries = pa.Table.from_pylist([commit.as_log_entry() for commit in self._kept_commits()])
+        return self.spark.createDataFrame(entries, COMMIT_LOG)
+
     def history(self) -> TableHistory:
         """The commit log and the rows of every commit whose data is kept, as DataFrames."""
-        if self.newest_commit() is None:
-            raise TableNotFoundError(f"{self.path} has no commit log yet")
-        oldest = self._retained("oldest_needed")
-        kept = [commit for commit in self.commits() if commit.commit_version >= oldest]
-        entries = [
-            asdict(commit) | {"committed_at": datetime.fromisoformat(commit.committed_at)}
-            for commit in kept
-        ]
-        log = pa.Table.from_pylist(entries, to_arrow_schema(TABLE_COMMITS))
-        return TableHistory(self.spark.createDataFrame(log), self.read_commits(kept))
+        kept = self._kept_commits()
+        listed = self.log().where(F.col("commit_version") <= kept[0].commit_version)
+        return TableHistory(listed.select(TABLE_COMMITS.names), self.read_commits(kept))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
         """Add ``rows`` to the live rows."""
@@ -310,6 +317,13 @@ class VersionedTable:
                 self._own_folders[commit.folder].remove(_version_folder(commit.commit_version))
         return [folder.path for folder in map(self._folder_of, freed) if folder.exists()]
 
+    def _kept_commits(self) -> list[Commit]:
+        oldest = self._retained("oldest_needed")
+        kept = list(takewhile(lambda commit: commit.commit_version >= oldest, self.commits()))
+        if not kept:
+            raise TableNotFoundError(f"{self.path} has no commit log yet")
+        return kept
+
     def _require_next_version(self, version: int) -> None:
         if self.next_version() != version:
             raise ConcurrentRunError(f"another run has written to {self.path} in the meantime")

@@ -12,7 +12,7 @@ import daytally
 from daytally.cli import build_parser, execute
 from daytally.queries import all_queries
 from daytally.sources.inputs import read_stored
-from tests.tables import at, frame, good_records
+from tests.tables import at, bag, frame, good_records, rows_of
 
 
 @pytest.fixture
@@ -95,6 +95,26 @@ def test_a_named_query_is_shown(run, capsys):
     assert "rows_removed" in capsys.readouterr().out
 
 
+def test_queries_and_sql_read_the_tables_that_the_daily_run_keeps(spark, run, path):
+    good_records(spark).write.parquet(path("good"))
+    good_records(spark, also=[("spoiler", "C", 1.0, "soon")]).write.parquet(path("bad"))
+    tables = "--table ~/customer_transactions --serving ~/serving_totals --retry-delay-seconds 0"
+    assert run(f"daily-run --records ~/good --run-id good {tables}") == 0
+    assert run(f"daily-run --records ~/bad --run-id bad {tables}") == 1
+
+    def result(line, *names):
+        output = path(f"output-{names[0]}")
+        assert run(f"{line} --output {output}") == 0
+        return rows_of(spark.read.parquet(output), *names)
+
+    causes = "query --data-dir ~ --name gate_failure_causes"
+    assert result(causes, "transaction_id", "commit_version") == bag(("spoiler", 3))
+    assert result("query --data-dir ~ --name serving_gap_check", "stored_rows") == bag((5,), (5,))
+    assert result("history --table ~/serving_totals", "writer") == bag(("load good",))
+    count = """sql --tables '{"t": "~/serving_totals"}' --statement 'SELECT count(*) n FROM t'"""
+    assert result(count, "n") == bag((10,))
+
+
 def test_every_query_is_listed_with_its_purpose(run, capsys):
     assert run("queries") == 0
     lines = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
