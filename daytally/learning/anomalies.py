@@ -10,6 +10,7 @@ from daytally.learning.profiles import (
     hour_counts,
     merchant_profiles,
     observations,
+    without_own_amount,
 )
 from daytally.operators.skew import HotKeys
 from daytally.schemas import PARSED_TRANSACTIONS
@@ -26,15 +27,15 @@ def unusual_transactions(raw: DataFrame) -> DataFrame:
     * hour: against the hours at which the customer otherwise spends;
     * merchant: against the customer's favourite.
 
-    A transaction is left out of the habits it is judged by. What it lacks (customer, time or
-    merchant) is no surprise.
+    A transaction does not count in its own favour: amount and hour are judged by the others alone.
+    What it lacks (customer, time or merchant) is no surprise.
     """
     surprises = {
         "amount": _amount_surprise(),
         "hour": _hour_surprise(),
         "merchant": _merchant_surprise(),
     }
-    scored = _with_habits(observations(raw)).select(
+    scored = without_own_amount(_with_habits(observations(raw))).select(
         *PARSED_TRANSACTIONS.names,
         *[surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()],
     )
@@ -69,9 +70,7 @@ def _with_habits(observed: DataFrame) -> DataFrame:
 
 
 def _amount_surprise() -> Column:
-    own = F.col("log_amount")
-    others_paid = F.col("mean") * F.col("sales") - own
-    others_pay = F.coalesce(F.try_divide(others_paid, F.col("sales") - 1), own)
+    own, others_pay = F.col("log_amount"), F.col("mean")
     customer_pays = (F.col("paid") - own + PRIOR_WEIGHT * others_pay) / (
         F.col("visits") - 1 + PRIOR_WEIGHT
     )

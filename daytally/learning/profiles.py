@@ -52,3 +52,16 @@ def merchant_profiles(observed: DataFrame) -> DataFrame:
         (spread / (sales - 1 + PRIOR_WEIGHT)).alias("variance"),
         hour_counts().alias("sale_hours"),
     )
+
+
+def without_own_amount(profiled: DataFrame) -> DataFrame:
+    """Take each observation out of the ``mean`` and ``variance`` of the profile joined to it.
+
+    An outlier would otherwise widen the range that it is judged by. A lone sale keeps its mean.
+    """
+    sales, offset = F.col("sales"), F.col("log_amount") - F.col("mean")
+    pull = offset / F.greatest(sales - 1, F.lit(1))
+    spread = F.col("variance") * (sales - 1 + PRIOR_WEIGHT) - sales * offset * pull
+    return profiled.withColumns(
+        {"mean": F.col("mean") - pull, "variance": spread / (sales - 2 + PRIOR_WEIGHT)}
+    )

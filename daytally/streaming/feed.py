@@ -1,5 +1,6 @@
 """A folder in which Parquet files land, read as a stream with stored progress."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ _STATE_DEFAULTS = {
 
 _WRITER_FILE = "writer.json"
 
+# Streams that start in several threads must not take each other's settings for the session's.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -76,7 +80,7 @@ class Feed:
             .foreachBatch(lambda batch, number: apply_batch(batch, Mark(name, number)))
             .trigger(**pace)
         )
-        with self._changed(settings or {}):
+        with _STARTING, self._changed(settings or {}):
             query = writer.start()
         try:
             query.awaitTermination()

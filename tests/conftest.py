@@ -5,6 +5,7 @@ import pytest
 
 from daytally.operators import skew
 from daytally.session import build_session
+from daytally.streaming.feed import Feed
 from tests.tables import odd_tables, write_data_folder
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -66,6 +67,13 @@ def path(tmp_path):
     return lambda name: str(tmp_path / name)
 
 
+@pytest.fixture
+def feed(spark, path):
+    """An empty landing folder with a checkpoint of its own."""
+    Path(path("landing")).mkdir()
+    return Feed(spark, path("landing"), path("checkpoint"))
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

@@ -1,6 +1,5 @@
 """Streams across crashes, restarts and records that arrive in an awkward order."""
 
-import os
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -13,22 +12,7 @@ from daytally import schemas
 from daytally.sources.inputs import read_stored
 from daytally.sources.versioned import VersionedTable
 from daytally.streaming import totals, transactions
-from daytally.streaming.feed import Feed
-from tests.tables import NEW_YEAR, arrow_table, at, bag, frame, instant, january, rows_of
-
-
-@pytest.fixture
-def feed(spark, path):
-    Path(path("landing")).mkdir()
-    return Feed(spark, path("landing"), path("checkpoint"))
-
-
-def land(feed, schema, rows):
-    """Add a file, a clear second after the last, since Spark reads files in order of their time."""
-    number = len(list(Path(feed.folder).iterdir()))
-    file = Path(feed.folder, f"{number}.parquet")
-    pq.write_table(arrow_table(rows, schema), file)
-    os.utime(file, (NEW_YEAR.timestamp() + number,) * 2)
+from tests.tables import NEW_YEAR, at, bag, frame, instant, january, land, rows_of
 
 
 def land_records(feed, received, rows):
