@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 CENT = 0.01
 
+_HUGE = 1e7
 _INFINITY = float("inf")
 
 
@@ -33,5 +34,11 @@ def is_spend(amount: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """The amount rounded to two decimals, halves away from zero."""
-    return F.round(amount, 2)
+    """A double rounded to two decimals, halves away from zero.
+
+    Spark's ``round`` goes through text and takes ten times as long as arithmetic, so it gets only
+    the amounts that are huge or not finite. The argument is used several times; pass a column, not
+    a window expression.
+    """
+    cents = (amount * 100 + F.signum(amount) / 2).try_cast("long")
+    return F.when(F.abs(amount) < _HUGE, cents / 100).otherwise(F.round(amount, 2))

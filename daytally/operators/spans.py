@@ -52,12 +52,18 @@ def _winning_spans(history: TableHistory, tie_breakers: Sequence[str]) -> DataFr
 def transaction_states(history: TableHistory) -> DataFrame:
     """One row per id and unbroken run of versions in which its latest row had the same values.
 
-    An overwrite that writes equal values continues a run; absence from any snapshot ends it.
+    An overwrite that writes equal values continues a run; absence from any snapshot ends it. Only
+    the spans that start a run are kept, and each tells the run before it where that ended.
     """
     in_order = Window.partitionBy("transaction_id").orderBy("end_step", "from_step")
-    continues = (F.lag("until_step").over(in_order) == F.col("from_step")) & (
-        F.lag("winner").over(in_order) == F.col("winner")
-    )
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    previous_end = F.lag("end_step").over(in_order)
+    is_same = F.lag("winner").over(in_order) == F.col("winner")
+    edges = {
+        "continues": (previous_end == F.col("from_step")) & is_same,
+        "previous_until": F.least(previous_end, "from_step"),
+        "last_until": F.max("end_step").over(whole),
+    }
     endings = history.timeline().select(
         (F.col("step") + 1).alias("until_step"),
         F.col("commit_version").alias("to_version"),
@@ -67,18 +73,13 @@ def transaction_states(history: TableHistory) -> DataFrame:
     return (
         _winning_spans(history, TIE_BREAKERS)
         .where(F.isnotnull("transaction_id"))
-        .withColumn("starts_run", ~continues.eqNullSafe(True))
-        .withColumn("run", F.count_if("starts_run").over(in_order))
-        .groupBy("transaction_id", "run")
-        .agg(
-            F.first("winner").alias("winner"),
-            F.min("commit_version").alias("from_version"),
-            F.max("until_step").alias("until_step"),
-        )
+        .withColumns(edges)
+        .where(~F.col("continues").eqNullSafe(True))
+        .withColumn("until_step", F.coalesce(F.lead("previous_until").over(in_order), "last_until"))
         .join(broadcast_if_small(endings), "until_step")
         .select(
             "transaction_id",
-            "from_version",
+            F.col("commit_version").alias("from_version"),
             "to_version",
             "is_current",
             *[values[c].alias(c) for c in ("customer_id", "amount", "timestamp", "merchant")],

@@ -22,16 +22,17 @@ def rolling_spend(serving: DataFrame) -> DataFrame:
     """Each daily total with the customer's 7-day, 30-day and to-date spend and the previous one."""
     in_order = Window.partitionBy("customer_id").orderBy("day_no")
     reach = {"spend_7d": -6, "spend_30d": -29, "spend_to_date": Window.unboundedPreceding}
-    return _numbered_days(serving).select(
+    summed = _numbered_days(serving).select(
         *TOTAL_KEY,
         "daily_total",
         *[
-            to_cents(F.sum("daily_total").over(in_order.rangeBetween(start, 0))).alias(name)
+            F.sum("daily_total").over(in_order.rangeBetween(start, 0)).alias(name)
             for name, start in reach.items()
         ],
         F.lag("daily_total").over(in_order).alias("previous_total"),
         (F.col("day_no") - F.lag("day_no").over(in_order)).alias("days_since_previous"),
     )
+    return summed.withColumns({name: to_cents(F.col(name)) for name in reach})
 
 
 def activity_streaks(serving: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from datetime import date
-from math import isnan, nan
+from math import inf, isnan, nan
 
 import hypothesis
 import pytest
@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daytally.audits.totals import control_totals
+from daytally.functions.amounts import to_cents
 from daytally.functions.times import format_utc, parse_utc
 from daytally.operators import totals
 from daytally.operators.cleaning import rejected_rows, repair_times, valid_transactions
@@ -84,6 +85,15 @@ def test_totals_round_half_up_and_may_reach_zero(spark):
     assert totals_of(spark, rows) == bag(("half", january(1), 0.13), ("tiny", january(1), 0.0))
 
 
+def test_rounding_agrees_with_sparks_own_on_sums_of_floats_ties_and_extremes(spark):
+    number = F.col("id") - 500_000
+    sums = (number * 0.37).cast("float").cast("double") + (number % 1000 / 1000).cast("float")
+    extremes = F.lit([None, nan, inf, -inf, 1e300, -1e7, 1e7 - 0.125, 1e-45])
+    values = F.array(sums, number / 8, F.get(extremes, F.col("id").cast("int")))
+    amounts = spark.range(1_000_000).select(F.explode(values).alias("amount"))
+    assert amounts.where(~to_cents(F.col("amount")).eqNullSafe(F.round("amount", 2))).take(3) == []
+
+
 def test_nan_wins_a_tie_and_shows_in_its_total(spark):
     [(_, _, total)] = totals_of(spark, [("t", "C", 5.0, at(1)), ("t", "C", nan, at(1))])
     assert isnan(total)
