@@ -107,10 +107,14 @@ def stage_report(raw: DataFrame) -> DataFrame:
 
 
 def first_totals(totals: DataFrame, count: int = 10) -> DataFrame:
-    """The first ``count`` totals by customer and date, nulls first, numbered from 1."""
+    """The first ``count`` totals by customer and date, nulls first, without sorting them all."""
+    return totals.select(*TOTAL_KEY, "daily_total").orderBy(*TOTAL_KEY).limit(count)
+
+
+def preview(totals: DataFrame) -> DataFrame:
+    """The :func:`first_totals` with their ``position`` from 1."""
     position = F.row_number().over(Window.orderBy(*TOTAL_KEY))
-    first = totals.orderBy(*TOTAL_KEY).limit(count)
-    return first.select(position.alias("position"), *TOTAL_KEY, "daily_total")
+    return first_totals(totals).select(position.alias("position"), "*")
 
 
 def as_served(totals: DataFrame, *more: str) -> DataFrame:

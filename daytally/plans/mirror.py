@@ -17,7 +17,7 @@ def mirror_totals(table: ServingTable, sink: Connector, name: str) -> int | None
 
     Dates travel as yyyy-MM-dd text, and a deleted key as a null total. Progress is recorded after
     the write, so a failed attempt is sent again, which does no harm to a keyed store. Returns the
-    version that the mirror now holds.
+    version that the mirror now holds, which must not expire before the next call.
     """
     progress = RecordLog(table.versions.location / "_mirrors" / f"name={quote(name, safe='')}")
     last_sent, newest = progress.newest(), table.versions.newest_commit()

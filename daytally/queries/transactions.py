@@ -129,7 +129,7 @@ QUALIFY position <= 10"""
 
 def daily_totals_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten daily totals in customer and date order, as the main job logs them."""
-    return totals.first_totals(daily_customer_totals(spark, data_dir))
+    return totals.preview(daily_customer_totals(spark, data_dir))
 
 
 STAGE_COUNTS_SQL = f"""

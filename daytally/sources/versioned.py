@@ -214,14 +214,12 @@ class VersionedTable:
 
     def log(self) -> DataFrame:
         """The commits whose data is kept, newest first, from the log alone. No row is read."""
-        entries = pa.Table.from_pylist([commit.as_log_entry() for commit in self._kept_commits()])
-        return self.spark.createDataFrame(entries, COMMIT_LOG)
+        return self._as_log(self._kept_commits())
 
     def history(self) -> TableHistory:
         """The commit log and the rows of every commit whose data is kept, as DataFrames."""
         kept = self._kept_commits()
-        listed = self.log().where(F.col("commit_version") <= kept[0].commit_version)
-        return TableHistory(listed.select(TABLE_COMMITS.names), self.read_commits(kept))
+        return TableHistory(self._as_log(kept).select(TABLE_COMMITS.names), self.read_commits(kept))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
         """Add ``rows`` to the live rows."""
@@ -324,6 +322,10 @@ class VersionedTable:
             raise TableNotFoundError(f"{self.path} has no commit log yet")
         return kept
 
+    def _as_log(self, commits: Sequence[Commit]) -> DataFrame:
+        entries = pa.Table.from_pylist([commit.as_log_entry() for commit in commits])
+        return self.spark.createDataFrame(entries, COMMIT_LOG)
+
     def _require_next_version(self, version: int) -> None:
         if self.next_version() != version:
             raise ConcurrentRunError(f"another run has written to {self.path} in the meantime")

@@ -30,10 +30,12 @@ def spark():
     return session
 
 
-@pytest.fixture(autouse=True)
-def spread_hot_keys_of_any_size(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def spread_hot_keys_of_any_size():
     """The tests' small tables are to take the same paths as large ones."""
-    monkeypatch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_ROWS_TO_SPREAD", 0)
+        yield
 
 
 @pytest.fixture(scope="session")

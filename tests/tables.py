@@ -67,9 +67,10 @@ def bag(*rows: tuple) -> Counter:
 def land(feed, schema, rows):
     """Add a file, a clear second after the last, since Spark reads files in order of their time."""
     number = len(list(Path(feed.folder).iterdir()))
-    file = Path(feed.folder, f"{number}.parquet")
-    pq.write_table(arrow_table(rows, schema), file)
-    os.utime(file, (NEW_YEAR.timestamp() + number,) * 2)
+    draft = Path(feed.folder, "_draft")
+    pq.write_table(arrow_table(rows, schema), draft)
+    os.utime(draft, (NEW_YEAR.timestamp() + number,) * 2)
+    draft.rename(draft.with_name(f"{number}.parquet"))
 
 
 def write_data_folder(folder: Path, **tables) -> str:

@@ -1,5 +1,7 @@
 """Every query with an exact result against its SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daytally.queries import (
@@ -95,9 +97,23 @@ STATEMENTS = {
 INEXACT = [query for query in all_queries().values() if query not in STATEMENTS]
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_statement_says(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(STATEMENTS[query], data_dir))
+@pytest.fixture(scope="module", params=STATEMENTS, ids=lambda query: query.__name__)
+def exact_query(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, exact_query, sample_dir, odd_dir, empty_dir):
+    """The query's run on each folder. Tiny jobs use one core, so the runs go side by side."""
+    with ThreadPoolExecutor() as pool:
+        return {
+            folder: pool.submit(lambda folder: exact_query(spark, folder).toArrow(), folder)
+            for folder in (sample_dir, odd_dir, empty_dir)
+        }
+
+
+def test_query_returns_what_its_statement_says(exact_query, outcomes, data_dir):
+    assert_same_table(outcomes[data_dir].result(), run_sql(STATEMENTS[exact_query], data_dir))
 
 
 @pytest.mark.parametrize("query", INEXACT, ids=lambda query: query.__name__)

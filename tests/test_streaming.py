@@ -1,5 +1,7 @@
 """Streams across crashes, restarts and records that arrive in an awkward order."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -56,6 +58,23 @@ def test_state_survives_a_crash_and_an_older_record_does_not_win(feed, path, mon
     assert found == bag((2.0, 3, instant(5)))
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, feed, path):
+    running = replace(feed, interval_seconds=1, state_partitions=2)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(transactions.track_latest, running, path("latest"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for day in (1, 2):
+                land_records(feed, instant(day), [("t", "C", day, at(day))])
+                while sum(progress.numInputRows for progress in query.recentProgress) < day:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result().read(), "amount", "records_seen") == bag((2.0, 2))
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_batches_already_applied(feed, path):
     land_records(feed, instant(1), [("a", "C", 1.0, at(1))])
     transactions.track_latest(feed, path("latest"))
