@@ -33,6 +33,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its scheme, as other machines and libraries need it."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -48,11 +53,14 @@ class Location:
             stream.close()
 
     def publish_json(self, name: str, record: Record) -> None:
+        self.publish(name, json.dumps(record).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a file appear in this folder complete or not at all; never replace one."""
         draft, final = self / f"_draft-{uuid.uuid4().hex}", self / name
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         if final.exists() or not self._file_system.rename(draft._hadoop_path, final._hadoop_path):
