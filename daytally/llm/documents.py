@@ -68,6 +68,15 @@ def shingle_at(position: str, width: int) -> Column:
     return F.when(start + width <= F.size("words"), F.xxhash64(*words))
 
 
+def sample_ids(labelled: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows of a narrow table, chosen by a hash of their unique ``doc_id``.
+
+    They are marked for broadcast, which the limit bounds.
+    """
+    chosen = labelled.dropna(subset="doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return F.broadcast(chosen)
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in ``keys.doc``."""
     listed = broadcast_if_few(store(keys.select("doc")))

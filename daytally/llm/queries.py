@@ -12,20 +12,70 @@ from daytally.llm.bpe import decode_documents, encode_documents
 from daytally.llm.bpe_model import BpeModel
 from daytally.llm.decontamination import find_contamination
 from daytally.llm.documents import read_corpus_table
+from daytally.llm.language_model import LanguageModel
 from daytally.llm.license_templates import BASE_PHRASES
 from daytally.llm.licenses import scan_licenses
+from daytally.llm.line_dedup import deduplicate_lines
+from daytally.llm.near_dedup import find_near_duplicates
+from daytally.llm.quality import classify_quality, trusted_by_label
+from daytally.llm.toxicity import ToxicityModel
 from daytally.sources.scratch import scratch_path
 
 _LOWERED_SQL = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
 _PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_SPACED_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+')"
 
 
 def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
+def _has_remainder(remainder: int, folds: int) -> Column:
+    """True for the ids of one fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    docs, is_held_out = read_corpus_table(spark, data_dir, "documents"), _has_remainder(2, folds=7)
+    model = LanguageModel.train(docs.where(~is_held_out), scratch_path(spark, "model"))
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.known.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+           unnest(list_append({_SPACED_WORDS_SQL}, '')) AS token
+    FROM documents
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels of four fifths."""
+    docs, is_held_out = read_corpus_table(spark, data_dir, "documents"), _has_remainder(0, folds=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = ToxicityModel.train(docs, labels).score(docs)
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which of its items."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -98,6 +148,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*figures, F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals or nearly equals."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes, and where the base phrases stand in it."""
 
@@ -139,3 +194,43 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(start) AS n_base,
 FROM docs LEFT JOIN places USING (doc_id)
 GROUP BY doc_id
 """
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, linked by 80% of their four-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS_SQL} AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([words[i + 1:i + 4] FOR i IN range(greatest(len(words) - 3, 1))]) AS shingle
+    FROM docs WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+overlap AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
+links AS (
+    SELECT one, other
+    FROM overlap JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n + b.n - shared)
+),
+reach (doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM docs
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reach USING (doc_id)
+GROUP BY doc_id, n
+"""
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-rated ones, and whether it passes."""
+    trusted = trusted_by_label(read_corpus_table(spark, data_dir, "labels"))
+    return classify_quality(read_corpus_table(spark, data_dir, "documents"), trusted)

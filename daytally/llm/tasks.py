@@ -79,6 +79,13 @@ def extended_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructT
     return StructType([*rows.select(*keep).schema, *StructType.fromDDL(added)])
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """Wide rows as Python values, one at a time."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield from batch[number : number + 1].to_pylist()
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks that end with the text that brings them to ``block_bytes``."""
     held, room = [], block_bytes

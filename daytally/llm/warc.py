@@ -28,8 +28,8 @@ from daytally.llm.warc_records import (
     sha1_label,
     start_archive,
 )
-from daytally.llm.workspace import MAX_BROADCAST_ROWS, Workspace
-from daytally.operators.skew import HotKeys, shuffle_width
+from daytally.llm.workspace import Workspace, look_up
+from daytally.operators.skew import shuffle_width
 from daytally.sources.files import Location
 
 SUFFIX = ".warc.zst"
@@ -177,9 +177,7 @@ def _with_originals(texts: DataFrame, min_revisit_bytes: int, work: Workspace) -
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    if repeated.count() <= MAX_BROADCAST_ROWS:
-        return pages.join(F.broadcast(repeated), "digest", "left")
-    return HotKeys.find(pages, "digest").join(pages, repeated, spread_by="page_id", how="left")
+    return look_up(pages, repeated, "digest", spread_by="page_id")
 
 
 def _page_record(page: dict[str, Any], date: str) -> bytes:

@@ -83,7 +83,10 @@ class Words:
 
     @classmethod
     def split(cls, texts: pa.Array, kinds_of_bytes: bytes = BETWEEN_SPACES) -> Words:
-        data, offsets = flat_bytes(texts)
+        return cls.split_bytes(*flat_bytes(texts), kinds_of_bytes)
+
+    @classmethod
+    def split_bytes(cls, data: bytes, offsets: np.ndarray, kinds_of_bytes: bytes) -> Words:
         kinds = np.frombuffer(data.translate(kinds_of_bytes), np.uint8)
         is_edge = np.ones(len(data) + 1, dtype=bool)
         is_edge[1:-1] = kinds[1:] != kinds[:-1]

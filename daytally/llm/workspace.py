@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daytally.operators.skew import HotKeys
 from daytally.sources.scratch import scratch_folder
 
 # Rows of a few fixed-width columns; this many take about 50 MB as a hash table.
@@ -36,7 +37,7 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table that survives lost executors, and read that."""
         path = (self._folder / uuid.uuid4().hex).path
-        with freeing_shuffles(self.spark):
+        with tuned(self.spark):
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -51,6 +52,15 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def look_up(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join a stored table of narrow rows: by broadcast if it is small, else with hot keys salted."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    return HotKeys.find(rows, key).join(rows, stored, spread_by, how)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows as part of the plan itself, so that reading them starts no job."""
     schema = StructType.fromDDL(columns)
@@ -59,11 +69,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of the block's actions at once, not at a later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def tuned(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Run a block's actions with these settings, and free their shuffle files as soon as they end.
+
+    Spark would otherwise keep those until a garbage collection finds them unused.
+    """
+    changed = {_FREE_SHUFFLES: "true", **(settings or {})}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
