@@ -98,7 +98,9 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _passage() -> Column:
-    return F.array_join(F.slice("words", F.col("start") + 1, "length"), " ").alias("passage")
+    # Spark may compute this ahead of the filter that drops starts before the text.
+    words = F.when(F.col("start") >= 0, F.slice("words", F.col("start") + 1, "length"))
+    return F.array_join(words, " ").alias("passage")
 
 
 def _shingles(rows: DataFrame, position: str, widths: list[int]) -> DataFrame:

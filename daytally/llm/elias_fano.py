@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -49,32 +50,35 @@ class EliasFano:
     """A non-decreasing sequence of ``n`` values up to ``u`` in about ``3 + log2(u / n)`` bits each.
 
     The ``lows`` of the values are packed. What remains of value ``i`` sets that bit plus ``i`` of
-    ``highs``. ``ones_before`` and ``zeros_before`` count the bits before each word of ``highs``.
+    ``highs``, and ``ones_before`` counts the set bits before each of its words.
     """
 
     lows: PackedInts
     highs: np.ndarray
     ones_before: np.ndarray
-    zeros_before: np.ndarray
 
     @classmethod
     def build(cls, values: np.ndarray) -> EliasFano:
         largest = int(values.max(initial=0))
-        width = max((largest // max(len(values), 1)).bit_length() - 1, 0)
+        width = (largest // max(len(values), 1)).bit_length()
         # Two zeros follow the last one, so that a search beyond the largest value finds its end.
         bits = np.zeros(((largest >> width) + len(values) + 2) // 64 * 64 + 64, dtype=bool)
         bits[(values >> width) + np.arange(len(values))] = True
         highs = np.packbits(bits, bitorder="little").view("<u8")
         ones = np.cumulative_sum(np.bitwise_count(highs), dtype=np.int64, include_initial=True)
-        zeros, narrow = 64 * np.arange(len(ones)) - ones, np.min_scalar_type(len(bits))
-        return cls(PackedInts.build(values, width), highs, ones.astype(narrow), zeros.astype(narrow))
+        narrow = np.min_scalar_type(len(values))
+        return cls(PackedInts.build(values, width), highs, ones.astype(narrow))
 
     @classmethod
     def read(cls, arrays: Iterator[np.ndarray]) -> EliasFano:
-        return cls(PackedInts.read(arrays), next(arrays), next(arrays), next(arrays))
+        return cls(PackedInts.read(arrays), next(arrays), next(arrays))
 
     def arrays(self) -> list[np.ndarray]:
-        return [*self.lows.arrays(), self.highs, self.ones_before, self.zeros_before]
+        return [*self.lows.arrays(), self.highs, self.ones_before]
+
+    @cached_property
+    def zeros_before(self) -> np.ndarray:
+        return 64 * np.arange(len(self.ones_before)) - self.ones_before.astype(np.int64)
 
     def __len__(self) -> int:
         return int(self.ones_before[-1])

@@ -134,6 +134,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PAGE_RECORDS_SQL = """
+SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+       if(page_id = min(page_id) OVER copies, 'response', 'revisit') AS record_type,
+       nullif(min(page_id) OVER copies, page_id) AS refers_to
+FROM pages WINDOW copies AS (PARTITION BY coalesce(html, ''))
+"""
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report digests of the ids and of the text."""
     model = BpeModel.load()
@@ -148,6 +156,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*figures, F.sha2("text", 256).alias("decoded_sha256"))
 
 
+TEXT_DIGESTS_SQL = "SELECT doc_id, sha256(coalesce(text, '')) AS decoded_sha256 FROM documents"
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that an earlier line equals or nearly equals."""
     return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))

@@ -145,7 +145,8 @@ def _list_archives(spark: SparkSession, path: str) -> DataFrame:
         names = spark.read.schema("name string").parquet((folder / _MANIFEST).path)
         return names.select(F.concat(F.lit(f"{folder.uri}/"), "name").alias("archive"))
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    return spark.read.load(path, "binaryFile", **options).select(F.col("path").alias("archive"))
+    files = spark.read.load(path, "binaryFile", **options)
+    return files.select(F.col("_metadata.file_path").alias("archive"))
 
 
 def _record_row(frame: Frame) -> dict[str, Any]:
