@@ -3,7 +3,7 @@
 The model is naive Bayes: how often the customer goes to the merchant, times how well amount and
 hour fit the merchant. The best merchant is found without trying all of them on every row. Among
 the merchants new to a customer, the best depends on amount band and hour alone, so it is found
-once per cell of that fixed grid and competes only with the customer's own merchants.
+once per cell of that grid and competes only with the customer's own merchants.
 
 Until the last step a merchant is a 64-bit hash of its name. Names can be thousands of characters
 long, and Spark has to sort to aggregate text but not numbers.
@@ -22,9 +22,8 @@ from daytally.learning.profiles import (
 from daytally.operators.skew import HotKeys
 from daytally.sources.scratch import materialize
 
-# Amounts are told apart in steps of this size on the log scale, from about 0.14 to 160,000.
+# Amounts are told apart in steps of this size on the log scale; 32-bit amounts span 385 of them.
 AMOUNT_STEP = 0.5
-LOWEST_BAND, HIGHEST_BAND = -4, 24
 
 # A merchant's hash times this, under 1e-7, is added to its misfit so that ties always end alike.
 _TIE_BREAKER_SCALE = 1e-26
@@ -37,10 +36,9 @@ def predict_merchants(raw: DataFrame, held_out: Column | None = None) -> DataFra
 
     Held-out rows are not learned from; their ``known_merchant`` shows how good the model is.
     """
-    band = F.round(F.col("log_amount") / AMOUNT_STEP).cast("int")
     observed = (
         observations(raw.where(F.isnotnull("transaction_id")))
-        .withColumn("band", F.least(F.greatest(band, F.lit(LOWEST_BAND)), F.lit(HIGHEST_BAND)))
+        .withColumn("band", F.round(F.col("log_amount") / AMOUNT_STEP).cast("int"))
         .withColumn("name", F.nullif("merchant", F.lit("")))
         .withColumn("merchant", F.xxhash64("name"))
     )
@@ -59,9 +57,10 @@ def predict_merchants(raw: DataFrame, held_out: Column | None = None) -> DataFra
         spread_by="merchant",
     )
     best_own = _best_fit(own_candidates, "best_own", "customer_id")
-    best_new = _best_fit(_in_every_cell(profiles).withColumn("visits", F.lit(0)), "best_new")
+    new_candidates = _in_every_cell(profiles, asked).withColumn("visits", F.lit(0))
+    best_new = _best_fit(new_candidates, "best_new")
 
-    # The broadcast holds two numbers for each of the grid's 725 cells.
+    # The broadcast holds two numbers for each cell, of which there are under 10,000.
     chosen = (
         hot_customers.join(asked, best_own, spread_by="transaction_id", how="left", also_on=_CELL)
         .join(F.broadcast(best_new), _CELL, "left")
@@ -79,8 +78,9 @@ def _with_prior_visits(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("prior_visits", PRIOR_WEIGHT * F.col("sales") / all_sales)
 
 
-def _in_every_cell(profiles: DataFrame) -> DataFrame:
-    bands = F.sequence(F.lit(LOWEST_BAND), F.lit(HIGHEST_BAND))
+def _in_every_cell(profiles: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each profile at every hour and in every band that is asked about."""
+    bands = F.lit(asked.agg(F.collect_set("band")).first()[0]).cast("array<int>")
     hours = F.sequence(F.lit(0), F.lit(UNKNOWN_HOUR))
     return profiles.withColumn("band", F.explode(bands)).withColumn("hour", F.explode(hours))
 

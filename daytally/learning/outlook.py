@@ -1,13 +1,18 @@
-"""What customers will do in the next two weeks, learned from how earlier fortnights turned out.
+"""What customers will do in the next two weeks, learned from how earlier periods turned out.
 
-The newest fortnight of the data is held back as the test period. Each customer is described as of
-its first day, and as of some earlier days whose outcome was known by then. The models learn from
-the earlier descriptions only, so nothing in the test period can influence a prediction.
+The newest fortnight of the data is held back as the test period. Each customer's rate of spending
+days before it gives a first estimate. A model learns to correct that estimate from descriptions of
+the customers as of earlier days, whose outcome was known before the test period, so nothing in that
+period can influence a prediction.
+
+The correction is shrunk towards none: the fewer examples there are, and the shorter their outcomes
+have to be to fit into the history, the more the prediction is the plain rate estimate.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,28 +22,54 @@ from daytally.sources.scratch import materialize
 
 PERIOD_DAYS = 14
 
-# How many days before the test period the training descriptions are taken.
-TRAINING_OFFSETS = (14, 21, 28)
+# The ridge penalties on the corrections, in examples' worth of evidence.
+FORECAST_SHRINKAGE = 300
+RISK_SHRINKAGE = 100
 
-# With fewer training descriptions than this, the last period is taken as the prediction.
-MIN_EXAMPLES = 50
+# The odds that a customer leaves for good on any one day, before the pause is taken into account.
+_DAILY_LEAVING_ODDS = 0.004
 
-# The logarithm of the largest spend that can be forecast; it keeps a wild forecast finite.
+# No estimate is surer than this, and the logarithm of no forecast is greater.
+_MIN_DOUBT = 1e-4
 _MAX_LOG_SPEND = 100.0
 
 
+@dataclass(frozen=True)
+class _Descriptions:
+    """Customers with ``features``, first estimates and their ``next_spend``.
+
+    In ``training`` that spend is of ``outcome_days``, in ``current`` of the test period.
+    """
+
+    training: DataFrame
+    current: DataFrame
+    outcome_days: int
+
+    def correction(
+        self, learner: LinearRegression | GeneralizedLinearRegression, label: Column, shrinkage: int
+    ) -> Column:
+        """Fit a linear model and state it as a plain expression, so no model travels to tasks."""
+        examples = self.training.count()
+        if not examples:
+            return F.lit(0.0)
+        rows = self.training.withColumns({"features": array_to_vector("features"), "label": label})
+        model = learner.setFitIntercept(False).setRegParam(shrinkage / examples).fit(rows)
+        weights = model.coefficients.toArray().tolist()
+        terms = [f"{weight!r}D * features[{i}]" for i, weight in enumerate(weights)]
+        return F.expr(" + ".join(terms)) * (self.outcome_days / PERIOD_DAYS)
+
+
 def spend_forecast(serving: DataFrame) -> DataFrame:
     """Each customer's ``predicted_spend`` in the test period, next to the actual and the previous.
 
-    A ridge regression predicts the logarithm, so that small and large customers count alike.
+    A ridge regression corrects the logarithm, so that small and large customers count alike.
     """
-    training, current = _descriptions(serving)
-    forecast = F.col("spend_14")
-    if training.count() >= MIN_EXAMPLES:
-        learner = LinearRegression(regParam=0.01, solver="normal")
-        log_spend = _linear_score(learner, training, label=F.log1p("next_spend"))
-        forecast = F.expm1(F.least(F.greatest(log_spend, F.lit(0.0)), F.lit(_MAX_LOG_SPEND)))
-    return current.select(
+    described, estimate = _describe(serving), F.col("log_spend")
+    learner = LinearRegression(standardization=False, solver="normal")
+    error = F.log1p("next_spend") - estimate
+    log_spend = estimate + described.correction(learner, error, FORECAST_SHRINKAGE)
+    forecast = F.expm1(F.least(F.greatest(log_spend, F.lit(0.0)), F.lit(_MAX_LOG_SPEND)))
+    return described.current.select(
         "customer_id",
         to_cents(F.col("spend_14")).alias("previous_spend"),
         to_cents(F.col("next_spend")).alias("actual_spend"),
@@ -48,34 +79,24 @@ def spend_forecast(serving: DataFrame) -> DataFrame:
 
 def inactivity_risk(serving: DataFrame) -> DataFrame:
     """Each customer's ``risk`` of spending nothing in the test period, by logistic regression."""
-    training, current = _descriptions(serving)
-    inactive = F.col("next_spend") == 0
-    risk = (F.col("days_14") == 0).cast("double")
-    examples, lapsed = training.agg(F.count("*"), F.count_if(inactive)).first()
-    if examples >= MIN_EXAMPLES and 0 < lapsed < examples:
-        learner = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4)
-        risk = 1 / (1 + F.exp(-_linear_score(learner, training, label=inactive.cast("int"))))
-    return current.select(
+    described, inactive = _describe(serving), F.col("next_spend") == 0
+    learner = GeneralizedLinearRegression(family="binomial", offsetCol="log_odds", tol=1e-3)
+    correction = described.correction(learner, inactive.cast("int"), RISK_SHRINKAGE)
+    risk = 1 / (1 + F.exp(-F.col("log_odds") - correction))
+    return described.current.select(
         "customer_id", "idle_days", inactive.alias("inactive"), risk.alias("risk")
     )
 
 
-def _linear_score(
-    learner: LinearRegression | LogisticRegression, training: DataFrame, label: Column
-) -> Column:
-    """Fit a linear model and state it as a plain expression, so no model travels to the tasks."""
-    vector = array_to_vector(F.col("features")).alias("features")
-    model = learner.fit(training.select(vector, label.alias("label")))
-    weights = model.coefficients.toArray().tolist()
-    terms = [f"{weight!r}D * features[{i}]" for i, weight in enumerate(weights)]
-    return F.expr(" + ".join(terms)) + model.intercept
-
-
-def _descriptions(serving: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training and the current descriptions, with ``features`` and the ``next_spend``."""
+def _describe(serving: DataFrame) -> _Descriptions:
+    """A training outcome takes a third of the history at most, and its description half or more."""
     days = spending_days(serving).withColumn("day_no", F.unix_date("transaction_date"))
-    period_start = (days.agg(F.max("day_no")).first()[0] or 0) - PERIOD_DAYS + 1
-    age, total = F.col("age"), F.col("daily_total")
+    first, last = days.agg(F.zeroifnull(F.min("day_no")), F.zeroifnull(F.max("day_no"))).first()
+    period_start = last - PERIOD_DAYS + 1
+    history = period_start - first
+    outcome_days = max(1, min(PERIOD_DAYS, history // 3))
+    further_back = [n for n in (outcome_days * 3 // 2, outcome_days * 2) if 2 * n <= history]
+    offset, age, total = F.col("offset"), F.col("age"), F.col("daily_total")
     is_past = age >= 1
 
     def spend(when: Column) -> Column:
@@ -83,10 +104,11 @@ def _descriptions(serving: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     described = materialize(
         days.repartition("customer_id")
-        .withColumn("offset", F.explode(F.lit([0, *TRAINING_OFFSETS])))
-        .withColumn("age", period_start - F.col("offset") - F.col("day_no"))
-        .where(age > -PERIOD_DAYS)
-        .groupBy("customer_id", "offset")
+        .withColumn("offset", F.explode(F.lit(sorted({0, outcome_days, *further_back}))))
+        .withColumn("age", period_start - offset - F.col("day_no"))
+        .withColumn("days_ahead", F.when(offset == 0, PERIOD_DAYS).otherwise(outcome_days))
+        .where(age > -F.col("days_ahead"))
+        .groupBy("customer_id", "offset", "days_ahead")
         .agg(
             F.min(F.when(is_past, age)).alias("idle_days"),
             F.max(age).alias("known_days"),
@@ -98,27 +120,48 @@ def _descriptions(serving: DataFrame) -> tuple[DataFrame, DataFrame]:
             spend(~is_past).alias("next_spend"),
         )
         .where(F.col("active_days") > 0)
-    ).withColumn("features", _features())
-    return described.where(F.col("offset") > 0), described.where(F.col("offset") == 0)
+        .withColumn("days_observed", history - offset)
+        .transform(_with_rate_estimates)
+        .withColumn("features", _features())
+    )
+    return _Descriptions(described.where(offset > 0), described.where(offset == 0), outcome_days)
+
+
+def _with_rate_estimates(described: DataFrame) -> DataFrame:
+    """Add the ``log_odds`` of spending nothing in the days ahead, and the expected ``log_spend``.
+
+    A customer spends nothing if they are ``gone``, which the ``missed_days`` of their current pause
+    speak for, or if they stay but happen to be ``quiet`` at their ``rate`` of spending days.
+    """
+    active, idle, ahead = F.col("active_days"), F.col("idle_days"), F.col("days_ahead")
+    gone, quiet, nothing = F.col("gone"), F.col("quiet"), F.col("nothing")
+    # A customer was there for some days before their first purchase, as far as the data reaches.
+    span = F.least(F.col("known_days") + PERIOD_DAYS / 2, F.col("days_observed"))
+    either = F.greatest(gone + (1 - gone) * quiet, F.lit(_MIN_DOUBT))
+    spend_if_any = ahead * F.col("rate") * F.col("spend") / active / (1 - quiet)
+    return (
+        described.withColumn("rate", (active + 0.5) / (span + 2))
+        .withColumn("missed_days", (idle - 1) * active / (span - idle + 1 + PERIOD_DAYS / 4))
+        .withColumn("gone", 1 / (1 + F.exp(-F.col("missed_days")) / (_DAILY_LEAVING_ODDS * idle)))
+        # The chance of so many idle days in a row under the beta distribution of the rate, nearly.
+        .withColumn("quiet", F.pow(1 + ahead / (span - active / 2 + 1.25), -active - 0.5))
+        .withColumn("nothing", F.least(either, F.lit(1 - _MIN_DOUBT)))
+        .withColumn("log_odds", F.log(nothing / (1 - nothing)))
+        .withColumn("log_spend_if_any", F.log1p(spend_if_any))
+        .withColumn("log_spend", (1 - nothing) * F.col("log_spend_if_any"))
+    )
 
 
 def _features() -> Column:
-    """Recency, frequency and spend, and how surprising the current pause is for this customer."""
-    idle = F.col("idle_days")
-    active_span = F.col("known_days") - idle + PERIOD_DAYS / 2
-    rate = F.col("active_days") / active_span
-    missed_days = rate * (idle - 1)
-    still_active = 1 / (1 + F.exp(F.least(missed_days, F.lit(30.0)) - 3))
-    usual_period = F.log1p(PERIOD_DAYS * F.col("spend") / active_span)
-    recent = ["days_7", "days_14", "days_28", "spend_14", "spend_28"]
+    """The rate estimates, and recent frequency and spend scaled to the days ahead."""
+    recent = [("days", 7), ("days", 14), ("days", 28), ("spend", 14), ("spend", 28)]
+    ahead, observed = F.col("days_ahead"), F.col("days_observed")
     return F.array(
-        *[F.log1p(name) for name in recent],
+        F.lit(1.0),
+        *map(F.col, ("log_odds", "nothing", "gone", "log_spend", "log_spend_if_any")),
         F.col("typical_day"),
-        F.log(idle),
-        F.log(rate),
-        F.exp(-PERIOD_DAYS * rate),
-        F.log1p(missed_days),
-        still_active,
-        usual_period,
-        still_active * usual_period,
+        F.log("idle_days"),
+        F.log("rate"),
+        F.log1p("missed_days"),
+        *[F.log1p(F.col(f"{of}_{n}") * ahead / F.least(observed, F.lit(n))) for of, n in recent],
     )

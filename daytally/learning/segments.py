@@ -13,7 +13,6 @@ from daytally.operators.totals import spending_days
 from daytally.sources.scratch import materialize
 
 SEGMENTS = 4
-MAX_PASSES = 100
 
 # Segments are final once at most this share of the customers is nearer to another segment's mean.
 SETTLED_SHARE = 0.005
@@ -34,7 +33,8 @@ def spending_segments(serving: DataFrame) -> DataFrame:
     points = _standardised(customers, x=F.log("active_days"), y=F.log("mean_day"))
     segment = F.expr("2 * int(x > 0) + int(y > 0)")
     centres, _ = _segment_means(points, segment, segment)
-    for _ in range(MAX_PASSES if centres else 0):
+    # Every pass lowers the sum of the squared distances, so no split comes twice and this ends.
+    while centres:
         nearest = _nearest(centres)["segment"]
         moved_centres, moved_share = _segment_means(points, nearest, segment)
         if moved_share > SETTLED_SHARE:

@@ -91,6 +91,33 @@ def test_the_risk_is_calibrated_and_ranks_as_well_as_idle_days(spark, realistic_
     assert area_under_curve(found.risk, found.inactive) >= baseline - 0.03
 
 
+# Two weeks of history hold too few long pauses to tell who will stop: even a model that is fitted
+# to the outcomes themselves keeps over 0.8 of the constant's error.
+@pytest.mark.parametrize(("days", "share_of_constant_error"), [(28, 0.97), (30, 0.92), (42, 0.7)])
+def test_a_short_history_still_beats_the_plain_guesses(
+    spark, large_dir, days, share_of_constant_error
+):
+    serving = read_table(spark, large_dir, "serving_totals")
+    age = F.datediff(F.lit(serving.agg(F.max("transaction_date")).first()[0]), "transaction_date")
+    recent = serving.where(age < days)
+    spend = np.log1p(outlook.spend_forecast(recent).drop("customer_id").toPandas())
+    errors = np.sqrt((spend.sub(spend.actual_spend, axis=0) ** 2).mean())
+    assert errors.predicted_spend <= 0.99 * errors.previous_spend
+    risk = outlook.inactivity_risk(recent).toPandas()
+    squared_error = ((risk.risk - risk.inactive) ** 2).mean()
+    assert squared_error <= share_of_constant_error * risk.inactive.var(ddof=0)
+    baseline = area_under_curve(risk.idle_days, risk.inactive)
+    assert area_under_curve(risk.risk, risk.inactive) >= baseline
+
+
+@pytest.mark.parametrize("model", [outlook.spend_forecast, outlook.inactivity_risk])
+@pytest.mark.parametrize("customers", [1, 60])
+def test_customers_who_all_do_the_same_every_day_are_expected_to_go_on(spark, model, customers):
+    rows = [(f"C{n}", january(day), 10.0) for n in range(customers) for day in range(1, 60)]
+    expected = 140 if model is outlook.spend_forecast else 0
+    assert model(served(spark, rows)).first()[-1] == pytest.approx(expected, rel=0.1, abs=0.02)
+
+
 @pytest.mark.parametrize("model", [outlook.spend_forecast, outlook.inactivity_risk])
 def test_the_test_period_has_no_influence_on_predictions(spark, sample_dir, model):
     serving = read_table(spark, sample_dir, "serving_totals").where("daily_total > 0")
@@ -107,7 +134,7 @@ def test_predictions_stay_finite_on_awkward_and_on_very_short_data(spark, odd_di
     found = checked(model(read_table(spark, odd_dir, "serving_totals")), TEST_PERIOD_FACTS, odd_dir)
     assert found.iloc[:, -1].between(0, 1e30).all()
     [row] = model(served(spark, [("C", january(1), 5.0), ("new", january(15), 1.0)])).collect()
-    assert 0 <= row[-1] <= 5
+    assert 0 <= row[-1] <= 5 * outlook.PERIOD_DAYS
 
 
 def test_predicted_merchants_beat_each_customers_favourite(spark, realistic_dir):
@@ -136,6 +163,14 @@ def test_a_held_out_merchant_is_never_learned(spark):
     assert [row.predicted_merchant for row in nothing_learned] == [None, None]
 
 
+def test_merchants_are_told_apart_by_very_large_amounts_too(spark):
+    prices = {"YACHTS": 1e7, "JETS": 1e10}
+    sales = [(name + n, "C", price, None, name) for name, price in prices.items() for n in "123"]
+    asked = [(name, "new", price, None, None) for name, price in prices.items()]
+    found = merchants.predict_merchants(frame(spark, sales + asked)).collect()
+    assert sorted(found) == [("JETS", None, "JETS"), ("YACHTS", None, "YACHTS")]
+
+
 def test_planted_oddities_get_the_highest_scores_with_the_right_reasons(spark):
     usual = [(f"t{n}", "C", 10.0 + n % 3, at(n, "08:30:00"), "BAKER") for n in range(80)]
     others = [(f"u{n}", "D", 500.0 + n, at(n, "03:00:00"), "CASINO") for n in range(80)]
