@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.operators.skew import HotKeys
-from daytally.sources.scratch import materialize
+from daytally.sources.scratch import materialize, scratch_folder
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Every ``node`` of a two-column edge list with ``root``, the least node of its component."""
     one, other = pairs.columns
+    folder = scratch_folder(pairs.sparkSession)
     edges = materialize(
         pairs.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-        .distinct()
+        .distinct(),
+        folder,
     )
     while True:
         ends = edges.unpivot([], ["node", "parent"], "role", "at")
@@ -26,7 +28,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         if not unsettled_nodes:
             break
         hubs = HotKeys.find(ends, "at", row_count=end_count)
-        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
+        spent, folder = folder, scratch_folder(pairs.sparkSession)
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs), folder)
+        spent.remove()
     roots = edges.select("parent").distinct()
     return edges.union(roots.select("parent", "parent")).toDF("node", "root")
 

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from daytally.operators.components import connected_components
 from daytally.operators.dedup import flag_single_rows
-from daytally.operators.skew import HotKeys
+from daytally.operators.ordering import number_rows
+from daytally.operators.skew import HotKeys, shuffle_width
 from daytally.sources.scratch import materialize
 
 # Up to this many customers of one id are listed as each other's partners; more are only counted.
 MAX_LISTED_CUSTOMERS = 8
 
+# At 4 KiB each.
+MAX_BROADCAST_BITMAPS = 8192
+
 
 def linked_customers(raw: DataFrame) -> DataFrame:
     """Every customer id that shares a transaction id with another, and the group that this makes.
@@ -62,56 +66,81 @@ def _direct_links(members: DataFrame) -> DataFrame:
 
 
 class _Crowds:
-    """Who meets whom under the ids that many customers share.
+    """How many others a customer meets under the ids that many customers share.
 
-    Customers who are in exactly the same crowds form a ``circle``. They all meet the same others,
-    so the question is answered per circle: it meets everyone in its ``largest`` crowd, which needs
-    no join, and the circles outside that crowd with which it shares a smaller one.
+    The customers are numbered, and a crowd is a bitmap of its customers, in blocks of 32,768.
+    Customers who are in exactly the same crowds form a ``circle`` and meet the same others: those
+    of their ``largest`` crowd, and those whom the bitmaps of their smaller crowds add to its
+    blocks.
     """
 
     def __init__(self, members: DataFrame, hot_customers: HotKeys):
         self._hot_customers = hot_customers
-        self._circles = materialize(self._circle_of_each(members))
-        presence = materialize(
-            hot_customers.join(members, self._circles, spread_by="transaction_id")
-            .groupBy(F.col("transaction_id").alias("crowd"), "circle", "largest")
-            .agg(F.count("*").alias("size"))
-        )
-        self._met_in_largest = presence.select("crowd", "circle").toDF("largest", "other")
-        smaller = presence.where(F.col("crowd") != F.col("largest")).drop("size")
-        others = presence.select("crowd", F.col("circle").alias("other"), "size")
-        self._met_elsewhere = materialize(
-            HotKeys.find(smaller, "crowd")
-            .join(smaller, others, spread_by="circle")
-            .join(self._met_in_largest, ["largest", "other"], "left_anti")
-            .select("circle", "other", "size")
-            .distinct()
-        )
+        self._members = members.select(F.col("transaction_id").alias("crowd"), "customer_id")
+        # Numbering by the largest crowd keeps a crowd's customers in few blocks.
+        order = [F.col("largest"), F.col("customer_id")]
+        circles = materialize(self._circle_of_each(members))
+        self._circles = materialize(number_rows(circles, order, "number"))
 
     def links(self) -> DataFrame:
         """Per customer, the number of others met in any crowd."""
-        elsewhere = self._met_elsewhere.groupBy("circle").agg(F.sum("size").alias("elsewhere"))
         met = F.col("largest_size") - 1 + F.zeroifnull("elsewhere")
         return (
             HotKeys.find(self._circles, "circle")
-            .join(self._circles, elsewhere, spread_by="customer_id", how="left")
+            .join(self._circles, self._met_elsewhere(), spread_by="customer_id", how="left")
             .select("customer_id", met.alias("links"))
         )
 
     def also_meeting(self, partners: DataFrame) -> DataFrame:
-        """Those of ``partners``, a list of pairs in both directions, who share a crowd as well."""
-        mirrored = self._with_circle(partners).select(
+        """Those of ``partners``, a list of pairs in both directions, who share a crowd as well.
+
+        Of each pair, the one in fewer crowds looks for the other in these.
+        """
+        sizes = self._circles.select("customer_id", F.struct("crowds", "number").alias("rank"))
+        mirrored = self._hot_customers.join(partners, sizes, spread_by="partner").select(
             F.col("partner").alias("customer_id"),
             F.col("customer_id").alias("partner"),
-            F.col("circle").alias("other"),
+            F.col("rank").alias("partner_rank"),
+        )
+        seekers = self._hot_customers.join(mirrored, sizes, spread_by="partner")
+        met = (
+            self._hot_customers.join(seekers.where("rank < partner_rank"), self._members, "partner")
+            .join(self._members.toDF("crowd", "partner"), ["crowd", "partner"], "left_semi")
+            .select("customer_id", "partner")
+            .distinct()
         )
-        pairs = self._with_circle(mirrored)
-        return pairs.join(self._met_in_largest, ["largest", "other"], "left_semi").unionByName(
-            pairs.join(self._met_elsewhere, ["circle", "other"], "left_semi")
+        return met.select(F.explode(F.array("customer_id", "partner")).alias("customer_id"))
+
+    def _met_elsewhere(self) -> DataFrame:
+        """Per circle, the customers of its smaller crowds who are not in its largest."""
+        placed = materialize(self._hot_customers.join(self._members, self._circles, "crowd"))
+        bitmaps = materialize(
+            placed.groupBy("crowd", F.bitmap_bucket_number("number").alias("block")).agg(
+                F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")
+            )
+        )
+        smaller = placed.where("crowd != largest").select("circle", "largest", "crowd").distinct()
+        hot_crowds = HotKeys.find(placed, "crowd")
+        wanted = hot_crowds.join(smaller, bitmaps.select("crowd", "block"), spread_by="circle")
+        sources = (
+            wanted.withColumn("crowd", F.explode(F.array("crowd", "largest")))
+            .repartition(shuffle_width(wanted), "circle", "block")
+            .distinct()
+        )
+        if bitmaps.count() <= MAX_BROADCAST_BITMAPS:
+            # Sorted beforehand, a circle's bitmaps are combined as they come and never shuffled.
+            ordered = sources.sortWithinPartitions("circle", "block")
+            with_bits = ordered.join(F.broadcast(bitmaps), ["crowd", "block"])
+        else:
+            with_bits = hot_crowds.join(sources, bitmaps, spread_by="circle", also_on=["block"])
+        of_largest = F.when(F.col("crowd") == F.col("largest"), F.bitmap_count("bits"))
+        added = F.bitmap_count(F.bitmap_or_agg("bits")) - F.zeroifnull(F.max(of_largest))
+        return (
+            with_bits.groupBy("circle", "block")
+            .agg(added.alias("added"))
+            .groupBy("circle")
+            .agg(F.sum("added").alias("elsewhere"))
         )
-
-    def _with_circle(self, pairs: DataFrame) -> DataFrame:
-        return self._hot_customers.join(pairs, self._circles, spread_by="partner")
 
     @staticmethod
     def _circle_of_each(members: DataFrame) -> DataFrame:
@@ -121,4 +150,5 @@ class _Crowds:
             F.concat_ws(":", *halves).alias("circle"),
             F.max_by("transaction_id", F.struct("customers", "transaction_id")).alias("largest"),
             F.max("customers").alias("largest_size"),
+            F.count("*").alias("crowds"),
         )

@@ -34,12 +34,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return (scratch_folder(spark) / name).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that.
+def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table in a new or the given scratch folder, and read that.
 
     This cuts the lineage, lets each reader prune columns and gives the optimizer the true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    path = ((folder or scratch_folder(rows.sparkSession)) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,10 +1,13 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daytally.operators.components import connected_components
+from daytally.reports import links
 from daytally.reports.links import linked_customers
 from tests.tables import bag, frame, rows_of
 
@@ -25,8 +28,12 @@ def by_brute_force(bookings):
             yield customer, min(group), len(group), len(direct)
 
 
-@pytest.mark.parametrize("sizes", [[2, 3] * 20, [90, 60, 30, 12, 12, 9, 9] + [1, 2, 3, 8] * 15])
-def test_groups_and_links_equal_a_brute_force_search(spark, sizes):
+@pytest.mark.parametrize(
+    "sizes", [[2, 3] * 20, [90, 60, 30, 12, 12, 9, 9] + [1, 2, 3, 8] * 15, [30] * 20 + [2, 8] * 9]
+)
+@pytest.mark.parametrize("broadcast_bitmaps", [0, 100])
+def test_groups_and_links_equal_a_brute_force_search(spark, monkeypatch, sizes, broadcast_bitmaps):
+    monkeypatch.setattr(links, "MAX_BROADCAST_BITMAPS", broadcast_bitmaps)
     rng = random.Random(0)
     bookings = [(f"t{n}", f"C{c}") for n, k in enumerate(sizes) for c in rng.sample(range(200), k)]
     odd = [(None, "C1"), (None, "C2"), ("t0", None), *bookings[:20]]
@@ -42,6 +49,15 @@ def test_an_id_shared_by_very_many_customers_is_not_expanded_into_pairs(spark):
     assert rows_of(found) == bag(("0", 100_000, 99_999, 100_000))
 
 
+def test_overlapping_crowds_of_very_many_customers_are_counted_exactly(spark):
+    is_member = np.random.default_rng(0).random((40_000, 20)) < 0.25
+    customers, ids = (numbers.astype(str) for numbers in np.nonzero(is_member))
+    raw = spark.createDataFrame(pa.table({"transaction_id": ids, "customer_id": customers}))
+    found = dict(linked_customers(raw).select("customer_id", "direct_links").collect())
+    for customer in np.flatnonzero(is_member.any(axis=1))[::200]:
+        assert found[str(customer)] == is_member[:, is_member[customer]].any(axis=1).sum() - 1
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(100).selectExpr("id", "id + 1 AS next")
     assert rows_of(connected_components(chain)) == bag(*[(node, 0) for node in range(101)])
