@@ -2,6 +2,10 @@
 
 ``from_json`` accepts trailing text and repeated names and turns numbers into strings, so it cannot
 say whether a record obeys a schema. Variants keep each value's JSON type and are strict.
+
+Spark's parser has fixed limits, as the JSON standard allows: 1,000 levels of nesting (of which the
+seal takes one), 1,000 characters in a number, 50,000 in a name and 20 million in a string. A text
+beyond them counts as malformed, even if the excess lies in a field that nobody reads.
 """
 
 from pyspark.sql import Column
@@ -9,18 +13,50 @@ from pyspark.sql import functions as F
 
 _STARTS_AN_OBJECT = r"\A[ \t\r\n]*\{"
 
+# A string with the colon that makes it a name, if there is one, or whatever lies between strings.
+_STRING_OR_OTHER = r'(?s)"(?:[^"\\]++|\\.)*+"(?:[ \t\r\n]*+:)?|[^"]++|".*+'
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse ``text`` as the first element of an array whose second element is a seal.
 
     The parser stops after one value and ignores the rest. Only if it finds the seal, a hash of the
     text, in second place was the text exactly one value.
+
+    A variant cannot hold a repeated name at any depth, but only the record's own names have to be
+    distinct. A text that fails is therefore tried again with its nested names numbered.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
+
+    def parsed(value: Column) -> Column:
+        sealed = F.concat(F.lit("["), value, F.lit(","), F.xxhash64(text), F.lit("]"))
+        return F.try_parse_json(sealed)
+
+    return F.coalesce(parsed(text), parsed(_with_nested_names_numbered(text)))
+
+
+def _with_nested_names_numbered(text: Column) -> Column:
+    """Number all names, see which of them Spark lists as the object's own, and spare those."""
+
+    def numbered(pieces: Column, spared: Column) -> Column:
+        def renamed(piece: Column, number: Column) -> Column:
+            is_name = piece.startswith('"') & piece.endswith(":")
+            new = F.concat(F.lit('"'), number, F.lit(" "), F.substr(piece, F.lit(2)))
+            return F.when(is_name & ~F.array_contains(spared, number), new).otherwise(piece)
+
+        return F.array_join(F.transform(pieces, renamed), "")
+
+    def sparing_own(pieces: Column) -> Column:
+        names = F.json_object_keys(numbered(pieces, F.array().cast("array<int>")))
+        own = F.transform(names, lambda name: F.substring_index(name, " ", 1).try_cast("int"))
+        return F.transform(F.array(own), lambda spared: numbered(pieces, spared))[0]
+
+    # A transform over one element names a value, which is then computed once.
+    pieces = F.regexp_extract_all(text, F.lit(_STRING_OR_OTHER), 0)
+    return F.transform(F.array(pieces), sparing_own)[0]
 
 
 def is_one_object(text: Column, sealed: Column) -> Column:
-    """Whether ``text`` is one standard JSON object in which no object repeats a name."""
+    """Whether ``text`` is one standard JSON object whose own names are distinct."""
     seal = F.try_variant_get(sealed, "$[1]", "long")
     return seal.eqNullSafe(F.xxhash64(text)) & text.rlike(_STARTS_AN_OBJECT)
 

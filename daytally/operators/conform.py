@@ -18,7 +18,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'malformed' (not exactly one JSON object with distinct
     names), 'missing_field' (a required field is absent or null) and 'wrong_type'. Names are
-    case-sensitive and unknown fields are ignored. Values are decoded but not judged.
+    case-sensitive and unknown fields are ignored, with any repeated names inside them. Values are
+    decoded but not judged. :mod:`daytally.functions.payloads` lists the parser's limits.
     """
     payload, sealed = F.col("payload"), F.col("sealed")
     types = [payloads.field_type(sealed, name).alias(name) for name in NEW_TRANSACTIONS.names]

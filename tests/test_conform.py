@@ -24,6 +24,8 @@ STATUSES = {
         line(customer='""'),
         line(more=', "merchant": null'),
         line(more=', "Amount": "x", "till": {"lane": [1, {"amount": "2"}]}'),
+        line(more=', "till": {"lane": 1, "lane" : [{"a\\":": ":", "a\\":": "\\\\"}]}'),
+        line(more=f', "deep": {"[" * 998}{"]" * 998}, "long": {"1" * 1000}'),
     ],
     "malformed": [
         None,
@@ -50,6 +52,11 @@ STATUSES = {
         line(more=', "amount": 2'),
         line(more=', "\\u0061mount": 2'),
         line(more=', "note": 1, "note": 1'),
+        line(more=', "till": {"a": 1, "a": 2}, "till": 3'),
+        line(more=', "till": {"a": 1, "a": 02}'),
+        line(more=', "till": {"a": 1, "a": 2}') + " x",
+        line(more=f', "deep": {"[" * 999}{"]" * 999}'),
+        line(more=f', "long": {"1" * 1001}'),
     ],
     "missing_field": [
         "{}",
@@ -63,6 +70,7 @@ STATUSES = {
         line(amount="[1]"),
         line(customer="7"),
         line(customer="{}"),
+        line(customer='{"a": 1, "a": 2}'),
         line(more=', "merchant": false'),
     ],
 }
