@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from daytally.functions.amounts import is_spend
 from daytally.functions.sketches import distinct_estimate, distinct_sketch
+from daytally.operators.broadcasts import computed_if_small
 from daytally.operators.history import TableHistory
 
 # About 0.4% standard error, for at most 64 KiB per commit.
 _ID_SKETCH_BITS = 16
 
-# Amounts are compared in bands of this width on the log scale, from under a cent to 9 million.
+# Amounts are compared in bands of this width on the log scale; 32-bit amounts span 769 of them.
 BAND_WIDTH = 0.25
-LOWEST_BAND, HIGHEST_BAND = -20, 64
 
 # Two samples of one distribution exceed this many units of noise once in a thousand times.
 _CRITICAL_DISTANCE = 1.95
@@ -44,13 +44,12 @@ def amount_drift(history: TableHistory, tolerance: float = 0.1) -> DataFrame:
     overlap), and null if either side is empty. A commit has ``drifted`` if its distance exceeds
     both ``tolerance`` and what chance explains. Only one count per commit and band is shuffled.
     """
-    band = F.floor(F.log("amount") / BAND_WIDTH).cast("int")
-    counted = (
+    counted = computed_if_small(
         history.rows.where(is_spend(F.col("amount")))
-        .withColumn("band", F.least(F.greatest(band, F.lit(LOWEST_BAND)), F.lit(HIGHEST_BAND)))
-        .groupBy("commit_version", "band")
+        .groupBy("commit_version", F.floor(F.log("amount") / BAND_WIDTH).alias("band"))
         .agg(F.count("*").alias("amounts"))
     )
+    lowest, highest = counted.agg(F.zeroifnull(F.min("band")), F.zeroifnull(F.max("band"))).first()
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
     earlier = Window.partitionBy("band").orderBy("commit_version").rowsBetween(start, -1)
     upwards = Window.partitionBy("commit_version").orderBy("band")
@@ -64,7 +63,7 @@ def amount_drift(history: TableHistory, tolerance: float = 0.1) -> DataFrame:
     is_far = distance > F.greatest(F.lit(tolerance), _CRITICAL_DISTANCE * noise)
     return (
         history.commits.select("commit_version")
-        .withColumn("band", F.explode(F.sequence(F.lit(LOWEST_BAND), F.lit(HIGHEST_BAND))))
+        .withColumn("band", F.explode(F.sequence(F.lit(lowest), F.lit(highest))))
         .join(counted, ["commit_version", "band"], "left")
         .fillna(0)
         .withColumn("earlier_amounts", F.zeroifnull(F.sum("amounts").over(earlier)))
@@ -77,24 +76,3 @@ def amount_drift(history: TableHistory, tolerance: float = 0.1) -> DataFrame:
         )
         .withColumn("drifted", F.when(distance.isNull(), False).otherwise(is_far))
     )
-
-
-def retention_report(history: TableHistory, retained_versions: int) -> DataFrame:
-    """Per commit, whether its rows are still needed if only the newest versions stay readable.
-
-    A commit that is not retained is needed as long as a retained snapshot contains it.
-    """
-    newest_first = Window.orderBy(F.desc("step"))
-    needed, written = F.col("data_needed"), F.col("rows_written")
-    return (
-        history.row_counts()
-        .withColumn("retained", F.row_number().over(newest_first) <= retained_versions)
-        .withColumn("data_needed", F.max("retained").over(Window.partitionBy("base_step")))
-        .select(
-            "commit_version",
-            "retained",
-            "data_needed",
-            F.when(needed, written).otherwise(0).alias("rows_kept"),
-            F.when(needed, 0).otherwise(written).alias("rows_freed"),
-        )
-    )

@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import UnionType
 from typing import Any, get_args
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daytally.commands import COMMANDS
 from daytally.errors import DaytallyError
 from daytally.session import build_session
+from daytally.sources.inputs import Source
 from daytally.streaming.feed import Feed
 
 log = logging.getLogger(__name__)
@@ -57,12 +58,14 @@ OPTION_HELP = {
     "seed": "the same seed gives the same records",
     "serving": "the serving table",
     "since": "first date, as yyyy-mm-dd",
-    "sink_format": "Spark data source to write through",
-    "sink_options": "its options, as a JSON object",
     "source": "the rows to read",
     "source_format": "Spark data source to read through, if the source is not Parquet",
+    "source_options": "its reader options, such as a version, as a JSON object",
+    "source_version": "version of a table that daytally stores, by default its newest",
     "state_partitions": "partitions of the stream's state, fixed at its first start",
     "statement": "the SQL text",
+    "store_format": "Spark data source of the outside store",
+    "store_options": "its options for writing and reading, as a JSON object",
     "table": "the stored table",
     "tables": "a JSON object from the names in the statement to stored tables",
     "take_over": "claim the serving table from a run that is known to be dead",
@@ -80,15 +83,28 @@ def _instant(text: str) -> datetime:
 
 
 _CONVERTERS = {date: date.fromisoformat, datetime: _instant, dict[str, str]: json.loads}
+_GROUPS = (Feed, Source)
 
 
 def _options_of(function: Callable) -> list[inspect.Parameter]:
-    """All parameters but the first, which is the session or the feed."""
-    return list(inspect.signature(function).parameters.values())[1:]
-
-
-def _takes_feed(function: Callable) -> bool:
-    return "feed" in inspect.signature(function).parameters
+    """The parameters other than the session, with a feed or a source as its own options."""
+    return [
+        option
+        for parameter in inspect.signature(function, eval_str=True).parameters.values()
+        if parameter.annotation is not SparkSession
+        for option in (
+            _options_of(parameter.annotation) if parameter.annotation in _GROUPS else [parameter]
+        )
+    ]
+
+
+def _call(function: Callable, values: Mapping[str, Any]) -> Any:
+    """Call a function with the values of its parameters, a feed or a source made from its own."""
+    arguments = [
+        _call(parameter.annotation, values) if parameter.annotation in _GROUPS else values[name]
+        for name, parameter in inspect.signature(function, eval_str=True).parameters.items()
+    ]
+    return function(*arguments)
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
@@ -112,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function)
         command = choices.add_parser(name, help=text.splitlines()[0], description=text)
-        for option in (_options_of(Feed) if _takes_feed(function) else []) + _options_of(function):
+        for option in _options_of(function):
             _add_option(command, option)
         if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--output", help="write the result to this new Parquet folder")
@@ -123,13 +139,8 @@ def build_parser() -> argparse.ArgumentParser:
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run one parsed command and return the exit code: 0, or 1 after any failure."""
     function, started = COMMANDS[arguments.command], time.monotonic()
-
-    def values_for(receiver: Callable) -> dict[str, Any]:
-        return {option.name: getattr(arguments, option.name) for option in _options_of(receiver)}
-
     try:
-        context = Feed(spark, **values_for(Feed)) if _takes_feed(function) else spark
-        result = function(context, **values_for(function))
+        result = _call(function, {**vars(arguments), "spark": spark})
         if result is not None and arguments.output:
             result.write.parquet(arguments.output)
         elif result is not None:

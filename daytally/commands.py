@@ -1,6 +1,7 @@
 """The commands of the command line: each binds a job to the locations that the user names.
 
-Inputs can be folders of Parquet files or tables stored by this library.
+Inputs can be folders of Parquet files or tables stored by this library. Transactions can also come
+from any other source that Spark can read.
 """
 
 from collections.abc import Callable
@@ -11,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally import schemas
 from daytally.errors import DaytallyError, UnknownVersionError
-from daytally.operators import cleaning, diffs, gates, loads, lookups, totals
+from daytally.operators import cleaning, diffs, gates, loads, totals
 from daytally.operators.history import OVERWRITE
 from daytally.plans import batches, etl, incremental, recovery, transactions
 from daytally.plans.daily_run import FAILED, DailyRun, outcome_table
 from daytally.plans.ingest import LineIntake, ingest_records, ingest_report
-from daytally.plans.mirror import mirror_totals
+from daytally.plans.mirror import compare_store, mirror_totals, require_in_line, sync_store
 from daytally.queries import all_queries, find_query
 from daytally.sources.connectors import Connector
 from daytally.sources.export import write_export
-from daytally.sources.inputs import open_stored, read_declared, read_stored
+from daytally.sources.inputs import Source, open_stored, read_customer, read_declared, read_stored
 from daytally.sources.keyed import KeyedTable
 from daytally.sources.serving import ServingTable, serving_table, set_up_serving_table
 from daytally.sources.synthetic import RecordShape, synthetic_records
@@ -33,7 +34,12 @@ from daytally.streaming.totals import (
     maintain_totals,
     upsert_totals,
 )
-from daytally.streaming.transactions import follow_commits, ingest_lines, track_latest
+from daytally.streaming.transactions import (
+    follow_commits,
+    follow_table,
+    ingest_lines,
+    track_latest,
+)
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -44,12 +50,6 @@ def command(function: Callable) -> Callable:
     return function
 
 
-def _transactions(spark: SparkSession, path: str, source_format: str | None = None) -> DataFrame:
-    if source_format:
-        return Connector(source_format, {"path": path}).read(spark, schemas.TRANSACTIONS)
-    return read_declared(spark, path, schemas.TRANSACTIONS)
-
-
 def _records(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.INCOMING_RECORDS)
 
@@ -74,12 +74,6 @@ def generate(
     return synthetic_records(spark, shape, seed)
 
 
-@command
-def generate_like(spark: SparkSession, records: str, seed: int = 0) -> DataFrame:
-    """Invent records with the size, skew and dirt of real ones, for a load test."""
-    return synthetic_records(spark, RecordShape.of(_records(spark, records)), seed)
-
-
 @command
 def daily_run(
     spark: SparkSession,
@@ -91,10 +85,13 @@ def daily_run(
     retry_delay_seconds: float = DailyRun.retry_delay_seconds,
     deadline: datetime | None = None,
     take_over: bool = False,
+    store_format: str | None = None,
+    store_options: dict[str, str] | None = None,
 ) -> None:
     """Ingest, check the input, load and verify; the same run id resumes a run.
 
-    Past the deadline the run stops at the next safe point. Take over only from a dead run.
+    Past the deadline the run stops at the next safe point. Take over only from a dead run. Given an
+    outside store, the run ends by bringing that in line and checking it.
     """
     outcomes = DailyRun(
         _records(spark, records),
@@ -105,17 +102,26 @@ def daily_run(
         retry_delay_seconds=retry_delay_seconds,
         take_over=take_over,
         should_stop=lambda _: deadline is not None and datetime.now(timezone.utc) > deadline,
+        store=Connector(store_format, store_options or {}) if store_format else None,
     ).run()
-    outcome_table(spark, outcomes).drop("error").show()
+    outcome_table(spark, outcomes).show()
     for outcome in outcomes:
         if outcome.status == FAILED:
             raise DaytallyError(f"step {outcome.step} failed")
 
 
+@command
+def run_from(
+    spark: SparkSession, source: Source, serving: str, minimum_rows: int = gates.MIN_INPUT_ROWS
+) -> None:
+    """Check, load and verify transactions that another tool keeps, without ingesting them."""
+    print(etl.load_checked(source.read(spark), serving, minimum_rows), "totals served")
+
+
 @command
 def ingest(spark: SparkSession, records: str, table: str, run_id: str | None = None) -> DataFrame:
-    """Commit a run's records to the transaction table and report on every commit."""
-    return ingest_report(ingest_records(_records(spark, records), table, run_id))
+    """Commit a run's records to the transaction table and report on its commits."""
+    return ingest_report(*ingest_records(_records(spark, records), table, run_id))
 
 
 @command
@@ -126,9 +132,11 @@ def conform(spark: SparkSession, lines: str, table: str, quarantine: str) -> Non
 
 
 @command
-def check_input(spark: SparkSession, table: str, minimum_rows: int = gates.MIN_INPUT_ROWS) -> None:
+def check_input(
+    spark: SparkSession, source: Source, minimum_rows: int = gates.MIN_INPUT_ROWS
+) -> None:
     """Fail unless the transaction table exists and has enough live rows."""
-    print(gates.require_input(VersionedTable.open(spark, table).read(), minimum_rows), "live rows")
+    print(gates.require_input(source.read(spark), minimum_rows), "live rows")
 
 
 @command
@@ -142,18 +150,17 @@ def setup(spark: SparkSession, serving: str, fill_from: str | None = None) -> No
 @command
 def load(
     spark: SparkSession,
-    source: str,
+    source: Source,
     serving: str,
     quarantine: str | None = None,
     repair_times: bool = False,
-    source_format: str | None = None,
 ) -> None:
     """The main job: total the raw transactions and upsert them into the serving table.
 
     One bad total fails the job and nothing is loaded, unless there is a quarantine to put it in.
     On request, times in another unambiguous form are read as well.
     """
-    raw = _transactions(spark, source, source_format)
+    raw = source.read(spark)
     if repair_times:
         raw = cleaning.repair_times(raw)
     if quarantine:
@@ -163,27 +170,34 @@ def load(
 
 
 @command
-def dry_run(spark: SparkSession, source: str, serving: str) -> DataFrame:
+def dry_run(spark: SparkSession, source: Source, serving: str) -> DataFrame:
     """Show per date what a load would insert, change and leave behind."""
-    computed = totals.daily_totals(_transactions(spark, source))
+    computed = totals.daily_totals(source.read(spark))
     return loads.dry_run(_served(spark, serving), computed).orderBy("transaction_date")
 
 
 @command
-def verify(spark: SparkSession, serving: str, source: str | None = None) -> None:
-    """Fail if the serving table is empty or, given a source, lacks any of its totals."""
-    served = _served(spark, serving)
-    if source:
-        found = gates.require_loaded(served, totals.daily_totals(_transactions(spark, source)))
+def verify(
+    spark: SparkSession,
+    serving: str,
+    source: Source,
+    store_format: str | None = None,
+    store_options: dict[str, str] | None = None,
+) -> None:
+    """Fail if the serving table is empty, lacks a total of a source, or differs from a store."""
+    if source.is_named():
+        print(etl.verify_load(source.read(spark), serving), "totals served")
     else:
-        found = gates.require_not_empty(served)
-    print(found, "totals served")
+        print(gates.require_not_empty(_served(spark, serving)), "totals served")
+    if store_format:
+        store = Connector(store_format, store_options or {})
+        print(require_in_line(compare_store(_served(spark, serving), store)), "totals in the store")
 
 
 @command
-def backfill(spark: SparkSession, source: str, serving: str, first: date, last: date) -> None:
+def backfill(spark: SparkSession, source: Source, serving: str, first: date, last: date) -> None:
     """Recompute a range of dates and replace it in the serving table, stale keys included."""
-    etl.backfill(_transactions(spark, source), serving, first, last)
+    etl.backfill(source.read(spark), serving, first, last)
 
 
 @command
@@ -208,13 +222,13 @@ def refresh(spark: SparkSession, table: str, target: str, ledger: str) -> None:
 @command
 def clean(
     spark: SparkSession,
-    source: str,
+    source: Source,
     valid: str | None = None,
     rejected: str | None = None,
     latest: str | None = None,
 ) -> None:
     """Replace any of the tables of valid transactions, rejected rows and latest rows."""
-    raw = _transactions(spark, source)
+    raw = source.read(spark)
     if not (valid or rejected or latest):
         raise DaytallyError("name at least one table to write")
     if valid:
@@ -236,7 +250,7 @@ def lookup(
     spark: SparkSession, serving: str, customer: str, since: date | None = None
 ) -> DataFrame:
     """Show one customer's totals, newest first."""
-    return lookups.customer_totals(_served(spark, serving), customer, since)
+    return read_customer(spark, serving, customer, since)
 
 
 @command
@@ -247,10 +261,20 @@ def export(spark: SparkSession, serving: str, folder: str) -> None:
 
 @command
 def mirror(
-    spark: SparkSession, serving: str, name: str, sink_format: str, sink_options: dict[str, str]
+    spark: SparkSession, serving: str, name: str, store_format: str, store_options: dict[str, str]
 ) -> None:
     """Send the totals that have changed to a keyed store, through its Spark connector."""
-    mirror_totals(ServingTable.open(spark, serving), Connector(sink_format, sink_options), name)
+    mirror_totals(ServingTable.open(spark, serving), Connector(store_format, store_options), name)
+
+
+@command
+def sync(
+    spark: SparkSession, serving: str, store_format: str, store_options: dict[str, str]
+) -> DataFrame:
+    """Make an outside store hold exactly the served totals, and fail unless it then does."""
+    report = sync_store(_served(spark, serving), Connector(store_format, store_options))
+    require_in_line(report)
+    return report.orderBy("transaction_date")
 
 
 @command
@@ -292,11 +316,8 @@ def diff(
     spark: SparkSession, table: str, old_version: int, new_version: int, of_totals: bool = False
 ) -> DataFrame:
     """List the transactions, or the totals, that differ between two versions."""
-    stored = VersionedTable.open(spark, table)
-    if stored.has_expired(oldest := min(old_version, new_version)):
-        raise UnknownVersionError(f"version {oldest} of {table} has expired")
     compare = diffs.changed_totals if of_totals else diffs.changed_transactions
-    return compare(stored.history(), old_version, new_version)
+    return compare(VersionedTable.open(spark, table).history(), old_version, new_version)
 
 
 @command
@@ -314,7 +335,7 @@ def rollback(spark: SparkSession, table: str, version: int) -> None:
 
 @command
 def compact(spark: SparkSession, table: str) -> None:
-    """Fold a stored table's upserts or appends into one version, so that reads are plain scans."""
+    """Fold a stored table's upserts or appends in; months without changes are left alone."""
     open_stored(spark, table).compact()
 
 
@@ -351,10 +372,16 @@ def stream_latest(feed: Feed, table: str) -> None:
 
 
 @command
-def stream_replica(feed: Feed, commit_log: str, table: str) -> None:
-    """Keep a deduplicated replica of a versioned table as the rows of its commits land."""
-    read_log = partial(read_declared, feed.spark, commit_log, schemas.TABLE_COMMITS)
-    follow_commits(feed, read_log, table)
+def stream_replica(feed: Feed, table: str, commit_log: str | None = None) -> None:
+    """Keep a deduplicated replica of a versioned table as its commits are made.
+
+    The folder is a table that daytally stores, or receives the rows of the commits in a commit log.
+    """
+    if commit_log is None or VersionedTable.exists(feed.spark, feed.folder):
+        follow_table(VersionedTable.open(feed.spark, feed.folder), table, feed.interval_seconds)
+    else:
+        read_log = partial(read_declared, feed.spark, commit_log, schemas.TABLE_COMMITS)
+        follow_commits(feed, read_log, table)
 
 
 @command
@@ -384,6 +411,6 @@ def stream_quality(feed: Feed, table: str) -> None:
 
 
 @command
-def stream_day_close(feed: Feed, table: str) -> DataFrame:
-    """Compare each day's totals at its close with what later records have made of them."""
-    return close_days(feed, table)
+def stream_day_close(feed: Feed, table: str) -> None:
+    """Keep each day's totals at its close beside what later records have made of them."""
+    close_days(feed, table)

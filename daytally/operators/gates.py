@@ -107,24 +107,29 @@ def require_not_empty(target: DataFrame) -> int:
     return found
 
 
-def verification_report(target: DataFrame, sent: DataFrame) -> DataFrame:
-    """One row that says whether ``target`` holds every ``sent`` total, compared in 32 bits."""
+def verification_report(
+    target: DataFrame, sent: DataFrame, near_sent: DataFrame | None = None
+) -> DataFrame:
+    """One row that says whether ``target`` holds every ``sent`` total, compared in 32 bits.
+
+    The target as a whole is only counted. The totals are looked up in ``near_sent``, if that is
+    given: any part of the target that has all its rows with a sent key.
+    """
+    held = target if near_sent is None else near_sent
+    compared = pair_totals(held, sent, how="right").agg(
+        F.count("*").alias("source_rows"),
+        F.count_if(F.isnull("stored")).alias("missing_rows"),
+        F.count_if(F.col("stored") != F.col("sent")).alias("different_rows"),
+    )
     faults = F.col("missing_rows") + F.col("different_rows")
-    return (
-        pair_totals(target, sent)
-        .agg(
-            F.count("stored").alias("target_rows"),
-            F.count("sent").alias("source_rows"),
-            F.count_if(F.isnull("stored")).alias("missing_rows"),
-            F.count_if(F.col("stored") != F.col("sent")).alias("different_rows"),
-        )
-        .withColumn("passed", (F.col("target_rows") > 0) & (faults == 0))
+    return compared.select(target.agg(F.count("*")).scalar().alias("target_rows"), "*").withColumn(
+        "passed", (F.col("target_rows") > 0) & (faults == 0)
     )
 
 
-def require_loaded(target: DataFrame, sent: DataFrame) -> int:
-    """Raise if ``target`` is empty or lacks any ``sent`` total; return its number of rows."""
-    report = verification_report(target, sent).first()
+def require_verified(verification: DataFrame) -> int:
+    """Raise unless a :func:`verification_report` has passed; return the target's number of rows."""
+    report = verification.first()
     if not report["passed"]:
         failures = [] if report["target_rows"] else [_EMPTY_TARGET]
         failures += [f"{report[n]} {n}" for n in ("missing_rows", "different_rows") if report[n]]

@@ -5,7 +5,7 @@ it (or else from the first commit) through it. The log has one row per commit, s
 run over it here do not grow with the data.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -44,10 +44,15 @@ def _is_overwrite() -> Column:
 
 @dataclass(frozen=True)
 class TableHistory:
-    """A commit log, and every row that any commit wrote with its ``commit_version``."""
+    """A commit log, and every row that any commit wrote with its ``commit_version``.
+
+    Versions before ``oldest_readable`` have expired. Their rows may still be part of later
+    snapshots, but asking for such a version, by its number or by a time, is an error.
+    """
 
     commits: DataFrame
     rows: DataFrame
+    oldest_readable: int | None = None
 
     def highest_version(self, condition: Column | None = None) -> int | None:
         """The highest version among the commits that meet ``condition``, or None."""
@@ -59,11 +64,13 @@ class TableHistory:
         """The version that a reader saw at ``instant``, which must carry its time zone."""
         if instant.tzinfo is None:
             raise ValueError("the instant needs a time zone")
-        return self.highest_version(F.col("committed_at") <= F.lit(instant))
+        return self._unless_expired(self.highest_version(F.col("committed_at") <= F.lit(instant)))
 
     def version_before(self, version: int | None) -> int | None:
         """The next lower listed version; None if there is none or ``version`` is None."""
-        return self.highest_version(F.col("commit_version") < F.lit(version))
+        if version is None:
+            return None
+        return self._unless_expired(self.highest_version(F.col("commit_version") < version))
 
     def last_overwrite(self) -> int | None:
         """The version at which the live rows begin; None if the table was only appended to."""
@@ -73,6 +80,7 @@ class TableHistory:
         """The commits of a version's snapshot. None is the empty table before the first commit."""
         if version is None:
             return VersionRange(may_have_gaps=False)
+        self._unless_expired(version)
         found = self._range_of_newest(self.commits.where(F.col("commit_version") <= version))
         if found.last != version:
             raise UnknownVersionError(f"the commit log has no version {version}")
@@ -109,7 +117,7 @@ class TableHistory:
     def part(self, versions: VersionRange) -> "TableHistory":
         """The history of a range of commits that begins with the base of a snapshot."""
         inside = versions.holds_row()
-        return TableHistory(self.commits.where(inside), self.rows.where(inside))
+        return replace(self, commits=self.commits.where(inside), rows=self.rows.where(inside))
 
     def timeline(self) -> DataFrame:
         """The log with each commit's place in it.
@@ -142,6 +150,12 @@ class TableHistory:
         numbered = self._with_rows_written(self.commits).withColumn("position", position)
         return numbered.orderBy("position")
 
+    def _unless_expired(self, version: int | None) -> int | None:
+        """Once anything has expired, so has the empty table before the first commit."""
+        if self.oldest_readable is not None and (version is None or version < self.oldest_readable):
+            raise UnknownVersionError(f"the versions before {self.oldest_readable} have expired")
+        return version
+
     def _with_rows_written(self, commits: DataFrame) -> DataFrame:
         written = self.rows.groupBy("commit_version").agg(F.count("*").alias("rows_written"))
         return commits.join(written, "commit_version", "left").fillna({"rows_written": 0})

@@ -1,7 +1,5 @@
 """What loading totals into the serving table does, worked out for all batches at once."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +98,6 @@ def served_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def stale_keys(serving: DataFrame, totals: DataFrame, first: date, last: date) -> DataFrame:
-    """The stored keys dated ``first`` through ``last`` for which ``totals`` has no row."""
-    in_range = serving.where(F.col("transaction_date").between(first, last))
-    return in_range.select(*TOTAL_KEY).join(totals, list(TOTAL_KEY), "left_anti")
+def stale_keys(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """The stored keys for which ``totals`` has no row."""
+    return stored.select(*TOTAL_KEY).join(totals, list(TOTAL_KEY), "left_anti")

@@ -122,8 +122,8 @@ def as_served(totals: DataFrame, *more: str) -> DataFrame:
     return totals.select(*TOTAL_KEY, F.col("daily_total").cast("float"), *more)
 
 
-def pair_totals(stored: DataFrame, sent: DataFrame) -> DataFrame:
-    """Every key of either side with its ``stored`` and its ``sent`` total in 32 bits.
+def pair_totals(stored: DataFrame, sent: DataFrame, how: str = "full") -> DataFrame:
+    """The keys, by default those of either side, with the ``stored`` and ``sent`` 32-bit totals.
 
     Each total is wrapped in a struct that is null only where the key is absent, so ``==`` and
     ``!=`` treat a null total as a value, and NaN as equal to itself.
@@ -132,7 +132,7 @@ def pair_totals(stored: DataFrame, sent: DataFrame) -> DataFrame:
     def side(totals: DataFrame, name: str) -> DataFrame:
         return as_served(totals).select(*TOTAL_KEY, F.struct("daily_total").alias(name))
 
-    return side(stored, "stored").join(side(sent, "sent"), list(TOTAL_KEY), "full")
+    return side(stored, "stored").join(side(sent, "sent"), list(TOTAL_KEY), how)
 
 
 def spending_days(totals: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The daily chain: ingest, check the input, transform and load, verify.
 
 When to start it is left to the scheduler of the site. Starting a run again under the same id is
-always safe: finished steps are not repeated and no commit is made twice.
+always safe: finished steps are not repeated and no commit is made twice. Every step reads the
+version that this run ingested, so a run may also be resumed after later ones have finished.
 """
 
 from __future__ import annotations
@@ -10,20 +11,25 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from daytally.errors import ConcurrentRunError, GateError, RunStopped
+from daytally.errors import ConcurrentRunError, GateError, RunStopped, UnknownVersionError
 from daytally.operators.gates import MIN_INPUT_ROWS, require_input, require_not_empty
 from daytally.plans.etl import load_daily_totals
-from daytally.plans.ingest import ingest_records
+from daytally.plans.ingest import ingest_records, ingest_writer
+from daytally.plans.mirror import require_in_line, sync_store
+from daytally.schemas import TOTAL_KEY
+from daytally.sources.connectors import Connector
 from daytally.sources.files import Location, RecordLog
-from daytally.sources.keyed import KeyedTable
 from daytally.sources.lease import Lease
-from daytally.sources.versioned import Mark, VersionedTable
+from daytally.sources.serving import ServingTable
+from daytally.sources.versioned import Commit, Mark, VersionedTable, rows_written_by
 
 log = logging.getLogger(__name__)
 
@@ -32,15 +38,19 @@ SUCCESS, FAILED, SKIPPED = "success", "failed", "skipped"
 # Besides the start of each step, a run can stop here: its totals are written but not yet visible.
 BEFORE_PUBLISH = "publish"
 
+# A run marks its load with this, its id, and the version that it has loaded.
+_LOADER = "load "
+
 
 class StepOutcome(NamedTuple):
-    """How one step ended, and how many rows it dealt with."""
+    """How one step ended, how many rows it dealt with, and which version the run ingested."""
 
     step_no: int
     step: str
     status: str
     row_count: int | None = None
     error: str | None = None
+    version: int | None = None
 
 
 @dataclass(frozen=True)
@@ -48,7 +58,8 @@ class DailyRun:
     """One day's run from incoming records to the serving table.
 
     ``should_stop`` is asked with the name of each step, and with ``BEFORE_PUBLISH``, whether the
-    run should end there. ``take_over`` claims the target from a run that is known to be dead.
+    run should end there. ``take_over`` claims the target from a run that is known to be dead. With
+    a ``store``, the chain ends by bringing that outside store in line and checking it.
     """
 
     records: DataFrame
@@ -60,6 +71,7 @@ class DailyRun:
     retry_delay_seconds: float = 30
     take_over: bool = False
     should_stop: Callable[[str], bool] | None = None
+    store: Connector | None = None
 
     def run(self) -> list[StepOutcome]:
         """Run the steps that are not finished yet; those after a failed one are skipped."""
@@ -71,6 +83,8 @@ class DailyRun:
                 "transform_and_load": lambda: self._transform_and_load(lease),
                 "verify": self._verify,
             }
+            if self.store:
+                steps["sync_store"] = self._sync_store
             journal = RecordLog(target / "_runs" / f"run={quote(self.run_id, safe='')}")
             recorded = [StepOutcome(**record) for record in journal.newest_first()]
             finished = {outcome.step: outcome for outcome in recorded if outcome.status == SUCCESS}
@@ -102,7 +116,7 @@ class DailyRun:
             if attempt:
                 time.sleep(self.retry_delay_seconds * 2 ** (attempt - 1))
             try:
-                outcome = StepOutcome(step_no, step, SUCCESS, work())
+                outcome = StepOutcome(step_no, step, SUCCESS, work(), version=self._version())
             except (RunStopped, ConcurrentRunError):
                 raise
             except GateError as refusal:
@@ -116,32 +130,56 @@ class DailyRun:
                 break
         return outcome
 
-    def _stored_transactions(self) -> DataFrame:
-        return VersionedTable.open(self._spark, self.transactions_path).read()
+    def _ingested(self) -> tuple[VersionedTable, Commit]:
+        """The transaction table, and the commit with which this run's records were complete."""
+        table = VersionedTable.open(self._spark, self.transactions_path)
+        commit = table.last_commit_of(ingest_writer(self.run_id))
+        if commit is None:
+            raise UnknownVersionError(f"{table.path} has no records of run {self.run_id}")
+        return table, commit
+
+    def _version(self) -> int:
+        return self._ingested()[1].commit_version
 
     def _ingest(self) -> int:
-        table = ingest_records(self.records, self.transactions_path, self.run_id)
-        return sum(commit.rows_written for commit in table.live_commits())
+        table, version = ingest_records(self.records, self.transactions_path, self.run_id)
+        return rows_written_by(table.live_commits(version))
 
     def _check_input(self) -> int:
-        return require_input(self._stored_transactions(), self.minimum_rows)
+        table, commit = self._ingested()
+        return require_input(table.read(commit.commit_version), self.minimum_rows)
 
     def _transform_and_load(self, lease: Lease) -> int:
+        table, commit = self._ingested()
         report = load_daily_totals(
-            self._stored_transactions(),
+            table.read(commit.commit_version),
             self.serving_path,
-            Mark(f"load {self.run_id}", 0),
+            Mark(f"{_LOADER}{self.run_id}", commit.commit_version),
             before_publish=lambda: self._go_on_to(BEFORE_PUBLISH, lease),
+            newer_keys=self._keys_of_later_runs(commit),
         )
         return report.totals_loaded
 
+    def _keys_of_later_runs(self, ingested: Commit) -> DataFrame | None:
+        """The keys that runs which ingested after this one have loaded; None if there are none."""
+        if not VersionedTable.exists(self._spark, self.serving_path):
+            return None
+        serving = VersionedTable.open(self._spark, self.serving_path)
+        since = takewhile(lambda c: c.committed_at >= ingested.committed_at, serving.commits())
+        loads = [c for c in since if c.mark and c.mark.writer.startswith(_LOADER)]
+        later = [load for load in loads if load.mark.number > ingested.commit_version]
+        return serving.read_commits(later).select(*TOTAL_KEY) if later else None
+
     def _verify(self) -> int:
-        return require_not_empty(KeyedTable.open(self._spark, self.serving_path).read())
+        return require_not_empty(ServingTable.open(self._spark, self.serving_path).read())
+
+    def _sync_store(self) -> int:
+        totals = ServingTable.open(self._spark, self.serving_path).totals()
+        return require_in_line(sync_store(totals, self.store))
 
 
 def outcome_table(spark: SparkSession, outcomes: Sequence[StepOutcome]) -> DataFrame:
-    """The outcomes of a run's steps as a DataFrame."""
+    """How each of a run's steps ended, as a DataFrame."""
+    schema = StructType.fromDDL("step_no int, step string, status string, row_count long")
     rows = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes])
-    return spark.createDataFrame(
-        rows, "step_no int, step string, status string, row_count long, error string"
-    )
+    return spark.createDataFrame(rows.select(schema.names), schema)

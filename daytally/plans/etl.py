@@ -11,10 +11,10 @@ from pyspark.sql.types import StringType
 
 from daytally.operators import gates, totals
 from daytally.operators.loads import stale_keys
-from daytally.schemas import COMPUTED_TOTALS, columns
+from daytally.schemas import COMPUTED_TOTALS, TOTAL_KEY, columns
 from daytally.sources.keyed import DELETED
 from daytally.sources.scratch import cached, materialize
-from daytally.sources.serving import serving_table
+from daytally.sources.serving import ServingTable, serving_table
 from daytally.sources.versioned import Mark, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -38,12 +38,14 @@ def load_daily_totals(
     serving_path: str,
     mark: Mark | None = None,
     before_publish: Callable[[], None] | None = None,
+    newer_keys: DataFrame | None = None,
 ) -> LoadReport:
     """The main job: deduplicate, validate and total ``raw``, then upsert into the serving table.
 
     The source is read once. One aggregate over the tallies gives every stage's count and every
     rule's violations; if a rule is broken, :class:`~daytally.errors.GateError` is raised before
-    anything is written. Stored totals are replaced, never added to, and no key is deleted.
+    anything is written. Stored totals are replaced, never added to, and no key is deleted. The
+    ``newer_keys`` hold totals of a later run already, and are left as they are.
     """
     with cached(totals.daily_tallies(raw)) as tallies:
         counts = tallies.agg(
@@ -63,12 +65,31 @@ def load_daily_totals(
             preview = totals.first_totals(computed).toPandas()
             log.info("first totals:\n%s", preview.to_string(index=False))
         gates.require_no_violations(counts, counts["total_count"])
+        if newer_keys is not None:
+            computed = computed.join(newer_keys, list(TOTAL_KEY), "left_anti")
         table = serving_table(raw.sparkSession, serving_path)
         commit = table.load(computed, mark, before_publish)
     log.info("%d totals loaded", commit.rows_written)
     return LoadReport(extracted, extracted - kept, kept - valid, commit.rows_written)
 
 
+def load_checked(raw: DataFrame, serving_path: str, minimum: int = gates.MIN_INPUT_ROWS) -> int:
+    """The daily chain for transactions that another tool keeps: check them, load, and verify.
+
+    A failed check or gate raises before anything is written. Returns the number of served totals.
+    """
+    gates.require_input(raw, minimum)
+    load_daily_totals(raw, serving_path)
+    return verify_load(raw, serving_path)
+
+
+def verify_load(raw: DataFrame, serving_path: str) -> int:
+    """Raise unless the serving table holds every total of ``raw``; return its number of rows."""
+    table = ServingTable.open(raw.sparkSession, serving_path)
+    with cached(totals.daily_totals(raw)) as expected:
+        return gates.require_verified(table.verification(expected))
+
+
 def load_with_quarantine(raw: DataFrame, serving_path: str, quarantine_path: str) -> DataFrame:
     """Load the good totals and set the others aside, instead of refusing the whole load.
 
@@ -97,6 +118,7 @@ def backfill(raw: DataFrame, serving_path: str, first: date, last: date) -> None
     with cached(totals.daily_totals_between(raw, first, last)) as computed:
         gates.require_loadable(computed)
         table = serving_table(raw.sparkSession, serving_path)
-        stale = stale_keys(table.read(), computed, first, last).withColumn(DELETED, F.lit(True))
+        stored = table.read_where(first=first, last=last)
+        stale = stale_keys(stored, computed).withColumn(DELETED, F.lit(True))
         table.load(computed.unionByName(stale, allowMissingColumns=True))
     log.info("%s to %s replaced", first, last)

@@ -1,9 +1,8 @@
 """Daily totals that are kept current by reworking only what new rows touch."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -12,10 +11,18 @@ from daytally.operators.broadcasts import ChangedKeys
 from daytally.operators.cleaning import with_transaction_date
 from daytally.operators.dedup import FOR_TOTALS, keep_latest, parse_times, precedence, values_of
 from daytally.operators.history import APPEND, OVERWRITE, TableHistory
-from daytally.operators.totals import has_total, sum_by_day
+from daytally.operators.totals import has_total
 from daytally.schemas import CLEAN_TRANSACTIONS, COMPUTED_TOTALS, TOTAL_KEY, columns
+from daytally.sources.buckets import rows_with_ids
 from daytally.sources.keyed import DELETED, KeyedTable
-from daytally.sources.versioned import Commit, Mark, VersionedTable, rows_written_by
+from daytally.sources.versioned import (
+    Commit,
+    Mark,
+    VersionedTable,
+    narrowed,
+    partitions_of,
+    rows_written_by,
+)
 
 log = logging.getLogger(__name__)
 
@@ -24,21 +31,58 @@ POSTINGS = columns(
     sign=IntegerType(),
 )
 
-MAX_LEDGER_COMMITS = 200
-
+_DATE = "transaction_date"
 _REFRESH = "refresh"
 
 
-class Ledger:
-    """A stored, append-only account of which row stands for each transaction.
+class Postings:
+    """A stored account of amounts that enter totals, with ``sign`` 1, and leave them, with -1.
 
-    A row that takes the lead for its id is posted with ``sign`` 1, and the row it displaces with
-    -1. Affected totals are summed afresh from the postings that have not been cancelled, never
+    It has a folder per date, and the totals that a commit affects are summed from the folders of
+    their dates alone. They are summed afresh from the postings that have not been cancelled, never
     adjusted, so they equal a full recomputation even after a NaN or a huge amount is corrected.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.table = VersionedTable.create(spark, path, schema, [_DATE])
+
+    def commit(self, postings: DataFrame, mode: str, mark: Mark) -> Commit:
+        return self.table.commit(postings.hint("rebalance", _DATE), mode, mark)
+
+    def totals_touched_by(self, commit: Commit, *also_by: str) -> DataFrame:
+        """``daily_total`` and ``transactions`` of the commit's keys, apart by any ``also_by``.
+
+        Other keys of the same dates may come along; only the commit's own are ``is_touched``.
+        """
+        is_valid = is_valid_amount(F.col("amount"))
+        posted = self.table.read_commits([commit]).where(is_valid)
+        live = self.table.live_commits(commit.commit_version)
+        keys = ChangedKeys.of(posted, TOTAL_KEY, commit.rows_written, rows_written_by(live))
+        earlier = self.table.read_commits(narrowed(live[1:], partitions_of([commit])))
+        is_new, times = F.col("commit_version") == commit.commit_version, F.col("times")
+        return (
+            keys.touched(earlier.where(is_valid))
+            .unionByName(posted)
+            .groupBy(*TOTAL_KEY, *also_by, F.col("amount").cast("double").alias("amount"))
+            .agg(F.sum("sign").alias("times"), F.bool_or(is_new).alias("is_touched"))
+            .groupBy(*TOTAL_KEY, *also_by)
+            .agg(
+                to_cents(F.sum(F.when(times > 0, times * F.col("amount")))).alias("daily_total"),
+                F.sum(times).alias("transactions"),
+                F.bool_or("is_touched").alias("is_touched"),
+            )
+        )
+
+
+class Ledger:
+    """Which row stands for each transaction, as :class:`Postings`.
+
+    A row that takes the lead for its id is posted, and the row that it displaces is cancelled.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable.create(spark, path, POSTINGS)
+        self._postings = Postings(spark, path, POSTINGS)
+        self.table = self._postings.table
 
     def post(self, raw: DataFrame, mark: Mark, mode: str = APPEND) -> DataFrame:
         """Enter raw rows, once per ``mark``; an overwrite forgets everything before them.
@@ -46,53 +90,23 @@ class Ledger:
         Returns the totals that they affect. A key that has lost its last transaction comes back
         with ``transactions`` 0.
         """
-        if len(self.table.live_commits()) >= MAX_LEDGER_COMMITS:
-            self.consolidate()
         earlier = [] if mode == OVERWRITE else self.table.live_commits()
-        rivals = self._read_near(earlier, raw, ["transaction_id"], raw.count() if earlier else 0)
-        return self._totals_touched_by(self.table.commit(_postings(rivals, raw), mode, mark))
+        postings = _postings(rows_with_ids(self.table, earlier, raw), raw)
+        totals = self._postings.totals_touched_by(self._postings.commit(postings, mode, mark))
+        return totals.where("is_touched").drop("is_touched")
 
-    def consolidate(self, keep: Column | None = None, mark: Mark | None = None) -> None:
-        """Rewrite the ledger as one posting per transaction, forgetting those not to ``keep``.
+    def forget_before(self, first_day: int, mark: Mark) -> None:
+        """Rewrite the ledger, once per ``mark``, as the leads dated from a day since 1970 on.
 
         Older versions expire, except the last, which a batch that is repeated after a crash reads.
         """
-        if mark and self.table.has_applied(mark):
+        if self.table.has_applied(mark):
             return
-        leads = with_transaction_date(keep_latest(self.table.read())).withColumn("sign", F.lit(1))
-        self.table.overwrite(leads if keep is None else leads.where(keep), mark)
+        recent = self.table.read().where(F.unix_date(_DATE) >= first_day)
+        leads = with_transaction_date(keep_latest(recent)).withColumn("sign", F.lit(1))
+        self._postings.commit(leads, OVERWRITE, mark)
         self.table.expire(retained_versions=2)
 
-    def _read_near(
-        self, commits: Sequence[Commit], changes: DataFrame, keys: Sequence[str], changed_rows: int
-    ) -> DataFrame:
-        """The postings that share ``keys`` with ``changes``, and possibly others."""
-        changed = ChangedKeys.of(changes, keys, changed_rows, rows_written_by(commits))
-        return changed.touched(self.table.read_commits(commits))
-
-    def _totals_touched_by(self, commit: Commit) -> DataFrame:
-        posted = self.table.read_commits([commit])
-        earlier = self.table.live_commits(commit.commit_version)[1:]
-        if not earlier:
-            return sum_by_day(posted.where(is_valid_amount(F.col("amount"))))
-        is_new = F.col("commit_version") == commit.commit_version
-        times = F.col("times")
-        return (
-            self._read_near(earlier, posted, TOTAL_KEY, commit.rows_written)
-            .unionByName(posted)
-            .where(is_valid_amount(F.col("amount")))
-            .groupBy(*TOTAL_KEY, F.col("amount").cast("double").alias("amount"))
-            .agg(F.sum("sign").alias("times"), F.bool_or(is_new).alias("is_touched"))
-            .groupBy(*TOTAL_KEY)
-            .agg(
-                to_cents(F.sum(F.when(times > 0, times * F.col("amount")))).alias("daily_total"),
-                F.sum(times).alias("transactions"),
-                F.bool_or("is_touched").alias("is_touched"),
-            )
-            .where("is_touched")
-            .drop("is_touched")
-        )
-
 
 def _postings(earlier: DataFrame, raw: DataFrame) -> DataFrame:
     """The postings that ``raw`` causes. Leads only improve, so an id's best posting is its lead."""
@@ -121,7 +135,7 @@ def refresh_totals(history: TableHistory, totals_path: str, ledger_path: str) ->
     """
     spark = history.rows.sparkSession
     ledger = Ledger(spark, ledger_path)
-    table = KeyedTable.create(spark, totals_path, COMPUTED_TOTALS, TOTAL_KEY)
+    table = KeyedTable.create(spark, totals_path, COMPUTED_TOTALS, TOTAL_KEY, by_month=True)
     live = history.current_range()
     for version in history.versions_in(live):
         mark = Mark(_REFRESH, version)

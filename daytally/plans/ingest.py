@@ -3,11 +3,12 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from daytally.operators.conform import CONFORMS, decode_lines
+from daytally.operators.history import APPEND
 from daytally.schemas import LANDED_LINES, LINE_HEADER, NEW_TRANSACTIONS, columns
 from daytally.sources.scratch import cached
 from daytally.sources.versioned import Mark, VersionedTable
@@ -18,38 +19,47 @@ CONFORMING_LINES = columns(LINE_HEADER, NEW_TRANSACTIONS)
 QUARANTINED_LINES = columns(LANDED_LINES, status=StringType())
 
 
-def ingest_records(records: DataFrame, path: str, run_id: str | None = None) -> VersionedTable:
+def ingest_writer(run_id: str) -> str:
+    """The name under which a run's commits stand in the log."""
+    return f"ingest {run_id}"
+
+
+def ingest_records(
+    records: DataFrame, path: str, run_id: str | None = None
+) -> tuple[VersionedTable, int]:
     """Overwrite the table with a run's main batch, then append its ``is_extra`` batch.
 
-    Nothing is cleaned, but a null in any field except the merchant fails the commit. Earlier
-    versions stay readable. Commits that a run with the same ``run_id`` has made are not repeated.
+    Returns the table and the version that holds exactly these records. Nothing is cleaned, but a
+    null in any field except the merchant fails the commit. Earlier versions stay readable. Commits
+    that a run with the same ``run_id`` has made are not repeated, unless another run has written
+    between its two.
     """
     table = VersionedTable.create(records.sparkSession, path, NEW_TRANSACTIONS)
-    writer = f"ingest {run_id or uuid.uuid4()}"
+    writer = ingest_writer(run_id or str(uuid.uuid4()))
     is_extra = F.col("is_extra").eqNullSafe(True)
-    table.overwrite(records.where(~is_extra), Mark(writer, 0))
-    newest = table.append(records.where(is_extra), Mark(writer, 1))
-    log.info("%s is at version %d", path, newest.commit_version)
-    return table
+    last = table.last_commit_of(writer)
+    if last and last.write_mode == APPEND:
+        return table, last.commit_version
+    if not last or last != table.newest_commit():
+        last = table.overwrite(records.where(~is_extra), Mark(writer, table.next_version()))
+    last = table.append(records.where(is_extra), Mark(writer, last.commit_version + 1))
+    log.info("%s is at version %d", path, last.commit_version)
+    return table, last.commit_version
 
 
-def ingest_report(table: VersionedTable) -> DataFrame:
-    """Per commit, counted from the stored files: rows written, bad amounts and the table's size."""
-    history = table.history()
-    non_positive = history.rows.groupBy("commit_version").agg(
-        F.count_if(F.col("amount") <= 0).alias("non_positive_rows")
+def ingest_report(table: VersionedTable, version: int) -> DataFrame:
+    """The commits of a version, counted in one pass over their files: rows, bad amounts, size."""
+    commits = table.live_commits(version)
+    counted = table.read_commits(commits).groupBy("commit_version").agg(
+        F.count("*").alias("rows_written"),
+        F.count_if(F.col("amount") <= 0).alias("non_positive_rows"),
     )
     return (
-        history.row_counts()
-        .join(non_positive, "commit_version", "left")
-        .select(
-            "commit_version",
-            "operation",
-            "write_mode",
-            "rows_written",
-            F.zeroifnull("non_positive_rows").alias("non_positive_rows"),
-            F.col("live_rows").alias("table_rows"),
-        )
+        table.log(commits)
+        .select("commit_version", "operation", "write_mode")
+        .join(counted, "commit_version", "left")
+        .fillna(0)
+        .withColumn("table_rows", F.sum("rows_written").over(Window.orderBy("commit_version")))
     )
 
 

@@ -1,36 +1,113 @@
-"""Keep a copy of the serving table in a keyed store of another system."""
+"""Keep a copy of the serving table in a store of another system, and check what that holds."""
 
 import logging
 from urllib.parse import quote
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.errors import GateError, TableNotFoundError
+from daytally.operators.broadcasts import computed_if_small
+from daytally.operators.totals import as_served, pair_totals
 from daytally.sources.connectors import Connector
 from daytally.sources.files import RecordLog
+from daytally.sources.scratch import materialize
 from daytally.sources.serving import ServingTable
 
 log = logging.getLogger(__name__)
 
+_DATE = "transaction_date"
+_DIFFERENCES = ("missing_rows", "different_rows", "surplus_rows")
+
 
 def mirror_totals(table: ServingTable, sink: Connector, name: str) -> int | None:
     """Send the mirror called ``name`` the totals that changed since it was last brought up to date.
 
-    Dates travel as yyyy-MM-dd text, and a deleted key as a null total. Progress is recorded after
-    the write, so a failed attempt is sent again, which does no harm to a keyed store. Returns the
-    version that the mirror now holds, which must not expire before the next call.
+    The sink must be a keyed store, in which appending a key again replaces it. If a key has been
+    deleted, the whole table is sent in place of the store's content. Progress is recorded after the
+    write, so a failed attempt is sent again. Returns the version that the mirror now holds, which
+    must not expire before the next call.
     """
     progress = RecordLog(table.versions.location / "_mirrors" / f"name={quote(name, safe='')}")
     last_sent, newest = progress.newest(), table.versions.newest_commit()
     mirrored = last_sent["version"] if last_sent else None
     if newest is None or newest.commit_version == mirrored:
         return mirrored
-    sink.append(
-        table.changes(mirrored, newest.commit_version).select(
-            "customer_id",
-            F.col("transaction_date").cast("string"),
-            F.col("new_total").alias("daily_total"),
-        )
-    )
+    changes = materialize(table.changes(mirrored, newest.commit_version))
+    if changes.where(F.col("change") == "deleted").isEmpty():
+        sink.append(as_stored(changes.withColumnRenamed("new_total", "daily_total")))
+    else:
+        sink.overwrite(as_stored(table.read(newest.commit_version)))
     progress.append({"version": newest.commit_version})
     log.info("mirror %s is at version %d", name, newest.commit_version)
     return newest.commit_version
+
+
+def sync_store(totals: DataFrame, store: Connector) -> DataFrame:
+    """Make a store of any kind hold exactly ``totals``, whatever it held before.
+
+    A store that agrees already is not written. Returns per date the differences that were found,
+    and from reading the store back its ``store_rows`` and whether it is ``verified``.
+    """
+    before = after = materialize(compare_store(totals, store))
+    if not before.where(~F.col("verified")).isEmpty():
+        store.overwrite(as_stored(totals))
+        after = compare_store(totals, store)
+    return computed_if_small(
+        before.select(_DATE, *_DIFFERENCES)
+        .join(after.select(_DATE, "store_rows", "verified"), _DATE, "full")
+        .fillna(0)
+        .fillna(True)
+    )
+
+
+def compare_store(totals: DataFrame, store: Connector) -> DataFrame:
+    """Per date, the keys that a store lacks, holds with another total, or holds in addition.
+
+    ``store_rows`` counts its rows. A date is ``verified`` if nothing differs and no key is
+    repeated.
+    """
+    try:
+        held = read_store(totals.sparkSession, store)
+    except TableNotFoundError:
+        held = totals.limit(0)
+    stored, sent, copies = F.col("stored"), F.col("sent"), F.col("copies")
+    return (
+        pair_totals(held, totals)
+        .groupBy("customer_id", _DATE)
+        .agg(
+            F.count(stored).alias("copies"),
+            F.bool_or(sent.isNull()).alias("is_surplus"),
+            F.bool_or(stored != sent).alias("differs"),
+        )
+        .groupBy(_DATE)
+        .agg(
+            F.count_if(copies == 0).alias("missing_rows"),
+            F.count_if("differs").alias("different_rows"),
+            F.count_if("is_surplus").alias("surplus_rows"),
+            F.sum(copies).alias("store_rows"),
+            F.every((copies == 1) & F.col("differs").eqNullSafe(False)).alias("verified"),
+        )
+    )
+
+
+def require_in_line(report: DataFrame) -> int:
+    """Raise if a report on a store finds it empty or different; else return its number of rows."""
+    counts = F.zeroifnull(F.sum("store_rows")), F.count_if(~F.col("verified"))
+    rows, faulty_dates = report.agg(*counts).first()
+    failures = [] if rows else ["the store is empty"]
+    if faulty_dates:
+        failures.append(f"{faulty_dates} dates differ")
+    if failures:
+        raise GateError("store verification", failures, rows)
+    return rows
+
+
+def read_store(spark: SparkSession, store: Connector) -> DataFrame:
+    """The totals that a store holds. It may give dates as text and totals in any precision."""
+    return as_served(store.load(spark).withColumn(_DATE, F.col(_DATE).cast("date")))
+
+
+def as_stored(totals: DataFrame) -> DataFrame:
+    """Totals as a store is sent them: in 32 bits, with dates as yyyy-MM-dd text."""
+    return as_served(totals).withColumn(_DATE, F.col(_DATE).cast("string"))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from daytally.operators.cleaning import rejected_rows, valid_transactions
-from daytally.operators.dedup import keep_latest, latest_transactions, newer_records, parse_times
+from daytally.operators.dedup import latest_transactions, newer_records
 from daytally.schemas import CLEAN_TRANSACTIONS, PARSED_TRANSACTIONS, TRANSACTIONS, columns
 from daytally.sources.keyed import KeyedTable
-from daytally.sources.scratch import materialize
 from daytally.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -23,11 +22,11 @@ MERGED_TRANSACTIONS = columns(PARSED_TRANSACTIONS, action=StringType(), merged_a
 
 
 def deduplicate(raw: DataFrame) -> tuple[DataFrame, int]:
-    """The latest row of every transaction and the number of duplicates removed, in one pass."""
-    latest = materialize(keep_latest(parse_times(raw), duplicates=F.count("*") - 1))
-    removed = latest.agg(F.zeroifnull(F.sum("duplicates"))).first()[0]
+    """The latest row of every transaction, and the duplicates removed, counted from ids alone."""
+    copies = raw.groupBy("transaction_id").count()
+    removed = copies.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()[0]
     log.info("%d duplicates removed", removed)
-    return latest.drop("duplicates"), removed
+    return latest_transactions(raw), removed
 
 
 def publish_clean_transactions(raw: DataFrame, path: str) -> VersionedTable:
@@ -73,7 +72,7 @@ def merge_records(records: DataFrame, path: str) -> DataFrame:
     """
     table = _latest_table(records.sparkSession, path)
     started = F.lit(datetime.now(timezone.utc))
-    stored = table.read_touched(table.keys_of(records, records.count()))
+    stored = table.read_near(records)
     changes = newer_records(stored, _latest_with_id(records))
     commit = table.upsert(changes.withColumn("merged_at", started))
     log.info("%d transactions inserted or updated", commit.rows_written)

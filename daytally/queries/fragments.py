@@ -20,6 +20,9 @@ BREAKS_A_RULE = f"({BROKEN_RULE} IS NOT NULL)"
 SPENDING_DAYS = "(SELECT * FROM serving_totals WHERE daily_total > 0 AND isfinite(daily_total))"
 
 NEWEST_VERSION = "(SELECT max(commit_version) FROM table_commits)"
+SECOND_NEWEST_VERSION = (
+    f"(SELECT max(commit_version) FROM table_commits WHERE commit_version < {NEWEST_VERSION})"
+)
 
 # Each version paired with every commit of its snapshot.
 SNAPSHOT_COMMITS = """(

@@ -37,7 +37,7 @@ GROUP BY commit_version, write_mode"""
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the incoming records to a new transaction table and report on each commit."""
     records = read_table(spark, data_dir, "incoming_records")
-    return ingest_report(ingest_records(records, scratch_path(spark, "transactions")))
+    return ingest_report(*ingest_records(records, scratch_path(spark, "transactions")))
 
 
 TOTALS_AFTER_LOAD_SQL = f"SELECT * FROM {sql.upserted(sql.gated(sql.totals(_RAW)))}"
@@ -80,7 +80,7 @@ def _run_into(serving_path: str, spark: SparkSession, data_dir: str) -> DailyRun
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily chain on the incoming records and list how each step ended."""
     table = copy_of_serving_table(spark, data_dir)
-    return outcome_table(spark, _run_into(table.path, spark, data_dir).run()).drop("error")
+    return outcome_table(spark, _run_into(table.path, spark, data_dir).run())
 
 
 _ENOUGH_RECORDS = "(SELECT * FROM incoming_records QUALIFY count(*) OVER () >= 100)"
@@ -100,6 +100,28 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.totals()
 
 
+_CHOSEN_SNAPSHOT = sql.snapshot(f"coalesce({sql.SECOND_NEWEST_VERSION}, {sql.NEWEST_VERSION})")
+_ENOUGH_ROWS = f"(SELECT * FROM {_CHOSEN_SNAPSHOT} QUALIFY count(*) OVER () >= 100)"
+
+TOTALS_AFTER_EXTERNAL_RUN_SQL = f"SELECT * FROM {sql.upserted(sql.gated(sql.totals(_ENOUGH_ROWS)))}"
+
+
+def external_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table after a run on the last version but one, read where it lies.
+
+    The table is unchanged if the input check or the quality gate refuses that version.
+    """
+    history = read_history(spark, data_dir)
+    newest = history.highest_version()
+    earlier = history.version_before(newest)
+    table = copy_of_serving_table(spark, data_dir)
+    try:
+        etl.load_checked(history.snapshot(newest if earlier is None else earlier), table.path)
+    except GateError as refusal:
+        log.error("the run failed: %s", refusal)
+    return table.totals()
+
+
 TOTALS_AFTER_ALL_RUNS_SQL = f"""
 SELECT customer_id, transaction_date, arg_max(daily_total, version)::FLOAT AS daily_total,
     max(version) AS loaded_version

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from daytally.operators import gates, loads, lookups
 from daytally.plans.batches import apply_batches
+from daytally.plans.mirror import as_stored, sync_store
 from daytally.plans.recovery import roll_back
 from daytally.queries import fragments as sql
 from daytally.queries.copies import copy_of_serving_table
 from daytally.schemas import TOTAL_KEY
+from daytally.sources.connectors import Connector
 from daytally.sources.export import read_export, write_export
-from daytally.sources.inputs import read_table
-from daytally.sources.scratch import scratch_path
+from daytally.sources.inputs import read_customer, read_table, table_path
+from daytally.sources.keyed import DELETED
+from daytally.sources.scratch import materialize, scratch_path
 
 NEWEST_FIRST_SQL = """
 SELECT *,
@@ -157,18 +160,45 @@ SELECT *, target_rows > 0 AND missing_rows + different_rows = 0 AS passed FROM c
 def load_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the serving table holds the waiting totals, 'before' and 'after' their upsert."""
     batches = read_table(spark, data_dir, "load_batches")
-    sent = loads.newest_per_key(batches.dropna(subset=TOTAL_KEY))
+    sent = materialize(loads.newest_per_key(batches.dropna(subset=TOTAL_KEY)))
     table = copy_of_serving_table(spark, data_dir)
 
     def verified(state: str) -> DataFrame:
-        report = gates.verification_report(table.totals(), sent)
-        return report.select(F.lit(state).alias("state"), "*")
+        return table.verification(sent).select(F.lit(state).alias("state"), "*")
 
     before = verified("before")
     table.load(sent)
     return before.unionByName(verified("after"))
 
 
+STORE_DIFFERENCES_SQL = f"""
+SELECT transaction_date,
+    count(*) FILTER (held.customer_id IS NULL) AS missing_rows,
+    count(*) FILTER (
+        held.customer_id = served.customer_id
+        AND held.daily_total IS DISTINCT FROM served.daily_total
+    ) AS different_rows,
+    count(*) FILTER (served.customer_id IS NULL) AS surplus_rows,
+    count(served.customer_id) AS store_rows, true AS verified
+FROM serving_totals held FULL JOIN (FROM ({TOTALS_AFTER_BATCHES_SQL}) WHERE daily_total > 0) served
+    USING (customer_id, transaction_date)
+GROUP BY transaction_date"""
+
+
+def serving_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside store lacks, and then holds, once batches are loaded and bad totals deleted.
+
+    Files stand in for the store, which starts with the totals that are served now.
+    """
+    store = Connector("parquet", {"path": scratch_path(spark, "store")})
+    table = copy_of_serving_table(spark, data_dir)
+    store.append(as_stored(table.totals()))
+    apply_batches(read_table(spark, data_dir, "load_batches"), table.path)
+    unservable = table.totals().where(F.isnull("daily_total") | (F.col("daily_total") <= 0))
+    table.upsert(unservable.select(*TOTAL_KEY, F.lit(True).alias(DELETED)))
+    return sync_store(table.totals(), store)
+
+
 EXPORTED_TOTALS_SQL = """
 SELECT row_number() OVER (ORDER BY customer_id, transaction_date) AS position,
     customer_id, transaction_date::VARCHAR AS transaction_date, daily_total
@@ -187,7 +217,7 @@ CUSTOMER_TOTALS_SQL = f"{NEWEST_FIRST_SQL} WHERE customer_id = 'C00001'"
 
 def customer_lookup(spark: SparkSession, data_dir: str, customer_id: str = "C00001") -> DataFrame:
     """All daily totals of one customer, newest first."""
-    return lookups.customer_totals(read_table(spark, data_dir, "serving_totals"), customer_id)
+    return read_customer(spark, table_path(spark, data_dir, "serving_totals"), customer_id)
 
 
 CUSTOMER_TOTALS_SINCE_SQL = f"{CUSTOMER_TOTALS_SQL} AND transaction_date >= DATE '2025-01-01'"
@@ -197,8 +227,7 @@ def customer_date_range(
     spark: SparkSession, data_dir: str, customer_id: str = "C00001", since: date = date(2025, 1, 1)
 ) -> DataFrame:
     """One customer's daily totals from a date on, newest first."""
-    serving = read_table(spark, data_dir, "serving_totals")
-    return lookups.customer_totals(serving, customer_id, since)
+    return read_customer(spark, table_path(spark, data_dir, "serving_totals"), customer_id, since)
 
 
 REQUESTED_TOTALS_SQL = """

@@ -121,5 +121,5 @@ WHERE transaction_date IS NOT NULL"""
 
 def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each total at its day's close and after all incoming records have streamed in."""
-    records, path = read_table(spark, data_dir, _RECORDS), scratch_path(spark, "claims")
-    return replay(records, lambda feed: monitors.close_days(feed, path), "received_at")
+    records, path = read_table(spark, data_dir, _RECORDS), scratch_path(spark, "totals")
+    return replay(records, lambda feed: monitors.close_days(feed, path), "received_at").read()

@@ -9,20 +9,9 @@ from daytally.plans.ingest import LineIntake
 from daytally.queries import fragments as sql
 from daytally.sources.inputs import read_table
 from daytally.sources.scratch import scratch_path
-from daytally.sources.synthetic import RecordShape, synthetic_records
 
 _RAW = "customer_transactions"
 
-
-def synthetic_transactions(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """An invented stand-in for the incoming records, to load-test the jobs without real data.
-
-    It has as many records, and about the same customers, period, amounts, skew and dirt.
-    """
-    shape = RecordShape.of(read_table(spark, data_dir, "incoming_records"))
-    return synthetic_records(spark, shape, seed)
-
-
 DECODED_LINES_SQL = r"""
 WITH documents AS (
     SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS document FROM landed_lines

@@ -132,12 +132,8 @@ def snapshot_diff(
     return diffs.changed_transactions(history, old_version, new_version)
 
 
-_SECOND_NEWEST_VERSION = (
-    f"(SELECT max(commit_version) FROM table_commits WHERE commit_version < {sql.NEWEST_VERSION})"
-)
-
 CHANGED_TOTALS_SQL = f"""
-SELECT * FROM {sql.differing_totals(sql.snapshot(_SECOND_NEWEST_VERSION), _LIVE_ROWS)}"""
+SELECT * FROM {sql.differing_totals(sql.snapshot(sql.SECOND_NEWEST_VERSION), _LIVE_ROWS)}"""
 
 
 def totals_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +212,10 @@ FROM judged"""
 def expire_old_versions(
     spark: SparkSession, data_dir: str, retained_versions: int = 5
 ) -> DataFrame:
-    """Expire all but the newest versions of a copy of the table, and list what that frees."""
-    copy_of_versioned_table(spark, data_dir).expire(retained_versions)
-    return commits.retention_report(read_history(spark, data_dir), retained_versions)
+    """Expire all but the newest versions of a copy of the table, and count what is left of it."""
+    table = copy_of_versioned_table(spark, data_dir)
+    table.expire(retained_versions)
+    return table.storage_report()
 
 
 LATE_ARRIVALS_SQL = f"""
@@ -249,7 +246,7 @@ def approx_distinct_ids_by_commit(spark: SparkSession, data_dir: str) -> DataFra
 
 AMOUNT_DRIFT_SQL = """
 WITH banded AS (
-    SELECT commit_version AS writer, least(greatest(floor(4 * ln(amount::DOUBLE)), -20), 64) AS band
+    SELECT commit_version AS writer, floor(4 * ln(amount::DOUBLE)) AS band
     FROM commit_rows SEMI JOIN table_commits USING (commit_version)
     WHERE amount > 0 AND isfinite(amount)
 ), counted AS (

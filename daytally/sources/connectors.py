@@ -1,12 +1,19 @@
 """Tables in other systems, reached through any data source on Spark's class path."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from daytally.errors import TableNotFoundError
 from daytally.schemas import require_columns
+from daytally.sources.files import Location, RecordLog
+
+_PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
 
 @dataclass(frozen=True)
@@ -21,10 +28,45 @@ class Connector:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The declared columns of the table; a missing or mistyped one is an error."""
-        rows = spark.read.format(self.format).options(**self.options).load()
+        rows = self.load(spark)
         require_columns(rows.schema, schema, f"the {self.format} source")
         return rows.select(schema.names)
 
+    def load(self, spark: SparkSession) -> DataFrame:
+        """The table with whatever columns it has."""
+        try:
+            return spark.read.format(self.format).options(**self._current(spark)).load()
+        except AnalysisException as error:
+            if error.getCondition() in _NO_TABLE:
+                raise TableNotFoundError(f"the {self.format} source has no such table") from error
+            raise
+
     def append(self, rows: DataFrame) -> None:
         """Write in append mode, which a store with a primary key carries out as an upsert."""
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        options = self._current(rows.sparkSession)
+        rows.write.format(self.format).options(**options).mode("append").save()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the table's content, which is Spark's only general way of removing a row.
+
+        Overwriting plain files would delete them first. They are left alone instead: the rows go
+        to a new subfolder, which the last record in ``_current`` names once it is complete.
+        """
+        writer = rows.write.format(self.format).options(**self.options)
+        if generations := self._generations(rows.sparkSession):
+            name = f"_generation-{uuid.uuid4().hex}/rows"
+            writer.option("path", f"{self.options['path']}/{name}").save()
+            generations.append({"folder": name})
+        else:
+            writer.mode("overwrite").save()
+
+    def _generations(self, spark: SparkSession) -> RecordLog | None:
+        if self.format.lower() not in _PLAIN_FILE_FORMATS:
+            return None
+        return RecordLog(Location(spark, self.options["path"]) / "_current")
+
+    def _current(self, spark: SparkSession) -> Mapping[str, str]:
+        generations = self._generations(spark)
+        if newest := generations and generations.newest():
+            return {**self.options, "path": f"{self.options['path']}/{newest['folder']}"}
+        return self.options

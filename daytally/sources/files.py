@@ -45,6 +45,11 @@ class Location:
         """The number of this folder's entries whose name matches a glob pattern."""
         return len(self._file_system.globStatus((self / pattern)._hadoop_path) or ())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match a glob pattern."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
+        return [entry.getPath().getName() for entry in entries]
+
     def read_json(self) -> Record:
         stream = self._file_system.open(self._hadoop_path)
         try:

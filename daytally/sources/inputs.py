@@ -1,13 +1,20 @@
 """Reading input tables with their declared schemas."""
 
+from dataclasses import dataclass, field
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daytally import schemas
-from daytally.errors import TableNotFoundError
+from daytally.errors import TableNotFoundError, UnknownVersionError
 from daytally.operators.history import TableHistory
+from daytally.operators.lookups import customer_totals, newest_first
+from daytally.schemas import TRANSACTIONS
+from daytally.sources.connectors import Connector
 from daytally.sources.files import Location
 from daytally.sources.keyed import KeyedTable, has_key
+from daytally.sources.serving import ServingTable
 from daytally.sources.versioned import VersionedTable
 
 # The tables that the named queries look for in a data folder.
@@ -40,19 +47,50 @@ def read_stored(spark: SparkSession, path: str, version: int | None = None) -> D
     return open_stored(spark, path).read(version)
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of plain Parquet files, or of a stored table's newest version.
+def read_declared(
+    spark: SparkSession, path: str, schema: StructType, version: int | None = None
+) -> DataFrame:
+    """The declared columns of plain Parquet files, or of a stored table's given or newest version.
 
     A missing or mistyped column is an error. Left to itself, Spark would read it as all null.
     """
-    if VersionedTable.exists(spark, path):
-        rows = read_stored(spark, path)
+    if version is not None or VersionedTable.exists(spark, path):
+        rows = read_stored(spark, path, version)
     else:
         rows = spark.read.parquet(_existing(spark, path))
     schemas.require_columns(rows.schema, schema, path)
     return rows.select(schema.names)
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where raw transactions are read, as they lie.
+
+    ``source`` is a folder of Parquet files, or a table of this library at any ``source_version``.
+    With a ``source_format`` it is a table of another tool, whose version is chosen by that tool's
+    own ``source_options``.
+    """
+
+    source: str | None = None
+    source_format: str | None = None
+    source_options: dict[str, str] | None = field(default=None, repr=False)
+    source_version: int | None = None
+
+    def is_named(self) -> bool:
+        return bool(self.source or self.source_format)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The transactions. Read them once for all steps, so that all see the same files."""
+        if not self.is_named():
+            raise TableNotFoundError("name a source")
+        if self.source_format or self.source_options:
+            if self.source_version is not None:
+                raise UnknownVersionError("choose the version of another format by its options")
+            options = ({"path": self.source} if self.source else {}) | (self.source_options or {})
+            return Connector(self.source_format or "parquet", options).read(spark, TRANSACTIONS)
+        return read_declared(spark, self.source, TRANSACTIONS, self.source_version)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder: the stored table ``<name>``, or else ``<name>.parquet``."""
     path, schema = f"{data_dir}/{name}", DATA_FOLDER_TABLES[name]
@@ -61,6 +99,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_existing(spark, f"{path}.parquet"))
 
 
+def read_customer(
+    spark: SparkSession, path: str, customer_id: str, since: date | None = None
+) -> DataFrame:
+    """One customer's totals, newest first, from a stored serving table or plain Parquet files."""
+    if VersionedTable.exists(spark, path):
+        return newest_first(ServingTable.open(spark, path).totals_of(customer_id, since))
+    return customer_totals(read_declared(spark, path, schemas.SERVING_TOTALS), customer_id, since)
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where :func:`read_table` finds a table."""
+    path = f"{data_dir}/{name}"
+    return path if VersionedTable.exists(spark, path) else f"{path}.parquet"
+
+
 def read_history(spark: SparkSession, data_dir: str) -> TableHistory:
     """The versions of a data folder's transactions.
 

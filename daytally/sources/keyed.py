@@ -1,32 +1,39 @@
 """A stored table with one row per key, changed by upserts.
 
-An upsert appends only the changed rows to a versioned table, so it costs as much as the change
-and not as much as the table. A read keeps the last write per key, and filters on the key reach
-the Parquet scans. Once enough changes have piled up, they are folded into one new version.
+An upsert appends only the changed rows to a versioned table, so it costs as much as the change and
+never rewrites anything. A read keeps the last write per key. Folding the pending changes in is a
+job of its own, :meth:`KeyedTable.compact`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from daytally.errors import SchemaError
 from daytally.operators.broadcasts import ChangedKeys
 from daytally.operators.history import APPEND
 from daytally.schemas import columns
-from daytally.sources.versioned import Commit, Mark, VersionedTable, rows_written_by
+from daytally.sources.versioned import (
+    Commit,
+    Mark,
+    VersionedTable,
+    narrowed,
+    partitions_of,
+    rows_written_by,
+    with_carried,
+)
 
 # In the rows given to an upsert, true in this optional column removes the key.
 DELETED = "deleted"
 
-# Changes are folded in once they outnumber the rows they change, but no sooner than after the
-# first of these numbers of upserts and no later than after the second.
-MIN_PENDING_UPSERTS = 4
-MAX_PENDING_UPSERTS = 200
+_DATE, _MONTH = "transaction_date", "month"
 
 
 def has_key(table: VersionedTable) -> bool:
@@ -38,6 +45,11 @@ def _is_live() -> Column:
     return ~F.col(DELETED).eqNullSafe(True)
 
 
+def _month_of(day: Column) -> Column:
+    """The number yyyymm; 0 for a null date."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
+
+
 class KeyedTable:
     """One row per key on top of a versioned table; a null in the key is a value like any other."""
 
@@ -47,9 +59,12 @@ class KeyedTable:
         self.versions = versions
         self.path = versions.path
         self.key: list[str] = versions.properties["key"]
-        self.schema = StructType([field for field in versions.schema if field.name != DELETED])
+        hidden = (DELETED, *versions.partition_by)
+        self.schema = StructType([field for field in versions.schema if field.name not in hidden])
         self.values = [name for name in self.schema.names if name not in self.key]
-        self._clustered: bool = versions.properties["clustered"]
+        self._by_month = bool(versions.partition_by)
+        if self._by_month:
+            versions.file_order = [F.col(self.key[0]), *map(F.desc, self.key[1:])]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -63,38 +78,67 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        clustered: bool = False,
+        by_month: bool = False,
     ) -> Self:
         """Create the table if it is absent; otherwise open it and check that it is as declared.
 
-        A ``clustered`` table stores the rows that share the first key column together, descending
-        by the rest of the key.
+        A table ``by_month`` has a folder for each month of the ``transaction_date`` in its key. In
+        it, the rows that share the first key column lie together, descending by the rest of the
+        key.
         """
-        properties = {"key": list(key), "clustered": clustered}
-        stored = columns(schema, **{DELETED: BooleanType()})
-        return cls(VersionedTable.create(spark, path, stored, properties=properties))
+        layout = {_MONTH: IntegerType()} if by_month else {}
+        stored = columns(schema, **{DELETED: BooleanType()}, **layout)
+        return cls(VersionedTable.create(spark, path, stored, list(layout), {"key": list(key)}))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest.
 
-        If the pending changes are few, only the keys that they touch are shuffled.
+        Months without pending changes are plain scans. In the others, as long as the changes are
+        few, only the keys that they touch are shuffled.
         """
-        commits = self._filled_commits(version)
-        pending, base = commits[:-1], commits[-1:]
-        stored = self._visible(self.versions.read_commits(base), base)
-        if not pending:
-            return stored
-        keys = self.keys_of(self.versions.read_commits(pending), rows_written_by(pending))
-        return keys.untouched(stored).unionByName(self._touched(keys, commits))
+        pending, changed, quiet = self._parts(version)
+        settled = self._visible(self.versions.read_commits(quiet), quiet)
+        return settled.unionByName(self._merged(pending, changed)) if pending else settled
+
+    def read_where(
+        self, condition: Column | None = None, first: date | None = None, last: date | None = None
+    ) -> DataFrame:
+        """The rows whose key meets a ``condition`` and is dated ``first`` through ``last``.
+
+        Every commit is filtered in its scan, so only these rows are merged and nothing is
+        broadcast.
+        """
+        commits = self._filled_commits(None)
+        rows = self.versions.read_commits(commits)
+        if condition is not None:
+            rows = rows.where(condition)
+        if first or last:
+            ends = F.lit(first or date.min), F.lit(last or date.max)
+            rows = rows.where(F.col(_DATE).between(*ends))
+            if self._by_month:
+                rows = rows.where(F.col(_MONTH).between(*map(_month_of, ends)))
+        return self._last_writes(rows, commits)
+
+    def read_near(self, others: DataFrame) -> DataFrame:
+        """The rows that share their key with ``others``, and possibly more of the same months."""
+        commits = self._filled_commits(None)
+        rows = self.versions.read_commits(commits)
+        if self._by_month:
+            count, months = others.agg(F.count("*"), F.collect_set(_month_of(F.col(_DATE)))).first()
+            rows = rows.where(F.col(_MONTH).isin(months))
+        else:
+            count = others.count()
+        return self._last_writes(self.keys_of(others, count).touched(rows), commits)
 
     def keys_of(self, changes: DataFrame, changed_rows: int) -> ChangedKeys:
         """The keys of this table that ``changes``, with at most ``changed_rows`` rows, touch."""
-        table_rows = rows_written_by(self.versions.live_commits())
+        table_rows = rows_written_by(self._filled_commits(None))
         return ChangedKeys.of(changes, self.key, changed_rows, table_rows)
 
     def read_touched(self, keys: ChangedKeys, version: int | None = None) -> DataFrame:
         """The rows of a version that have one of the ``keys``, and possibly others."""
-        return self._touched(keys, self._filled_commits(version))
+        commits = self._filled_commits(version)
+        return self._last_writes(keys.touched(self.versions.read_commits(commits)), commits)
 
     def upsert(
         self,
@@ -112,10 +156,8 @@ class KeyedTable:
         if DELETED in changes.columns:
             given = [name for name in self.values if name in changes.columns]
             changes = changes.withColumns({name: F.when(_is_live(), F.col(name)) for name in given})
-        if self._is_due_for_compaction():
-            self.compact()
-        if self._clustered:
-            changes = self._in_stored_order(changes.repartition(self.key[0]))
+        if self._by_month:
+            changes = changes.withColumn(_MONTH, _month_of(F.col(_DATE))).repartition(self.key[0])
         return self.versions.commit(changes, APPEND, mark, before_publish)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
@@ -123,26 +165,39 @@ class KeyedTable:
         return self.versions.overwrite(self._laid_out(rows), mark)
 
     def compact(self) -> None:
-        """Fold the pending changes in, so that reads are plain scans again."""
-        self.versions.rewrite(lambda version: self._laid_out(self.read(version)))
+        """Fold the pending changes in. The files of months without changes stay as they are."""
+        if newest := self.versions.newest_commit():
+            pending, changed, quiet = self._parts(newest.commit_version)
+            if pending:
+                read = self.versions.read_commits
+                carried = [replace(part, rows_written=read([part]).count()) for part in quiet]
+                folded = self._laid_out(self._merged(pending, changed))
+                self.versions.rewrite(newest.commit_version, folded, carried)
 
     def _filled_commits(self, version: int | None) -> list[Commit]:
-        return [commit for commit in self.versions.live_commits(version) if commit.rows_written]
-
-    def _touched(self, keys: ChangedKeys, commits: Sequence[Commit]) -> DataFrame:
-        rows = keys.touched(self.versions.read_commits(commits))
-        if len(commits) > 1:
-            rows = self._last_writes(rows, commits)
-        return self._visible(rows, commits)
+        return [c for c in with_carried(self.versions.live_commits(version)) if c.rows_written]
+
+    def _parts(self, version: int | None) -> tuple[list[Commit], list[Commit], list[Commit]]:
+        """The pending upserts, the stored parts that they can change, and the other parts."""
+        live = [c for c in self.versions.live_commits(version) if c.rows_written or c.carried]
+        pending, base = live[:-1], with_carried(live[-1:])
+        if not self._by_month:
+            return (pending, base, []) if pending else ([], [], base)
+        months = partitions_of(pending)
+        return pending, narrowed(base, months), narrowed(base, partitions_of(base) - months)
+
+    def _merged(self, pending: Sequence[Commit], base: Sequence[Commit]) -> DataFrame:
+        read, commits = self.versions.read_commits, [*pending, *base]
+        keys = self.keys_of(read(pending), rows_written_by(pending))
+        touched = self._last_writes(keys.touched(read(commits)), commits)
+        return keys.untouched(self._visible(read(base), base)).unionByName(touched)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Files with disjoint ranges let a lookup rule out all but one from their footers."""
-        if not self._clustered:
+        """Files with disjoint ranges let a lookup rule out all but one a month by their footers."""
+        if not self._by_month:
             return rows
-        return self._in_stored_order(rows.repartitionByRange(self.key[0]))
-
-    def _in_stored_order(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.key[0], *map(F.desc, self.key[1:]))
+        dated = rows.withColumn(_MONTH, _month_of(F.col(_DATE)))
+        return dated.repartitionByRange(_MONTH, self.key[0])
 
     def _visible(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         if any(DELETED in commit.columns for commit in commits):
@@ -150,7 +205,7 @@ class KeyedTable:
         return rows.select(self.schema.names)
 
     def _last_writes(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        """One row per key, each column from the last of ``commits`` that wrote it."""
+        """One row per live key, each column from the last of ``commits`` that wrote it."""
         version = F.col("commit_version")
 
         def last_written(name: str) -> Column:
@@ -159,13 +214,7 @@ class KeyedTable:
             is_written = version.isin(writers) | F.col(DELETED)
             return F.max_by(name, F.when(is_written, version)).alias(name)
 
-        is_deleted = F.max_by(DELETED, version).alias(DELETED)
-        return rows.groupBy(*self.key).agg(*map(last_written, self.values), is_deleted)
-
-    def _is_due_for_compaction(self) -> bool:
-        commits = self.versions.live_commits()
-        pending, base = commits[:-1], commits[-1:]
-        if len(pending) >= MAX_PENDING_UPSERTS:
-            return True
-        outnumber = rows_written_by(pending) > rows_written_by(base)
-        return outnumber and len(pending) >= MIN_PENDING_UPSERTS
+        if len(commits) > 1:
+            is_deleted = F.max_by(DELETED, version).alias(DELETED)
+            rows = rows.groupBy(*self.key).agg(*map(last_written, self.values), is_deleted)
+        return self._visible(rows, commits)

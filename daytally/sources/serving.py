@@ -1,18 +1,20 @@
-"""The serving table: one total per customer and day, laid out for reads by customer.
+"""The serving table: one total per customer and day, stored by month and within it by customer.
 
 Daily loads, backfills, waiting batches, replayed runs and streams can all write to the same one.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from daytally.operators.gates import verification_report
 from daytally.operators.loads import newest_per_key, not_yet_loaded, served_changes
 from daytally.schemas import SERVING_TOTALS, TOTAL_KEY, columns
 from daytally.sources.keyed import KeyedTable
-from daytally.sources.versioned import Commit, Mark, rows_written_by
+from daytally.sources.versioned import Commit, Mark, rows_written_by, with_carried
 
 # Bookkeeping that a load can store beside a total; it is read only on request. The first two say
 # how many transactions the total sums and from which version of the transaction table. The last is
@@ -28,6 +30,15 @@ class ServingTable(KeyedTable):
         """The served columns of every key, and any of the ``LINEAGE`` columns."""
         return self.read().select(*SERVING_TOTALS.names, *lineage)
 
+    def totals_of(self, customer_id: str, since: date | None = None) -> DataFrame:
+        """One customer's served rows, all or from a date on."""
+        rows = self.read_where(F.col("customer_id") == customer_id, first=since)
+        return rows.select(SERVING_TOTALS.names)
+
+    def verification(self, sent: DataFrame) -> DataFrame:
+        """The :func:`~daytally.operators.gates.verification_report` for totals that were sent."""
+        return verification_report(self.read(), sent, near_sent=self.read_near(sent))
+
     def load(
         self,
         totals: DataFrame,
@@ -44,13 +55,12 @@ class ServingTable(KeyedTable):
         A batch that is delayed or sent again therefore never rolls a total back.
         """
         sent = newest_per_key(batches)
-        earlier = [c for c in self.versions.live_commits() if "last_batch_no" in c.columns]
-        if earlier:
+        stored = with_carried(self.versions.live_commits())
+        if earlier := [commit for commit in stored if "last_batch_no" in commit.columns]:
             # If batches come in order, Parquet statistics rule out every stored row unread.
             lowest = batches.agg(F.min("batch_no")).first()[0]
             rivals = self.versions.read_commits(earlier).where(F.col("last_batch_no") >= lowest)
-            if rival_count := rivals.count():
-                sent = not_yet_loaded(sent, self.read_touched(self.keys_of(rivals, rival_count)))
+            sent = not_yet_loaded(sent, self.read_near(rivals))
         return self.load(sent, mark)
 
     def changes(self, old_version: int | None, new_version: int | None = None) -> DataFrame:
@@ -73,7 +83,7 @@ class ServingTable(KeyedTable):
 def serving_table(spark: SparkSession, path: str) -> ServingTable:
     """Create the serving table if it is absent; fail if it exists with other columns or types."""
     schema = columns(SERVING_TOTALS, LINEAGE)
-    return ServingTable.create(spark, path, schema, TOTAL_KEY, clustered=True)
+    return ServingTable.create(spark, path, schema, TOTAL_KEY, by_month=True)
 
 
 def set_up_serving_table(totals: DataFrame, path: str) -> ServingTable:

@@ -1,23 +1,17 @@
-"""Invented transactions, for trying the jobs out and for load tests without real customers' data.
+"""Invented transactions, for trying the jobs out without real customers' data.
 
 Every field is a hash of the seed and the record's number, so the same arguments give the same
 records on any cluster, and making them needs neither a shuffle nor a join.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
-from math import ceil
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.amounts import is_finite, is_spend, to_cents
-from daytally.functions.sketches import distinct_estimate, distinct_sketch
+from daytally.functions.amounts import to_cents
 from daytally.functions.times import SECONDS_PER_DAY, format_utc
-from daytally.operators.dedup import parse_times
 
 # The merchant names of the sample data.
 MERCHANTS = (
@@ -33,80 +27,23 @@ MERCHANTS = (
     "TRAVEL_AGENCY",
 )
 
-# A measured distribution is kept as these quantiles. They leave the extremes out, so that a few
-# absurd amounts or dates do not stretch it.
-_QUANTILES = [(percent + 0.5) / 100 for percent in range(100)]
-_SKETCH_BITS = 18
-
 _DRAWS_FOR_AN_ORIGINAL = 8
 _UUID_GROUPS = r"(.{8})(.{4}).(.{3}).(.{3})(.{12})"
 
 
 @dataclass(frozen=True)
 class RecordShape:
-    """What one run's records look like. The defaults describe the sample data.
-
-    ``busiest_share`` of the transactions go to the first customer and the rest evenly to all.
-    Amounts are given by the ascending bounds of equally likely intervals. Merchants beyond the
-    names in ``MERCHANTS`` are numbered.
-    """
+    """What one run's records look like. Customers, times and amounts are drawn evenly."""
 
     until: datetime
     main_records: int = 1100
     extra_records: int = 100
     customers: int = 200
     days: int = 60
-    merchants: int = len(MERCHANTS)
-    busiest_share: float = 0.0
     copy_share: float = 0.05
     non_positive_share: float = 0.03
-    valid_amounts: Sequence[float] = (0.5, 2000.0)
-    non_positive_amounts: Sequence[float] = (-200.0, 0.0)
-
-    @classmethod
-    def of(cls, records: DataFrame) -> RecordShape:
-        """Measure real incoming records. Only numbers are taken over, never an id or a name."""
-        amount, second = F.col("amount"), F.unix_seconds("timestamp")
-        measures = {
-            "records": F.count("*"),
-            "extra": F.count_if("is_extra"),
-            "ids": _distinct("transaction_id"),
-            "merchants": _distinct("merchant"),
-            "non_positive": F.count_if(amount <= 0),
-            "valid_amounts": _quantiles(amount, is_spend(amount)),
-            "other_amounts": _quantiles(amount, is_finite(amount) & (amount <= 0)),
-            "seconds": _quantiles(second, second.isNotNull()),
-        }
-        found = parse_times(records).agg(*[m.alias(name) for name, m in measures.items()]).first()
-        per_customer = records.groupBy("customer_id").count()
-        customers, busiest = per_customer.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
-        count, seconds = max(found.records, 1), found.seconds or [0]
-        return cls(
-            until=datetime.fromtimestamp(seconds[-1], timezone.utc),
-            main_records=found.records - found.extra,
-            extra_records=found.extra,
-            customers=customers,
-            days=ceil((seconds[-1] - seconds[0]) / SECONDS_PER_DAY),
-            merchants=found.merchants,
-            busiest_share=busiest / count,
-            copy_share=max(found.records - found.ids, 0) / count,
-            non_positive_share=found.non_positive / count,
-            valid_amounts=found.valid_amounts or cls.valid_amounts,
-            non_positive_amounts=found.other_amounts or cls.non_positive_amounts,
-        )
-
-
-def _distinct(name: str) -> Column:
-    return distinct_estimate(distinct_sketch(F.col(name), _SKETCH_BITS))
-
-
-def _quantiles(value: Column, among: Column) -> Column:
-    return F.percentile_approx(F.when(among, value), _numbers(_QUANTILES), accuracy=2000)
-
-
-def _numbers(values: Sequence[float]) -> Column:
-    """An array literal, built in one call to the JVM instead of several per value."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+    valid_amounts: tuple[float, float] = (0.5, 2000.0)
+    non_positive_amounts: tuple[float, float] = (-200.0, 0.0)
 
 
 def synthetic_records(spark: SparkSession, shape: RecordShape, seed: int = 0) -> DataFrame:
@@ -129,9 +66,8 @@ def synthetic_records(spark: SparkSession, shape: RecordShape, seed: int = 0) ->
     def below(limit: int | Column, purpose: str, record: Column = origin) -> Column:
         return F.floor(chance(purpose, record) * limit)
 
-    def amount_within(bounds: Sequence[float]) -> Column:
-        interval = below(len(bounds) - 1, "interval").cast("int")
-        low, high = (F.get(_numbers(bounds), interval + end) for end in (0, 1))
+    def amount_within(bounds: tuple[float, float]) -> Column:
+        low, high = bounds
         return to_cents(low + chance("amount") * (high - low))
 
     def if_original(record: Column) -> Column:
@@ -142,15 +78,12 @@ def synthetic_records(spark: SparkSession, shape: RecordShape, seed: int = 0) ->
         batch_start + below(number - batch_start, f"earlier {attempt}", number)
         for attempt in range(_DRAWS_FOR_AN_ORIGINAL)
     ]
-    customer = F.when(chance("busiest") < shape.busiest_share, 0).otherwise(
-        below(shape.customers, "customer")
-    )
+    customer = below(shape.customers, "customer")
     amount = F.when(
         chance("sign") < shape.non_positive_share, amount_within(shape.non_positive_amounts)
     ).otherwise(amount_within(shape.valid_amounts))
     second = int(shape.until.timestamp()) - below(shape.days * SECONDS_PER_DAY, "time")
-    shop = below(shape.merchants, "merchant")
-    merchant = F.when(shop < len(MERCHANTS), F.get(F.lit(list(MERCHANTS)), shop.cast("int")))
+    merchant = F.get(F.lit(list(MERCHANTS)), below(len(MERCHANTS), "merchant").cast("int"))
     digest = F.md5(F.concat(F.lit(f"{seed}:"), origin))
     return (
         spark.range(shape.main_records + shape.extra_records)
@@ -164,6 +97,6 @@ def synthetic_records(spark: SparkSession, shape: RecordShape, seed: int = 0) ->
             F.format_string("C%05d", customer + 1).alias("customer_id"),
             amount.alias("amount"),
             format_utc(F.timestamp_seconds(second)).alias("timestamp"),
-            merchant.otherwise(F.concat(F.lit("MERCHANT_"), shop)).alias("merchant"),
+            merchant.alias("merchant"),
         )
     )

@@ -12,16 +12,17 @@ visible. Nothing is ever changed in place, so a job may read a table while it wr
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 from itertools import islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType
 
 from daytally.errors import (
@@ -53,7 +54,11 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One entry of the commit log."""
+    """One entry of the commit log.
+
+    In a partitioned table it names the ``partitions`` that it wrote, by their folders. An overwrite
+    may keep partitions of earlier commits as they are; these are ``carried``.
+    """
 
     commit_version: int
     committed_at: str
@@ -64,10 +69,14 @@ class Commit:
     columns: list[str]
     folder: str
     mark: Mark | None = None
+    partitions: Sequence[str] | None = None
+    carried: Sequence[Commit] = ()
 
     @classmethod
     def from_record(cls, record: Record) -> Commit:
-        return cls(**{**record, "mark": record["mark"] and Mark(*record["mark"])})
+        mark = record["mark"] and Mark(*record["mark"])
+        carried = tuple(map(cls.from_record, record.get("carried", ())))
+        return cls(**{**record, "mark": mark, "carried": carried})
 
     def as_log_entry(self) -> Record:
         """The values of the ``COMMIT_LOG`` columns."""
@@ -83,6 +92,21 @@ def rows_written_by(commits: Sequence[Commit]) -> int:
     return sum(commit.rows_written for commit in commits)
 
 
+def with_carried(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits, each followed by the parts of earlier ones that it carries."""
+    return [part for commit in commits for part in (replace(commit, carried=()), *commit.carried)]
+
+
+def partitions_of(commits: Sequence[Commit]) -> set[str]:
+    return {partition for commit in commits for partition in commit.partitions or ()}
+
+
+def narrowed(commits: Sequence[Commit], partitions: Collection[str]) -> list[Commit]:
+    """Those commits of a partitioned table that wrote any of the partitions, cut down to them."""
+    parts = (replace(c, partitions=[p for p in c.partitions if p in partitions]) for c in commits)
+    return [part for part in parts if part.partitions]
+
+
 def _version_folder(version: int) -> str:
     return f"commit_version={version}"
 
@@ -97,6 +121,7 @@ class VersionedTable:
         self.schema = StructType.fromJson(definition["schema"])
         self.partition_by: list[str] = definition["partition_by"]
         self.properties: Record = definition["properties"]
+        self.file_order: Sequence[Column] = ()
         self._log = RecordLog(location / "_commits")
         self._retention = RecordLog(location / "_retention")
         self._own_folders: dict[str, OwnFolder] = {}
@@ -200,26 +225,47 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Only its own folders are listed."""
-        return self.read_commits(self.live_commits(version)).drop("commit_version")
+        return self.read_commits(with_carried(self.live_commits(version))).drop("commit_version")
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given commits wrote, each with its ``commit_version``."""
         schema = columns(columns(commit_version=LongType()), self.schema.toNullable())
-        folders = [self._folder_of(commit).path for commit in commits if commit.rows_written]
+        folders = [f.path for c in commits if c.rows_written for f in self._folders_read(c)]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", (self.location / "data").path)
         return reader.parquet(*folders).select(schema.names)
 
-    def log(self) -> DataFrame:
-        """The commits whose data is kept, newest first, from the log alone. No row is read."""
-        return self._as_log(self._kept_commits())
+    def log(self, commits: Sequence[Commit] = ()) -> DataFrame:
+        """Some commits, or all whose data is kept, from the log alone. No row is read."""
+        return self._as_log(commits or self._kept_commits())
 
     def history(self) -> TableHistory:
         """The commit log and the rows of every commit whose data is kept, as DataFrames."""
         kept = self._kept_commits()
-        return TableHistory(self._as_log(kept).select(TABLE_COMMITS.names), self.read_commits(kept))
+        log = self._as_log(kept).select(TABLE_COMMITS.names)
+        retention = self._retention.newest() or {}
+        return TableHistory(log, self.read_commits(kept), retention.get("oldest_readable"))
+
+    def storage_report(self) -> DataFrame:
+        """Per commit ever made: whether it is readable or needed, and the rows its files hold."""
+        commits = list(self.commits())
+        present = [commit for commit in commits if self.folder_of(commit).exists()]
+        stored = self.read_commits([replace(commit, partitions=None) for commit in present])
+        version, kept = F.col("commit_version"), F.zeroifnull("count")
+        is_carried = version.isin([part.commit_version for part in self._still_carried()])
+        return (
+            self._as_log(commits)
+            .join(stored.groupBy(version).count(), "commit_version", "left")
+            .select(
+                version,
+                (version >= self._retained("oldest_readable")).alias("retained"),
+                ((version >= self._retained("oldest_needed")) | is_carried).alias("data_needed"),
+                kept.alias("rows_kept"),
+                (F.col("rows_written") - kept).alias("rows_freed"),
+            )
+        )
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
         """Add ``rows`` to the live rows."""
@@ -229,16 +275,13 @@ class VersionedTable:
         """Make ``rows`` the only live rows."""
         return self.commit(rows, OVERWRITE, mark)
 
-    def rewrite(self, rows_of: Callable[[int], DataFrame]) -> None:
-        """Store what several live commits hold as one, with the ``rows_of`` the newest version.
+    def rewrite(self, version: int, rows: DataFrame, carried: Sequence[Commit] = ()) -> None:
+        """Store the content of the newest ``version`` anew, as ``rows`` and ``carried`` parts.
 
-        This fails if another run commits in the meantime, whose rows it would otherwise bury.
+        This fails if another run has committed since, whose rows it would otherwise bury.
         """
-        live = self.live_commits()
-        if len(live) > 1:
-            version = live[0].commit_version
-            is_current = partial(self._require_next_version, version + 1)
-            self.commit(rows_of(version), OVERWRITE, before_publish=is_current)
+        is_current = partial(self._require_next_version, version + 1)
+        self.commit(rows, OVERWRITE, before_publish=is_current, carried=carried)
 
     def commit(
         self,
@@ -246,6 +289,7 @@ class VersionedTable:
         mode: str,
         mark: Mark | None = None,
         before_publish: Callable[[], None] | None = None,
+        carried: Sequence[Commit] = (),
     ) -> Commit:
         """Write ``rows`` as the next version; a failure at any point leaves the table as it was.
 
@@ -276,13 +320,17 @@ class VersionedTable:
             columns=rows.columns,
             folder=folder.name,
             mark=mark,
+            partitions=self._partitions_in(folder / _version_folder(version)),
+            carried=tuple(carried),
         )
         self._log.append(asdict(commit))
         return commit
 
     def compact(self) -> None:
         """Rewrite the live rows of many small appends as one commit with files of a good size."""
-        self.rewrite(lambda version: self.read(version).hint("rebalance", *self.partition_by))
+        if len(live := self.live_commits()) > 1:
+            version = live[0].commit_version
+            self.rewrite(version, self.read(version).hint("rebalance", *self.partition_by))
 
     def copy_history(self, history: TableHistory) -> None:
         """Fill a new table with another's commits, keeping versions and times, in one write."""
@@ -304,16 +352,36 @@ class VersionedTable:
         """
         if retained_versions < 1:
             raise ValueError("at least one version must be retained")
-        retained = [c.commit_version for c in islice(self.commits(), retained_versions)]
-        if retained and retained[-1] > self._retained("oldest_readable"):
-            needed = self.live_commits(retained[-1])[-1].commit_version
-            self._retention.append({"oldest_readable": retained[-1], "oldest_needed": needed})
+        newest = [c.commit_version for c in islice(self.commits(), retained_versions + 1)]
+        if len(newest) > retained_versions and newest[-2] > self._retained("oldest_readable"):
+            base = self.live_commits(newest[-2])[-1].commit_version
+            self._retention.append({"oldest_readable": newest[-2], "oldest_needed": base})
+        oldest, left = self._retained("oldest_needed"), []
+        carried = self._still_carried()
+        for commit in (commit for commit in self.commits() if commit.commit_version < oldest):
+            needed = partitions_of([part for part in carried if part.folder == commit.folder])
+            unneeded = [p for p in commit.partitions if p not in needed] if needed else None
+            for folder in self._folders_read(replace(commit, partitions=unneeded)):
+                if own := self._own_folders.get(commit.folder):
+                    own.remove(folder.path.removeprefix(f"{own.path}/"))
+                elif folder.exists():
+                    left.append(folder.path)
+        return left
+
+    def folder_of(self, commit: Commit) -> Location:
+        return self.location / "data" / commit.folder / _version_folder(commit.commit_version)
+
+    def _folders_read(self, commit: Commit) -> list[Location]:
+        folder = self.folder_of(commit)
+        return [folder] if commit.partitions is None else [folder / p for p in commit.partitions]
+
+    def _partitions_in(self, folder: Location) -> list[str] | None:
+        return folder.names(f"{self.partition_by[0]}=*") if self.partition_by else None
+
+    def _still_carried(self) -> list[Commit]:
         oldest = self._retained("oldest_needed")
-        freed = [commit for commit in self.commits() if commit.commit_version < oldest]
-        for commit in freed:
-            if commit.folder in self._own_folders:
-                self._own_folders[commit.folder].remove(_version_folder(commit.commit_version))
-        return [folder.path for folder in map(self._folder_of, freed) if folder.exists()]
+        kept = takewhile(lambda commit: commit.commit_version >= oldest, self.commits())
+        return [part for commit in kept for part in commit.carried]
 
     def _kept_commits(self) -> list[Commit]:
         oldest = self._retained("oldest_needed")
@@ -323,8 +391,9 @@ class VersionedTable:
         return kept
 
     def _as_log(self, commits: Sequence[Commit]) -> DataFrame:
-        entries = pa.Table.from_pylist([commit.as_log_entry() for commit in commits])
-        return self.spark.createDataFrame(entries, COMMIT_LOG)
+        entries = [commit.as_log_entry() for commit in commits]
+        table = pa.Table.from_pylist(entries, to_arrow_schema(COMMIT_LOG))
+        return self.spark.createDataFrame(table, COMMIT_LOG)
 
     def _require_next_version(self, version: int) -> None:
         if self.next_version() != version:
@@ -335,9 +404,6 @@ class VersionedTable:
         record = self._retention.newest()
         return record[limit] if record else float("-inf")
 
-    def _folder_of(self, commit: Commit) -> Location:
-        return self.location / "data" / commit.folder / _version_folder(commit.commit_version)
-
     def _new_folder(self) -> OwnFolder:
         folder = OwnFolder(self.location / "data", "write=w")
         self._own_folders[folder.name] = folder
@@ -355,7 +421,10 @@ class VersionedTable:
         required = [field.name for field in self.schema if not field.nullable]
         seen = Observation()
         counts = [F.count("*").alias("_rows"), *[F.count(name).alias(name) for name in required]]
-        rows.observe(seen, *counts).write.partitionBy(*self.partition_by).parquet(folder.path)
+        rows = rows.observe(seen, *counts)
+        if self.file_order:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.file_order)
+        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
         filled = seen.get
         total = filled.pop("_rows")
         gaps = [f"{total - n} null in {name}" for name, n in filled.items() if n < total]

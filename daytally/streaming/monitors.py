@@ -2,17 +2,29 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType
 
-from daytally.functions.amounts import is_valid_amount, to_cents
+from daytally.functions.amounts import is_valid_amount
 from daytally.functions.times import SECONDS_PER_HOUR, closing_time, parse_utc, seconds_between
 from daytally.operators.cleaning import with_transaction_date
 from daytally.operators.dedup import FOR_TOTALS, parse_times, precedence, values_of
-from daytally.schemas import INCOMING_RECORDS, TOTAL_KEY
-from daytally.sources.keyed import KeyedTable
+from daytally.operators.history import APPEND
+from daytally.plans.incremental import Postings
+from daytally.schemas import INCOMING_RECORDS, TOTAL_KEY, TOTAL_KEY_COLUMNS, columns
+from daytally.sources.buckets import rows_with_ids
+from daytally.sources.keyed import DELETED, KeyedTable
+from daytally.sources.versioned import Mark, VersionedTable
 from daytally.streaming.feed import Feed
 
 LATE_AFTER_SECONDS = SECONDS_PER_HOUR
 
+CLOSED_TOTALS = columns(TOTAL_KEY_COLUMNS, closed_total=DoubleType(), final_total=DoubleType())
+
+_MOMENTS = ["closed_total", "final_total"]
+_MOMENT_POSTINGS = columns(
+    TOTAL_KEY_COLUMNS, moment=StringType(), amount=FloatType(), sign=IntegerType()
+)
+
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -58,11 +70,12 @@ def day_claims(records: DataFrame) -> DataFrame:
     )
 
 
-def closed_and_final_totals(claims: DataFrame) -> DataFrame:
-    """Each total as it stood when its day closed and as it stands now, from :func:`day_claims`.
+def standing_amounts(claims: DataFrame) -> DataFrame:
+    """The amounts that :func:`day_claims` put into a total, at the ``moment`` of its close or now.
 
     A claim counts at the close unless a row that moves the id to a later date had arrived by then,
-    and counts now if it is the id's last. An id has at most one claim per calendar date.
+    and counts now if it is the id's last. Claims of one id and date, as separate batches make them,
+    are merged first, so an id's window has at most one row per calendar date.
     """
     later_dates = (
         Window.partitionBy("transaction_id")
@@ -71,30 +84,52 @@ def closed_and_final_totals(claims: DataFrame) -> DataFrame:
     )
     moved_at = F.col("moved_at")
     stood_at_close = moved_at.isNull() | (moved_at >= closing_time(F.col("transaction_date")))
-    moments = ["closed_total", "final_total"]
-    sums = [
-        to_cents(F.sum(F.when(F.col("moment") == moment, F.col("amount")))).alias(moment)
-        for moment in moments
-    ]
     return (
-        claims.withColumn("moved_at", F.min("first_received_at").over(later_dates))
+        claims.repartition("transaction_id")
+        .groupBy("transaction_id", "transaction_date")
+        .agg(*[F.min(name).alias(name) for name in ("best_at_close", "best", "first_received_at")])
+        .withColumn("moved_at", F.min("first_received_at").over(later_dates))
         .withColumn("closed_total", F.when(stood_at_close, F.col("best_at_close")))
         .withColumn("final_total", F.when(moved_at.isNull(), F.col("best")))
-        .unpivot("transaction_date", moments, "moment", "row")
+        .unpivot("transaction_date", _MOMENTS, "moment", "row")
         .withColumns(values_of("row", FOR_TOTALS))
         .where(is_valid_amount(F.col("amount")))
-        .groupBy(*TOTAL_KEY)
-        .agg(*sums)
+        .select(*TOTAL_KEY, "moment", "amount")
     )
 
 
-def close_days(feed: Feed, path: str) -> DataFrame:
-    """Keep the :func:`day_claims` current and return the totals that they give.
+def close_days(feed: Feed, path: str) -> KeyedTable:
+    """Keep a table of each total as it stood when its day closed and as it stands now.
 
-    The close depends on ``received_at`` alone, so the order of reading does not matter.
+    A batch takes back what the earlier claims of its ids stood for and posts what they stand for
+    now; only the totals that this touches are written. Claims and postings live with the
+    checkpoint. The close depends on ``received_at`` alone, so the order of reading does not matter.
     """
-    claims = day_claims(feed.read(INCOMING_RECORDS))
-    key = ["transaction_id", "transaction_date"]
-    table = KeyedTable.create(feed.spark, path, claims.schema.toNullable(), key)
-    feed.keep_current(claims, table)
-    return closed_and_final_totals(table.read())
+    spark, records = feed.spark, feed.read(INCOMING_RECORDS)
+    claim_columns = day_claims(records).schema.toNullable()
+    claims = VersionedTable.create(spark, f"{feed.checkpoint}/claims", claim_columns)
+    postings = Postings(spark, f"{feed.checkpoint}/postings", _MOMENT_POSTINGS)
+    totals = KeyedTable.create(spark, path, CLOSED_TOTALS, TOTAL_KEY, by_month=True)
+
+    def apply_batch(batch: DataFrame, mark: Mark) -> None:
+        claimed = claims.append(day_claims(batch), mark)
+        new = claims.read_commits([claimed])
+        known = rows_with_ids(claims, claims.live_commits(claimed.commit_version)[1:], new)
+        before = standing_amounts(known).withColumn("sign", F.lit(-1))
+        after = standing_amounts(known.unionByName(new)).withColumn("sign", F.lit(1))
+        posted = postings.commit(before.unionByName(after), APPEND, mark)
+        totals.upsert(_side_by_side(postings.totals_touched_by(posted, "moment")), mark)
+
+    feed.run(records, apply_batch)
+    return totals
+
+
+def _side_by_side(totals: DataFrame) -> DataFrame:
+    """One change per touched key from its totals by ``moment``; a key without any is deleted."""
+    sums = [F.max(F.when(F.col("moment") == m, F.col("daily_total"))).alias(m) for m in _MOMENTS]
+    return (
+        totals.groupBy(*TOTAL_KEY)
+        .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
+        .where("is_touched")
+        .withColumn(DELETED, F.coalesce(*_MOMENTS).isNull())
+    )

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from daytally.functions.times import parse_utc, seconds_between, utc_date
+from daytally.functions.times import SECONDS_PER_DAY, parse_utc, seconds_between, utc_date
 from daytally.operators.gates import broken_rule
 from daytally.operators.totals import has_total
 from daytally.plans.etl import QUARANTINED_TOTALS
 from daytally.plans.incremental import Ledger
 from daytally.schemas import INCOMING_RECORDS, LOAD_BATCHES, TOTAL_KEY, TRANSACTIONS, columns
+from daytally.sources.files import Location, RecordLog
 from daytally.sources.keyed import DELETED, KeyedTable
 from daytally.sources.scratch import cached
 from daytally.sources.serving import ServingTable, serving_table
@@ -75,17 +76,21 @@ def maintain_recent_totals(
 ) -> ServingTable:
     """Keep daily totals on an endless stream of incoming records with bounded state.
 
-    The watermark is the date that lies ``horizon`` before the latest arrival. Earlier dates are
+    The watermark is the date that lies ``horizon`` before the stream's time. Earlier dates are
     final: their ids are forgotten, so state and the work per batch depend on the horizon and not
     on the age of the stream. Within the horizon, copies and corrections are handled exactly; a
     correction that re-dates a forgotten transaction counts as a new one.
 
+    The stream's time is a moment that the median arrivals of the accepted records of two successive
+    batches have both reached, and never lies in the future. No single record can move it.
+
     Records that cannot be placed within the horizon are stored at ``refused_path`` with the reason.
     Spark's own watermark would drop them without a trace, and keep the first row of an id rather
     than the latest.
     """
     live = _LiveTotals(feed, serving_path, quarantine_path)
     refused = VersionedTable.create(feed.spark, refused_path, REFUSED_RECORDS)
+    arrivals = RecordLog(Location(feed.spark, feed.checkpoint) / "arrivals")
     seconds = int(horizon.total_seconds())
 
     def apply_batch(records: DataFrame, mark: Mark) -> None:
@@ -93,17 +98,28 @@ def maintain_recent_totals(
         reason = _refusal(seconds, forgotten and forgotten.mark.number)
         with cached(records.withColumn("reason", reason)) as judged:
             refused.append(judged.where(F.isnotnull("reason")), mark)
-            live.apply(judged.where(F.isnull("reason")), mark)
-            oldest_open = F.timestamp_seconds(F.unix_seconds(F.max("received_at")) - seconds)
-            watermark = judged.agg(F.unix_date(utc_date(oldest_open))).first()[0]
-        if watermark is not None:
-            is_open = F.unix_date("transaction_date") >= watermark
-            live.ledger.consolidate(keep=is_open, mark=Mark(_HORIZON, watermark))
+            accepted = judged.where(F.isnull("reason"))
+            live.apply(accepted, mark)
+            now = _confirmed_time(accepted, mark, arrivals)
+        if now is not None:
+            watermark = (now - seconds) // SECONDS_PER_DAY
+            live.ledger.forget_before(watermark, Mark(_HORIZON, watermark))
 
     feed.run(feed.read(INCOMING_RECORDS), apply_batch)
     return live.serving
 
 
+def _confirmed_time(accepted: DataFrame, mark: Mark, arrivals: RecordLog) -> int | None:
+    """Note the batch's median arrival, and return the earlier of it and the one before, if any."""
+    second = F.unix_seconds(F.least("received_at", F.current_timestamp()))
+    median = accepted.agg(F.percentile_approx(second, 0.5)).first()[0]
+    if median is None:
+        return None
+    earlier = next((note for note in arrivals.newest_first() if note["batch"] < mark.number), None)
+    arrivals.append({"batch": mark.number, "median": median})
+    return earlier and min(median, earlier["median"])
+
+
 def _refusal(horizon_seconds: int, watermark_day: int | None) -> Column:
     time = parse_utc(F.col("timestamp"))
     delay = seconds_between(time, F.col("received_at"))

@@ -56,12 +56,16 @@ def track_latest(feed: Feed, path: str) -> KeyedTable:
 def follow_commits(feed: Feed, read_log: Callable[[], DataFrame], path: str) -> KeyedTable:
     """Keep a deduplicated replica of a versioned table whose commits' rows land in ``feed``.
 
-    ``read_log`` returns the commit log, which must list a commit before its rows land. Rows of
-    overwritten commits are ignored whenever they arrive. A stream's filter is fixed when it starts,
-    so the log is read again before every batch, and a new commit starts the stream again.
+    A row's version stands in its column or in a folder name ``commit_version=N``; one without fails
+    the stream. ``read_log`` returns the commit log, which must list a commit before its rows land.
+    Rows of overwritten commits are ignored whenever they arrive. A stream's filter is fixed when it
+    starts, so the log is read again before every batch, and a new commit starts the stream again.
     """
     table = KeyedTable.create(feed.spark, path, REPLICA, ["transaction_id"])
-    rows = feed.read(COMMIT_ROWS)
+    in_path = F.regexp_extract("_metadata.file_path", r"/commit_version=(-?\d+)/", 1)
+    missing = F.raise_error(F.concat(F.lit("no commit_version in "), "_metadata.file_path"))
+    version = F.coalesce("commit_version", in_path.try_cast("long"), missing)
+    rows = feed.read(COMMIT_ROWS).withColumn("commit_version", version)
     once = replace(feed, interval_seconds=None)
     while True:
         if _catch_up(once, lambda: TableHistory(read_log(), rows), table):
@@ -70,6 +74,45 @@ def follow_commits(feed: Feed, read_log: Callable[[], DataFrame], path: str) ->
             time.sleep(feed.interval_seconds)
 
 
+def follow_table(source: VersionedTable, path: str, interval_seconds: int | None) -> KeyedTable:
+    """Keep the same replica of a table that this library stores, once or at an interval.
+
+    Such a table has a commit's files before the commit, and may hold files that never become one.
+    It is therefore followed through its commit log and not as a folder of files.
+    """
+    table = KeyedTable.create(source.spark, path, REPLICA, ["transaction_id"])
+    while True:
+        if newest := source.newest_commit():
+            _copy_commits(source, newest.commit_version, table)
+        if not interval_seconds:
+            return table
+        time.sleep(interval_seconds)
+
+
+def _copy_commits(source: VersionedTable, version: int, table: KeyedTable) -> None:
+    mark, last = Mark("follow", version), table.versions.last_commit_of("follow")
+    appends = last and source.appends_since(last.mark.number, version)
+    if appends is None:
+        table.replace(_replicated(source.read_commits(source.live_commits(version))), mark)
+    elif appends:
+        rows = source.read_commits(appends)
+        new = _replicated(rows)
+        merged = keep_latest(
+            new.unionByName(table.read_near(rows).join(new, table.key, "left_semi")),
+            first_version=F.min("first_version"),
+            last_version=F.max("last_version"),
+        )
+        table.upsert(merged, mark)
+
+
+def _replicated(rows: DataFrame) -> DataFrame:
+    return keep_latest(
+        parse_times(rows.where(F.isnotnull("transaction_id"))),
+        first_version=F.min("commit_version"),
+        last_version=F.max("commit_version"),
+    )
+
+
 def _catch_up(feed: Feed, read_history: Callable[[], TableHistory], table: KeyedTable) -> bool:
     """Apply the rows that have landed; false if a new commit came in between.
 
@@ -88,14 +131,9 @@ def _catch_up(feed: Feed, read_history: Callable[[], TableHistory], table: Keyed
             raise RunStopped(f"the commit log has moved on from version {live.last}")
 
     table.replace(table.read().limit(0), Mark("reset", live.first))
-    latest = keep_latest(
-        parse_times(history.rows_in(live).where(F.isnotnull("transaction_id"))),
-        first_version=F.min("commit_version"),
-        last_version=F.max("commit_version"),
-    )
     since_overwrite = replace(feed, checkpoint=f"{feed.checkpoint}/from-{live.first}")
     try:
-        since_overwrite.keep_current(latest, table, admit)
+        since_overwrite.keep_current(_replicated(history.rows_in(live)), table, admit)
     except StreamingQueryException:
         if is_overtaken():
             return False

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from daytally.audits.commits import amount_drift
 from daytally.audits.duplicates import correction_effects
 from daytally.operators.history import TableHistory
@@ -10,11 +12,12 @@ from daytally.schemas import COMMIT_ROWS, LOOKUP_REQUESTS, TABLE_COMMITS
 from tests.tables import NEW_YEAR, at, bag, frame, january, rows_of, served
 
 
-def test_amounts_in_cents_drift_but_a_small_or_empty_commit_does_not(spark):
+@pytest.mark.parametrize("unit", [1, 1e12])
+def test_amounts_in_cents_drift_but_a_small_or_empty_commit_does_not(spark, unit):
     rng = random.Random(0)
     sizes_and_factors = [(2000, 1), (500, 1), (1, 100), (0, 1), (200, 100)]
     rows = [
-        (version, "t", "C", factor * rng.lognormvariate(3, 1))
+        (version, "t", "C", unit * factor * rng.lognormvariate(3, 1))
         for version, (size, factor) in enumerate(sizes_and_factors)
         for _ in range(size)
     ]

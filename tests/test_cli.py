@@ -7,9 +7,12 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import daytally
 from daytally.cli import build_parser, execute
+from daytally.operators.dedup import latest_transactions
+from daytally.plans.ingest import ingest_records
 from daytally.queries import all_queries
 from daytally.sources.inputs import read_stored
 from tests.tables import at, bag, frame, good_records, rows_of
@@ -32,18 +35,17 @@ def run(spark, tmp_path, odd_dir):
 def test_from_invented_records_to_lookups_and_upkeep(spark, run, path, capsys):
     for line in [
         "generate --until 2025-01-31 --output ~/records",
-        "generate-like --records ~/records --seed 1 --output ~/stand-in",
         "setup --serving ~/serving",
         "daily-run --records ~/records --table ~/table --serving ~/serving --run-id 2025-01-31",
-        "check-input --table ~/table",
+        "check-input --source ~/table",
         "verify --serving ~/serving --source ~/table",
         "dry-run --source ~/table --serving ~/serving",
         "backfill --source ~/table --serving ~/serving --first 2025-01-01 --last 2025-01-05",
         "changes --serving ~/serving --old-version 0",
         "compact --table ~/serving",
         "rollback --table ~/serving --version 0",
-        """mirror --serving ~/serving --name copy --sink-format json
-            --sink-options '{"path": "~/mirror"}'""",
+        """mirror --serving ~/serving --name copy --store-format json
+            --store-options '{"path": "~/mirror"}'""",
         "expire --table ~/serving --retained-versions 1",
         "lookup --serving ~/serving --customer C00001 --since 2024-12-01",
         "export --serving ~/serving --folder ~/export",
@@ -90,6 +92,54 @@ def test_a_load_reads_through_another_data_source(spark, run, path):
     assert read_stored(spark, path("serving")).count() == 1
 
 
+def test_every_reading_command_takes_a_format_and_its_options(spark, run, path):
+    raw = good_records(spark).withColumn("amount", F.col("amount").cast("float"))
+    raw.write.orc(path("raw/v1"))
+    source = """--source ~/raw --source-format orc
+        --source-options '{"recursiveFileLookup": "true"}'"""
+    assert run(f"run-from {source} --serving ~/serving --minimum-rows 121") == 1
+    assert not Path(path("serving")).exists()
+    for line in [
+        "check-input",
+        "run-from --serving ~/serving",
+        "dry-run --serving ~/serving",
+        "backfill --serving ~/serving --first 2025-01-01 --last 2025-01-01",
+        "verify --serving ~/serving",
+        "clean --valid ~/valid",
+    ]:
+        assert run(f"{line} {source}") == 0, line
+    assert run("check-input --source ~/raw --source-format orc") == 1
+    assert run(f"check-input {source} --source-version 0") == 1
+
+
+def test_a_stored_table_is_read_at_a_chosen_version(spark, run, path, capsys):
+    ingest_records(good_records(spark), path("table"))
+    assert run("check-input --source ~/table --source-version 0") == 0
+    assert "100 live rows" in capsys.readouterr().out
+    assert run("check-input --source ~/table --source-version 2") == 1
+
+
+def test_the_daily_run_can_end_in_an_outside_store_that_is_checked(spark, run, path):
+    store = """--serving ~/serving --store-format orc --store-options '{"path": "~/store"}'"""
+    good_records(spark).write.parquet(path("records"))
+    frame(spark, [("t", "late", 1.0, at(1))]).write.parquet(path("more"))
+    assert run(f"daily-run --records ~/records --table ~/table --run-id 1 {store}") == 0
+    assert run(f"verify {store}") == 0
+    assert run("load --source ~/more --serving ~/serving") == 0
+    assert [run(f"{name} {store}") for name in ("verify", "sync", "verify")] == [1, 0, 0]
+
+
+def test_a_replica_follows_a_table_that_ingest_has_written(spark, run, path):
+    table, _ = ingest_records(good_records(spark, also=[("t1", "C", 7.0, at(9))]), path("table"))
+    late = frame(spark, [(name, "C", 3.0, at(5)) for name in ("t1", "t2", "new")])
+    for write in (table.append, table.overwrite, None):
+        assert run("stream-replica --folder ~/table --checkpoint ~/at --table ~/replica") == 0
+        replica = read_stored(spark, path("replica")).drop("first_version", "last_version")
+        assert rows_of(replica) == rows_of(latest_transactions(table.read()))
+        if write:
+            write(late)
+
+
 def test_a_named_query_is_shown(run, capsys):
     assert run("query --name stage_metrics --data-dir %") == 0
     assert "rows_removed" in capsys.readouterr().out
@@ -130,7 +180,7 @@ def test_failures_exit_non_zero(spark, run, path):
     good_records(spark, 99).write.parquet(path("few"))
     for line in [
         "daily-run --records ~/few --table ~/t --serving ~/s --run-id 1 --retry-delay-seconds 0",
-        "check-input --table ~/t",
+        "check-input --source ~/t",
         "read --table ~/t --as-of 2000-01-01",
         "restore --table ~/t",
         "verify --serving ~/nothing",

@@ -9,7 +9,7 @@ from daytally.sources.files import Location
 from daytally.sources.inputs import read_stored
 from daytally.sources.lease import Lease
 from daytally.sources.versioned import VersionedTable
-from tests.tables import good_records
+from tests.tables import at, bag, good_records, rows_of
 
 FINISHED = [("success", 120), ("success", 120), ("success", 10), ("success", 10)]
 
@@ -72,6 +72,30 @@ def test_a_stopped_run_resumes_without_committing_anything_twice(spark, run, sto
     assert commit_count(spark, run.serving_path) == 1
 
 
+@pytest.mark.parametrize("stop", ["check_input", BEFORE_PUBLISH])
+def test_a_run_resumed_after_a_later_one_serves_its_totals_and_undoes_none(spark, run, stop):
+    def run_with(name, shared_amount):
+        own = [(name, name, 5.0, at(1)), ("shared", "both", shared_amount, at(1))]
+        return replace(run, run_id=name, records=good_records(spark, also=own))
+
+    with pytest.raises(RunStopped):
+        replace(run_with("older", 1.0), should_stop=lambda point: point == stop).run()
+    run_with("newer", 2.0).run()
+    outcomes = run_with("older", 1.0).run()
+    assert {(outcome.status, outcome.version) for outcome in outcomes} == {("success", 1)}
+    served = read_stored(spark, run.serving_path).where("customer_id NOT LIKE 'C%'")
+    assert rows_of(served, "customer_id", "daily_total") == bag(
+        ("older", 5.0), ("newer", 5.0), ("both", 2.0)
+    )
+
+
+def test_an_ingest_that_another_run_has_cut_in_two_is_made_again(spark, run, monkeypatch):
+    fail_appends(monkeypatch, times=2)
+    assert run.run()[0].status == "failed"
+    replace(run, run_id="other", records=good_records(spark, 150)).run()
+    assert summary(run.run()) == FINISHED
+
+
 def test_a_step_that_fails_halfway_is_retried_from_where_it_got(spark, run, monkeypatch):
     fail_appends(monkeypatch, times=1)
     assert summary(run.run()) == FINISHED

@@ -8,6 +8,10 @@ from daytally.schemas import COMPUTED_TOTALS
 from tests.tables import frame, january, served
 
 
+def require_loaded(target, sent):
+    return gates.require_verified(gates.verification_report(target, sent))
+
+
 def test_the_quality_gate_names_every_failed_rule_and_counts_copies_once(spark):
     totals = frame(spark, [(None, None, 0.0)] * 2 + [(None, january(1), 1.0)], COMPUTED_TOTALS)
     with pytest.raises(GateError) as refusal:
@@ -36,13 +40,13 @@ def test_an_empty_serving_table_fails_verification(spark):
     with pytest.raises(GateError, match="empty"):
         gates.require_not_empty(empty)
     with pytest.raises(GateError, match="empty"):
-        gates.require_loaded(empty, sent=empty)
+        require_loaded(empty, sent=empty)
 
 
 def test_verification_compares_in_32_bits_and_reports_both_kinds_of_fault(spark):
     day = january(1)
     target = served(spark, [("a", day, 0.1), ("b", day, nan), ("c", day, None)])
     held = [("a", day, 0.1), ("b", day, nan)]
-    assert gates.require_loaded(target, frame(spark, held, COMPUTED_TOTALS)) == 3
+    assert require_loaded(target, frame(spark, held, COMPUTED_TOTALS)) == 3
     with pytest.raises(GateError, match="1 missing_rows; 1 different_rows"):
-        gates.require_loaded(target, frame(spark, [("c", day, 1), ("d", day, 1)], COMPUTED_TOTALS))
+        require_loaded(target, frame(spark, [("c", day, 1), ("d", day, 1)], COMPUTED_TOTALS))

@@ -4,7 +4,6 @@ from math import nan
 import pytest
 
 from daytally.operators.totals import daily_totals
-from daytally.plans import incremental
 from daytally.plans.incremental import Ledger, refresh_totals
 from daytally.schemas import TRANSACTIONS
 from daytally.sources.keyed import KeyedTable
@@ -28,12 +27,13 @@ def refresh(source, path):
     return refreshed_and_checked
 
 
-def test_totals_equal_a_full_recomputation_after_every_commit(spark, source, refresh, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_LEDGER_COMMITS", 2)
+def test_totals_equal_a_full_recomputation_after_every_commit(spark, source, refresh, path):
     rng = random.Random(3)
-    for mode in ("Append", "Append", "Append", "Overwrite", "Append"):
+    for number, mode in enumerate(("Append", "Append", "Append", "Overwrite", "Append")):
         source.commit(frame(spark, odd_transactions(rng, 80)), mode)
         refresh()
+        if number == 1:
+            Ledger(spark, path("ledger")).table.compact()
     assert len(list(refresh().versions.commits())) == 5, "no commit was applied twice"
 
 

@@ -20,13 +20,11 @@ def folder_names(table_path, pattern):
 
 def test_a_later_ingest_adds_versions_and_leaves_the_earlier_ones(spark, path):
     ingest_records(good_records(spark, 120, also=[("x", "C", -1.0, "")]), path("table"))
-    table = ingest_records(good_records(spark, 30), path("table"))
-    assert rows_of(ingest_report(table).drop("operation")) == bag(
-        (0, "Overwrite", 100, 0, 100),
-        (1, "Append", 21, 1, 121),
-        (2, "Overwrite", 30, 0, 30),
-        (3, "Append", 0, 0, 30),
-    )
+    table, version = ingest_records(good_records(spark, 30), path("table"))
+    earlier, later = (ingest_report(table, own).drop("operation") for own in (1, version))
+    assert rows_of(earlier) == bag((0, "Overwrite", 100, 0, 100), (1, "Append", 21, 1, 121))
+    assert rows_of(later) == bag((2, "Overwrite", 30, 0, 30), (3, "Append", 0, 0, 30))
+    assert all("commit_version=2" in file for file in later.inputFiles())
 
 
 def test_a_load_replaces_totals_keeps_the_rest_and_accounts_for_every_row(spark, path):
@@ -120,7 +118,7 @@ def test_merging_the_same_records_again_writes_nothing(spark, path):
 
 
 def test_a_restore_commits_only_when_it_has_something_to_undo(spark, path):
-    table = ingest_records(good_records(spark, also=[("x", "C", 1.0, "soon")]), path("table"))
+    table, _ = ingest_records(good_records(spark, also=[("x", "C", 1.0, "soon")]), path("table"))
     assert restore_last_good(table, minimum=1000) is None
     assert table.newest_commit().commit_version == 1
     assert restore_last_good(table) == 0
@@ -130,6 +128,6 @@ def test_a_restore_commits_only_when_it_has_something_to_undo(spark, path):
 
 
 def test_a_restore_does_not_reach_for_an_expired_version(spark, path):
-    table = ingest_records(good_records(spark, also=[("x", "C", 1.0, "soon")]), path("table"))
+    table, _ = ingest_records(good_records(spark, also=[("x", "C", 1.0, "soon")]), path("table"))
     table.expire(retained_versions=1)
     assert restore_last_good(table) is None

@@ -30,8 +30,10 @@ def test_upserts_of_some_columns_and_deletes_act_as_on_a_dictionary(spark, path)
                 del model[key]
         rows = frame(spark, [(key, value, value, gone) for key, value, gone in changes], CHANGES)
         table.upsert(rows.select("key", *written, DELETED))
+        if step == 4:
+            table.compact()
         assert rows_of(table.read()) == bag(*[(key, *row.values()) for key, row in model.items()])
-    assert len(table.versions.live_commits()) < 11, "the changes were folded in on the way"
+    assert len(table.versions.live_commits()) == 7, "no upsert has rewritten the table"
 
 
 def test_compaction_changes_no_row_and_makes_reads_plain_scans(spark, path):
@@ -47,17 +49,17 @@ def test_compaction_never_buries_an_upsert_that_it_did_not_read(spark, path, mon
     table = KeyedTable.create(spark, path("table"), PAIRS, ["key"])
     for key in "ab":
         table.upsert(frame(spark, [(key, 0, 0)], PAIRS))
-    read = table.read
+    read = table.versions.read_commits
 
-    def read_while_another_run_writes(version=None):
-        rows = read(version)
+    def read_while_another_run_writes(commits):
+        rows = read(commits)
         KeyedTable.open(spark, table.path).upsert(frame(spark, [("c", 0, 0)], PAIRS))
         return rows
 
-    monkeypatch.setattr(table, "read", read_while_another_run_writes)
+    monkeypatch.setattr(table.versions, "read_commits", read_while_another_run_writes)
     with pytest.raises(ConcurrentRunError):
         table.compact()
-    assert rows_of(read(), "key") == bag(("a",), ("b",), ("c",))
+    assert rows_of(KeyedTable.open(spark, table.path).read(), "key") == bag(("a",), ("b",), ("c",))
 
 
 def test_touched_keys_are_read_as_of_any_version_without_the_rest(spark, path):

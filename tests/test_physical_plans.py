@@ -1,16 +1,20 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from daytally.operators.conform import decode_lines
-from daytally.operators.lookups import customer_totals
 from daytally.operators.totals import daily_totals_between
+from daytally.plans.incremental import Ledger
 from daytally.plans.transactions import publish_clean_transactions
 from daytally.queries import audits, reports, transactions, versions
-from daytally.sources.inputs import read_table
+from daytally.schemas import TRANSACTIONS
+from daytally.sources.buckets import rows_with_ids
+from daytally.sources.inputs import read_customer, read_table
 from daytally.sources.serving import set_up_serving_table
+from daytally.sources.versioned import Mark, VersionedTable
 from tests.tables import at, frame, january, served
 
 
@@ -81,7 +85,7 @@ def test_all_versions_of_ordinary_ids_take_one_shuffle(spark, sample_dir, plan):
 
 def test_a_filter_on_the_status_does_not_parse_lines_again(spark, odd_dir, plan):
     decoded = decode_lines(read_table(spark, odd_dir, "landed_lines"))
-    assert plan(decoded.where("status = 'ok'")).count("parseJson") == 1
+    assert plan(decoded.where("status = 'ok'")).count("parseJson") == 2, "one try and one retry"
 
 
 def test_a_diff_of_two_snapshots_is_one_shuffle(spark, odd_dir, plan):
@@ -94,12 +98,53 @@ def test_a_backfill_skips_earlier_rows_in_the_scan(spark, odd_dir, plan):
     assert "GreaterThanOrEqual(timestamp,2025-01-02)" in scan
 
 
-def test_a_lookup_reaches_every_scan_of_a_table_with_pending_upserts(spark, path, plan):
-    rows = served(spark, [("C", january(1), 1.0)])
-    table = set_up_serving_table(rows, path("serving"))
-    table.upsert(rows.drop("updated_at"))
-    [scan] = scans(plan(customer_totals(table.read(), "C", since=january(1))))
-    assert "EqualTo(customer_id,C)" in scan and "GreaterThanOrEqual(transaction_date" in scan
+@pytest.fixture
+def with_few_pending_changes(spark, path):
+    rows = [(f"C{n}", january(day), 1.0) for n in range(20) for day in (1, 40)]
+    table = set_up_serving_table(served(spark, rows), path("serving"))
+    table.load(served(spark, rows[:4]).drop("updated_at"))
+    return table
+
+
+def test_a_lookup_reaches_every_scan_and_broadcasts_nothing(spark, with_few_pending_changes, plan):
+    found = read_customer(spark, with_few_pending_changes.path, "C1", since=january(35))
+    text = plan(found)
+    [scan] = scans(text)
+    assert "EqualTo(customer_id,C1)" in scan and "GreaterThanOrEqual(transaction_date" in scan
+    assert "Broadcast" not in text
+    assert found.select("transaction_date", "position").collect() == [(january(40), 1)]
+
+
+def test_a_range_of_dates_is_read_from_its_months_alone(with_few_pending_changes, plan):
+    [scan] = scans(plan(with_few_pending_changes.read_where(first=january(1), last=january(15))))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 202501[^]]*<= 202501", scan)
+
+
+def test_verification_looks_up_only_the_sent_keys(spark, with_few_pending_changes, plan):
+    text = plan(with_few_pending_changes.verification(served(spark, [("C1", january(1), 1.0)])))
+    assert "FullOuter" not in text
+    assert re.search(r"PartitionFilters: \[[^]]*= 202501", text)
+
+
+def test_a_batch_of_one_day_reads_only_that_date_of_the_ledger(spark, path):
+    ledger = Ledger(spark, path("ledger"))
+    ledger.post(frame(spark, [(f"t{n}", "C", 1.0, at(n)) for n in range(1, 9)]), Mark("test", 0))
+    totals = ledger.post(frame(spark, [("new", "C", 2.0, at(3))]), Mark("test", 1))
+    folders = {Path(file).parent.name for file in totals.inputFiles()}
+    assert folders == {"transaction_date=2025-01-03"}
+    assert totals.collect() == [("C", january(3), 3.0, 2)]
+
+
+def test_stored_rows_are_found_by_id_without_being_shuffled(spark, path, plan):
+    table = VersionedTable.create(spark, path("it's stored"), TRANSACTIONS)
+    rows = frame(spark, [(None,), *[(f"t{n}",) for n in range(50)]])
+    for _ in range(2):
+        table.append(rows)
+        found = rows_with_ids(table, table.live_commits(), rows.limit(31))
+    text = plan(found)
+    assert "Bucketed: true" in text and "Broadcast" not in text
+    assert "Exchange" not in text[text.index("Join") : text.index("Bucketed: true")]
+    assert found.count() == 62 and not spark.catalog.listTables(pattern="daytally_*")
 
 
 def test_clean_transactions_of_one_date_are_read_from_its_folder_alone(spark, path, plan):

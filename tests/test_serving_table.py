@@ -8,9 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from daytally.errors import SchemaError
+from daytally.errors import GateError, SchemaError
 from daytally.plans import batches, etl
-from daytally.plans.mirror import mirror_totals
+from daytally.plans.mirror import (
+    as_stored,
+    compare_store,
+    mirror_totals,
+    require_in_line,
+    sync_store,
+)
 from daytally.plans.recovery import roll_back
 from daytally.schemas import COMPUTED_TOTALS, LOAD_BATCHES, TOTAL_KEY
 from daytally.sources.connectors import Connector
@@ -91,18 +97,61 @@ def test_a_mirror_is_sent_each_change_once_and_again_after_a_failure(spark, tabl
 
     assert sent_to("first").count() == 103
     assert sent_to("second") is None
-    backfill_with_one_change_of_each_kind(spark, table)
+    table.load(served(spark, [("a", january(1), 1.0), ("a", january(2), 5.0)]))
     with pytest.raises(Py4JJavaError):
         mirror_totals(table, Connector("absent", {}), "shop")
-    assert rows_of(sent_to("third")) == bag(
-        ("a", "2025-01-02", 5.0), ("a", "2025-01-03", None), ("b", "2025-01-03", 7.0)
+    assert rows_of(sent_to("third")) == bag(("a", "2025-01-02", 5.0))
+
+
+def test_a_deleted_key_leaves_no_row_in_a_mirror(spark, table, path):
+    store = Connector("parquet", {"path": path("store")})
+    mirror_totals(table, store, "shop")
+    backfill_with_one_change_of_each_kind(spark, table)
+    mirror_totals(table, store, "shop")
+    assert require_in_line(compare_store(table.totals(), store)) == 103
+
+
+@pytest.mark.parametrize("store_format", ["json", "orc"])
+def test_a_sync_mends_a_store_once_and_removes_none_of_its_files(spark, path, store_format):
+    one, two, three = map(january, (1, 2, 3))
+    store = Connector(store_format, {"path": path("store")})
+    held = [("a", one, nan), ("b", one, None), ("gone", two, 1.0), *[("twice", three, 0.1)] * 2]
+    store.append(as_stored(served(spark, held)))
+    totals = served(spark, [("a", one, nan), ("b", one, 2.0), ("new", one, 3.0), held[-1]])
+    with pytest.raises(GateError, match="3 dates differ"):
+        require_in_line(compare_store(totals, store))
+    old_files = set(Path(path("store")).rglob("*"))
+    assert rows_of(sync_store(totals, store)) == bag(
+        (one, 1, 1, 0, 3, True), (two, 0, 0, 1, 0, True), (three, 0, 0, 0, 1, True)
     )
+    files = set(Path(path("store")).rglob("*"))
+    assert require_in_line(sync_store(totals, store)) == 4
+    assert old_files < files == set(Path(path("store")).rglob("*"))
+
+
+def test_folding_changes_in_leaves_the_files_of_other_months_alone(spark, path):
+    def files_by_month():
+        files = sorted(table.read().inputFiles(), key=lambda file: Path(file).parent.name)
+        return {month: list(own) for month, own in groupby(files, lambda f: Path(f).parent.name)}
+
+    days = [january(day) for day in (1, 32, 60)]
+    table = set_up_serving_table(served(spark, [("a", day, 1.0) for day in days]), path("table"))
+    before = files_by_month()
+    for day in days[1:]:
+        table.load(served(spark, [("a", day, 2.0)]))
+        table.compact()
+    assert table.versions.expire(retained_versions=1) == []
+    after = files_by_month()
+    assert [month for month in before if before[month] == after[month]] == ["month=202501"]
+    assert len(list(Path(table.path).rglob("part*"))) == 3
+    reopened = serving_table(spark, table.path).read()
+    assert rows_of(reopened, "transaction_date", "daily_total") == bag(*zip(days, (1.0, 2.0, 2.0)))
 
 
 def test_the_serving_table_refuses_null_keys_and_another_schema(spark, table, path):
     with pytest.raises(SchemaError):
         table.load(served(spark, [(None, january(1), 1.0)]))
-    other = KeyedTable.create(spark, path("other"), COMPUTED_TOTALS, TOTAL_KEY, clustered=True)
+    other = KeyedTable.create(spark, path("other"), COMPUTED_TOTALS, TOTAL_KEY, by_month=True)
     with pytest.raises(SchemaError):
         serving_table(spark, other.path)
 

@@ -12,10 +12,8 @@ from pyspark.errors import AnalysisException
 
 from daytally.errors import DaytallyError
 from daytally.operators.dedup import parse_times
-from daytally.queries.transactions import synthetic_transactions
 from daytally.schemas import INCOMING_RECORDS, TRANSACTIONS, require_columns
 from daytally.sources.export import read_export, write_export
-from daytally.sources.inputs import read_table
 from daytally.sources.scratch import materialize, shared_folder
 from daytally.sources.synthetic import MERCHANTS, RecordShape, synthetic_records
 from tests.comparing import assert_same_table
@@ -71,35 +69,6 @@ def test_invented_records_depend_on_the_seed_and_not_on_the_partitioning(spark,
     assert not rows_of(synthetic_records(spark, shape, seed=1)) & first
 
 
-def test_a_stand_in_resembles_the_real_records_and_shares_no_transaction(spark, large_dir):
-    real, invented = (
-        parse_times(records).toArrow().to_pandas()
-        for records in (
-            read_table(spark, large_dir, "incoming_records"),
-            synthetic_transactions(spark, large_dir),
-        )
-    )
-
-    def shares(found):
-        busiest = found.customer_id.value_counts(normalize=True).max()
-        return [found.duplicated("transaction_id").mean(), (found.amount <= 0).mean(), busiest]
-
-    def sizes(found):
-        quantiles = found.amount[found.amount > 0].quantile([0.1, 0.5, 0.9])
-        return [found.customer_id.nunique(), found.merchant.nunique(), *quantiles]
-
-    assert invented.is_extra.value_counts().equals(real.is_extra.value_counts())
-    assert shares(invented) == pytest.approx(shares(real), abs=0.01)
-    assert sizes(invented) == pytest.approx(sizes(real), rel=0.1)
-    assert abs(invented.timestamp.max() - real.timestamp.quantile(0.995)) < timedelta(days=1)
-    assert not set(invented.transaction_id) & set(real.transaction_id)
-
-
-def test_a_stand_in_for_awkward_records_is_complete_and_readable(spark, odd_dir):
-    invented = parse_times(synthetic_transactions(spark, odd_dir))
-    assert invented.dropna().count() == read_table(spark, odd_dir, "incoming_records").count()
-
-
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -27,6 +27,7 @@ STATEMENTS = {
     runs.etl_with_quarantine: runs.TOTAL_OUTCOMES_SQL,
     runs.load_dry_run: runs.LOAD_EFFECTS_SQL,
     runs.backfill_date_range: runs.TOTALS_AFTER_BACKFILL_SQL,
+    runs.external_table_run: runs.TOTALS_AFTER_EXTERNAL_RUN_SQL,
     transactions.schema_conform: transactions.DECODED_LINES_SQL,
     transactions.dedup_latest: transactions.LATEST_ROWS_SQL,
     transactions.clean_transactions: transactions.VALID_TRANSACTIONS_SQL,
@@ -42,6 +43,7 @@ STATEMENTS = {
     serving.serving_change_feed: serving.CHANGES_BY_BATCHES_SQL,
     serving.serving_rollback: serving.TOTALS_AFTER_ROLLBACK_SQL,
     serving.load_verification: serving.VERIFICATION_SQL,
+    serving.serving_store_sync: serving.STORE_DIFFERENCES_SQL,
     serving.daily_totals_export: serving.EXPORTED_TOTALS_SQL,
     serving.customer_lookup: serving.CUSTOMER_TOTALS_SQL,
     serving.customer_date_range: serving.CUSTOMER_TOTALS_SINCE_SQL,

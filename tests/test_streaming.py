@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from daytally import schemas
 from daytally.sources.inputs import read_stored
 from daytally.sources.versioned import VersionedTable
-from daytally.streaming import totals, transactions
+from daytally.streaming import monitors, totals, transactions
 from tests.tables import NEW_YEAR, at, bag, frame, instant, january, land, rows_of
 
 
@@ -140,35 +140,79 @@ def test_a_commit_made_just_after_the_log_was_read_still_reaches_the_replica(spa
     assert rows_of(table.read(), "transaction_id", "last_version") == bag(("a", 0), ("b", 1))
 
 
-def test_a_stream_with_bounded_state_frees_the_files_of_what_it_forgets(feed, path):
+def test_landed_rows_take_their_version_from_their_folder_or_fail(spark, feed, path):
+    def job():
+        log = frame(spark, [(7, NEW_YEAR, "WRITE", "Overwrite", "[]")], schemas.TABLE_COMMITS)
+        return transactions.follow_commits(feed, lambda: log, path("replica"))
+
+    rows = frame(spark, [("a", "C", 1.0, at(1))])
+    rows.write.parquet(f"{feed.folder}/commit_version=7")
+    assert rows_of(job().read(), "transaction_id", "last_version") == bag(("a", 7))
+    rows.write.parquet(f"{feed.folder}/stray")
+    with pytest.raises(StreamingQueryException, match="no commit_version"):
+        job()
+
+
+def test_closed_totals_are_stored_after_each_batch_and_only_where_it_touches(spark, feed, path):
+    early = [("moved", "A", 1.0, at(1)), ("idle", "B", 2.0, at(1))]
+    land_records(feed, instant(1), early)
+    land_records(feed, instant(5), [("moved", "A", 4.0, at(2)), ("late", "C", 8.0, at(1))])
+    land_records(feed, instant(6), [("late", "C", 0.0, at(1, "13:00:00"))])
+    table = monitors.close_days(replace(feed, max_bytes_per_batch=1), path("totals"))
+    one, two = january(1), january(2)
+    settled = [("A", one, 1.0, None), ("A", two, None, 4.0), ("B", one, 2.0, 2.0)]
+    assert [rows_of(table.read(version)) for version in range(3)] == [
+        bag(("A", one, 1.0, 1.0), ("B", one, 2.0, 2.0)),
+        bag(*settled, ("C", one, None, 8.0)),
+        bag(*settled),
+    ]
+    assert [commit.rows_written for commit in table.versions.commits()] == [1, 3, 2]
+
+
+@pytest.fixture
+def recent_totals(feed, path):
+    """A function that works off the landed files one by one, remembering three days."""
+
+    def job():
+        paths = [path(name) for name in ("serving", "quarantine", "refused")]
+        file_by_file = replace(feed, max_bytes_per_batch=1)
+        table = totals.maintain_recent_totals(file_by_file, *paths, horizon=timedelta(days=3))
+        return rows_of(table.read(), "transaction_date", "daily_total")
+
+    return job
+
+
+def test_a_stream_with_bounded_state_frees_the_files_of_what_it_forgets(feed, recent_totals):
     for day in (10, 20, 30, 40, 50):
         land_records(feed, instant(day), [(f"t{day}", "C", 1.0, at(day))])
-    paths = [path(name) for name in ("serving", "quarantine", "refused")]
-    file_by_file = replace(feed, max_bytes_per_batch=1)
-    table = totals.maintain_recent_totals(file_by_file, *paths, horizon=timedelta(days=3))
-    assert table.read().count() == 5
+    assert len(recent_totals()) == 5
     files = Path(feed.checkpoint, "ledger").rglob("*.parquet")
     stored = {row["transaction_id"] for f in files for row in pq.ParquetFile(f).read().to_pylist()}
-    assert stored == {"t40", "t50"}
+    assert stored == {"t30", "t40", "t50"}
 
 
-def test_bounded_state_corrects_within_the_horizon_and_refuses_beyond_it(spark, feed, path):
-    def job():
-        paths = [path(name) for name in ("serving", "quarantine", "refused")]
-        table = totals.maintain_recent_totals(feed, *paths, horizon=timedelta(days=3))
-        return rows_of(table.read(), "transaction_date", "daily_total")
-
+def test_bounded_state_corrects_within_the_horizon_and_refuses_beyond_it(
+    spark, feed, path, recent_totals
+):
     old = ("old", "C", 1.0, at(1))
     land_records(feed, instant(2), [old, ("moved", "C", 2.0, at(2))])
-    job()
     land_records(feed, instant(4), [old, ("moved", "C", 4.0, at(4))])
-    assert job() == bag((january(1), 1.0), (january(4), 4.0))
-    land_records(feed, instant(6), [old, ("x", "C", 1.0, "soon"), ("y", "C", 1.0, at(40))])
-    job()
+    assert recent_totals() == bag((january(1), 1.0), (january(4), 4.0))
+    void = ("void", "C", 0.0, at(6))
+    land_records(feed, instant(6), [void, old, ("x", "C", 1.0, "soon"), ("y", "C", 1.0, at(40))])
+    land_records(feed, instant(6), [void])
     land_records(feed, instant(1), [old])
-    assert job() == bag((january(1), 1.0), (january(4), 4.0))
+    assert recent_totals() == bag((january(1), 1.0), (january(4), 4.0))
     remembered = rows_of(read_stored(spark, f"{feed.checkpoint}/ledger"), "transaction_id")
-    assert remembered == bag(("moved",))
+    assert remembered == bag(("moved",), ("void",))
     assert rows_of(read_stored(spark, path("refused")), "transaction_id", "reason") == bag(
         ("old", "too_old"), ("old", "too_old"), ("x", "unreadable_time"), ("y", "too_far_ahead")
     )
+
+
+def test_a_record_from_far_ahead_does_not_shut_out_fresh_ones(feed, recent_totals):
+    land_records(feed, instant(1), [("first", "C", 1.0, at(1))])
+    land_records(feed, instant(300), [("ahead", "C", 2.0, at(300)), ("refused", "C", 9.0, at(1))])
+    recent_totals()
+    land_records(feed, instant(2), [("fresh", "C", 4.0, at(2)), ("first", "C", 1.0, at(1))])
+    assert recent_totals() == bag((january(1), 1.0), (january(300), 2.0), (january(2), 4.0))

@@ -1,4 +1,4 @@
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.errors import ConcurrentRunError, SchemaError, TableNotFoundError, UnknownVersionError
 from daytally.operators.history import APPEND
+from daytally.queries import versions
 from daytally.schemas import COMMIT_ROWS, NEW_TRANSACTIONS, PARSED_TRANSACTIONS, TRANSACTIONS
 from daytally.sources.inputs import read_declared, read_history
 from daytally.sources.versioned import Mark, VersionedTable
@@ -145,6 +146,32 @@ def test_expiry_frees_unneeded_commits_and_keeps_retained_snapshots(spark, odd_d
             VersionedTable.open(spark, copy.path).read(version)
 
 
+def test_no_query_reads_an_expired_version_whose_rows_are_still_stored(spark, batch, tmp_path):
+    data_dir = str(tmp_path)
+    table = VersionedTable.create(spark, f"{data_dir}/customer_transactions", TRANSACTIONS)
+    table.overwrite(batch("a"))
+    expired = table.overwrite(batch("b"))
+    table.append(batch("c"))
+    assert table.storage_report().where("rows_freed > 0").isEmpty()
+    table.expire(retained_versions=1)
+    then = datetime.fromisoformat(expired.committed_at)
+    for read in [
+        lambda: versions.snapshot_as_of_version(spark, data_dir, 1),
+        lambda: versions.snapshot_as_of_time(spark, data_dir, then),
+        lambda: versions.snapshot_as_of_time(spark, data_dir, then - timedelta(days=1)),
+        lambda: versions.snapshot_diff(spark, data_dir, 1, 2),
+        lambda: versions.snapshot_diff(spark, data_dir),
+    ]:
+        with pytest.raises(UnknownVersionError, match="expired"):
+            read()
+    assert ids(versions.snapshot_as_of_version(spark, data_dir, 2)) == "bc"
+    assert sorted(table.storage_report().collect()) == [
+        (0, False, False, 0, 1),
+        (1, False, True, 1, 0),
+        (2, True, True, 1, 0),
+    ]
+
+
 def test_expiry_only_names_the_folders_of_earlier_runs(spark, table, batch):
     table.overwrite(batch("a"))
     table.overwrite(batch("b"))
