@@ -11,9 +11,6 @@ import numpy as np
 # For every byte, the positions of its set bits in ascending order, then those of the others.
 _NTH_SET_BIT = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable")
 
-# A value may begin at any bit of a byte and is read with one 64-bit load.
-_MAX_WIDTH = 56
-
 
 @dataclass(frozen=True)
 class PackedInts:
@@ -26,11 +23,11 @@ class PackedInts:
     def build(cls, values: np.ndarray, width: int | None = None) -> PackedInts:
         """Keep the lowest ``width`` bits of each value; by default as many as the largest needs."""
         width = int(values.max(initial=0)).bit_length() if width is None else width
-        if width > _MAX_WIDTH:
-            raise ValueError(f"values may have {_MAX_WIDTH} bits at most")
         as_bytes = values.astype("<u8").view(np.uint8).reshape(-1, 8)
         bits = np.unpackbits(as_bytes, axis=1, count=width, bitorder="little")
-        return cls(width, np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)))
+        packed = np.packbits(bits, bitorder="little")
+        # Every read takes two words, also one just beyond the last value.
+        return cls(width, np.pad(packed, (0, 16 - len(packed) % 8)).view("<u8"))
 
     @classmethod
     def read(cls, arrays: Iterator[np.ndarray]) -> PackedInts:
@@ -40,9 +37,10 @@ class PackedInts:
         return [np.array([self.width]), self.data]
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
-        from_byte = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))
         bits = indexes * self.width
-        return from_byte[bits >> 3] >> (bits & 7) & (2**self.width - 1)
+        words, shifts = bits >> 6, (bits & 63).view(np.uint64)
+        values = self.data[words] >> shifts | self.data[1:][words] << (64 - shifts)
+        return values.view(np.int64) & (2**self.width - 1)
 
 
 @dataclass(frozen=True)
@@ -99,9 +97,9 @@ class EliasFano:
             lower, upper = first[open_], last[open_]
             middle = (lower + upper) >> 1
             is_below = self.lows[middle] < lows[open_]
-            lower = first[open_] = np.where(is_below, middle + 1, lower)
-            upper = last[open_] = np.where(is_below, upper, middle)
-            open_ = open_[lower < upper]
+            lower = first[open_] = lower + is_below * (middle + 1 - lower)
+            upper = last[open_] = middle + is_below * (upper - middle)
+            open_ = open_[np.flatnonzero(lower < upper)]
         return first, (first < after) & (self.lows[first] == lows)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
@@ -115,4 +113,5 @@ class EliasFano:
             is_beyond = to_skip >= count
             to_skip -= count * is_beyond
             skipped += np.uint8(half) * is_beyond
-        return 64 * words + skipped + _NTH_SET_BIT[(bits >> skipped).astype(np.uint8), to_skip]
+        byte = (bits >> skipped).view(np.int64) & 255
+        return 64 * words + skipped + _NTH_SET_BIT.take(8 * byte + to_skip)

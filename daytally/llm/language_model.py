@@ -11,8 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ from daytally.llm.trigram_estimates import (
     quantise,
     word_values,
 )
-from daytally.llm.words import expand_ranges
+from daytally.llm.words import bounds_of, expand_ranges
 from daytally.llm.workspace import Workspace, look_up, store, tuned
 from daytally.operators.ordering import number_rows
 from daytally.operators.skew import share_count, shuffle_width
@@ -134,9 +134,7 @@ class LanguageModel:
                 yield _counts_by_shard(Block.of(row), known)
 
         def build(rows: pa.Table) -> pa.Table:
-            parts = [_unpack_grams(grams) for grams in rows["grams"].to_pylist()]
-            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
-            parts.clear()
+            columns, _ = _unpack_grams(rows["grams"].to_pylist())
             with storage.new_file(tries, ".trie") as (name, stream):
                 build_shard(*columns, known, end_id).write(stream)
             return pa.table({"shard": rows["shard"][:1], "file": [name]})
@@ -160,16 +158,10 @@ class LanguageModel:
                 yield {"block": [row["block"]] * len(questions["shard"]), **questions}
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            view = lru_cache(maxsize=1)(lambda file: Trie.view(storage.map_file(f"{tries}/{file}")))
-
-            def values(file: str | None, grams: bytes) -> bytes:
-                paths = _unpack_grams(grams)
-                if file is None:
-                    return pack(np.zeros_like(paths[0]))
-                return pack(view(file).longest_match(paths, _NOT_FOUND) - _NOT_FOUND)
-
             for batch in batches:
-                found = [values(row["file"], row["grams"]) for row in batch.to_pylist()]
+                found = []
+                for file, rows in groupby(batch.to_pylist(), itemgetter("file")):
+                    found += _look_up(file and f"{tries}/{file}", [row["grams"] for row in rows])
                 yield {"block": batch["block"], "shard": batch["shard"], "values": found}
 
         questions = map_batches(blocks.drop("doc_ids"), ask, "block long, shard long, grams binary")
@@ -269,6 +261,17 @@ def _by_shard(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
     return {"shard": shards[order[starts]], "grams": packed}
 
 
-def _unpack_grams(packed: bytes) -> list[np.ndarray]:
-    changes, *others = unpack(packed)
-    return [np.bitwise_xor.accumulate(changes), *others]
+def _unpack_grams(rows: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of several rows of :func:`_by_shard` joined, and the bounds of each row's part."""
+    parts = [(np.bitwise_xor.accumulate(first), *others) for first, *others in map(unpack, rows)]
+    columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+    return columns, bounds_of([len(part[0]) for part in parts])
+
+
+def _look_up(trie_uri: str | None, rows: Sequence[bytes]) -> list[bytes]:
+    """The packed values for each row of trigrams. A shard without n-grams has no file."""
+    paths, bounds = _unpack_grams(rows)
+    values = np.full(bounds[-1], _NOT_FOUND)
+    if trie_uri:
+        values = Trie.view(storage.map_file(trie_uri)).longest_match(paths, _NOT_FOUND)
+    return [pack(values[start:end] - _NOT_FOUND) for start, end in pairwise(bounds)]

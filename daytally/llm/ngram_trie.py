@@ -16,6 +16,9 @@ import pyarrow as pa
 from daytally.llm.elias_fano import EliasFano, PackedInts
 from daytally.llm.words import bounds_of
 
+# The arrays for so many paths stay within a processor's cache.
+_PATHS_PER_WALK = 2**14
+
 
 @dataclass(frozen=True)
 class Level:
@@ -80,6 +83,15 @@ class Trie:
 
     def longest_match(self, paths: Sequence[np.ndarray], default: int) -> np.ndarray:
         """The value of the deepest node on each path; ``paths`` has an array for each level."""
+        values = np.empty(len(paths[0]), np.int64)
+        # Only speed depends on this order, so it does not matter that very large words overflow.
+        order = np.argsort(paths[0] << 32 | paths[1], kind="stable")
+        for start in range(0, len(order), _PATHS_PER_WALK):
+            part = order[start : start + _PATHS_PER_WALK]
+            values[part] = self._walk([words[part] for words in paths], default)
+        return values
+
+    def _walk(self, paths: Sequence[np.ndarray], default: int) -> np.ndarray:
         values = np.full(len(paths[0]), default)
         alive, nodes = np.arange(len(values)), np.zeros(len(values), np.int64)
         for level, words in zip(self.levels, paths, strict=True):
