@@ -73,23 +73,20 @@ class LanguageModel:
         A null text is empty, and so is one end token. A repeated row counts each time. Without any
         rows, the model knows no token and gives every text a probability of 1.
         """
-        spark, folder = docs.sparkSession, Location(docs.sparkSession, path)
-        if folder.exists():
-            raise DaytallyError(f"{path} exists already")
-        with Workspace(spark) as work:
-            with Workspace(spark) as early:
-                hashed = early.store(hashed_blocks(_texts(docs)))
-                counts = early.store(word_counts(hashed))
-                vocabulary = number_rows(counts, [-F.col("count"), F.col("word")], "id")
-                with tuned(spark):
-                    vocabulary.write.parquet((folder / "vocabulary").path)
-                model = cls._of_vocabulary(folder, tokens_per_shard)
-                blocks = work.store(with_word_ids(hashed, model._vocabulary()))
-            with tuned(spark, _WIDE_ROWS):
-                model._build_shards(blocks).write.parquet((folder / "manifest").path)
-        settings = {name: np.asarray(value).tolist() for name, value in asdict(model.known).items()}
-        folder.publish_json("model.json", {**settings, "end_id": model.end_id})
-        return model
+        with Workspace(docs.sparkSession) as work:
+            return cls._train(_texts(docs, F.lit(True)), path, tokens_per_shard, work)[0]
+
+    @classmethod
+    def train_and_score(
+        cls, docs: DataFrame, trains: Column, path: str, tokens_per_shard: int = TOKENS_PER_SHARD
+    ) -> tuple[LanguageModel, DataFrame]:
+        """:meth:`train` on the rows for which ``trains`` is true, and :meth:`score` all rows.
+
+        The texts are read, split and joined with the vocabulary once for both.
+        """
+        with Workspace(docs.sparkSession) as work:
+            model, blocks = cls._train(_texts(docs, trains), path, tokens_per_shard, work)
+            return model, model._score(blocks, work)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
@@ -105,13 +102,41 @@ class LanguageModel:
         ``score`` is that of the model and ``unigram_score`` that of its words without context. A
         null text is empty; repeated rows get a row each.
         """
-        spark = docs.sparkSession
-        with Workspace(spark) as work:
-            with Workspace(spark) as early:
-                hashed = early.store(hashed_blocks(_texts(docs)))
-                blocks = work.store(with_word_ids(hashed, self._vocabulary()))
-            with tuned(spark, _WIDE_ROWS):
-                return store(self._add_up(blocks, work.store(self._answers(blocks))))
+        with Workspace(docs.sparkSession) as work:
+            with Workspace(docs.sparkSession) as early:
+                hashed = early.store(hashed_blocks(_texts(docs, F.lit(False))))
+                blocks = self._recode(hashed, early, work)
+            return self._score(blocks, work)
+
+    @classmethod
+    def _train(
+        cls, texts: DataFrame, path: str, tokens_per_shard: int, work: Workspace
+    ) -> tuple[LanguageModel, DataFrame]:
+        """The new model, and all texts as blocks of its word ids."""
+        spark, folder = texts.sparkSession, Location(texts.sparkSession, path)
+        if folder.exists():
+            raise DaytallyError(f"{path} exists already")
+        with Workspace(spark) as early, tuned(spark):
+            hashed = early.store(hashed_blocks(texts))
+            counts = early.store(word_counts(hashed))
+            vocabulary = number_rows(counts, [-F.col("count"), F.col("word")], "id")
+            vocabulary.write.parquet((folder / "vocabulary").path)
+            model = cls._of_vocabulary(folder, tokens_per_shard)
+            blocks = model._recode(hashed, early, work)
+        with tuned(spark, _WIDE_ROWS):
+            model._build_shards(blocks).write.parquet((folder / "manifest").path)
+        settings = {name: np.asarray(value).tolist() for name, value in asdict(model.known).items()}
+        folder.publish_json("model.json", {**settings, "end_id": model.end_id})
+        return model, blocks
+
+    def _recode(self, hashed: DataFrame, early: Workspace, work: Workspace) -> DataFrame:
+        blocks = with_word_ids(hashed, self._vocabulary(), early)
+        with tuned(work.spark, _WIDE_ROWS):
+            return work.store(blocks)
+
+    def _score(self, blocks: DataFrame, work: Workspace) -> DataFrame:
+        with tuned(work.spark, _WIDE_ROWS):
+            return store(self._add_up(blocks, work.store(self._answers(blocks))))
 
     @classmethod
     def _of_vocabulary(cls, folder: Location, tokens_per_shard: int) -> LanguageModel:
@@ -130,8 +155,9 @@ class LanguageModel:
         known, end_id, tries = self.known, self.end_id, (self.folder / "tries").uri
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for row in each_row(batches):
-                yield _counts_by_shard(Block.of(row), known)
+            for block in map(Block.of, each_row(batches)):
+                if block.trains.any():
+                    yield _counts_by_shard(block, known)
 
         def build(rows: pa.Table) -> pa.Table:
             columns, _ = _unpack_grams(rows["grams"].to_pylist())
@@ -210,8 +236,9 @@ class LanguageModel:
         return own.cogroup(replies).applyInArrow(add_up, f"doc_id {id_type}, {columns}")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", text_or_empty().alias("text"))
+def _texts(docs: DataFrame, trains: Column) -> DataFrame:
+    is_training = trains.eqNullSafe(True).alias("trains")
+    return docs.select("doc_id", text_or_empty().alias("text"), is_training)
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,7 +258,7 @@ def _route(
 
 def _counts_by_shard(block: Block, known: WordCounts) -> Columns:
     """A block's trigram counts. Each shard with a part of a split pair also gets its whole count."""
-    keys, counts = _distinct(block.trigram_keys())
+    keys, counts = _distinct(block.trigram_keys()[np.repeat(block.trains, block.lengths)])
     (w, v, u), shards, salts = _route(block, keys, known)
     starts = np.flatnonzero(np.diff(w, prepend=-1) | np.diff(v, prepend=-1))
     pair_counts = np.add.reduceat(counts, starts)

@@ -40,8 +40,8 @@ def _has_remainder(remainder: int, folds: int) -> Column:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of six sevenths of them."""
     docs, is_held_out = read_corpus_table(spark, data_dir, "documents"), _has_remainder(2, folds=7)
-    model = LanguageModel.train(docs.where(~is_held_out), scratch_path(spark, "model"))
-    return model.score(docs).select(
+    model, scores = LanguageModel.train_and_score(docs, ~is_held_out, scratch_path(spark, "model"))
+    return scores.select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

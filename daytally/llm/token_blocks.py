@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from daytally.llm.packing import pack, unpack
 from daytally.llm.tasks import Columns, map_batches, text_blocks
 from daytally.llm.words import Words, bounds_of, hash_strings
+from daytally.llm.workspace import Workspace
 
 BLOCK_BYTES = 6 * 2**20
 
@@ -28,7 +29,7 @@ END = int(hash_strings([""]).view(np.int64)[0])
 
 
 def hashed_blocks(texts: DataFrame) -> DataFrame:
-    """Blocks with the hashes of their distinct ``words`` and the ``counts`` of these.
+    """Blocks with their distinct ``words`` as hashes, and their ``counts`` in rows that ``trains``.
 
     The number of a ``block`` holds only once the result is stored.
     """
@@ -38,12 +39,14 @@ def hashed_blocks(texts: DataFrame) -> DataFrame:
             words = Words.split(block["text"])
             tokens = np.insert(words.lowercase_hashes().view(np.int64), words.bounds[1:], END)
             codes, hashes = pd.factorize(tokens)
+            lengths, trains = words.counts + 1, block["trains"].to_numpy(zero_copy_only=False)
+            counts = np.bincount(codes[np.repeat(trains, lengths)], minlength=len(hashes))
             yield {
                 "doc_ids": _as_one_list(block["doc_id"]),
-                "lengths": [pack(words.counts + 1)],
+                "lengths": [pack(lengths, trains)],
                 "codes": [pack(codes)],
                 "words": _as_one_list(hashes),
-                "counts": _as_one_list(np.bincount(codes)),
+                "counts": _as_one_list(counts),
             }
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -54,11 +57,11 @@ def hashed_blocks(texts: DataFrame) -> DataFrame:
 
 def word_counts(hashed: DataFrame) -> DataFrame:
     """The ``count`` of each ``word`` of hashed blocks."""
-    pairs = hashed.select(F.inline(F.arrays_zip("words", "counts")))
+    pairs = hashed.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
     return pairs.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
 
 
-def with_word_ids(hashed: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def with_word_ids(hashed: DataFrame, vocabulary: DataFrame, work: Workspace) -> DataFrame:
     """Stored hashed blocks as rows for :class:`Block`. A word without an ``id`` gets 0."""
     unchanged = ("block", "doc_ids", "lengths")
 
@@ -75,7 +78,7 @@ def with_word_ids(hashed: DataFrame, vocabulary: DataFrame) -> DataFrame:
                     "ids": [pack(np.diff(ids, prepend=0))],
                 }
 
-    found = (
+    found = work.store(
         hashed.select("block", F.posexplode("words").alias("code", "word"))
         .join(vocabulary, "word")
         .repartition("block")
@@ -89,16 +92,20 @@ def with_word_ids(hashed: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Block:
-    """Documents of these ``lengths`` in tokens; token ``i`` is the word ``ids[codes[i]]``."""
+    """Documents of these ``lengths`` in tokens; token ``i`` is the word ``ids[codes[i]]``.
+
+    ``trains`` says for each document whether a model is to learn from it.
+    """
 
     lengths: np.ndarray
+    trains: np.ndarray
     codes: np.ndarray
     ids: np.ndarray
 
     @classmethod
     def of(cls, row: dict[str, Any]) -> Block:
-        [lengths], [codes], [gaps] = (unpack(row[name]) for name in ("lengths", "codes", "ids"))
-        return cls(lengths, codes, np.cumsum(gaps))
+        (lengths, trains), [codes], [gaps] = map(unpack, (row["lengths"], row["codes"], row["ids"]))
+        return cls(lengths, trains.astype(bool), codes, np.cumsum(gaps))
 
     def trigram_keys(self) -> np.ndarray:
         """For each token one number, which sorts by its code and then by the two codes before.

@@ -10,7 +10,7 @@ from daytally.errors import DaytallyError
 from daytally.llm.language_model import LanguageModel
 from daytally.llm.token_blocks import Block
 from daytally.llm.trigram_estimates import QUANTUM, strength
-from tests.llm.corpora import awkward_rows, documents, prose, spaced_words
+from tests.llm.corpora import awkward_rows, bag, documents, prose, spaced_words
 
 END = b""
 
@@ -73,6 +73,14 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, path, tokens_per
         assert row.score == pytest.approx(wanted[4], abs=row.n_tokens * QUANTUM / 2)
 
 
+def test_training_on_a_part_while_scoring_all_equals_doing_one_after_the_other(spark, path):
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(40)] + awkward_rows())
+    trains = docs.doc_id % 3 != 0
+    _, together = LanguageModel.train_and_score(docs, trains, path("one"))
+    apart = LanguageModel.train(docs.where(trains), path("other")).score(docs)
+    assert bag(together.collect()) == bag(apart.collect())
+
+
 def test_a_model_of_nothing_knows_nothing_and_is_not_overwritten(spark, path):
     model = LanguageModel.train(documents(spark, []), path("model"))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
@@ -82,6 +90,6 @@ def test_a_model_of_nothing_knows_nothing_and_is_not_overwritten(spark, path):
 
 def test_a_block_with_millions_of_distinct_words_keeps_its_trigrams_apart():
     size = 3_000_000
-    block = Block(np.array([3]), np.array([size - 1, size - 2, 7]), np.arange(size))
+    block = Block(np.array([3]), [True], np.array([size - 1, size - 2, 7]), np.arange(size))
     codes = [column.tolist() for column in block.trigram_codes(block.trigram_keys())]
     assert codes == [[size - 1, size - 2, 7], [7, size - 1, size - 2], [7, 7, size - 1]]
