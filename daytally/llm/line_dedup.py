@@ -27,6 +27,8 @@ MIN_FUZZY_CHARS = 30
 # A substitution takes two pairs of neighbouring characters away and brings two new ones.
 _PAIRS_CHANGED_PER_EDIT = 4
 
+_POINT_BYTES = 4
+
 
 @dataclass(frozen=True)
 class EditMatcher:
@@ -120,9 +122,10 @@ def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFram
 
     def keys(substrings: list[tuple[int, int, int]]) -> Column:
         each = [_segment_key(*one, len(segments), min_fuzzy_chars) for one in substrings]
-        return F.array_compact(F.array(each).cast("array<long>"))
+        return F.array(each).cast("array<long>")
 
-    signed = lines.withColumn("chars", F.length("text").cast("long")).select(
+    # In UTF-8, every substring would have to count its way from the start of the line.
+    signed = lines.withColumn("points", F.encode("text", "UTF-32")).select(
         "place", "digest", keys(own).alias("indexed"), keys(probing).alias("probes")
     )
     removal = F.struct(
@@ -143,9 +146,9 @@ def _segment_key(
     shorter_by: int, segment: int, shift: int, segments: int, min_fuzzy_chars: int
 ) -> Column:
     """The index key that a line shorter by so much has, if its segment stands here, shifted."""
-    length = F.col("chars") - shorter_by
+    length = F.floor(F.length("points") / _POINT_BYTES) - shorter_by
     start, end = (F.floor(length * number / segments) for number in (segment, segment + 1))
-    content = F.substr("text", start + shift + 1, end - start)
+    content = F.substr("points", (start + shift) * _POINT_BYTES + 1, (end - start) * _POINT_BYTES)
     return F.when(length >= min_fuzzy_chars, F.xxhash64(length, F.lit(segment), content))
 
 

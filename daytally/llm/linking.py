@@ -45,7 +45,9 @@ def with_first_of_class(
 
     ``rows`` is a stored table with a sortable ``place``, the ``digest`` of its text (null for a row
     that is alike to none), the buckets in which that text is ``indexed``, and further ones that it
-    ``probes``. Two texts are candidates if one is indexed where the other is indexed or probes.
+    ``probes``; null is no bucket. Two texts are candidates if one is indexed where the other is
+    indexed or probes.
+
     ``texts`` has the ``place``, ``digest`` and ``text`` of the same rows. It is scanned once, and
     only the texts of candidates are kept.
     """
