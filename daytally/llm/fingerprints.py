@@ -76,12 +76,12 @@ def paragraphs_only_in(tree: Column, other: Column) -> Column:
 
     def numbers(section: Column, other_leaves: Column) -> Column:
         def number(leaf: Column, index: Column) -> Column:
-            return F.when(~F.array_contains(other_leaves, leaf), section["first"] + index)
+            return F.when(~_is_among(other_leaves, leaf), section["first"] + index)
 
         return F.array_compact(F.transform(section["leaves"], number))
 
     return _let(
-        _leaves(_sections_only_in(other, tree)),
+        F.sort_array(_leaves(_sections_only_in(other, tree))),
         lambda other_leaves: F.flatten(
             F.transform(_sections_only_in(tree, other), lambda own: numbers(own, other_leaves))
         ),
@@ -124,11 +124,22 @@ def _sections(leaves: Column) -> Column:
 
 def _sections_only_in(tree: Column, other: Column) -> Column:
     return _let(
-        F.array_except(tree["sections"]["hash"], other["sections"]["hash"]),
-        lambda own: F.filter(tree["sections"], lambda node: F.array_contains(own, node["hash"])),
+        F.sort_array(other["sections"]["hash"]),
+        lambda hashes: F.filter(tree["sections"], lambda node: ~_is_among(hashes, node["hash"])),
     )
 
 
+def _is_among(ascending: Column, value: Column) -> Column:
+    """A binary search, so that comparing texts of a million paragraphs is not quadratic."""
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.pow(2, bit).cast("int")
+        return F.when(F.try_element_at(ascending, further) < value, further).otherwise(passed)
+
+    bits = F.sequence(F.floor(F.log2(F.size(ascending) + 1)), F.lit(0))
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
+
+
 def _leaves(sections: Column) -> Column:
     return F.flatten(sections["leaves"])
 

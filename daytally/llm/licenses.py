@@ -126,7 +126,8 @@ def _verify(candidates: DataFrame, texts: DataFrame, known: DataFrame) -> DataFr
     words = (
         texts.join(broadcast_if_few(candidates.select("doc")), "doc", "left_semi")
         .distinct()
-        .select("doc", plain_words("text").alias("words"))
+        # Without the explode, Spark would split the text anew for every span that joins it.
+        .select("doc", F.explode(F.array(plain_words("text"))).alias("words"))
     )
     quoted = F.slice("words", F.col("start") + 1, F.col("end") - F.col("start"))
     span = F.struct("start", "end", "template", "label", "similarity")

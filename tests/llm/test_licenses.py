@@ -53,6 +53,11 @@ def test_awkward_rows_get_a_row_each(spark):
     assert bag(found.collect()) == bag(expected)
 
 
+def test_a_text_with_very_many_places_is_split_only_once(spark):
+    found = scan_licenses(documents(spark, [(1, "cc by nc " * 50_000)]))
+    assert found.selectExpr("size(spans)").collect() == [(50_000,)]
+
+
 def test_a_template_that_is_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(ValueError, match="too few"):
         scan_licenses(documents(spark, []), [Template("short", "x", "two words")])
