@@ -53,7 +53,8 @@ class BpeModel:
             if number not in spelled:
                 spelled[number] = token.translate(as_latin_1).encode("latin-1")
         tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
-        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"])
+        rules = spec["model"]["merges"]
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in rules)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         lookahead = sufficient_lookahead(tokens, merges)
         return cls(tokens, merges, special_ids, lookahead, letters_unknown_to_tokenizers())

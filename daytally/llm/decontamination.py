@@ -42,8 +42,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared by their
     :func:`~daytally.llm.documents.plain_words`. A window is ``window_words`` consecutive words of
     an item, or a whole shorter item. The result has ``doc_id``, ``n_words``, ``spans`` (the ranges
-    of words, end exclusive, that occurrences of windows cover), ``n_hit`` (the words in them),
-    the sorted ``item_ids``, and ``contaminated``: at least ``min_hit_percent`` of the words are hit.
+    of words, end exclusive, that occurrences of windows cover), ``n_hit`` (the words in them), the
+    sorted ``item_ids``, and ``contaminated``: at least ``min_hit_percent`` of the words are hit.
 
     Null and empty texts have no words: such an item matches nothing and such a document is clean.
     An item without an id hits words but is not listed. Repeated items count once, repeated

@@ -103,7 +103,7 @@ class EliasFano:
         return first, (first < after) & (self.lows[first] == lows)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The position in ``highs`` of the one, or the zero, that has so many of its kind before."""
+        """The position in ``highs`` of the one, or the zero, with so many of its kind before."""
         before = self.ones_before if ones else self.zeros_before
         words = np.searchsorted(before, ranks.astype(before.dtype), side="right") - 1
         bits = self.highs[words] if ones else ~self.highs[words]

@@ -72,7 +72,7 @@ class KneserNeyModel:
         return cls(tokenizer, order, weights, math.log(uniform * (root.backoff if root else 1)))
 
     def perplexities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, with ``n_tokens`` (the end included) and ``perplexity`` of ``text``."""
+        """The ``keep`` columns, and ``n_tokens`` (its end too) and ``perplexity`` of ``text``."""
         with Workspace(rows.sparkSession) as work:
             scanned = self._scan(rows, keep).withColumn("row", F.monotonically_increasing_id())
             scanned = work.store(scanned)
@@ -179,7 +179,8 @@ def _interpolated(counts: DataFrame, with_lower: DataFrame) -> DataFrame:
         counts.agg(*[F.count_if(count == value) for value in (1, 2, 3, 4)]).first()
     )
     discount = F.when(count == 1, one).when(count == 2, two).otherwise(more)
-    freed = one * F.count_if(count == 1) + two * F.count_if(count == 2) + more * F.count_if(count > 2)
+    ones, twos, others = F.count_if(count == 1), F.count_if(count == 2), F.count_if(count > 2)
+    freed = one * ones + two * twos + more * others
     contexts = counts.groupBy(context).agg(
         F.sum(count).alias("total"), (freed / F.sum(count)).alias("backoff")
     )
@@ -187,7 +188,8 @@ def _interpolated(counts: DataFrame, with_lower: DataFrame) -> DataFrame:
     return (
         with_lower.select("*", context)
         .join(contexts, "context")
-        .select("gram", "frequency", "context", "backoff", "lower", probability.alias("probability"))
+        .withColumn("probability", probability)
+        .select("gram", "frequency", "context", "backoff", "lower", "probability")
     )
 
 

@@ -2,8 +2,8 @@
 
 The model keeps every trigram of its training texts, so it grows with them and is never broadcast.
 Each block of documents sends its distinct trigrams to the shards that they belong to, as one packed
-row per shard. In training a shard's task builds its trie from these rows. In scoring a task maps the
-trie into memory and answers them, and the answers return to their block.
+row per shard. In training a shard's task builds its trie from these rows. In scoring a task maps
+the trie into memory and answers them, and the answers return to their block.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ class LanguageModel:
         return cls(folder, known, saved["end_id"])
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
+        """For each row ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
         ``score`` is that of the model and ``unigram_score`` that of its words without context. A
         null text is empty; repeated rows get a row each.
@@ -257,7 +257,7 @@ def _route(
 
 
 def _counts_by_shard(block: Block, known: WordCounts) -> Columns:
-    """A block's trigram counts. Each shard with a part of a split pair also gets its whole count."""
+    """A block's trigram counts. A shard with a part of a split pair also gets its whole count."""
     keys, counts = _distinct(block.trigram_keys()[np.repeat(block.trains, block.lengths)])
     (w, v, u), shards, salts = _route(block, keys, known)
     starts = np.flatnonzero(np.diff(w, prepend=-1) | np.diff(v, prepend=-1))
@@ -289,7 +289,7 @@ def _by_shard(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
 
 
 def _unpack_grams(rows: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of several rows of :func:`_by_shard` joined, and the bounds of each row's part."""
+    """The columns of several rows of :func:`_by_shard` joined, and the bounds of each row."""
     parts = [(np.bitwise_xor.accumulate(first), *others) for first, *others in map(unpack, rows)]
     columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
     return columns, bounds_of([len(part[0]) for part in parts])

@@ -54,8 +54,8 @@ def deduplicate_lines(
 
     Lines are in one class if they are equal, or are connected by lines of at least
     ``min_fuzzy_chars`` that are within ``max_edits`` of each other. Each row gets ``doc_id``, the
-    remaining ``text``, its former ``n_lines``, ``n_removed`` and the ``removed`` lines: the ``line``
-    number (from 0) and its class, named by ``first_doc_id`` and ``first_line``.
+    remaining ``text``, its former ``n_lines``, ``n_removed`` and the ``removed`` lines: the
+    ``line`` number (from 0) and its class, named by ``first_doc_id`` and ``first_line``.
 
     Blank lines always stay. A null text stays null and has no lines; an empty text is one blank
     line. Null ids come last. Rows equal in id and text count as one and get the same result.

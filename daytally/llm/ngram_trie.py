@@ -2,7 +2,8 @@
 
 A level lists its nodes by parent and then by word. Monotone pointers delimit each parent's
 children. A child is stored as its word plus the last number stored for the parents before, which
-makes the whole level monotone; a word is thus found by one successor search relative to its context.
+makes the whole level monotone; a word is thus found by one successor search relative to its
+context.
 """
 
 from __future__ import annotations
@@ -38,9 +39,8 @@ class Level:
         last_words = np.append(0, words + 1)[pointers[1:]] * (np.diff(pointers) > 0)
         numbers = np.append(0, bounds_of(last_words)[parents] + words + 1)
         least = int(values.min(initial=0))
-        return cls(
-            EliasFano.build(pointers), EliasFano.build(numbers), PackedInts.build(values - least), least
-        )
+        packed_values = PackedInts.build(values - least)
+        return cls(EliasFano.build(pointers), EliasFano.build(numbers), packed_values, least)
 
     @classmethod
     def read(cls, arrays: Iterator[np.ndarray]) -> Level:

@@ -65,13 +65,15 @@ def trusted_by_label(labels: DataFrame) -> DataFrame:
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
-    texts = docs.select("doc_id", document_key().alias("doc"), "lang", text_or_empty().alias("text"))
+    key, text = document_key().alias("doc"), text_or_empty().alias("text")
+    texts = docs.select("doc_id", key, "lang", text)
     with Workspace(docs.sparkSession) as work:
         trusted_ids = work.store(trusted.select("doc_id").distinct())
         limit = min(settings.max_training_documents, trusted_ids.count() // 2)
         training_ids = sample_ids(trusted_ids, limit)
-        training = texts.join(training_ids, "doc_id", "left_semi").select("text").distinct()
-        model = KneserNeyModel.train(work.store(training), settings.order, settings.vocabulary_words)
+        sampled = texts.join(training_ids, "doc_id", "left_semi")
+        training = work.store(sampled.select("text").distinct())
+        model = KneserNeyModel.train(training, settings.order, settings.vocabulary_words)
         scored = model.perplexities(texts, keep=["doc_id", "doc", "lang"])
         held_out = (
             scored.where(F.col("n_tokens") > 1)

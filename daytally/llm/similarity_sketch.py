@@ -39,7 +39,7 @@ class Banding:
 
 
 def distinct_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of its text and a hash for each distinct shingle; a shorter text is one shingle."""
+    """The text's number and a hash for each distinct shingle; a shorter text is one shingle."""
     hashes, owners = words.lowercase_hashes(), words.text_numbers
     words_left = words.bounds[owners + 1] - np.arange(len(hashes))
     shingles = hashes

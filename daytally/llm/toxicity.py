@@ -38,7 +38,7 @@ _BOOSTING = {
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without examples of both kinds there are no ``trees``, and every text scores the ``prior``."""
+    """Without examples of both kinds there are no ``trees``, and all texts score the ``prior``."""
 
     prior: float
     lexicon: LearnedLexicon | None = None
@@ -82,8 +82,8 @@ class ToxicityModel:
 
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         described = describe_texts(texts, ["doc_id"], describe, "features array<double>")
-        voted = _with_vote(described.withColumn("features", array_to_vector("features")), self.trees)
-        return self.calibration.transform(voted).select("doc_id", "score")
+        vectors = described.withColumn("features", array_to_vector("features"))
+        return self.calibration.transform(_with_vote(vectors, self.trees)).select("doc_id", "score")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -103,7 +103,8 @@ def build_shard(
     triples, triple_of = np.unique((pair_of * base + u)[is_triple], return_inverse=True)
     triple_pairs, triple_u = np.divmod(triples, base)
     triple_counts = np.bincount(triple_of, counts[is_triple])
-    pair_counts = np.maximum(*(np.bincount(pair_of, counts * own) for own in (is_triple, ~is_triple)))
+    seen_here, told = (np.bincount(pair_of, counts * own) for own in (is_triple, ~is_triple))
+    pair_counts = np.maximum(seen_here, told)
 
     w_counts, v_counts = known.of(words)[pair_words], known.of(pair_v)
     advance = backoff(w_counts, w_counts) * backoff(pair_counts, w_counts)

@@ -169,7 +169,7 @@ def _by_column(rows: list[dict[str, Any]]) -> Columns:
 
 
 def _with_originals(texts: DataFrame, min_revisit_bytes: int, work: Workspace) -> DataFrame:
-    """Add the payload's ``digest`` and, if it repeats, the least id that has it: ``original_id``."""
+    """Add the payload's ``digest`` and, if it repeats, the least id with it: ``original_id``."""
     pages = texts.withColumn("digest", digest("text"))
     repeated = work.store(
         pages.where(F.octet_length("text") >= min_revisit_bytes)

@@ -55,7 +55,7 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 def look_up(
     rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join a stored table of narrow rows: by broadcast if it is small, else with hot keys salted."""
+    """Join a stored table of narrow rows: by broadcast if it is small, else salting hot keys."""
     if stored.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key, how)
     return HotKeys.find(rows, key).join(rows, stored, spread_by, how)

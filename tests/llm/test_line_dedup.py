@@ -19,12 +19,10 @@ def mutated(line: str, chance: random.Random, edits: int) -> str:
 def corpus() -> list[tuple]:
     chance = random.Random(0)
     bases = [prose(seed, 20)[:length] for seed, length in enumerate([8, 29, 31, 33, 50, 80])]
-    rows = [
-        (n, "\n".join(mutated(chance.choice(bases), chance, chance.randrange(2, 6)) for _ in "abcd"))
-        for n in range(90)
-    ]
+    lines = [mutated(chance.choice(bases), chance, chance.randrange(2, 6)) for _ in range(360)]
+    rows = [(n, "\n".join(lines[n::90])) for n in range(90)]
     # These share two of their three segments, though few are within two edits of each other.
-    stamped = [f"Posted by the editors of this site, ref {chance.randrange(10**5):05}" for _ in rows]
+    stamped = [f"Posted by the editors of the site, no {chance.randrange(10**5):05}" for _ in rows]
     return rows + [(100 + n, f"{line}\n\nHome") for n, line in enumerate(stamped)]
 
 

@@ -29,7 +29,7 @@ class PlainKneserNey:
 
     def grams(self, text):
         tokens = [START] * self.order + self.tokenizer.tokens(pa.array([text]))[0].tolist()[1:]
-        return [tuple(tokens[at : at + self.order]) for at in range(1, len(tokens) - self.order + 1)]
+        return list(zip(*(tokens[1 + step :] for step in range(self.order)), strict=False))
 
     def probability(self, gram):
         if not gram:
@@ -62,7 +62,8 @@ def test_joined_weights_give_the_perplexity_of_the_recursion(spark, monkeypatch,
     assert [row.perplexity for row in sorted(found.collect())] == pytest.approx(
         [plain.perplexity(text) for text in texts], rel=1e-5
     )
-    context, tokens = plain.grams(training[0])[3][:-1], range(END, END + model.tokenizer.token_count)
+    context = plain.grams(training[0])[3][:-1]
+    tokens = range(END, END + model.tokenizer.token_count)
     assert sum(plain.probability((*context, token)) for token in tokens) == pytest.approx(1)
 
 
