@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from math import isnan, log
-from statistics import fmean
+from statistics import fmean, median_low
 
 import numpy as np
 import pytest
@@ -65,17 +65,22 @@ def test_unusual_scores(spark, odd_dir):
 def recent_totals(batches, horizon):
     """The totals that a stream with this horizon serves, and the numbers of refused records."""
     leads, settled, refused, watermark = {}, [], [], date.min
+    medians = []
     for batch in batches:
+        arrivals = []
         for number, received, _, transaction, customer, amount, text, _ in batch:
             time = datetime.fromisoformat(text) if text in READABLE_TIMES else None
             is_near = time and abs(received.replace(microsecond=0) - time) <= horizon
             if not is_near or time.date() < watermark:
                 refused.append((number,))
                 continue
+            arrivals.append(received)
             rank = (-time.timestamp(), (0, 0) if isnan(amount) else (1, -amount), customer)
             if transaction not in leads or rank < leads[transaction][0]:
                 leads[transaction] = (rank, time.date(), customer, float(np.float32(amount)))
-        watermark = max(watermark, (max(record[1] for record in batch) - horizon).date())
+        medians.append(median_low(arrivals))
+        if len(medians) > 1:
+            watermark = max(watermark, (min(medians[-2:]) - horizon).date())
         settled += [leads.pop(name) for name, lead in list(leads.items()) if lead[1] < watermark]
     totals = defaultdict(float)
     for _, day, customer, amount in [*settled, *leads.values()]:
@@ -86,7 +91,8 @@ def recent_totals(batches, horizon):
 
 def test_totals_with_bounded_state(spark, feed, path):
     records, horizon = odd_records(random.Random(5), 900), timedelta(days=2)
-    batches = [[r for r in records if r[1].day in days] for days in [(1,), (2, 16), (3, 17)]]
+    deliveries = [(1,), (16,), (17,), (2, 3, 17)]
+    batches = [[r for r in records if r[1].day in days] for days in deliveries]
     paths = [path(name) for name in ("serving", "quarantine", "refused")]
     for batch in batches:
         land(feed, INCOMING_RECORDS, batch)
