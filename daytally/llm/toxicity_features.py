@@ -14,8 +14,11 @@ from daytally.llm.toxicity_lexicons import (
 )
 from daytally.llm.words import Words, flat_bytes, hash_strings
 
-# Chance gives few of a large vocabulary's terms this much evidence.
-_STRONG_WEIGHT = 10.0
+# Chance gives few of a large vocabulary's terms this weight.
+_STRONG_WEIGHT = 0.7
+
+# Under this power, one word of a strong weight outweighs dozens of doubtful ones.
+_DENSITY_POWER = 8
 
 _LISTS = {**FIXED_LEXICONS, "second_person": SECOND_PERSON}
 _LIST_OF_WORD = {word: number for number, own in enumerate(_LISTS.values()) for word in own.split()}
@@ -40,7 +43,7 @@ def dense_features(
     capitals = _count_bytes(data, offsets, string.ascii_uppercase)
     return {
         **{f"{name}_density": words.sum_by_text(is_in[name]) / word_counts for name in _LISTS},
-        "learned_density": words.sum_by_text(weights**2) / word_counts,
+        "learned_density": words.sum_by_text(weights**_DENSITY_POWER) / word_counts,
         "learned_peak": peaks,
         "abusive_words": words.sum_by_text(is_abusive),
         "second_person_proximity": _proximity(words, is_abusive, is_in["second_person"]),

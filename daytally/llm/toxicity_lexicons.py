@@ -19,7 +19,7 @@ FIXED_LEXICONS = {
     "insult": "clown coward creep cretin disgusting dumb fool freak idiot idiots imbecile jerk "
     "loser losers moron morons pathetic scum stupid trash ugly useless worthless",
     "profanity": "ass asshole bastard bitch bullshit crap damn dick fuck fucking piss shit slut",
-    "threat": "burn choke destroy die hang hate hurt kill murder punch shoot stab strangle",
+    "threat": "burn choke destroy hang hate hurt kill murder punch shoot stab strangle",
 }
 
 # Second-person pronouns of English, German, French and Spanish.
@@ -36,6 +36,9 @@ STEM_BYTES = (4, 6)
 FOLDS = 5
 MAX_LEARNED_TERMS = 50_000
 
+# Every term is credited with so many uses at the general toxic share, which keeps rare ones light.
+_PRIOR_USES = 4
+
 _IN_WORD = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 
@@ -69,7 +72,7 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class LearnedLexicon:
-    """Words and stems that occur mostly in toxic examples, weighted by the evidence for that.
+    """Words and stems that occur mostly in toxic examples, weighted by their toxic share.
 
     Column ``f`` of ``weights`` is learned without the examples of fold ``f``, so that an example's
     features do not give its own label away. The last column, their mean, is for unseen texts. The
@@ -92,20 +95,17 @@ class LearnedLexicon:
                     own = block.drop_columns("text").take(words.text_numbers[numbers[is_counted]])
                     yield {"term": terms[is_counted], "label": own["label"], "fold": own["fold"]}
 
-        def evidence(fold: int) -> Column:
-            """The log likelihood ratio of the term's own toxic share to the general one."""
+        def weight(fold: int) -> Column:
             toxic, clean = (
                 F.count_if((F.col("label") == label) & (F.col("fold") != fold)) for label in (1, 0)
             )
-            ratio = toxic * F.log(toxic / (toxic + clean) / toxic_share) + F.zeroifnull(
-                clean * F.log(clean / (toxic + clean) / (1 - toxic_share))
-            )
-            return F.when((toxic > 1) & (toxic > clean), ratio).otherwise(0.0)
+            own_share = (toxic + _PRIOR_USES * toxic_share) / (toxic + clean + _PRIOR_USES)
+            return F.when((toxic > 1) & (toxic > clean), own_share).otherwise(0.0)
 
         found = (
             map_batches(examples, count, "term long, label int, fold int")
             .groupBy("term")
-            .agg(F.array([evidence(fold) for fold in range(FOLDS)]).alias("weights"))
+            .agg(F.array([weight(fold) for fold in range(FOLDS)]).alias("weights"))
             .where(F.array_max("weights") > 0)
             .orderBy(F.array_max("weights").desc(), "term")
             .limit(MAX_LEARNED_TERMS)
