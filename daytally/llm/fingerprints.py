@@ -1,6 +1,7 @@
 """Merkle trees over the paragraphs and sections of a text, in DataFrame functions only.
 
-A paragraph is a line. A section ends after a blank line, or after a paragraph whose hash says so;
+A paragraph is a line, and is hashed from its sentences so that a text of one long paragraph can be
+partly alike too. A section ends after a blank line, or after a paragraph whose hash says so;
 boundaries thus depend on content alone, and an insertion disturbs only the section it falls into.
 Equal roots mean equal texts. Where roots differ, only the sections that differ are opened.
 """
@@ -15,6 +16,8 @@ from daytally.llm.documents import text_or_empty
 # A paragraph whose hash sorts below this ends a section: one in eight.
 _ENDS_SECTION_BELOW = "2"
 
+_BETWEEN_SENTENCES = "(?= )(?<=[.!?])|(?<=[。！？])"
+
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """For each row its ``doc_id`` and the :func:`merkle_tree` of its text as ``tree``.
@@ -51,12 +54,13 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A struct of the ``root`` hash and the ``sections`` of a text.
 
-    A section has its ``hash``, the number of its ``first`` paragraph (from 0) and its ``leaves``.
-    A leaf is a paragraph's hash, a colon, and its length with the line break.
+    A section has its ``hash``, the number of its ``first`` paragraph (from 0) and its
+    ``paragraphs``. A paragraph has its ``hash`` and its ``leaves``: for each sentence its hash, a
+    colon, and its length plus one.
     """
-    leaves = F.transform(F.split(text, "\n"), _leaf)
+    paragraphs = F.transform(F.split(text, "\n"), _paragraph)
     return _let(
-        _let(leaves, _sections),
+        _let(paragraphs, _sections),
         lambda sections: F.struct(
             _node_hash("root", sections["hash"]).alias("root"), sections.alias("sections")
         ),
@@ -64,26 +68,28 @@ def merkle_tree(text: Column) -> Column:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share, by length, of the distinct paragraphs of two trees that both have: 0 to 1."""
-    leaves, other_leaves = _leaves(tree["sections"]), _leaves(other["sections"])
-    shared = _length(F.array_intersect(leaves, other_leaves))
-    overall = _length(F.array_union(leaves, other_leaves))
+    """The share, by length, of two trees' distinct leaves that the other tree has too: 0 to 1."""
+    leaves, other_leaves = (
+        F.array_distinct(F.flatten(_paragraphs(own["sections"])["leaves"])) for own in (tree, other)
+    )
+    shared = 2 * _length(F.array_intersect(leaves, other_leaves))
+    overall = _length(leaves) + _length(other_leaves)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared / overall)
 
 
 def paragraphs_only_in(tree: Column, other: Column) -> Column:
     """The numbers of the paragraphs that the differing branches have in ``tree`` alone."""
 
-    def numbers(section: Column, other_leaves: Column) -> Column:
-        def number(leaf: Column, index: Column) -> Column:
-            return F.when(~_is_among(other_leaves, leaf), section["first"] + index)
+    def numbers(section: Column, other_hashes: Column) -> Column:
+        def number(paragraph: Column, index: Column) -> Column:
+            return F.when(~_is_among(other_hashes, paragraph["hash"]), section["first"] + index)
 
-        return F.array_compact(F.transform(section["leaves"], number))
+        return F.array_compact(F.transform(section["paragraphs"], number))
 
     return _let(
-        F.sort_array(_leaves(_sections_only_in(other, tree))),
-        lambda other_leaves: F.flatten(
-            F.transform(_sections_only_in(tree, other), lambda own: numbers(own, other_leaves))
+        F.sort_array(_paragraphs(_sections_only_in(other, tree))["hash"]),
+        lambda other_hashes: F.flatten(
+            F.transform(_sections_only_in(tree, other), lambda own: numbers(own, other_hashes))
         ),
     )
 
@@ -93,29 +99,36 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _leaf(paragraph: Column) -> Column:
-    hashed = F.sha2(F.concat(F.lit("paragraph "), paragraph), 256)
-    return F.concat_ws(":", hashed, F.length(paragraph) + 1)
+def _node_hash(level: str, content: Column) -> Column:
+    """The name of the level is hashed too, so that no text can pose as an inner node."""
+    return F.sha2(F.concat_ws(" ", F.lit(level), content), 256)
 
 
-def _node_hash(level: str, children: Column) -> Column:
-    """The name of the level is hashed too, so that no text can pose as an inner node."""
-    return F.sha2(F.concat_ws(" ", F.lit(level), children), 256)
+def _paragraph(text: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.concat_ws(":", _node_hash("sentence", sentence), F.length(sentence) + 1)
+
+    return _let(
+        F.transform(F.split(text, _BETWEEN_SENTENCES), leaf),
+        lambda leaves: F.struct(
+            _node_hash("paragraph", leaves).alias("hash"), leaves.alias("leaves")
+        ),
+    )
 
 
-def _sections(leaves: Column) -> Column:
-    def section_end(leaf: Column, index: Column) -> Column:
-        is_last = index + 1 == F.size(leaves)
-        is_blank = leaf == _leaf(F.lit(""))
-        return F.when(is_last | is_blank | (leaf < _ENDS_SECTION_BELOW), index + 1)
+def _sections(paragraphs: Column) -> Column:
+    def section_end(paragraph: Column, index: Column) -> Column:
+        is_last = index + 1 == F.size(paragraphs)
+        is_blank = paragraph["leaves"][0].endswith(":1")
+        return F.when(is_last | is_blank | (paragraph["hash"] < _ENDS_SECTION_BELOW), index + 1)
 
     def section(first: Column, end: Column) -> Column:
-        own = F.slice(leaves, first + 1, end - first)
-        hashed = _node_hash("section", own)
-        return F.struct(hashed.alias("hash"), first.alias("first"), own.alias("leaves"))
+        own = F.slice(paragraphs, first + 1, end - first)
+        hashed = _node_hash("section", own["hash"])
+        return F.struct(hashed.alias("hash"), first.alias("first"), own.alias("paragraphs"))
 
     return _let(
-        F.array_compact(F.transform(leaves, section_end)),
+        F.array_compact(F.transform(paragraphs, section_end)),
         lambda ends: F.transform(
             ends, lambda end, index: section(F.coalesce(F.get(ends, index - 1), F.lit(0)), end)
         ),
@@ -140,8 +153,8 @@ def _is_among(ascending: Column, value: Column) -> Column:
     return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
 
 
-def _leaves(sections: Column) -> Column:
-    return F.flatten(sections["leaves"])
+def _paragraphs(sections: Column) -> Column:
+    return F.flatten(sections["paragraphs"])
 
 
 def _length(leaves: Column) -> Column:

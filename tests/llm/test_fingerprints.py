@@ -1,5 +1,6 @@
 """Merkle trees against a plain construction, and the edits that they locate."""
 
+import re
 from hashlib import sha256
 
 import pytest
@@ -16,10 +17,12 @@ def plain_root(text):
 
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(f"{hashed('paragraph', paragraph)}:{len(paragraph) + 1}")
+        sentences = re.split("(?<=[.!?])(?= )", paragraph)
+        leaves = [f"{hashed('sentence', sentence)}:{len(sentence) + 1}" for sentence in sentences]
+        sections[-1].append(hashed("paragraph", *leaves))
         if not paragraph or sections[-1][-1][0] in "01":
             sections.append([])
-    return hashed("root", *(hashed("section", *leaves) for leaves in sections if leaves))
+    return hashed("root", *(hashed("section", *own) for own in sections if own))
 
 
 def trees(spark, rows):
@@ -27,7 +30,8 @@ def trees(spark, rows):
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
-    rows = [*enumerate(["a\nb", "a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "\n"]), *awkward_rows()]
+    texts = ["a\nb", "a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "\n", "A. B? C", "A.\n B? C"]
+    rows = [*enumerate(texts), *awkward_rows()]
     found = trees(spark, rows).select("doc_id", "tree.root").collect()
     assert bag(found) == bag((doc_id, plain_root(text)) for doc_id, text in rows)
     assert len({row.root for row in found}) == len({text or "" for _, text in rows})
@@ -42,13 +46,13 @@ def test_an_insertion_disturbs_only_its_own_section(spark):
 def test_differing_branches_locate_the_edits(spark):
     text = "\n".join(PARAGRAPHS)
     edited = [*PARAGRAPHS[:20], "new", *PARAGRAPHS[20:90], "other", *PARAGRAPHS[91:199]]
-    before = trees(spark, [(1, text), (1, text), (2, None), (3, "abc\nd"), (None, "x")])
-    after = trees(spark, [(1, "\n".join(edited)), (2, ""), (3, "abc\ne"), (4, "x"), (None, "x")])
+    before = trees(spark, [(1, text), (1, text), (2, None), (3, "x\nA. B"), (None, "x")])
+    after = trees(spark, [(1, "\n".join(edited)), (2, ""), (3, "x\nA. C"), (4, "x"), (None, "x")])
     assert locate_edits(before, after).orderBy("doc_id").collect() == [
         (None, True, False, 0.0, None, None),
-        (1, False, False, pytest.approx(0.99, abs=0.005), [90, 199], [20, 91]),
+        (1, False, False, pytest.approx(0.995, abs=0.002), [90, 199], [20, 91]),
         (2, False, True, 1.0, [], []),
-        (3, False, False, 0.5, [1], [1]),
+        (3, False, False, 5 / 8, [1], [1]),
         (4, True, False, 0.0, None, None),
     ]
     assert locate_edits(before, trees(spark, [])).collect() == []
