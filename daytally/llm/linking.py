@@ -21,7 +21,7 @@ from daytally.operators.components import connected_components
 from daytally.operators.skew import HotKeys, shuffle_width
 
 # One side of a tile holds about this many texts, or fewer that have this many characters.
-TILE_TEXTS = 512
+TILE_TEXTS = 128
 TILE_CHARS = 2**20
 
 _MIN_PARITY_BINS = 256
