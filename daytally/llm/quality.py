@@ -23,11 +23,16 @@ class QualitySettings:
 
     A language's threshold is ``tolerance`` times the ``quantile`` of the perplexities of its other
     trusted documents. Without tolerance, a fixed share of good text would always be rejected.
+
+    The perplexity of a few words is mostly chance, so a text's surprise may exceed what the
+    threshold grants it by ``allowance_nats`` in all, about the cost of one token that was never
+    seen.
     """
 
     max_training_documents: int = 2_000
     quantile: float = 0.95
     tolerance: float = 3.0
+    allowance_nats: float = 15.0
     order: int = ORDER
     vocabulary_words: int = VOCABULARY_WORDS
 
@@ -38,10 +43,10 @@ DEFAULT_SETTINGS = QualitySettings()
 def classify_quality(
     docs: DataFrame, trusted: DataFrame, settings: QualitySettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Judge ``docs`` (``doc_id``, ``text``, ``lang``) by those whose ``doc_id`` is in ``trusted``.
+    """Rate ``docs`` (``doc_id``, ``text``, ``lang``) by those whose ``doc_id`` is in ``trusted``.
 
     Each row gets ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold``
-    and ``kept``, true unless the perplexity is above the threshold or the text has no tokens.
+    and ``kept``, true unless the text exceeds the threshold and its allowance, or has no tokens.
 
     Null, empty and blank texts are thus rejected. A null language, and one without trusted
     documents, takes the threshold of all languages together; with no trusted documents at all, the
@@ -83,7 +88,8 @@ def _judged(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> D
         thresholds = store(_thresholds(held_out, settings))
     pooled = thresholds.where("is_pooled").first()
     own = thresholds.where(~F.col("is_pooled")).drop("is_pooled")
-    is_too_surprising = F.coalesce(F.col("perplexity") > F.col("threshold"), F.lit(False))
+    excess = F.col("n_tokens") * F.log(F.col("perplexity") / F.col("threshold"))
+    is_too_surprising = F.coalesce(excess > settings.allowance_nats, F.lit(False))
     return (
         look_up(scored.drop("doc_id"), own, "lang", spread_by="doc")
         .withColumn("threshold", F.coalesce("threshold", F.lit(pooled and pooled.threshold)))

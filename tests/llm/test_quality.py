@@ -76,12 +76,12 @@ def test_junk_is_rejected_and_each_language_has_its_threshold(spark, any_scale):
         (302, "kaka " * 200, None),
         (303, "kaka loka " * 100, "narrow"),
     ]
-    rows = good + junk + awkward_rows()
+    rows = good + [(160, "Kaka loka", "wide")] + junk + awkward_rows()
     trusted = spark.createDataFrame([(n,) for n in [*range(20, 150), 20, None, 999]], "doc_id long")
     found = classify_quality(documents(spark, rows), trusted).collect()
     assert bag([row.doc_id] for row in found) == bag([row[0]] for row in rows)
     kept = {row.doc_id for row in found if row.kept}
-    assert kept >= {*range(160), -6, -7, -8}
+    assert kept >= {*range(161), -6, -7, -8}
     assert not kept & {300, 301, 302, 303, -1, -2, -3}
     thresholds = {row.lang: row.threshold for row in found}
     assert thresholds["narrow"] < thresholds["wide"] / 2
