@@ -12,7 +12,7 @@ from daytally.errors import TableNotFoundError
 from daytally.schemas import require_columns
 from daytally.sources.files import Location, RecordLog
 
-_PLAIN_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
+_PLAIN_FILE_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text", "xml"}
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND")
 
 
@@ -61,7 +61,7 @@ class Connector:
             writer.mode("overwrite").save()
 
     def _generations(self, spark: SparkSession) -> RecordLog | None:
-        if self.format.lower() not in _PLAIN_FILE_FORMATS:
+        if _PLAIN_FILE_FORMATS.isdisjoint(self.format.lower().split(".")):
             return None
         return RecordLog(Location(spark, self.options["path"]) / "_current")
 
