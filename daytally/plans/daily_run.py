@@ -85,7 +85,7 @@ class DailyRun:
             }
             if self.store:
                 steps["sync_store"] = self._sync_store
-            journal = RecordLog(target / "_runs" / f"run={quote(self.run_id, safe='')}")
+            journal = RecordLog(self._folder)
             recorded = [StepOutcome(**record) for record in journal.newest_first()]
             finished = {outcome.step: outcome for outcome in recorded if outcome.status == SUCCESS}
             outcomes: list[StepOutcome] = []
@@ -104,6 +104,20 @@ class DailyRun:
     def _spark(self) -> SparkSession:
         return self.records.sparkSession
 
+    @property
+    def _folder(self) -> Location:
+        runs = Location(self._spark, self.serving_path) / "_runs"
+        return runs / f"run={quote(self.run_id, safe='')}"
+
+    def _first_version(self, path: str, role: str) -> int:
+        """The version that a table was about to get when this run first turned to it."""
+        note = f"{role}.json"
+        if not (self._folder / note).exists():
+            exists = VersionedTable.exists(self._spark, path)
+            version = VersionedTable.open(self._spark, path).next_version() if exists else 0
+            self._folder.publish_json(note, {"version": version})
+        return (self._folder / note).read_json()["version"]
+
     def _go_on_to(self, point: str, lease: Lease) -> None:
         lease.renew()
         if self.should_stop and self.should_stop(point):
@@ -142,7 +156,8 @@ class DailyRun:
         return self._ingested()[1].commit_version
 
     def _ingest(self) -> int:
-        table, version = ingest_records(self.records, self.transactions_path, self.run_id)
+        since = self._first_version(self.transactions_path, "transactions")
+        table, version = ingest_records(self.records, self.transactions_path, self.run_id, since)
         return rows_written_by(table.live_commits(version))
 
     def _check_input(self) -> int:
@@ -151,10 +166,11 @@ class DailyRun:
 
     def _transform_and_load(self, lease: Lease) -> int:
         table, commit = self._ingested()
+        since = self._first_version(self.serving_path, "serving")
         report = load_daily_totals(
             table.read(commit.commit_version),
             self.serving_path,
-            Mark(f"{_LOADER}{self.run_id}", commit.commit_version),
+            Mark(f"{_LOADER}{self.run_id}", commit.commit_version, since),
             before_publish=lambda: self._go_on_to(BEFORE_PUBLISH, lease),
             newer_keys=self._keys_of_later_runs(commit),
         )

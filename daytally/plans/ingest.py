@@ -25,24 +25,25 @@ def ingest_writer(run_id: str) -> str:
 
 
 def ingest_records(
-    records: DataFrame, path: str, run_id: str | None = None
+    records: DataFrame, path: str, run_id: str | None = None, since: int = 0
 ) -> tuple[VersionedTable, int]:
     """Overwrite the table with a run's main batch, then append its ``is_extra`` batch.
 
     Returns the table and the version that holds exactly these records. Nothing is cleaned, but a
     null in any field except the merchant fails the commit. Earlier versions stay readable. Commits
     that a run with the same ``run_id`` has made are not repeated, unless another run has written
-    between its two.
+    between its two. A run that began at version ``since`` looks for them from there on.
     """
     table = VersionedTable.create(records.sparkSession, path, NEW_TRANSACTIONS)
     writer = ingest_writer(run_id or str(uuid.uuid4()))
     is_extra = F.col("is_extra").eqNullSafe(True)
-    last = table.last_commit_of(writer)
+    since = since if run_id else table.next_version()
+    last = table.last_commit_of(writer, since)
     if last and last.write_mode == APPEND:
         return table, last.commit_version
     if not last or last != table.newest_commit():
-        last = table.overwrite(records.where(~is_extra), Mark(writer, table.next_version()))
-    last = table.append(records.where(is_extra), Mark(writer, last.commit_version + 1))
+        last = table.overwrite(records.where(~is_extra), Mark(writer, table.next_version(), since))
+    last = table.append(records.where(is_extra), Mark(writer, last.commit_version + 1, since))
     log.info("%s is at version %d", path, last.commit_version)
     return table, last.commit_version
 

@@ -45,11 +45,13 @@ _FOLDER_COLUMNS = {"write", "commit_version"}
 class Mark(NamedTuple):
     """Names a write, so that it is applied once however often it is tried.
 
-    A writer numbers its writes in ascending order.
+    A writer numbers its writes in ascending order. If it knows that it made none before the version
+    ``since``, the log is searched no further back than that.
     """
 
     writer: str
     number: int
+    since: int = 0
 
 
 @dataclass(frozen=True)
@@ -187,13 +189,14 @@ class VersionedTable:
         newest = self.newest_commit()
         return newest.commit_version + 1 if newest else 0
 
-    def last_commit_of(self, writer: str) -> Commit | None:
-        """The last commit that carries a :class:`Mark` of ``writer``."""
-        return next((c for c in self.commits() if c.mark and c.mark.writer == writer), None)
+    def last_commit_of(self, writer: str, since: int = 0) -> Commit | None:
+        """The last commit, from the version ``since`` on, with a :class:`Mark` of ``writer``."""
+        recent = takewhile(lambda commit: commit.commit_version >= since, self.commits())
+        return next((c for c in recent if c.mark and c.mark.writer == writer), None)
 
     def has_applied(self, mark: Mark) -> bool:
         """Whether this write, or a later one of the same writer, has been committed."""
-        last = self.last_commit_of(mark.writer)
+        last = self.last_commit_of(mark.writer, mark.since)
         return last is not None and last.mark.number >= mark.number
 
     def has_expired(self, version: int) -> bool:

@@ -1,12 +1,13 @@
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from daytally.errors import ConcurrentRunError, RunStopped
 from daytally.plans.daily_run import BEFORE_PUBLISH, DailyRun
 from daytally.sources.files import Location
-from daytally.sources.inputs import read_stored
+from daytally.sources.inputs import open_stored, read_stored
 from daytally.sources.lease import Lease
 from daytally.sources.versioned import VersionedTable
 from tests.tables import at, bag, good_records, rows_of
@@ -96,6 +97,15 @@ def test_an_ingest_that_another_run_has_cut_in_two_is_made_again(spark, run, mon
     assert summary(run.run()) == FINISHED
 
 
+def test_a_new_run_does_not_read_the_old_part_of_the_commit_logs(spark, run):
+    for name in ("first", "second"):
+        replace(run, run_id=name).run()
+    open_stored(spark, run.serving_path).compact()
+    for table_path in (run.transactions_path, run.serving_path):
+        min(Path(table_path, "_commits").glob("0*.json")).write_text("made unreadable for the test")
+    assert summary(run.run()) == FINISHED
+
+
 def test_a_step_that_fails_halfway_is_retried_from_where_it_got(spark, run, monkeypatch):
     fail_appends(monkeypatch, times=1)
     assert summary(run.run()) == FINISHED
