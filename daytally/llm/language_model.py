@@ -44,11 +44,8 @@ from daytally.sources.files import Location
 # Building a shard takes about 150 bytes of memory for each of its tokens.
 TOKENS_PER_SHARD = 2**20
 
-# Rows are megabytes wide here, so only a few of them may be read or sent at a time.
-_WIDE_ROWS = {
-    "spark.sql.parquet.columnarReaderBatchSize": "1",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Rows are megabytes wide here, so only one of them may be read at a time.
+_WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
 
 # Answers are sent as their distance from this, which no value of a trie comes down to.
 _NOT_FOUND = -(2**14)

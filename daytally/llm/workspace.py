@@ -18,7 +18,12 @@ from daytally.sources.scratch import scratch_folder
 # Rows of a few fixed-width columns; this many take about 50 MB as a hash table.
 MAX_BROADCAST_ROWS = 500_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Spark would otherwise keep shuffle files until a garbage collection finds them unused.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds on to the memory of the largest batches that it has been sent.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Workspace:
@@ -70,11 +75,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Run a block's actions with these settings, and free their shuffle files as soon as they end.
-
-    Spark would otherwise keep those until a garbage collection finds them unused.
-    """
-    changed = {_FREE_SHUFFLES: "true", **(settings or {})}
+    """Run a block's actions with settings that spare disk and memory, and any further ones."""
+    changed = {**_SETTINGS, **(settings or {})}
     before = {name: spark.conf.get(name) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
