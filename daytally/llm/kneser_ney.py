@@ -25,7 +25,7 @@ from daytally.llm.bloom import BloomFilter
 from daytally.llm.shape_tokens import MAX_ORDER, START, TOKEN_BITS, ShapeTokenizer
 from daytally.llm.tasks import BLOCK_BYTES, Columns, describe_texts, map_batches, text_blocks
 from daytally.llm.words import bounds_of
-from daytally.llm.workspace import Workspace, store
+from daytally.llm.workspace import Workspace, look_up, store
 from daytally.operators.skew import HotKeys
 
 ORDER = 3
@@ -66,7 +66,7 @@ class KneserNeyModel:
             levels: list[DataFrame] = []
             for own_order, own_counts in enumerate(counts, start=1):
                 with_lower = _with_lower_probability(own_counts, own_order, levels, uniform)
-                levels.append(work.store(_interpolated(own_counts, with_lower)))
+                levels.append(work.store(_interpolated(own_counts, with_lower, work)))
             root = levels[0].select("backoff").first()
             weights = store(_weights(reduce(DataFrame.union, levels)))
         return cls(tokenizer, order, weights, math.log(uniform * (root.backoff if root else 1)))
@@ -168,11 +168,10 @@ def _with_lower_probability(
         return counts.withColumn("lower", F.lit(uniform))
     keyed = counts.withColumn("suffix", _suffix(order - 1))
     lower = levels[-1].select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    # A suffix or a context has at most one n-gram for each token, so no key is hot.
-    return keyed.join(lower, "suffix")
+    return look_up(keyed, lower, "suffix", spread_by="gram")
 
 
-def _interpolated(counts: DataFrame, with_lower: DataFrame) -> DataFrame:
+def _interpolated(counts: DataFrame, with_lower: DataFrame, work: Workspace) -> DataFrame:
     """Each n-gram's ``probability``, with its ``context`` and that context's ``backoff`` weight."""
     count, context = F.col("count"), F.shiftright("gram", TOKEN_BITS).alias("context")
     one, two, more = estimate_discounts(
@@ -186,8 +185,7 @@ def _interpolated(counts: DataFrame, with_lower: DataFrame) -> DataFrame:
     )
     probability = (count - discount) / F.col("total") + F.col("backoff") * F.col("lower")
     return (
-        with_lower.select("*", context)
-        .join(contexts, "context")
+        look_up(with_lower.select("*", context), work.store(contexts), "context", spread_by="gram")
         .withColumn("probability", probability)
         .select("gram", "frequency", "context", "backoff", "lower", "probability")
     )
