@@ -71,7 +71,8 @@ def with_word_ids(hashed: DataFrame, vocabulary: DataFrame, work: Workspace) ->
                 block = batch[row : row + 1]
                 [codes], found = unpack(block["codes"][0].as_py()), block["found"].flatten()
                 ids = np.zeros(codes.max() + 1, np.int64)
-                ids[found.field("code").to_numpy()] = found.field("id").to_numpy()
+                known_ids, known_codes = np.divmod(found.to_numpy(), len(ids))
+                ids[known_codes] = known_ids
                 ids, new_codes = np.unique(ids, return_inverse=True)
                 yield {name: block[name] for name in unchanged} | {
                     "codes": [pack(new_codes[codes])],
@@ -79,11 +80,12 @@ def with_word_ids(hashed: DataFrame, vocabulary: DataFrame, work: Workspace) ->
                 }
 
     found = work.store(
-        hashed.select("block", F.posexplode("words").alias("code", "word"))
+        hashed.withColumn("size", F.size("words"))
+        .select("block", "size", F.posexplode("words").alias("code", "word"))
         .join(vocabulary, "word")
         .repartition("block")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("code", "id")).alias("found"))
+        .agg(F.collect_list(F.col("id") * F.col("size") + F.col("code")).alias("found"))
     )
     kept = hashed.select(*unchanged, "codes")
     schema = kept.withColumn("ids", F.col("codes")).schema
