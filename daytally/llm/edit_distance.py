@@ -15,6 +15,21 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return _within_band(longer, shorter, limit)
 
 
+def intact_segments(limit: int) -> list[tuple[int, int, int]]:
+    """Where a string can hold a whole segment of a close one that is cut into ``limit + 1``.
+
+    Each entry says by how much the other string is shorter, which segment it is and how far it is
+    shifted. Some intact segment has no more edits than segments before it, and likewise after it.
+    """
+    return [
+        (shorter_by, segment, shift)
+        for shorter_by in range(limit + 1)
+        for segment in range(limit + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= limit - segment
+    ]
+
+
 def _within_band(rows: str, columns: str, limit: int) -> bool:
     """Walk down the ``2 * limit + 1`` diagonals of the distance table that a short path can use.
 

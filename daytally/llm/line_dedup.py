@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.llm.crowds import split_by_segments
 from daytally.llm.documents import digest, document_key, keyed_texts
-from daytally.llm.edit_distance import within_edits
+from daytally.llm.edit_distance import intact_segments, within_edits
 from daytally.llm.linking import parity_distances, with_first_of_class
 from daytally.llm.words import combine
 from daytally.llm.workspace import Workspace, store
@@ -46,6 +47,9 @@ class EditMatcher:
         bags = [[_character_pairs(line) for line in side] for side in (left, right)]
         return parity_distances(*bags) <= _PAIRS_CHANGED_PER_EDIT * self.max_edits
 
+    def split(self, crowd: DataFrame, work: Workspace) -> DataFrame:
+        return split_by_segments(crowd, self.max_edits, work)
+
 
 def deduplicate_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS
@@ -111,14 +115,7 @@ def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFram
     )
     segments = range(max_edits + 1)
     own = [(0, segment, 0) for segment in segments]
-    # Some intact segment has at most as many edits before it as segments, and likewise after it.
-    probing = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
-    ]
+    probing = [substring for substring in intact_segments(max_edits) if substring not in own]
 
     def keys(substrings: list[tuple[int, int, int]]) -> Column:
         each = [_segment_key(*one, len(segments), min_fuzzy_chars) for one in substrings]

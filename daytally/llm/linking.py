@@ -3,12 +3,14 @@
 Exact copies are merged first. The texts of a bucket are then compared with its pivot, which joins
 a group of near copies with one comparison each. Only where a bucket still spans several classes are
 its other texts compared, tile by tile inside tasks, and only links that join two classes leave a
-task. The classes are those that comparing all pairs of every bucket would give.
+task. A bucket that would need many tiles is first split into finer ones. No link is lost that
+comparing all pairs of every bucket would give.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from typing import Protocol
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from daytally.operators.skew import HotKeys, shuffle_width
 TILE_TEXTS = 128
 TILE_CHARS = 2**20
 
+# A text is sent to every row of its bucket's grid. With more rows, the bucket is split instead.
+MAX_GRID_ROWS = 16
+
 _MIN_PARITY_BINS = 256
 
 
@@ -37,6 +42,9 @@ class Matcher[Item](Protocol):
     def plausible(self, left: Sequence[Item], right: Sequence[Item]) -> np.ndarray:
         """A cheap matrix that is true at least for all pairs that match."""
 
+    def split(self, crowd: DataFrame, work: Workspace) -> DataFrame:
+        """Finer buckets that keep all matching pairs together; see :mod:`daytally.llm.crowds`."""
+
 
 def with_first_of_class(
     rows: DataFrame, texts: DataFrame, matcher: Matcher, work: Workspace
@@ -71,8 +79,7 @@ def with_first_of_class(
 
     classes = work.store(connected_components(_links_to_pivots(members, node_texts, matcher)))
     further = work.store(_links_across_classes(members, classes, node_texts, matcher, work))
-    if not further.isEmpty():
-        classes = work.store(connected_components(classes.union(further)))
+    classes = _joined(classes, further, work)
 
     linked = look_up(candidates, classes, "node", "digest", "inner")
     class_firsts = work.store(linked.groupBy("root").agg(F.min("first").alias("first")))
@@ -134,54 +141,104 @@ def _links_to_pivots(members: DataFrame, node_texts: DataFrame, matcher: Matcher
 def _links_across_classes(
     members: DataFrame, classes: DataFrame, node_texts: DataFrame, matcher: Matcher, work: Workspace
 ) -> DataFrame:
-    """Links between the roots of classes that have matching texts in one bucket.
+    """Links that join all classes which have matching texts in one bucket."""
+    tiling = _Tiling.plan(members, classes, node_texts, work)
+    is_crowded = F.col("rows") > MAX_GRID_ROWS
+    crowded = tiling.where(is_crowded)
+    if crowded.grids.isEmpty():
+        return tiling.links(node_texts, matcher)
+
+    crowd = crowded.members().select("node", "root").distinct()
+    finer = work.store(matcher.split(work.store(crowd.join(node_texts, "node")), work))
+    if finer.isEmpty():
+        return tiling.where(~is_crowded).links(node_texts, matcher)
+    to_pivots = work.store(_links_to_pivots(finer, node_texts, matcher))
+    split = _Tiling.plan(finer, _joined(classes, to_pivots, work), node_texts, work)
+    # Texts that all just miss each other stay together in many finer buckets instead of a few.
+    cheaper = min(split, crowded, key=_Tiling.tile_count)
+    return (
+        tiling.where(~is_crowded)
+        .links(node_texts, matcher)
+        .union(cheaper.links(node_texts, matcher))
+        .union(to_pivots)
+    )
 
-    The texts outside a bucket's main class are the rows of a grid and all its texts are the
-    columns, so the main class is never compared with itself.
-    """
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, matcher)
+def _joined(classes: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """The classes after a stored table of further links."""
+    return classes if links.isEmpty() else work.store(connected_components(classes.union(links)))
 
-    load = F.greatest(F.lit(1 / TILE_TEXTS), F.col("chars") / TILE_CHARS)
-    node_classes = work.store(
-        look_up(node_texts, classes, "node", "chars").select(
-            "node", F.coalesce("root", "node").alias("root"), load.alias("load")
-        )
-    )
-    labelled = look_up(members.drop("pivot"), node_classes, "node", "bucket")
-    grids = work.store(_grids(labelled))
 
-    def tile(row: Column, column: Column) -> Column:
-        return F.struct(row.alias("tile_row"), column.alias("tile_column"))
+@dataclass(frozen=True)
+class _Tiling:
+    """The comparisons that are still open: a grid of tiles for each bucket of several classes.
 
-    def numbers(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
+    The texts outside a bucket's main class are the rows of its grid and all its texts are the
+    columns, so the main class is never compared with itself.
+    """
 
-    row, column, is_outside = F.col("row"), F.col("column"), F.col("root") != F.col("main")
-    as_column = F.transform(numbers("rows"), lambda each: tile(each, column))
-    as_row = F.transform(F.array_remove(numbers("columns"), column), lambda each: tile(row, each))
-    tiles = F.when(is_outside, F.concat(as_column, as_row)).otherwise(as_column)
-    tile_key = ["bucket", "tile_row", "tile_column"]
-    return (
-        look_up(labelled, grids, "bucket", "node", "inner")
-        .join(node_texts.drop("chars"), "node")
-        .withColumn("row", F.pmod(F.xxhash64("node"), "rows"))
-        .withColumn("column", F.pmod(F.xxhash64("node"), "columns"))
-        .select("*", F.inline(tiles))
-        .select(
-            *tile_key,
-            "root",
-            "text",
-            (~is_outside).alias("is_main"),
-            (is_outside & (row == F.col("tile_row"))).alias("is_row"),
-            (column == F.col("tile_column")).alias("is_column"),
+    labelled: DataFrame
+    grids: DataFrame
+
+    @classmethod
+    def plan(
+        cls, members: DataFrame, classes: DataFrame, node_texts: DataFrame, work: Workspace
+    ) -> Self:
+        load = F.greatest(F.lit(1 / TILE_TEXTS), F.col("chars") / TILE_CHARS)
+        node_classes = work.store(
+            look_up(node_texts, classes, "node", "chars").select(
+                "node", F.coalesce("root", "node").alias("root"), load.alias("load")
+            )
+        )
+        labelled = look_up(members.drop("pivot"), node_classes, "node", "bucket")
+        return cls(labelled, work.store(_grids(labelled)))
+
+    def where(self, condition: Column) -> Self:
+        return replace(self, grids=self.grids.where(condition))
+
+    def tile_count(self) -> int:
+        return self.grids.agg(F.zeroifnull(F.sum(F.col("rows") * F.col("columns")))).first()[0]
+
+    def members(self) -> DataFrame:
+        return look_up(self.labelled, self.grids, "bucket", "node", "inner")
+
+    def links(self, node_texts: DataFrame, matcher: Matcher) -> DataFrame:
+        """Links between the roots of classes that have matching texts in one tile."""
+
+        def link_tile(tile: pa.Table) -> pa.Table:
+            return _link_tile(tile, matcher)
+
+        def tile(row: Column, column: Column) -> Column:
+            return F.struct(row.alias("tile_row"), column.alias("tile_column"))
+
+        def numbers(count: str) -> Column:
+            return F.sequence(F.lit(0), F.col(count) - 1)
+
+        row, column, is_outside = F.col("row"), F.col("column"), F.col("root") != F.col("main")
+        other_columns = F.array_remove(numbers("columns"), column)
+        as_column = F.transform(numbers("rows"), lambda each: tile(each, column))
+        as_row = F.transform(other_columns, lambda each: tile(row, each))
+        tiles = F.when(is_outside, F.concat(as_column, as_row)).otherwise(as_column)
+        tile_key = ["bucket", "tile_row", "tile_column"]
+        return (
+            self.members()
+            .join(node_texts.drop("chars"), "node")
+            .withColumn("row", F.pmod(F.xxhash64("node"), "rows"))
+            .withColumn("column", F.pmod(F.xxhash64("node"), "columns"))
+            .select("*", F.inline(tiles))
+            .select(
+                *tile_key,
+                "root",
+                "text",
+                (~is_outside).alias("is_main"),
+                (is_outside & (row == F.col("tile_row"))).alias("is_row"),
+                (column == F.col("tile_column")).alias("is_column"),
+            )
+            # Tiles are small but slow. A fixed width keeps Spark from merging them into few tasks.
+            .repartition(shuffle_width(node_texts), *tile_key)
+            .groupBy(*tile_key)
+            .applyInArrow(link_tile, "node long, root long")
         )
-        # Tiles are small but slow. A fixed width keeps Spark from merging them into few tasks.
-        .repartition(shuffle_width(members), *tile_key)
-        .groupBy(*tile_key)
-        .applyInArrow(link_tile, "node long, root long")
-    )
 
 
 def _grids(labelled: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daytally.llm.crowds import split_by_rare_shingles
 from daytally.llm.documents import digest, document_key, keyed_texts, without_documents
 from daytally.llm.linking import parity_distances, with_first_of_class
 from daytally.llm.similarity_sketch import Banding, distinct_shingles, sketch
@@ -45,6 +46,9 @@ class JaccardMatcher:
         sizes = np.add.outer(*([len(item) for item in side] for side in (left, right)))
         return (100 + self.percent) * parity_distances(*bags) <= (100 - self.percent) * sizes
 
+    def split(self, crowd: DataFrame, work: Workspace) -> DataFrame:
+        return split_by_rare_shingles(crowd, self.shingle_words, self.percent, work)
+
 
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT

@@ -1,6 +1,6 @@
 import pytest
 
-from daytally.llm import decontamination, linking, workspace
+from daytally.llm import crowds, decontamination, linking, workspace
 
 
 @pytest.fixture(params=["small", "as_if_huge"])
@@ -11,3 +11,11 @@ def any_scale(request, monkeypatch, settings):
         monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr(linking, "TILE_TEXTS", 8)
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def crowded(monkeypatch):
+    """Let a dozen unlike texts in one bucket count as a crowd."""
+    monkeypatch.setattr(linking, "TILE_TEXTS", 8)
+    monkeypatch.setattr(linking, "MAX_GRID_ROWS", 1)
+    monkeypatch.setattr(crowds, "MAX_UNLIKE_LINES", 16)

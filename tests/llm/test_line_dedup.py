@@ -6,14 +6,7 @@ import pytest
 
 from daytally.llm.edit_distance import within_edits
 from daytally.llm.line_dedup import deduplicate_lines, drop_duplicate_lines
-from tests.llm.corpora import awkward_rows, bag, classes, documents, prose
-
-
-def mutated(line: str, chance: random.Random, edits: int) -> str:
-    for _ in range(edits):
-        at = chance.randrange(len(line))
-        line = line[:at] + chance.choice(["", "x", "😀"]) + line[at + chance.randrange(2) :]
-    return line
+from tests.llm.corpora import awkward_rows, bag, classes, documents, mutated, prose
 
 
 def corpus() -> list[tuple]:
@@ -52,6 +45,11 @@ def test_classes_are_those_of_comparing_all_pairs(spark, any_scale):
     assert bag(found.collect()) == bag(plain_result(corpus(), 2, 30))
 
 
+def test_splitting_crowded_buckets_changes_no_class(spark, crowded):
+    found = deduplicate_lines(documents(spark, corpus()))
+    assert bag(found.collect()) == bag(plain_result(corpus(), 2, 30))
+
+
 @pytest.mark.parametrize(("max_edits", "min_chars"), [(0, 1), (3, 4)])
 def test_other_thresholds(spark, max_edits, min_chars):
     found = deduplicate_lines(documents(spark, corpus()[:40]), max_edits, min_chars)

@@ -47,6 +47,12 @@ def test_groups_are_those_of_comparing_all_pairs(spark, any_scale):
     assert bag(found.collect()) == bag(plain_groups(corpus()))
 
 
+def test_splitting_crowded_buckets_changes_no_group(spark, crowded):
+    pages = [(1000 + n, f"{prose(50, 100)} {prose(100 + n, 8 + n % 20)}") for n in range(100)]
+    found = find_near_duplicates(documents(spark, corpus() + pages))
+    assert bag(found.collect()) == bag(plain_groups(corpus() + pages))
+
+
 def test_a_large_group_of_near_copies_needs_no_tile(spark, monkeypatch):
     chance, grids, plan_grids = random.Random(0), [], linking._grids
 
