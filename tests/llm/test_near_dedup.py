@@ -53,6 +53,22 @@ def test_splitting_crowded_buckets_changes_no_group(spark, crowded):
     assert bag(found.collect()) == bag(plain_groups(corpus() + pages))
 
 
+def test_a_crowd_that_finer_buckets_do_not_part_is_tiled_as_it_is(spark, crowded, monkeypatch):
+    chance, counts, tile_count = random.Random(0), [], linking._Tiling.tile_count
+
+    def recorded_count(tiling):
+        counts.append(tile_count(tiling))
+        return counts[-1]
+
+    monkeypatch.setattr(linking._Tiling, "tile_count", recorded_count)
+    just_apart = [changed(prose(1, 1000), chance, 14) for _ in range(30)]
+    rows = list(enumerate(just_apart + [changed(text, chance, 2) for text in just_apart[:6]]))
+    found = find_near_duplicates(documents(spark, rows))
+    assert bag(found.collect()) == bag(plain_groups(rows))
+    when_split, as_it_is = counts
+    assert as_it_is < when_split
+
+
 def test_a_large_group_of_near_copies_needs_no_tile(spark, monkeypatch):
     chance, grids, plan_grids = random.Random(0), [], linking._grids
 
