@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.tasks import Columns, map_batches
+from daytally.llm.tasks import Columns, each_row, map_batches
 from daytally.llm.words import mix
+from daytally.llm.workspace import tuned
 
 # With more keys than fit in these 32 MB, the filter only lets more absent keys through.
 MAX_CELLS = 2**22
 KEYS_PER_CELL = 3
 
+_SLICE_CELLS = 2**12
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -39,6 +42,36 @@ class BloomFilter:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells)
 
+    @classmethod
+    def of_derived(
+        cls,
+        rows: DataFrame,
+        derive: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+        key_count: int,
+    ) -> BloomFilter:
+        """A filter of the many keys that ``derive`` makes from rows. Only cells leave a task."""
+        size = min(key_count // KEYS_PER_CELL + 1, MAX_CELLS)
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            own = np.zeros(size, np.int64)
+            for keys in derive(batches):
+                np.bitwise_or.at(own, *_places(keys, size))
+            for start in range(0, size, _SLICE_CELLS):
+                yield {"start": [start], "cells": [own[start : start + _SLICE_CELLS].tobytes()]}
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            merged: dict[int, np.ndarray] = {}
+            for row in each_row(batches):
+                bits = np.frombuffer(row["cells"], np.int64)
+                merged[row["start"]] = merged.get(row["start"], 0) | bits
+            yield {"start": list(merged), "cells": [bits.tobytes() for bits in merged.values()]}
+
+        columns = "start long, cells binary"
+        slices = map_batches(rows, fill, columns).repartition("start")
+        with tuned(rows.sparkSession):
+            whole = map_batches(slices, merge, columns).toArrow().sort_by("start")
+        return cls(np.frombuffer(b"".join(whole["cells"].to_pylist()), np.int64))
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for every key of the column, and for a few others."""
         cells, bits = _places(keys, len(self.cells))

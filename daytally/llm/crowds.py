@@ -3,7 +3,7 @@
 Lines that fill in one template make a crowd, and so do pages that share a long passage. Comparing
 them all would be quadratic, so they are sorted again by what tells them apart.
 
-Both functions take the ``node``, the ``root`` of its class so far and the ``text`` of each member.
+The functions take the ``node``, the ``root`` of its class so far and the ``text`` of each member.
 They return rows of a ``bucket``, its ``pivot`` and each other ``node`` in it, such that any two
 matching texts of different classes share a bucket.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.llm.edit_distance import intact_segments
+from daytally.llm.segments import EditLimit
 from daytally.llm.similarity_sketch import distinct_shingles
 from daytally.llm.tasks import Columns, describe_texts
 from daytally.llm.words import Words, bounds_of
@@ -29,6 +30,9 @@ MAX_UNLIKE_LINES = 128
 # average line is in this many crowded buckets, those are returned as they are.
 MAX_CROWDS_PER_LINE = 24
 
+_PIECES_PER_SEGMENT = 3
+_BANDS_PER_DOUBLING = 4
+
 
 def split_by_rare_shingles(
     crowd: DataFrame, shingle_words: int, percent: int, work: Workspace
@@ -76,6 +80,52 @@ def split_by_rare_shingles(
     )
 
 
+def split_by_rare_pieces(crowd: DataFrame, limit: EditLimit, work: Workspace) -> DataFrame:
+    """Buckets for the pairs whose longer line allows more than the least number of edits.
+
+    That line is cut into short pieces, and a close line holds one of any that outnumber the edits.
+    Those rarest in the crowd are taken, which leaves out a template as far as that is possible.
+    Only lines that can be close to one of its band of lengths join a piece's bucket.
+    """
+    width = max(limit.width_from(limit.edits + 1) // _PIECES_PER_SEGMENT, 1)
+
+    def band_of(length: Column) -> Column:
+        return F.floor(_BANDS_PER_DOUBLING * F.log2(limit.of_column(length) + 1))
+
+    characters, length = F.col("characters"), F.length("text")
+    longest_partner = F.ceil(length * 100.0 / (100 - limit.percent))
+    is_piece = (F.col("start") % width == 0) & (F.col("bands_up") == 0)
+    starts = F.sequence(F.lit(1), F.size(characters) - width + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(characters, start, width)))
+    substrings = work.store(
+        crowd.where(length >= width)
+        .withColumn("edits", limit.of_column(length))
+        .withColumn("bands", F.sequence(band_of(length), band_of(longest_partner)))
+        # Without the explode, Spark would split the text anew for every substring.
+        .withColumn("characters", F.explode(F.array(F.split("text", ""))))
+        .select("node", "edits", "bands", F.posexplode(hashes).alias("start", "hash"))
+        .select("*", F.posexplode("bands").alias("bands_up", "band"))
+        .withColumns({"bucket": F.xxhash64("band", "hash"), "is_piece": is_piece})
+        .select("node", "edits", "bucket", "is_piece")
+    )
+    hot = HotKeys.find(substrings, "bucket")
+    pieces = substrings.where(F.col("is_piece") & (F.col("edits") > limit.edits))
+    rarest_first = Window.partitionBy("node").orderBy("count", "bucket")
+    pivots = (
+        hot.join(pieces, substrings.groupBy("bucket").count(), spread_by="node")
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where(F.col("rank") <= F.col("edits") + 1)
+        .groupBy("bucket")
+        .agg(F.min("node").alias("pivot"))
+    )
+    return (
+        hot.join(substrings, work.store(pivots), spread_by="node")
+        .select("bucket", "pivot", "node")
+        .where(F.col("node") != F.col("pivot"))
+        .distinct()
+    )
+
+
 def split_by_segments(crowd: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
     """The buckets of a segment-partition join that is repeated inside its own crowded buckets.
 

@@ -1,7 +1,14 @@
 """Whether two strings are within a few edits, by Hyyrö's banded bit-parallel algorithm (2003)."""
 
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
+
+# Pairs are compared together while their bands fill so many bits. For very few that does not pay.
+_JOINT_BITS = 2**16
+_MIN_JOINT_PAIRS = 8
+
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """True if at most ``limit`` insertions, deletions and substitutions turn one into the other."""
@@ -15,6 +22,23 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return _within_band(longer, shorter, limit)
 
 
+def each_within_edits(pairs: Sequence[tuple[str, str]], limits: Sequence[int]) -> np.ndarray:
+    """:func:`within_edits` for many pairs, each with its own limit."""
+    ordered = [sorted(pair, key=len, reverse=True) for pair in pairs]
+    allowed, verdicts = np.array(limits, np.int64), np.zeros(len(pairs), bool)
+    is_open = np.array([len(longer) - len(shorter) for longer, shorter in ordered]) <= allowed
+    sizes = np.floor(2 * np.log2([len(longer) + 1 for longer, _ in ordered]))
+    for size in np.unique(sizes[is_open]):
+        alike = np.flatnonzero(is_open & (sizes == size))
+        limit = int(allowed[alike].max())
+        for some in np.array_split(alike, len(alike) * (2 * limit + 1) // _JOINT_BITS + 1):
+            if len(some) < _MIN_JOINT_PAIRS:
+                verdicts[some] = [within_edits(*pairs[n], limits[n]) for n in some]
+            else:
+                verdicts[some] = _band_distances([ordered[n] for n in some], limit) <= allowed[some]
+    return verdicts
+
+
 def intact_segments(limit: int) -> list[tuple[int, int, int]]:
     """Where a string can hold a whole segment of a close one that is cut into ``limit + 1``.
 
@@ -62,3 +86,38 @@ def _within_band(rows: str, columns: str, limit: int) -> bool:
         rises = (falls_across | ~((level >> 1) | rises_across)) & band
         falls = (level >> 1) & rises_across
     return True
+
+
+def _band_distances(pairs: Sequence[Sequence[str]], limit: int) -> np.ndarray:
+    """The walk of :func:`_within_band` with the bands of all pairs side by side in one integer.
+
+    Distances are exact up to ``limit``. A spare bit above each band takes the carry of its sum.
+    """
+    lane, steps = (2 * limit + 9) // 8 * 8, max(len(shorter) for _, shorter in pairs)
+
+    def table(texts: list[str]) -> np.ndarray:
+        return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).reshape(len(texts), -1)
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def lowest(count: int) -> int:
+        return packed(np.tile(np.arange(lane) < count, len(pairs)))
+
+    # Both strings of a pair get the same filling at their end, which leaves their distance alone.
+    rows = table([(" " * limit + longer).ljust(steps + lane) for longer, _ in pairs]).copy()
+    rows[:, :limit] = np.iinfo(np.uint32).max
+    columns = table([shorter.ljust(steps + 1) for _, shorter in pairs])
+    distances = np.array([len(longer) - len(shorter) for longer, shorter in pairs])
+    is_last = np.arange(lane) == (limit + distances)[:, None]
+    last_diagonals, last_bytes = packed(is_last), np.flatnonzero(is_last) // 8
+    band, falls = lowest(2 * limit + 1), lowest(limit)
+    rises = band ^ falls
+    for step in range(steps):
+        equal = packed(rows[:, step : step + lane] == columns[:, step, None])
+        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        on_last = (level & last_diagonals).to_bytes(is_last.size // 8, "little")
+        distances += np.frombuffer(on_last, np.uint8)[last_bytes] == 0
+        rises_across, below = falls | (band ^ (level | rises)), (level >> 1) & band
+        rises, falls = (level & rises) | (band ^ (below | rises_across)), below & rises_across
+    return distances

@@ -2,24 +2,32 @@
 
 The method is Pass-Join (Li, Deng, Wang and Feng, 2011). A line is cut into one more segment than
 edits are allowed, so a line that is close to it has one of them intact. Segments are indexed by the
-line's length and their number, and each line probes that index for its own and the next shorter
-lengths, with the few substrings that could be the intact one.
+line's length class and their place, and each line probes that index for its own and the next longer
+lengths, with the substrings that could be the intact one. A Bloom filter keeps probes that would
+find nothing out of the shuffle; it changes no result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.crowds import split_by_segments
+from daytally.llm.bloom import BloomFilter
+from daytally.llm.crowds import split_by_rare_pieces, split_by_segments
 from daytally.llm.documents import digest, document_key, keyed_texts
-from daytally.llm.edit_distance import intact_segments, within_edits
+from daytally.llm.edit_distance import each_within_edits, within_edits
 from daytally.llm.linking import parity_distances, with_first_of_class
-from daytally.llm.words import combine
+from daytally.llm.segments import EditLimit, indexed_keys, probing_keys
+from daytally.llm.tasks import Columns, extended_schema, map_batches, text_blocks
+from daytally.llm.words import bounds_of, combine
 from daytally.llm.workspace import Workspace, store
 
+# Two lines may differ by this share of the longer one, and by MAX_EDITS if that is more.
+EDIT_PERCENT = 5
 MAX_EDITS = 2
 
 # In a shorter line two edits can change the meaning, so only exact repeats count.
@@ -28,7 +36,8 @@ MIN_FUZZY_CHARS = 30
 # A substitution takes two pairs of neighbouring characters away and brings two new ones.
 _PAIRS_CHANGED_PER_EDIT = 4
 
-_POINT_BYTES = 4
+# There is about one probe to a character, so only small blocks stay within a processor's cache.
+_BLOCK_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -36,64 +45,87 @@ class EditMatcher:
     """Compares two lines by their edit distance in code points."""
 
     max_edits: int
+    edit_percent: int = 0
+
+    @property
+    def limit(self) -> EditLimit:
+        return EditLimit(self.max_edits, self.edit_percent)
 
     def prepare(self, text: str) -> str:
         return text
 
     def matches(self, one: str, other: str) -> bool:
-        return within_edits(one, other, self.max_edits)
+        return within_edits(one, other, self.limit.of(max(len(one), len(other))))
+
+    def matches_each(self, pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+        limit = self.limit
+        return each_within_edits(pairs, [limit.of(max(map(len, pair))) for pair in pairs])
 
     def plausible(self, left: Sequence[str], right: Sequence[str]) -> np.ndarray:
         bags = [[_character_pairs(line) for line in side] for side in (left, right)]
-        return parity_distances(*bags) <= _PAIRS_CHANGED_PER_EDIT * self.max_edits
+        edits = [[self.limit.of(len(line)) for line in side] for side in (left, right)]
+        return parity_distances(*bags) <= _PAIRS_CHANGED_PER_EDIT * np.maximum.outer(*edits)
 
     def split(self, crowd: DataFrame, work: Workspace) -> DataFrame:
-        return split_by_segments(crowd, self.max_edits, work)
+        is_short = self.limit.of_column(F.length("text")) == self.max_edits
+        finer = split_by_segments(crowd.where(is_short), self.max_edits, work)
+        if self.edit_percent:
+            return finer.union(split_by_rare_pieces(crowd, self.limit, work))
+        return finer
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_fuzzy_chars: int = MIN_FUZZY_CHARS,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Keep the first line, by document id and line number, of every class of lines in the corpus.
 
     Lines are in one class if they are equal, or are connected by lines of at least
-    ``min_fuzzy_chars`` that are within ``max_edits`` of each other. Each row gets ``doc_id``, the
+    ``min_fuzzy_chars`` that are close: their edit distance is at most ``edit_percent`` of the
+    longer one's length, or at most ``max_edits``. Each row gets ``doc_id``, the
     remaining ``text``, its former ``n_lines``, ``n_removed`` and the ``removed`` lines: the
     ``line`` number (from 0) and its class, named by ``first_doc_id`` and ``first_line``.
 
     Blank lines always stay. A null text stays null and has no lines; an empty text is one blank
     line. Null ids come last. Rows equal in id and text count as one and get the same result.
     """
-    return _rewritten(docs, max_edits, min_fuzzy_chars).select(
+    return _rewritten(docs, EditMatcher(max_edits, edit_percent), min_fuzzy_chars).select(
         "doc.doc_id", "text", "n_lines", F.size("removed").alias("n_removed"), "removed"
     )
 
 
 def drop_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_chars: int = MIN_FUZZY_CHARS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_fuzzy_chars: int = MIN_FUZZY_CHARS,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """``docs``, with all their columns, after :func:`deduplicate_lines` has rewritten ``text``.
 
     A document that has lost lines and has only blank ones left is dropped.
     """
     return (
-        _rewritten(docs, max_edits, min_fuzzy_chars)
+        _rewritten(docs, EditMatcher(max_edits, edit_percent), min_fuzzy_chars)
         .where((F.size("removed") == 0) | _has_content("text"))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
     )
 
 
-def _rewritten(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
+def _rewritten(docs: DataFrame, matcher: EditMatcher, min_fuzzy_chars: int) -> DataFrame:
     """Each original ``row`` with its key ``doc``, new ``text``, ``n_lines`` and ``removed``."""
-    if min_fuzzy_chars <= max_edits:
+    if not 0 <= matcher.edit_percent <= 50:
+        raise ValueError("edit_percent must be from 0 to 50 to leave a character for each segment")
+    if min_fuzzy_chars <= matcher.max_edits:
         raise ValueError("min_fuzzy_chars must leave a character for each segment")
     lines, removed = F.col("lines"), F.col("removed")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["line"])
     remaining = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
     return (
         docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-        .join(_removals(docs, max_edits, min_fuzzy_chars), "doc", "left")
+        .join(_removals(docs, matcher, min_fuzzy_chars), "doc", "left")
         .withColumn("lines", F.split("row.text", "\n"))
         .select(
             "doc",
@@ -105,7 +137,7 @@ def _rewritten(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFra
     )
 
 
-def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
+def _removals(docs: DataFrame, matcher: EditMatcher, min_fuzzy_chars: int) -> DataFrame:
     """The lines to be ``removed`` from each ``doc`` that has any."""
     lines = (
         keyed_texts(docs)
@@ -113,40 +145,54 @@ def _removals(docs: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFram
         .where(_has_content("text"))
         .select(F.struct("doc", "line").alias("place"), digest("text").alias("digest"), "text")
     )
-    segments = range(max_edits + 1)
-    own = [(0, segment, 0) for segment in segments]
-    probing = [substring for substring in intact_segments(max_edits) if substring not in own]
-
-    def keys(substrings: list[tuple[int, int, int]]) -> Column:
-        each = [_segment_key(*one, len(segments), min_fuzzy_chars) for one in substrings]
-        return F.array(each).cast("array<long>")
-
-    # In UTF-8, every substring would have to count its way from the start of the line.
-    signed = lines.withColumn("points", F.encode("text", "UTF-32")).select(
-        "place", "digest", keys(own).alias("indexed"), keys(probing).alias("probes")
-    )
     removal = F.struct(
         "place.line",
         F.col("first.doc.doc_id").alias("first_doc_id"),
         F.col("first.line").alias("first_line"),
     )
     with Workspace(docs.sparkSession) as work:
+        signed = work.store(_signed(lines, matcher.limit, min_fuzzy_chars))
         return store(
-            with_first_of_class(work.store(signed), lines, EditMatcher(max_edits), work)
+            with_first_of_class(signed, lines, matcher, work)
             .where(F.col("place") != F.col("first"))
             .groupBy("place.doc")
             .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
         )
 
 
-def _segment_key(
-    shorter_by: int, segment: int, shift: int, segments: int, min_fuzzy_chars: int
-) -> Column:
-    """The index key that a line shorter by so much has, if its segment stands here, shifted."""
-    length = F.floor(F.length("points") / _POINT_BYTES) - shorter_by
-    start, end = (F.floor(length * number / segments) for number in (segment, segment + 1))
-    content = F.substr("points", (start + shift) * _POINT_BYTES + 1, (end - start) * _POINT_BYTES)
-    return F.when(length >= min_fuzzy_chars, F.xxhash64(length, F.lit(segment), content))
+def _signed(lines: DataFrame, limit: EditLimit, min_fuzzy_chars: int) -> DataFrame:
+    """Each line's ``place``, ``digest``, the keys of its ``indexed`` segments and ``probes``."""
+    fuzzy = lines.select("text").where(F.length("text") >= min_fuzzy_chars)
+    shared = lines.sparkSession.sparkContext.broadcast(_segment_filter(fuzzy, limit))
+    keep = ["place", "digest"]
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            is_fuzzy = pc.utf8_length(block["text"]).to_numpy() >= min_fuzzy_chars
+            indexed = probes = [[]] * len(block)
+            if is_fuzzy.any():
+                texts, fuzzy_before = block["text"].filter(is_fuzzy), bounds_of(is_fuzzy)
+                keys, bounds = indexed_keys(texts, limit)
+                indexed = pa.ListArray.from_arrays(bounds[fuzzy_before], keys)
+                keys, bounds = probing_keys(texts, limit)
+                hits = np.flatnonzero(shared.value.may_hold(keys))
+                bounds = np.searchsorted(hits, bounds)
+                probes = pa.ListArray.from_arrays(bounds[fuzzy_before], keys[hits])
+            yield {name: block[name] for name in keep} | {"indexed": indexed, "probes": probes}
+
+    schema = extended_schema(lines, keep, "indexed array<long>, probes array<long>")
+    return map_batches(lines, sign, schema).withColumns(
+        {"indexed": F.array_distinct("indexed"), "probes": F.array_except("probes", "indexed")}
+    )
+
+
+def _segment_filter(lines: DataFrame, limit: EditLimit) -> BloomFilter:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            yield indexed_keys(block["text"], limit)[0]
+
+    segments = F.zeroifnull(F.sum(limit.of_column(F.length("text")) + 1))
+    return BloomFilter.of_derived(lines, keys, lines.agg(segments).first()[0])
 
 
 def _has_content(text: str) -> Column:

@@ -10,7 +10,7 @@ comparing all pairs of every bucket would give.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
-from typing import Protocol, Self
+from typing import Protocol, Self, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,13 @@ class Matcher[Item](Protocol):
         """Finer buckets that keep all matching pairs together; see :mod:`daytally.llm.crowds`."""
 
 
+@runtime_checkable
+class BulkMatcher(Protocol):
+    """A :class:`Matcher` that tests many pairs together much faster than one by one."""
+
+    def matches_each(self, pairs: Sequence[tuple[str, str]]) -> np.ndarray: ...
+
+
 def with_first_of_class(
     rows: DataFrame, texts: DataFrame, matcher: Matcher, work: Workspace
 ) -> DataFrame:
@@ -128,7 +135,11 @@ def _links_to_pivots(members: DataFrame, node_texts: DataFrame, matcher: Matcher
         prepare = lru_cache(maxsize=4)(matcher.prepare)
         for batch in batches:
             pairs = zip(batch["text"], batch["pivot_text"], strict=True)
-            verdicts = [matcher.matches(prepare(a.as_py()), prepare(b.as_py())) for a, b in pairs]
+            texts = ((one.as_py(), other.as_py()) for one, other in pairs)
+            if isinstance(matcher, BulkMatcher):
+                verdicts = matcher.matches_each(list(texts))
+            else:
+                verdicts = [matcher.matches(prepare(one), prepare(other)) for one, other in texts]
             matched = pa.array(verdicts, pa.bool_())
             yield {name: batch[name].filter(matched) for name in ("node", "pivot")}
 
@@ -143,6 +154,20 @@ def _links_across_classes(
 ) -> DataFrame:
     """Links that join all classes which have matching texts in one bucket."""
     tiling = _Tiling.plan(members, classes, node_texts, work)
+    if not isinstance(matcher, BulkMatcher):
+        return _links_by_tiles(tiling, classes, node_texts, matcher, work)
+    # Two texts can share many small buckets. Listed as a pair, they are tested only once.
+    is_small = F.col("columns") == 1
+    listed = _links_to_pivots(work.store(tiling.where(is_small).pairs()), node_texts, matcher)
+    large = replace(tiling, grids=work.store(tiling.grids.where(~is_small)))
+    if large.grids.isEmpty():
+        return listed
+    return listed.union(_links_by_tiles(large, classes, node_texts, matcher, work))
+
+
+def _links_by_tiles(
+    tiling: "_Tiling", classes: DataFrame, node_texts: DataFrame, matcher: Matcher, work: Workspace
+) -> DataFrame:
     is_crowded = F.col("rows") > MAX_GRID_ROWS
     crowded = tiling.where(is_crowded)
     if crowded.grids.isEmpty():
@@ -202,6 +227,17 @@ class _Tiling:
     def members(self) -> DataFrame:
         return look_up(self.labelled, self.grids, "bucket", "node", "inner")
 
+    def pairs(self) -> DataFrame:
+        """Any two texts of different classes that share a bucket, as ``node`` and ``pivot``."""
+        members = self.members().select("bucket", "node", "root")
+        others = members.toDF("bucket", "pivot", "pivot_root").hint("merge")
+        return (
+            members.join(others, "bucket")
+            .where(F.col("root") < F.col("pivot_root"))
+            .select("node", "pivot")
+            .distinct()
+        )
+
     def links(self, node_texts: DataFrame, matcher: Matcher) -> DataFrame:
         """Links between the roots of classes that have matching texts in one tile."""
 
@@ -279,13 +315,17 @@ def _link_tile(tile: pa.Table, matcher: Matcher) -> pa.Table:
         return root
 
     if wanted.any():
-        items = [matcher.prepare(text) for text in tile["text"].to_pylist()]
+        texts, is_bulk = tile["text"].to_pylist(), isinstance(matcher, BulkMatcher)
+        items = [matcher.prepare(text) for text in texts]
         wanted &= matcher.plausible([items[i] for i in rows], [items[j] for j in columns])
+        if is_bulk:
+            pairs = [(texts[rows[i]], texts[columns[j]]) for i, j in np.argwhere(wanted).tolist()]
+            wanted[np.nonzero(wanted)] = matcher.matches_each(pairs)
         row_numbers, column_numbers = np.nonzero(wanted)
         root_of = roots.tolist()
         for i, j in zip(rows[row_numbers].tolist(), columns[column_numbers].tolist(), strict=True):
             one, other = find(root_of[i]), find(root_of[j])
-            if one != other and matcher.matches(items[i], items[j]):
+            if one != other and (is_bulk or matcher.matches(items[i], items[j])):
                 parents[max(one, other)] = min(one, other)
     joined = list(parents)
     schema = pa.schema({"node": pa.int64(), "root": pa.int64()})

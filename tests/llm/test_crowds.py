@@ -51,6 +51,16 @@ def test_lines_of_one_template_are_parted_by_what_fills_it(spark):
     assert len(together) < len(lines)
 
 
+def test_long_lines_of_one_template_are_parted_and_close_ones_stay_together(spark):
+    chance, matcher = random.Random(0), EditMatcher(2, 5)
+    lines = [f"{prose(1, 8)} {chance.randbytes(40).hex()}" for _ in range(300)]
+    bases = [lines[0][:59], lines[1][:61], lines[2]]
+    lines += [mutated(base, chance, edits) for base in bases for edits in range(8)]
+    expected, together = matching_pairs(matcher, lines), pairs_left_together(spark, matcher, lines)
+    assert matching_pairs(EditMatcher(2), lines) < expected <= together
+    assert len(together) < 3 * len(lines)
+
+
 def test_lines_of_one_class_are_not_compared_again(spark):
     lines = [f"This is the page with the number {number}" for number in range(10)]
     assert pairs_left_together(spark, EditMatcher(2), lines, roots=[0] * 10) == set()

@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from daytally.llm.edit_distance import within_edits
+from daytally.llm.edit_distance import each_within_edits, within_edits
 from daytally.llm.line_dedup import deduplicate_lines, drop_duplicate_lines
+from daytally.llm.segments import EditLimit, indexed_keys, probing_keys
 from tests.llm.corpora import awkward_rows, bag, classes, documents, mutated, prose
 
 
@@ -19,7 +21,7 @@ def corpus() -> list[tuple]:
     return rows + [(100 + n, f"{line}\n\nHome") for n, line in enumerate(stamped)]
 
 
-def plain_result(rows, max_edits, min_chars):
+def plain_result(rows, max_edits, min_chars, percent=5):
     places = [
         (doc_id, number, line)
         for doc_id, text in sorted(rows)
@@ -29,7 +31,8 @@ def plain_result(rows, max_edits, min_chars):
 
     def is_linked(one, other):
         a, b = places[one][2], places[other][2]
-        return a == b or (min(len(a), len(b)) >= min_chars and within_edits(a, b, max_edits))
+        edits = max(max_edits, max(len(a), len(b)) * percent // 100)
+        return a == b or (min(len(a), len(b)) >= min_chars and within_edits(a, b, edits))
 
     firsts = classes(len(places), is_linked)
     gone = {places[n][:2]: places[first][:2] for n, first in enumerate(firsts) if first != n}
@@ -56,6 +59,50 @@ def test_other_thresholds(spark, max_edits, min_chars):
     assert bag(found.collect()) == bag(plain_result(corpus()[:40], max_edits, min_chars))
 
 
+def test_without_a_percentage_the_threshold_is_fixed(spark):
+    found = deduplicate_lines(documents(spark, corpus()), edit_percent=0)
+    assert bag(found.collect()) == bag(plain_result(corpus(), 2, 30, percent=0))
+
+
+def test_a_long_line_may_differ_by_a_word_and_up_to_a_twentieth(spark):
+    # A made-up paragraph and deliberately changed copies of it.
+    line = prose(1, 300)[:1000]
+    words = line.split(" ")
+    one_word = " ".join([*words[:80], "otherwise", *words[81:]])
+    at_the_limit = "".join("#" if n % 20 == 7 else c for n, c in enumerate(line))
+    beyond_it = "".join("%" if n % 20 == 9 or n == 0 else c for n, c in enumerate(line))
+    rows = list(enumerate([line, one_word, at_the_limit, line[50:], beyond_it]))
+    found = sorted(deduplicate_lines(documents(spark, rows)).collect())
+    assert [row.text for row in found] == [line, "", "", "", beyond_it]
+
+
+@pytest.mark.parametrize("limit", [EditLimit(2, 5), EditLimit(0, 7), EditLimit(9, 30)])
+def test_a_close_line_of_any_length_probes_a_segment_of_the_longer_one(limit):
+    chance = random.Random(0)
+    for length in [*range(30, 1300), 5000, 20_000]:
+        # Made-up lines of distinct characters, in which no segment is found by chance.
+        line = "".join(map(chr, range(0x100, 0x100 + length)))
+        edits, width, changed = limit.of(length), limit.length_class(length).width, list(line)
+        kinds = chance.choice([[""], ["x"], ["x{}"], ["", "x", "x{}"]])
+        for segment in chance.sample(range(edits + 1), edits):
+            at = segment * width + width // 2
+            changed[at] = chance.choice(kinds).format(line[at])
+        shorter, longer = sorted(["".join(changed), line], key=len)
+        probes, _ = probing_keys(pa.array([shorter]), limit)
+        assert set(probes) & set(indexed_keys(pa.array([longer]), limit)[0]), length
+
+
+def test_pairs_compared_together_get_the_verdicts_that_they_get_alone():
+    chance = random.Random(0)
+    lines = [chance.choice([prose(n, 3 + n % 70), "x " * 15]).ljust(20) for n in range(4000)]
+    pairs = [(line, mutated(line, chance, chance.randrange(20))) for line in lines]
+    pairs += [("", ""), ("", " "), (" a", "a "), ("  ab", "ab")] * 30
+    limits = [chance.randrange(4 if len(one) < 20 else 16) for one, _ in pairs]
+    expected = [within_edits(*pair, limit) for pair, limit in zip(pairs, limits, strict=True)]
+    assert each_within_edits(pairs, limits).tolist() == expected
+    assert each_within_edits([], []).tolist() == []
+
+
 def test_only_emptied_documents_go_and_other_rows_keep_their_columns(spark):
     rows = [(1, "a\nb\na"), (2, "b\n \na"), (3, "b\nc"), (None, "c\nd"), *awkward_rows()]
     expected = [(1, "a\nb"), (3, "c"), (None, "d"), *awkward_rows()]
