@@ -4,7 +4,8 @@ Every run of three words of a document is hashed and joined to the places where
 A copy of a template puts its hits on one diagonal, the document's position minus the template's,
 and each inserted or deleted word shifts the later hits to a neighbouring one. Hits vote for their
 diagonal, neighbouring diagonals are merged into a span, and a span with enough votes is verified by
-its edit distance, in words, from the template.
+its edit distance, in words, from the template. A stray hit nearby can spoil a span, so the parts
+between its widest gaps are verified too, and the most similar one stands for it.
 """
 
 from collections.abc import Sequence
@@ -24,9 +25,6 @@ from daytally.llm.workspace import Workspace, broadcast_if_few, local_table, sto
 
 GRAM_WORDS = 3
 
-# Diagonals further apart than this belong to different copies of a template.
-MAX_DRIFT_WORDS = 8
-
 # Templates are broadcast. All the licences in common use together stay well below this.
 MAX_TEMPLATE_CHARS = 8 * 2**20
 
@@ -87,7 +85,8 @@ def _vote(texts: DataFrame, known: DataFrame) -> DataFrame:
         shingle_at("offset", GRAM_WORDS).alias("gram"),
         "template",
         "offset",
-        F.least("edits", F.lit(MAX_DRIFT_WORDS)).alias("drift"),
+        # Each edit can shift the diagonal by one; a whole template further on, the next copy lies.
+        F.least("edits", F.size("words") - 1).alias("drift"),
         # An edit spoils at most GRAM_WORDS of the template's grams.
         (F.size("words") + 1 - GRAM_WORDS * (F.col("edits") + 1)).alias("min_votes"),
     )
@@ -106,23 +105,33 @@ def _vote(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
-    """The spans of chains of neighbouring diagonals that have enough votes between them."""
+    """The spans with enough votes of each ``chain`` of neighbouring diagonals, and of its parts.
+
+    A chain is parted at all gaps that are wider than a ``reach``, for every reach up to its widest.
+    """
     in_order = Window.partitionBy("doc", "template").orderBy("diagonal")
+    in_chain = Window.partitionBy("doc", "template", "chain")
+    at_reach = Window.partitionBy("doc", "template", "chain", "reach").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    reaches = F.array_union(F.collect_set("gap").over(in_chain), F.array(F.lit(0)))
     return (
-        diagonals.withColumn("opens_chain", F.coalesce(gap > F.col("drift"), F.lit(True)))
-        .withColumn("chain", F.count_if("opens_chain").over(in_order))
-        .groupBy("doc", "template", "min_votes", "chain")
+        diagonals.withColumn("gap", F.when(gap <= F.col("drift"), gap))
+        .withColumn("chain", F.count_if(F.col("gap").isNull()).over(in_order))
+        .withColumn("reaches", reaches)
+        .withColumn("reach", F.explode("reaches"))
+        .withColumn("part", F.count_if(F.col("gap") > F.col("reach")).over(at_reach))
+        .groupBy("doc", "template", "min_votes", "chain", "reach", "part")
         .agg(
             F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end")
         )
         .where(F.col("votes") >= F.col("min_votes"))
-        .select("doc", "template", "start", "end")
+        .select("doc", "template", "chain", "start", "end")
+        .distinct()
     )
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
-    """Per ``doc``, the candidate ``spans`` whose words are close enough to their template's."""
+    """Per ``doc``, the ``spans`` that are the best of their chain and close to their template."""
     words = (
         texts.join(broadcast_if_few(candidates.select("doc")), "doc", "left_semi")
         .distinct()
@@ -133,12 +142,14 @@ def _verify(candidates: DataFrame, texts: DataFrame, known: DataFrame) -> DataFr
     span = F.struct("start", "end", "template", "label", "similarity")
     return (
         candidates.join(words, "doc")
-        .select("doc", "template", "start", "end", quoted.alias("quoted"))
+        .select("doc", "template", "chain", "start", "end", quoted.alias("quoted"))
         .join(F.broadcast(known.withColumn("letters", _letter_per_word("words"))), "template")
         .withColumn("similarity", _similarity("quoted", "words"))
         .where(F.col("similarity") >= F.col("min_similarity") - _ROUNDING)
+        .groupBy("doc", "template", "chain")
+        .agg(F.max_by(span, F.struct("similarity", -F.col("start"), "end")).alias("span"))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
 
 

@@ -36,6 +36,19 @@ def test_phrases_are_found_exactly_and_notices_despite_edits(spark, any_scale):
     ]
 
 
+def test_a_notice_is_found_across_one_long_gap_and_beside_a_stray_phrase(spark):
+    inserted = [[*MIT[:30], *["filler"] * count, *MIT[30:]] for count in (9, 15)]
+    deleted = [MIT[:25] + MIT[25 + count :] for count in (9, 12)]
+    too_far = [[*MIT[:30], *["filler"] * 16, *MIT[30:]], MIT[:25] + MIT[38:]]
+    with_stray = [*inserted[0], *["filler"] * 9, *MIT[-3:]]
+    texts = [" ".join(words) for words in (*inserted, *deleted, *too_far, with_stray)]
+    expected = [
+        [("mit notice", 0, size, pytest.approx(min(size, len(MIT)) / max(size, len(MIT))))]
+        for size in map(len, inserted + deleted)
+    ]
+    assert spans_of(spark, texts) == [*expected, [], [], expected[0]]
+
+
 def test_every_notice_is_told_from_the_others(spark):
     found = spans_of(spark, [notice.text for notice in NOTICES], NOTICES)
     assert found == [[(n.name, 0, len(plain_words(n.text)), 1)] for n in NOTICES]
