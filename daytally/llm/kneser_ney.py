@@ -22,14 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.bloom import BloomFilter
-from daytally.llm.shape_tokens import MAX_ORDER, START, TOKEN_BITS, ShapeTokenizer
+from daytally.llm.shape_tokens import ShapeTokenizer, is_stand_in
 from daytally.llm.tasks import BLOCK_BYTES, Columns, describe_texts, map_batches, text_blocks
-from daytally.llm.words import bounds_of
+from daytally.llm.words import bounds_of, expand_ranges
 from daytally.llm.workspace import Workspace, look_up, store
 from daytally.operators.skew import HotKeys
 
 ORDER = 3
-VOCABULARY_WORDS = 2048
 
 # So many n-grams are broadcast, at 16 bytes each.
 FREQUENT_GRAMS = 2**18
@@ -52,11 +51,11 @@ class KneserNeyModel:
 
     @classmethod
     def train(
-        cls, texts: DataFrame, order: int = ORDER, vocabulary_words: int = VOCABULARY_WORDS
+        cls, texts: DataFrame, order: int = ORDER, vocabulary_words: int | None = None
     ) -> KneserNeyModel:
         """Learn from all of a table's ``text``. Without any, all tokens are equally likely."""
-        if not 1 <= order <= MAX_ORDER:
-            raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
+        if order < 1:
+            raise ValueError("the order must be at least 1")
         tokenizer = ShapeTokenizer.fit(texts, vocabulary_words)
         uniform = 1 / tokenizer.token_count
         with Workspace(texts.sparkSession) as work:
@@ -71,11 +70,18 @@ class KneserNeyModel:
             weights = store(_weights(reduce(DataFrame.union, levels)))
         return cls(tokenizer, order, weights, math.log(uniform * (root.backoff if root else 1)))
 
-    def perplexities(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, and ``n_tokens`` (its end too) and ``perplexity`` of ``text``."""
+    def perplexities(
+        self, rows: DataFrame, keep: Sequence[str], of_words: bool = False
+    ) -> DataFrame:
+        """The ``keep`` columns, and ``n_tokens`` (its end too) and ``perplexity`` of ``text``.
+
+        A token that stands in for many words is likelier than most known words. With ``of_words``
+        its probability is shared among the words that training saw outside the vocabulary.
+        """
+        stand_in_nats = math.log1p(self.tokenizer.other_words) if of_words else 0
         with Workspace(rows.sparkSession) as work:
-            scanned = self._scan(rows, keep).withColumn("row", F.monotonically_increasing_id())
-            scanned = work.store(scanned)
+            scanned = self._scan(rows, keep, round(stand_in_nats / _WEIGHT_UNIT))
+            scanned = work.store(scanned.withColumn("row", F.monotonically_increasing_id()))
             rare = scanned.select("row", F.explode("rare_grams").alias("gram"))
             rare_weights = (
                 HotKeys.find(rare, "gram")
@@ -91,7 +97,7 @@ class KneserNeyModel:
                 .select(*keep, "n_tokens", F.exp(-per_token).alias("perplexity"))
             )
 
-    def _scan(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def _scan(self, rows: DataFrame, keep: Sequence[str], stand_in_cost: int) -> DataFrame:
         """Sum the weights of each text's frequent n-grams and list its other possibly seen ones."""
         top = self.weights.orderBy(F.desc("frequency"), "gram").limit(FREQUENT_GRAMS).toArrow()
         shared = rows.sparkSession.sparkContext.broadcast(
@@ -99,13 +105,15 @@ class KneserNeyModel:
                 pd.Index(top["gram"].to_numpy()),
                 np.append(top["weight"].to_numpy(), 0),
                 BloomFilter.of(self.weights, "gram"),
+                self.tokenizer,
             )
         )
-        tokenizer, order = self.tokenizer, self.order
+        order = self.order
 
         def describe(texts: pa.Array) -> Columns:
-            frequent, frequent_weights, seen = shared.value
+            frequent, frequent_weights, seen, tokenizer = shared.value
             grams, lengths = tokenizer.grams(texts, order)
+            stand_ins = np.diff(bounds_of(is_stand_in(grams[:, 0]))[bounds_of(lengths)])
             owners, grams = np.repeat(np.arange(len(texts)), lengths * order), grams.ravel()
             is_seen = seen.may_hold(grams)
             owners, grams = owners[is_seen], grams[is_seen]
@@ -114,7 +122,7 @@ class KneserNeyModel:
             rare_counts = np.bincount(owners[places < 0], minlength=len(texts))
             return {
                 "n_tokens": lengths - 1,
-                "frequent_weight": weights.astype(np.int64),
+                "frequent_weight": weights.astype(np.int64) - stand_in_cost * stand_ins,
                 "rare_grams": pa.ListArray.from_arrays(bounds_of(rare_counts), grams[places < 0]),
             }
 
@@ -133,31 +141,50 @@ def estimate_discounts(counts_of_counts: Sequence[int]) -> Sequence[float]:
 
 
 def _suffix(order: int) -> Column:
-    """The last ``order`` tokens of ``gram``."""
-    return F.col("gram").bitwiseAND(2 ** (TOKEN_BITS * order) - 1)
+    """The n-gram of the last ``order`` tokens of ``gram``."""
+    return F.col(f"suffix_{order}")
+
+
+def _key_columns(order: int) -> list[str]:
+    """Hashes cannot be taken apart, so an n-gram carries its suffixes and their contexts."""
+    return [f"{kind}_{n}" for kind in ("suffix", "context") for n in range(1, order + 1)]
+
+
+def _with_own_keys(counts: DataFrame, order: int) -> DataFrame:
+    return counts.withColumnsRenamed({f"suffix_{order}": "gram", f"context_{order}": "context"})
 
 
 def _highest_counts(texts: DataFrame, tokenizer: ShapeTokenizer, order: int) -> DataFrame:
+    """Count the longest n-grams. ``depth`` is how many of their tokens follow the text's start."""
+    keys = [*_key_columns(order), "depth"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            grams, _ = tokenizer.grams(block["text"], order)
-            distinct, counts = np.unique(grams[grams[:, 0] != START, -1], return_counts=True)
-            yield {"gram": distinct, "count": counts}
-
+            grams, lengths = tokenizer.grams(block["text"], order)
+            depths = np.minimum(expand_ranges(lengths)[1], order)
+            places = np.flatnonzero(depths)
+            _, firsts, counts = np.unique(grams[places, -1], return_index=True, return_counts=True)
+            at = places[firsts]
+            values = [*grams[at].T, np.zeros_like(at), *grams[at - 1, :-1].T, depths[at]]
+            yield dict(zip(keys, values, strict=True)) | {"count": counts}
+
+    columns = ", ".join(f"{name} long" for name in (*keys, "count"))
     return (
-        map_batches(texts.select("text"), count, "gram long, count long")
-        .groupBy("gram")
+        map_batches(texts.select("text"), count, columns)
+        .groupBy(*keys)
         .agg(F.sum("count").alias("count"), F.sum("count").alias("frequency"))
+        .transform(_with_own_keys, order)
     )
 
 
 def _continuation_counts(higher: DataFrame, order: int) -> DataFrame:
     """Count the distinct tokens before each shorter n-gram, or its uses if it opens a text."""
-    opens_text = F.shiftright("gram", TOKEN_BITS * (order - 1)) == START
+    opens_text = F.col("depth") < order
     return (
-        higher.groupBy(_suffix(order).alias("gram"))
+        higher.groupBy(*_key_columns(order), F.least("depth", F.lit(order)).alias("depth"))
         .agg(F.count("*").alias("count"), F.sum("frequency").alias("frequency"))
         .withColumn("count", F.when(opens_text, F.col("frequency")).otherwise(F.col("count")))
+        .transform(_with_own_keys, order)
     )
 
 
@@ -173,19 +200,19 @@ def _with_lower_probability(
 
 def _interpolated(counts: DataFrame, with_lower: DataFrame, work: Workspace) -> DataFrame:
     """Each n-gram's ``probability``, with its ``context`` and that context's ``backoff`` weight."""
-    count, context = F.col("count"), F.shiftright("gram", TOKEN_BITS).alias("context")
+    count = F.col("count")
     one, two, more = estimate_discounts(
         counts.agg(*[F.count_if(count == value) for value in (1, 2, 3, 4)]).first()
     )
     discount = F.when(count == 1, one).when(count == 2, two).otherwise(more)
     ones, twos, others = F.count_if(count == 1), F.count_if(count == 2), F.count_if(count > 2)
     freed = one * ones + two * twos + more * others
-    contexts = counts.groupBy(context).agg(
+    contexts = counts.groupBy("context").agg(
         F.sum(count).alias("total"), (freed / F.sum(count)).alias("backoff")
     )
     probability = (count - discount) / F.col("total") + F.col("backoff") * F.col("lower")
     return (
-        look_up(with_lower.select("*", context), work.store(contexts), "context", spread_by="gram")
+        look_up(with_lower, work.store(contexts), "context", spread_by="gram")
         .withColumn("probability", probability)
         .select("gram", "frequency", "context", "backoff", "lower", "probability")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.documents import document_key, sample_ids, text_or_empty, without_documents
-from daytally.llm.kneser_ney import ORDER, VOCABULARY_WORDS, KneserNeyModel
+from daytally.llm.kneser_ney import ORDER, KneserNeyModel
 from daytally.llm.workspace import Workspace, look_up, store
 
 # Quantiles are taken over log perplexities with this many decimals, which bounds their groups.
@@ -34,7 +34,7 @@ class QualitySettings:
     tolerance: float = 3.0
     allowance_nats: float = 15.0
     order: int = ORDER
-    vocabulary_words: int = VOCABULARY_WORDS
+    vocabulary_words: int | None = None
 
 
 DEFAULT_SETTINGS = QualitySettings()
@@ -79,7 +79,7 @@ def _judged(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> D
         sampled = texts.join(training_ids, "doc_id", "left_semi")
         training = work.store(sampled.select("text").distinct())
         model = KneserNeyModel.train(training, settings.order, settings.vocabulary_words)
-        scored = model.perplexities(texts, keep=["doc_id", "doc", "lang"])
+        scored = model.perplexities(texts, keep=["doc_id", "doc", "lang"], of_words=True)
         held_out = (
             scored.where(F.col("n_tokens") > 1)
             .join(trusted_ids, "doc_id", "left_semi")

@@ -1,8 +1,8 @@
 """Tokens for judging the form of a text rather than its topic.
 
-Frequent words and runs of punctuation stand for themselves. Any other stands for its shape: the
-kinds of characters in it, and roughly its length. Rare names then cost a good text little, while
-shouting, symbol noise and lists without function words remain improbable.
+Words and runs of punctuation that the training texts repeat stand for themselves. Any other stands
+for its shape: the kinds of characters in it, and roughly its length. Rare names are then no great
+surprise, while shouting, symbol noise and lists without function words remain improbable.
 """
 
 from __future__ import annotations
@@ -17,11 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.tasks import BLOCK_BYTES, Columns, map_batches, text_blocks
-from daytally.llm.words import WHITESPACE, Words, bounds_of
-
-# An n-gram is its tokens side by side in one 64-bit integer, the newest in the lowest bits.
-TOKEN_BITS = 15
-MAX_ORDER = 63 // TOKEN_BITS
+from daytally.llm.words import WHITESPACE, Words, bounds_of, combine
 
 START, END, STUTTER, _FIRST_SHAPE = 1, 2, 3, 4
 
@@ -46,17 +42,24 @@ _FLAGS = bytes(_flag(bytes([byte])) for byte in range(256))
 _KINDS = bytes(flag if flag in (0, _SYMBOL) else _LOWER for flag in _FLAGS)
 
 
+def is_stand_in(tokens: np.ndarray) -> np.ndarray:
+    """True for shapes and stutters, which do not say which word stands in the text."""
+    return (tokens >= STUTTER) & (tokens < _FIRST_WORD)
+
+
 @dataclass(frozen=True)
 class ShapeTokenizer:
-    """``vocabulary`` holds the hashes of the words that stand for themselves."""
+    """``vocabulary`` holds the hashes of the words that stand for themselves.
+
+    Training has seen ``other_words`` further ones.
+    """
 
     vocabulary: pd.Index
+    other_words: int
 
     @classmethod
-    def fit(cls, texts: DataFrame, vocabulary_words: int) -> ShapeTokenizer:
-        """Take the most frequent words of a table's ``text``, among those that it repeats."""
-        if _FIRST_WORD + vocabulary_words > 2**TOKEN_BITS:
-            raise ValueError(f"at most {2**TOKEN_BITS - _FIRST_WORD} words fit in a token")
+    def fit(cls, texts: DataFrame, vocabulary_words: int | None = None) -> ShapeTokenizer:
+        """Take all words that a table's ``text`` repeats, or if asked only the most frequent."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in text_blocks(batches, BLOCK_BYTES):
@@ -64,15 +67,16 @@ class ShapeTokenizer:
                 distinct, counts = np.unique(hashes, return_counts=True)
                 yield {"word": distinct, "count": counts}
 
-        frequent = (
+        words = (
             map_batches(texts.select("text"), count, "word long, count long")
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
-            .where(F.col("count") > 1)
-            .orderBy(F.desc("count"), "word")
-            .limit(vocabulary_words)
         )
-        return cls(pd.Index(frequent.toArrow()["word"].to_numpy()))
+        repeated = words.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
+        if vocabulary_words is not None:
+            repeated = repeated.limit(vocabulary_words)
+        vocabulary = pd.Index(repeated.toArrow()["word"].to_numpy())
+        return cls(vocabulary, words.count() - len(vocabulary))
 
     @property
     def token_count(self) -> int:
@@ -100,11 +104,12 @@ class ShapeTokenizer:
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`tokens`, with the n-grams of each order that end in a token as its row.
 
-        An n-gram that would begin before its text is filled up with ``START``.
+        A unigram is its token and a longer n-gram a 64-bit hash. One that would begin before its
+        text is filled up with ``START``.
         """
         tokens, lengths = self.tokens(texts)
         grams, earlier = [tokens], tokens
-        for step in range(1, order):
+        for _ in range(1, order):
             earlier = np.where(tokens == START, START, np.roll(earlier, 1))
-            grams.append(grams[-1] | earlier << (TOKEN_BITS * step))
+            grams.append(combine(grams[-1], earlier).view(np.int64))
         return np.column_stack(grams), lengths

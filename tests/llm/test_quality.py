@@ -67,6 +67,28 @@ def test_joined_weights_give_the_perplexity_of_the_recursion(spark, monkeypatch,
     assert sum(plain.probability((*context, token)) for token in tokens) == pytest.approx(1)
 
 
+def test_every_repeated_word_keeps_its_identity(spark):
+    # Made-up words that all have one shape.
+    words = [f"w{number:06}" for number in range(40_000)]
+    training = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)]
+    model = KneserNeyModel.train(documents(spark, list(enumerate(training * 2))))
+    assert len(model.tokenizer.vocabulary) == len(words)
+    texts = [training[0].replace("w", "q"), *training]
+    found = model.perplexities(documents(spark, list(enumerate(texts))), ["doc_id"])
+    unknown, *known = [row.perplexity for row in sorted(found.collect())]
+    assert unknown > 100 * max(known)
+
+
+def test_a_shape_shares_its_probability_among_the_words_outside_the_vocabulary(spark):
+    model = KneserNeyModel.train(documents(spark, [(1, "ka lo ka lo mi ne ru")]), order=1)
+    docs = documents(spark, [(1, "ka lo"), (2, "zu")])
+    plain, shared = (
+        [row.perplexity for row in sorted(model.perplexities(docs, ["doc_id"], of_words).collect())]
+        for of_words in (False, True)
+    )
+    assert shared == pytest.approx([plain[0], 2 * plain[1]], rel=1e-5)
+
+
 def test_junk_is_rejected_and_each_language_has_its_threshold(spark, any_scale):
     good = [(n, prose(n, 200), "wide") for n in range(100)]
     good += [(n, " ".join(w[:2] for w in prose(n, 200).split()), "narrow") for n in range(100, 160)]
