@@ -127,10 +127,10 @@ class _PieceCache(dict[str, bytes]):
     """The packed ids of recent short pieces. It starts afresh when it is full."""
 
     def __init__(self, encoder: Encoder):
-        self._merge = encoder.merge
+        self._transduce = encoder.transduce
 
     def __missing__(self, piece: str) -> bytes:
-        ids = _packed(self._merge(piece.encode()))
+        ids = b"".join(map(_packed, self._transduce([piece.encode()])))
         if len(piece) <= _SHORT_PIECE:
             if len(self) >= MAX_CACHED_PIECES:
                 self.clear()

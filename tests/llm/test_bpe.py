@@ -67,6 +67,20 @@ def test_an_endless_word_is_emitted_while_it_arrives(model, encoder, library, al
     assert sum(len(model.tokens[i]) for i in last_step) < model.lookahead + longest_token
 
 
+def test_every_new_piece_passes_through_the_transducer(model, library, monkeypatch):
+    seen, transduce = [], Encoder.transduce
+
+    def recorded(self, chunks):
+        seen.extend(chunks := list(chunks))
+        return transduce(self, chunks)
+
+    monkeypatch.setattr(Encoder, "transduce", recorded)
+    long_word = " " + "then" * model.lookahead
+    text = f"one two two{long_word}"
+    assert ids_of(Encoder(model), text) == library.encode(text, add_special_tokens=False).ids
+    assert seen == [b"one", b" two", long_word.encode()]
+
+
 def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_token():
     letters = [bytes([byte]) for byte in b"abcdefgh"]
     encoder = Encoder(model := toy_model(list(pairwise(letters))[::-1]))
