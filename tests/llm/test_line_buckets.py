@@ -1,12 +1,18 @@
 """Merging the buckets of made-up keys parts no lines and leaves few buckets."""
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from daytally.llm import line_buckets, line_sketches
 from daytally.llm.line_buckets import merged_buckets
+from daytally.llm.segments import EditLimit
+from daytally.llm.workspace import local_table
+from tests.llm.corpora import mutated, prose
+from tests.llm.test_line_sketches import lines_with_one_common_sentence
 
 
 def merged(entries) -> list[list[int]]:
@@ -17,6 +23,13 @@ def merged(entries) -> list[list[int]]:
     return sorted(map(sorted, found.values()))
 
 
+def members(spark, lines, keys) -> list[tuple[int, int]]:
+    sketches = line_sketches.sketches_of(lines).to_pylist()
+    rows = [(n, len(line), keys[n], sketches[n], True) for n, line in enumerate(lines)]
+    columns = "line long, chars int, keys array<long>, sketch array<long>, is_indexed boolean"
+    return line_buckets.line_buckets(local_table(spark, rows, columns), EditLimit(2, 5)).collect()
+
+
 def test_variants_that_share_hundreds_of_keys_get_one_bucket():
     entries = [(key, line, 1) for key in range(300) for line in range(40) if (key + line) % 4]
     assert merged(entries) == [list(range(40))]
@@ -41,3 +54,22 @@ def test_lines_of_an_indexed_key_stay_together(line_count):
         if key == other_key and one != other and (indexed or also)
     }
     assert expected <= {pair for lines in merged(entries) for pair in combinations(lines, 2)}
+
+
+@pytest.mark.parametrize("max_sifted_lines", [50, 4096])
+def test_near_copies_get_one_row_each_not_one_for_each_key(spark, monkeypatch, max_sifted_lines):
+    monkeypatch.setattr(line_sketches, "MAX_SIFTED_LINES", max_sifted_lines)
+    monkeypatch.setattr(line_buckets, "KEYS_PER_SHARD", 1000)
+    chance = random.Random(0)
+    lines = [mutated(prose(1, 80), chance, 3) for _ in range(400)]
+    shared = [chance.getrandbits(64) - 2**63 for _ in range(16)]
+    found = members(spark, lines, [chance.sample(shared, 12) for _ in lines])
+    assert sorted(line for _, line in found) == list(range(400))
+    assert len({bucket for bucket, _ in found}) == 1
+
+
+@pytest.mark.parametrize("lines_per_key", [10, 101])
+def test_unlike_lines_leave_in_the_task_where_their_keys_meet(spark, lines_per_key):
+    lines = lines_with_one_common_sentence(100)
+    keys = [[n % 100 // lines_per_key] for n in range(101)]
+    assert sorted(members(spark, [*lines, lines[7][20:]], keys)) == [(7, 7), (7, 100)]

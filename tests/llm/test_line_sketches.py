@@ -48,3 +48,8 @@ def test_lines_that_share_only_a_sentence_are_not_compared_in_a_tile():
 def test_a_bucket_too_large_to_sift_keeps_all_its_lines(monkeypatch):
     monkeypatch.setattr(line_sketches, "MAX_SIFTED_LINES", 9)
     assert all(staying(lines_with_one_common_sentence(10), EditLimit(2, 5)))
+
+
+def test_lines_that_repeat_different_words_are_not_compared_in_a_tile():
+    one, other = "the " * 200 + "cat " * 200, "the " * 200 + "dog " * 200
+    assert not EditMatcher(2, 5).plausible([one], [other]).any()
