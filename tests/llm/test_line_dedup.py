@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from daytally.llm.edit_distance import each_within_edits, within_edits
+from daytally.llm import line_buckets, line_sketches
+from daytally.llm.edit_distance import each_within_edits, within_edits, within_edits_among
 from daytally.llm.line_dedup import deduplicate_lines, drop_duplicate_lines
 from daytally.llm.segments import EditLimit, indexed_keys, probing_keys
 from tests.llm.corpora import awkward_rows, bag, classes, documents, mutated, prose
@@ -53,6 +55,14 @@ def test_splitting_crowded_buckets_changes_no_class(spark, crowded):
     assert bag(found.collect()) == bag(plain_result(corpus(), 2, 30))
 
 
+def test_small_shards_and_spread_frequent_keys_change_no_class(spark, monkeypatch):
+    monkeypatch.setattr(line_buckets, "KEYS_PER_SHARD", 500)
+    monkeypatch.setattr(line_buckets, "MIN_SAMPLED_LINES", 4)
+    monkeypatch.setattr(line_sketches, "MAX_SIFTED_LINES", 30)
+    found = deduplicate_lines(documents(spark, corpus()))
+    assert bag(found.collect()) == bag(plain_result(corpus(), 2, 30))
+
+
 @pytest.mark.parametrize(("max_edits", "min_chars"), [(0, 1), (3, 4)])
 def test_other_thresholds(spark, max_edits, min_chars):
     found = deduplicate_lines(documents(spark, corpus()[:40]), max_edits, min_chars)
@@ -103,6 +113,23 @@ def test_pairs_compared_together_get_the_verdicts_that_they_get_alone():
     assert each_within_edits([], []).tolist() == []
 
 
+@pytest.mark.parametrize("limit", [0, 1, 2, 36, 37, 38, 55, 56, 57, 111, 112, 170])
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh é😀\0"])
+def test_bands_of_any_width_are_exact_at_the_limit(limit, alphabet):
+    # Made-up lines with a block taken from one end and another added, which use a band's edges.
+    chance = random.Random(limit)
+    line = "".join(chance.choices(alphabet, k=40 + 4 * limit))
+    cuts = {0, 1, limit // 2, limit // 2 + 1, limit, limit + 1}
+    texts = [line] + [mutated(line, chance, limit + n) for n in range(12)]
+    for cut in cuts:
+        for added in ("#" * (limit - cut + excess) for excess in (0, 1)):
+            texts += [line[cut:] + added, added + line[: len(line) - cut]]
+    others, expected = np.arange(len(texts)), [within_edits(line, text, limit) for text in texts]
+    found = within_edits_among(texts, np.zeros_like(others), others, np.full_like(others, limit))
+    assert found.tolist() == expected
+    assert set(expected) == {False, True}
+
+
 def test_only_emptied_documents_go_and_other_rows_keep_their_columns(spark):
     rows = [(1, "a\nb\na"), (2, "b\n \na"), (3, "b\nc"), (None, "c\nd"), *awkward_rows()]
     expected = [(1, "a\nb"), (3, "c"), (None, "d"), *awkward_rows()]
